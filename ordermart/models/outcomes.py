@@ -19,13 +19,18 @@ from ordermart.models.linear import (
     relative_size,
 )
 from ordermart.operators.dedupe import current_rows
+from ordermart.schemas import FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS, FACT_SHIPMENTS, TableSpec
 
 
 @dataclass(frozen=True)
 class OutcomeModel:
-    """How to learn the column ``label`` from examples that have a ``key`` and a ``time``."""
+    """How to learn an outcome for the rows of the first of ``facts``.
 
-    key: str
+    ``examples`` takes the facts and gives those rows with the outcome in the column ``label``.
+    """
+
+    facts: tuple[TableSpec, ...]
+    examples: Callable[..., DataFrame]
     time: str
     label: str
     fit: Callable[[DataFrame], PipelineModel]
@@ -46,7 +51,7 @@ class OutcomeModel:
         """Train on the examples before ``cut``; give label and prediction for all later ones."""
         later = examples.where(F.col(self.time) >= time_literal(cut))
         model = self.train(examples, cut, model_dir)
-        return model.transform(later).select(self.key, self.label, self.prediction())
+        return model.transform(later).select(*self.facts[0].key, self.label, self.prediction())
 
 
 def refund_examples(orders: DataFrame, refunds: DataFrame) -> DataFrame:
@@ -98,7 +103,8 @@ def _fit_transit_time(shipments: DataFrame) -> PipelineModel:
 
 
 REFUND_RISK = OutcomeModel(
-    key="order_id",
+    facts=(FACT_ORDERS, FACT_REFUNDS),
+    examples=refund_examples,
     time="created_at",
     label="was_refunded",
     fit=_fit_refund_risk,
@@ -106,7 +112,8 @@ REFUND_RISK = OutcomeModel(
 )
 
 PAYMENT_FAILURE = OutcomeModel(
-    key="payment_id",
+    facts=(FACT_PAYMENTS,),
+    examples=failure_examples,
     time="attempted_at",
     label="has_failed",
     fit=_fit_payment_failure,
@@ -114,9 +121,16 @@ PAYMENT_FAILURE = OutcomeModel(
 )
 
 TRANSIT_TIME = OutcomeModel(
-    key="shipment_id",
+    facts=(FACT_SHIPMENTS,),
+    examples=transit_examples,
     time="dispatched_at",
     label="actual_hours",
     fit=_fit_transit_time,
     prediction=lambda: F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_hours"),
 )
+
+OUTCOME_MODELS = {
+    "refund-risk": REFUND_RISK,
+    "payment-failure": PAYMENT_FAILURE,
+    "transit-time": TRANSIT_TIME,
+}

@@ -14,7 +14,7 @@ from ordermart.functions.json_values import DOCUMENT, JsonValue, with_document
 from ordermart.functions.routing import belongs_to, ingested_between
 from ordermart.functions.times import parse_time, time_form
 from ordermart.operators.dedupe import keep_first
-from ordermart.operators.projection import select_once
+from ordermart.operators.projection import select_once, spread_small_scan
 
 # Event order: what happened first comes first, and events without a readable time before all.
 EVENT_ORDER = ("event_at", "ingested_at", "event_id")
@@ -30,7 +30,7 @@ def read_events(events: DataFrame, entity: Entity, *columns: Column | str) -> Da
     ``as_sent`` texts and ``DOCUMENT``. Each payload is parsed once.
     """
     envelope = [name for name in events.columns if name != "payload"]
-    parsed = with_document(events.where(belongs_to(entity)), "payload")
+    parsed = with_document(spread_small_scan(events.where(belongs_to(entity))), "payload")
     fields = select_once(with_fields(parsed, DOCUMENT, entity.fields), envelope, columns)
     return fields.withColumn("event_at", F.expr(parse_time("event_time")))
 
@@ -45,7 +45,7 @@ def read_per_entity(
     """
     envelope = [name for name in events.columns if name != "payload"]
     is_wanted = reduce(or_, map(belongs_to, entities))
-    wanted = events.withColumn("payload", F.when(is_wanted, F.col("payload")))
+    wanted = spread_small_scan(events).withColumn("payload", F.when(is_wanted, F.col("payload")))
     rows = with_document(wanted, "payload").select(*envelope, DOCUMENT.source)
     for entity in entities:
         own = rows.withColumn("_own", F.when(belongs_to(entity), F.col(DOCUMENT.source)))

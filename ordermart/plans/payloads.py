@@ -1,11 +1,13 @@
 """What vendors really send: payload keys, their drift, and what an alias choice would hide."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.entities import Entity
+from ordermart.entities import Entity, Field
 from ordermart.functions.fields import key_struct
 from ordermart.functions.json_values import DOCUMENT, quoted, with_document
 from ordermart.functions.routing import belongs_to
@@ -72,33 +74,57 @@ def key_usage(events: DataFrame, new_after: timedelta = NEW_KEY_AFTER) -> DataFr
 
 
 def batch_alias_choices(events: DataFrame, entity: Entity) -> DataFrame:
-    """What picking one key per field for a whole day's batch would resolve, and what it would hide.
+    """What picking one key per field for a day's whole batch would resolve, and what it would hide.
 
     The chosen key is the first that any payload of the day has. Normalisation picks per event
     instead; ``hidden_count`` is the number of values that this saves.
     """
-    keys = list(dict.fromkeys(key for field in entity.fields for key in field.keys))
-    value = {key: f"sent.k{position}" for position, key in enumerate(keys)}
-    is_filled = {key: f"({value[key]} IS NOT NULL AND NOT is_variant_null({value[key]}))" for key in keys}
-
-    def choice(name: str, field_keys: tuple[str, ...]) -> str:
-        def of_chosen(results: dict[str, str]) -> str:
-            cases = (f"WHEN bool_or({value[key]} IS NOT NULL) THEN {results[key]}" for key in results)
-            return f"CASE {' '.join(cases)} END"
-
-        resolved = of_chosen({key: f"count_if({is_filled[key]})" for key in field_keys})
-        filled = f"count_if({' OR '.join(is_filled[key] for key in field_keys)})"
-        return f"""struct({quoted(name)} AS field_name,
-                          {of_chosen({key: quoted(key) for key in field_keys})} AS chosen_key,
-                          count(*) AS event_count,
-                          coalesce({resolved}, 0) AS resolved_count,
-                          {filled} - coalesce({resolved}, 0) AS hidden_count)"""
-
-    choices = ", ".join(choice(field.name, field.keys) for field in entity.fields)
+    parsed, value_of = _with_values(events, entity)
+
+    def count_filled(keys: Sequence[str]) -> str:
+        tests = (f"{value_of[key]} IS NOT NULL AND NOT is_variant_null({value_of[key]})" for key in keys)
+        return f"count_if({' OR '.join(tests)})"
+
+    def choice(field: Field) -> str:
+        chosen = _chosen_key(field, value_of)
+        counts = " ".join(f"WHEN {quoted(key)} THEN {count_filled([key])}" for key in field.keys)
+        resolved = f"CASE {chosen} {counts} ELSE 0 END"
+        return f"""struct({quoted(field.name)} AS field_name, {chosen} AS chosen_key,
+                          count(*) AS event_count, {resolved} AS resolved_count,
+                          {count_filled(field.keys)} - {resolved} AS hidden_count)"""
+
     return (
-        with_document(events.where(belongs_to(entity)), "payload")
-        .withColumn("sent", F.expr(key_struct(DOCUMENT, keys, "variant")))
-        .groupBy(utc_date("ingested_at").alias("ingest_date"))
-        .agg(F.expr(f"array({choices})").alias("choices"))
+        parsed.groupBy(utc_date("ingested_at").alias("ingest_date"))
+        .agg(F.expr(f"array({', '.join(map(choice, entity.fields))})").alias("choices"))
         .select("ingest_date", F.inline_outer("choices"))
     )
+
+
+def with_batch_keys(events: DataFrame, entity: Entity) -> Entity:
+    """The entity with one key per field: the first that any of the events' payloads has.
+
+    Normalising with it treats the batch as a table with one source column per field.
+    """
+    parsed, value_of = _with_values(events, entity)
+    chosen = parsed.selectExpr(*(_chosen_key(field, value_of) for field in entity.fields)).first()
+    fields = (
+        replace(field, core_keys=(key,), feed_keys=(), shared_key=None) if key else field
+        for field, key in zip(entity.fields, chosen)
+    )
+    return replace(entity, fields=tuple(fields))
+
+
+def _with_values(events: DataFrame, entity: Entity) -> tuple[DataFrame, dict[str, str]]:
+    """The entity's events parsed, and SQL for the variant under each key; null if it is absent."""
+    keys = list(dict.fromkeys(key for field in entity.fields for key in field.keys))
+    value_of = {
+        key: DOCUMENT[key].variant if "." in key else f"sent.k{position}"
+        for position, key in enumerate(keys)
+    }
+    parsed = with_document(events.where(belongs_to(entity)), "payload")
+    return parsed.withColumn("sent", F.expr(key_struct(DOCUMENT, keys, "variant"))), value_of
+
+
+def _chosen_key(field: Field, value_of: Mapping[str, str]) -> str:
+    cases = (f"WHEN bool_or({value_of[key]} IS NOT NULL) THEN {quoted(key)}" for key in field.keys)
+    return f"CASE {' '.join(cases)} END"

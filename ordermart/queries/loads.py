@@ -24,6 +24,7 @@ from ordermart.schemas import (
     FACTS,
     STAGED_ORDERS,
     STAR_SCHEMA,
+    TableSpec,
 )
 from ordermart.sources.csv_files import CsvLog
 from ordermart.sources.scratch import checkpointed, scratch_dir
@@ -37,7 +38,7 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.trial_warehouse()
 
-    def load(fact) -> None:
+    def load(fact: TableSpec) -> None:
         rows = snapshot.read(fact)
         warehouse.table(fact).append(rows)
         warehouse.table(fact).append(rows.where("false"))
@@ -45,7 +46,7 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create_tables()
     side_by_side(spark, [partial(load, fact) for fact in FACTS])
     warehouse.create_tables()
-    warehouse.register_views(STAR_SCHEMA, prefix="trial_")
+    warehouse.register_views(prefix="trial_")
     return spark.sql(
         " UNION ALL ".join(
             f"""SELECT '{spec.name}' AS table_name, '{spec.required_column}' AS required_column,

@@ -12,14 +12,7 @@ from ordermart.models.segments import with_segments
 from ordermart.models.unusual_payments import score_payments
 from ordermart.plans.customers import customer_value
 from ordermart.queries.records import order_line_items
-from ordermart.schemas import (
-    EVENTS_RAW,
-    FACT_ORDERS,
-    FACT_PAYMENTS,
-    FACT_REFUNDS,
-    FACT_SHIPMENTS,
-    FX_RATES,
-)
+from ordermart.schemas import EVENTS_RAW, FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS, FX_RATES
 from ordermart.sources.scratch import scratch_dir
 from ordermart.sources.snapshot import read_tables
 
@@ -30,24 +23,21 @@ FORECAST_START = date(2024, 12, 4)
 
 def refund_risk_model(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
     """How likely each order created from ``cut`` on is to be refunded."""
-    examples = outcomes.refund_examples(*read_tables(spark, data_dir, FACT_ORDERS, FACT_REFUNDS))
-    return outcomes.REFUND_RISK.backtest(examples, cut, f"{scratch_dir(spark)}/model")
+    return _backtest(outcomes.REFUND_RISK, spark, data_dir, cut)
 
 
 def payment_failure_model(
     spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT
 ) -> DataFrame:
     """How likely each payment attempted from ``cut`` on is to fail."""
-    examples = outcomes.failure_examples(*read_tables(spark, data_dir, FACT_PAYMENTS))
-    return outcomes.PAYMENT_FAILURE.backtest(examples, cut, f"{scratch_dir(spark)}/model")
+    return _backtest(outcomes.PAYMENT_FAILURE, spark, data_dir, cut)
 
 
 def delivery_time_model(
     spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT
 ) -> DataFrame:
     """The expected transit time of each shipment dispatched from ``cut`` on."""
-    examples = outcomes.transit_examples(*read_tables(spark, data_dir, FACT_SHIPMENTS))
-    return outcomes.TRANSIT_TIME.backtest(examples, cut, f"{scratch_dir(spark)}/model")
+    return _backtest(outcomes.TRANSIT_TIME, spark, data_dir, cut)
 
 
 def vendor_order_forecast(
@@ -77,3 +67,10 @@ def suggest_payload_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_payment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment scored by how unusual it is for its vendor."""
     return score_payments(*read_tables(spark, data_dir, FACT_PAYMENTS, FACT_ORDERS, FACT_REFUNDS))
+
+
+def _backtest(
+    model: outcomes.OutcomeModel, spark: SparkSession, data_dir: str, cut: datetime
+) -> DataFrame:
+    examples = model.examples(*read_tables(spark, data_dir, *model.facts))
+    return model.backtest(examples, cut, f"{scratch_dir(spark)}/model")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.entities import ORDER, PAYMENT, REFUND, SHIPMENT
 from ordermart.plans import orders, products
 from ordermart.plans.normalize import normalize
+from ordermart.plans.payloads import with_batch_keys
 from ordermart.schemas import EVENTS_RAW, STAGED_ORDERS
 from ordermart.sources.snapshot import read_tables
 
@@ -33,6 +34,12 @@ def normalize_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize(*read_tables(spark, data_dir, EVENTS_RAW), SHIPMENT)
 
 
+def normalize_payments_by_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that are found when the whole log is read through one core key per field."""
+    (events,) = read_tables(spark, data_dir, EVENTS_RAW)
+    return normalize(events, with_batch_keys(events, PAYMENT.with_core_keys()))
+
+
 def fold_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's complete state from all its events."""
     return orders.fold_orders(*read_tables(spark, data_dir, EVENTS_RAW))
@@ -53,3 +60,8 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vendors' baskets as one table of order lines."""
     return products.order_lines(*read_tables(spark, data_dir, EVENTS_RAW))
+
+
+def refund_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all partial refunds as one table."""
+    return products.refund_lines(*read_tables(spark, data_dir, EVENTS_RAW))

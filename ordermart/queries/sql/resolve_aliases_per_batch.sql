@@ -1,10 +1,8 @@
--- with: parsed_events, field_keys
+-- with: parsed_events, core_payment_keys
 WITH probes AS (
     SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS ingest_date, field AS field_name, row_no,
            source_key, priority, json_type(doc, '$.' || source_key) AS sent_type
-    FROM parsed_events JOIN field_keys ON entity = 'payment' AND contains(lower(event_type), entity)
-    WHERE source_key NOT IN ('txRef', 'txn', 'order', 'payment_state', 'amount_paid', 'amt', 'ccy',
-                             'paymentMethod', 'paidAt', 'timestamp')
+    FROM parsed_events JOIN core_payment_keys ON contains(lower(event_type), entity)
 ), chosen AS (
     SELECT *, arg_min(source_key, priority) FILTER (sent_type IS NOT NULL)
                   OVER (PARTITION BY ingest_date, field_name) AS chosen_key

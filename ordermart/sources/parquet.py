@@ -23,5 +23,6 @@ def stream_parquet(
 ) -> DataFrame:
     """Stream a folder or a single file."""
     # Spark's file source takes only folders and patterns, so the path is made a pattern.
+    path = str(path).rstrip("/")
     pattern = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(schema).options(**options).parquet(pattern)

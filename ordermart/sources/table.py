@@ -30,7 +30,7 @@ from ordermart.sources.parquet import empty_frame, read_parquet
 # A fold is an upsert that restates, and so replaces, all the upserts before it. The origin is an
 # existing Parquet data set that a table starts from without copying it.
 _ORIGIN, _FULL, _APPEND, _UPSERT, _FOLD = "origin", "full", "append", "upsert", "fold"
-_DESCRIPTOR = "_table.json"
+DESCRIPTOR = "_table.json"
 _MARKER = "_COMMITTED"
 
 # Upserts beyond this number are folded together, to keep reads from opening ever more folders.
@@ -66,8 +66,18 @@ class Table:
         self._root = Location(spark, path)
         self._on_change = on_change
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, on_change: Callable[["Table"], None] | None = None
+    ) -> "Table":
+        """An existing table, with the columns and key that it was created with."""
+        stored = json.loads((Location(spark, path) / DESCRIPTOR).read_text())
+        schema = T.StructType.fromJson(stored["schema"])
+        spec = TableSpec(stored["name"], schema, tuple(stored["key"]), tuple(stored["sort_by"]))
+        return cls(spark, path, spec, on_change)
+
     def exists(self) -> bool:
-        return (self._root / _DESCRIPTOR).exists()
+        return (self._root / DESCRIPTOR).exists()
 
     def create(self, origin: str | None = None) -> bool:
         """Create the table unless it exists, and tell whether it was created.
@@ -76,8 +86,9 @@ class Table:
         """
         if self.exists():
             return False
-        with (self._root / _DESCRIPTOR).drafted() as draft:
-            draft.write_text(json.dumps({"columns": _types_of(self.spec.schema), "origin": origin}))
+        with (self._root / DESCRIPTOR).drafted() as draft:
+            layout = {**vars(self.spec), "schema": self.spec.schema.jsonValue()}
+            draft.write_text(json.dumps({**layout, "origin": origin}))
         return True
 
     def read(self) -> DataFrame:
@@ -118,7 +129,7 @@ class Table:
         return sorted(_Load(int(name[2]), name[1], (self._root / name[0]).path) for name in found)
 
     def _live_loads(self) -> list[_Load]:
-        origin = self.exists() and json.loads((self._root / _DESCRIPTOR).read_text())["origin"]
+        origin = self.exists() and json.loads((self._root / DESCRIPTOR).read_text())["origin"]
         live = [_Load(0, _ORIGIN, origin)] if origin else []
         for load in self._loads(committed=True):
             if load.kind == _FULL:

@@ -1,11 +1,10 @@
 """A folder of tables."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.schemas import DIM_VENDOR, STAR_SCHEMA, TableSpec
-from ordermart.sources.table import Table
+from ordermart.schemas import STAR_SCHEMA, TableSpec
+from ordermart.sources.files import Location
+from ordermart.sources.table import DESCRIPTOR, Table
 
 
 class Warehouse:
@@ -14,7 +13,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._views: dict[str, str] = {}
+        self._view_prefix: str | None = None
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.name}", spec, self._refresh_view)
@@ -26,14 +25,20 @@ class Warehouse:
         """Create the tables of the star schema that are absent, and return their names."""
         return [spec.name for spec in STAR_SCHEMA if self.table(spec).create()]
 
-    def register_views(
-        self, specs: Iterable[TableSpec] = (*STAR_SCHEMA, DIM_VENDOR), prefix: str = ""
-    ) -> None:
-        """Make tables queryable by name in ``spark.sql``; the views follow this object's writes."""
-        for spec in specs:
-            self._views[spec.name] = prefix + spec.name
-            self._refresh_view(self.table(spec))
-
-    def _refresh_view(self, table: Table) -> None:
-        if view := self._views.get(table.spec.name):
-            table.read().createOrReplaceTempView(view)
+    def existing_tables(self) -> dict[str, Table]:
+        descriptors = Location(self.spark, self.path).glob(f"*/{DESCRIPTOR}")
+        return {name: self._open(name) for name in (path.split("/")[0] for path in descriptors)}
+
+    def register_views(self, prefix: str = "") -> None:
+        """Make the tables queryable by name in ``spark.sql``. The views follow this object's writes."""
+        self._view_prefix = prefix
+        for table in self.existing_tables().values():
+            table.read().createOrReplaceTempView(prefix + table.spec.name)
+
+    def _open(self, name: str) -> Table:
+        return Table.open(self.spark, f"{self.path}/{name}", self._refresh_view)
+
+    def _refresh_view(self, changed: Table) -> None:
+        if self._view_prefix is not None:
+            name = changed.spec.name
+            self._open(name).read().createOrReplaceTempView(self._view_prefix + name)
