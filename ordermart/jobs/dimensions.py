@@ -11,7 +11,7 @@ from ordermart.entities import ORDER
 from ordermart.plans import dimensions
 from ordermart.plans.products import order_lines
 from ordermart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_VENDOR, FACT_ORDERS, TableSpec
-from ordermart.sources.csv_files import export_csv
+from ordermart.sources.csv_files import export_tables
 from ordermart.sources.raw_log import RawLog
 from ordermart.sources.scratch import checkpointed
 from ordermart.sources.warehouse import Warehouse
@@ -28,24 +28,23 @@ def refresh_dimensions(
     A dimension without members is neither stored nor exported: that points to a missing load, and
     dashboards are better off with yesterday's members than with none.
     """
-    orders = warehouse.read(FACT_ORDERS)
+    spark, orders = warehouse.spark, warehouse.read(FACT_ORDERS)
 
     def refresh(spec: TableSpec, members: DataFrame) -> int:
         key = spec.required_column
         if key in orders.columns and orders.where(F.isnotnull(key)).isEmpty():
             return 0
-        count = warehouse.table(spec).overwrite(members)
-        export_csv(warehouse.read(spec), export_dir, spec.name)
-        return count
+        return warehouse.table(spec).overwrite(members)
 
     members = {
-        DIM_DATE: dimensions.calendar(warehouse.spark, first_day, last_day),
+        DIM_DATE: dimensions.calendar(spark, first_day, last_day),
         DIM_CUSTOMER: dimensions.customers(orders),
         DIM_VENDOR: dimensions.vendors(orders),
-        DIM_PRODUCT: dimensions.unknown_product(warehouse.spark),
+        DIM_PRODUCT: dimensions.unknown_product(spark),
     }
-    counts = side_by_side(warehouse.spark, [partial(refresh, *pair) for pair in members.items()])
-    return {spec.name: count for spec, count in zip(members, counts)}
+    sizes = dict(zip(members, side_by_side(spark, [partial(refresh, *pair) for pair in members.items()])))
+    export_tables(spark, {spec.name: warehouse.read(spec) for spec in sizes if sizes[spec]}, export_dir)
+    return {spec.name: size for spec, size in sizes.items()}
 
 
 def merge_customers(warehouse: Warehouse, changes: DataFrame) -> DataFrame:

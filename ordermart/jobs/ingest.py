@@ -69,14 +69,8 @@ def _store(
 
     def append_unseen() -> None:
         with staged(unseen(events, log.read(), ["event_id"])) as new_events:
-            metrics = metrics_of(new_events).withColumn("run_time", stamp)
-            side_by_side(
-                log.spark,
-                [
-                    lambda: log.append(new_events.withColumn("ingested_at", stamp)),
-                    lambda: log.load_metrics.upsert(metrics),
-                ],
-            )
+            log.append(new_events.withColumn("ingested_at", stamp))
+            log.load_metrics.upsert(metrics_of(new_events).withColumn("run_time", stamp))
 
     side_by_side(log.spark, [append_unseen, quarantine])
 

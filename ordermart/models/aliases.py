@@ -7,7 +7,7 @@ The keys that are mapped already are the training data. Three kinds of evidence
 * name: the key shares letter triples with the field's known spellings.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,9 +26,8 @@ MIN_CONFIDENCE = 0.5
 # The part of the confidence that rests on the name. Vendors abbreviate freely, so it is small.
 NAME_WEIGHT = 0.25
 
-# Values are compared by outline: runs of a kind of character collapse, as in "Aa 9-9" for a text
-# like "Flat 12-3". Numbers are outlined by their order of magnitude instead.
-_OUTLINE_STEPS = ((r"\p{Lu}+", "A"), (r"[\p{L}&&[^A]]+", "a"), ("[0-9]+", "9"))
+# Numbers in this range are taken for times in epoch seconds: the years 2001 to 2096.
+_EPOCH_RANGE = (1e9, 4e9)
 
 
 def suggest_aliases(events: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -69,7 +68,7 @@ def suggest_aliases(events: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
         .agg(F.sum("count").alias("event_count"))
         .join(values.join(gaps, [*key, "field_name"]), key, "left")
         .withColumn("gap_share", F.col("gaps_filled") / F.col("event_count"))
-        .withColumn("name_similarity", F.array_size(shared_triples) / F.array_size(own_triples))
+        .withColumn("name_similarity", F.try_divide(*map(F.array_size, (shared_triples, own_triples))))
         .withColumn("confidence", F.round(F.coalesce(confidence, F.lit(0.0)), 4))
     )
     return keep_first(scored, key, [F.desc("confidence"), "field_name"]).select(
@@ -92,10 +91,6 @@ def _key_profile(events: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     readings = read_per_entity(
         events.selectExpr("event_type", "payload", "payload AS sent"), entities, missing_fields
     )
-    outline = F.col("text_value")
-    for pattern, symbol in _OUTLINE_STEPS:
-        outline = F.regexp_replace(outline, pattern, symbol)
-    magnitude = F.format_string("1e%.0f", F.log10(F.abs("number_value") + 1))
     fields = _by_entity(
         entities,
         lambda entity: {
@@ -105,23 +100,39 @@ def _key_profile(events: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     return (
         leaves(readings.select("sent", F.inline("readings")), "sent")
         .where("value_kind = 'number' OR (value_kind = 'string' AND text_value <> '')")
-        .withColumn("outline", F.xxhash64(F.coalesce(outline, magnitude)))
+        .withColumn("outline", _outline())
         .groupBy("entity", "key_path", "outline", "missing")
         .count()
         .withColumns({"field_name": fields[F.col("key_path")], "missing": F.split("missing", " ")})
     )
 
 
+def _outline() -> Column:
+    """What a value looks like, whichever way its vendor punctuates it.
+
+    A time is just a time and a number is its order of magnitude. Other text is the kinds of
+    character in it and its rough length. So there are few outlines, however varied the values.
+    """
+    text, number = F.col("text_value"), F.col("number_value")
+    is_time = number.between(*_EPOCH_RANGE) | text.rlike(r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}")
+    kinds = (F.when(text.rlike(kind), kind) for kind in (r"\p{Lu}", r"\p{Ll}", "[0-9]", "@", " "))
+    return (
+        F.when(is_time, "time")
+        .when(number.isNotNull(), F.round(F.log10(F.abs(number) + 1)).cast("string"))
+        .otherwise(F.concat_ws("|", *kinds, F.floor(F.log2(F.length(text)))))
+    )
+
+
 def _outline_shares(profile: DataFrame, owner: Sequence[str], name: str) -> DataFrame:
     counts = profile.groupBy(*owner, "outline").agg(F.sum("count").alias("count"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy(*owner))
     return counts.select(*owner, "outline", share.alias(name))
 
 
-def _by_entity(entities: Sequence[Entity], texts_of) -> Column:
+def _by_entity(entities: Sequence[Entity], texts_of: Callable[[Entity], dict[str, str]]) -> Column:
     """The map that ``texts_of`` gives for the row's entity."""
 
-    def as_map(pairs) -> str:
+    def as_map(pairs: Iterable[tuple[str, str]]) -> str:
         return f"map({', '.join(f'{quoted(key)}, {value}' for key, value in pairs)})"
 
     maps = (
@@ -134,5 +145,5 @@ def _by_entity(entities: Sequence[Entity], texts_of) -> Column:
 def _letter_triples(names: Column) -> Column:
     """The distinct letter triples of the words in ``names``, split at capitals and punctuation."""
     words = F.lower(F.regexp_replace(names, r"(?<=\p{Ll})(?=\p{Lu})|[\W_]+", " "))
-    padded = F.concat(F.lit(" "), words, F.lit("  "))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit(r"(?=(.\S.|^   ))"), 1))
+    padded = F.concat(F.lit(" "), words, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit(r"(?=(.\S.))"), 1))

@@ -17,6 +17,8 @@ SHOP_WEIGHT = 50
 # Payments whose signals are together about a thousand times rarer than usual need a review.
 REVIEW_SCORE = 7.0
 
+_RARITY_KEY = ("of_signal", "of_scale", "of_vendor", "of_band")
+
 
 def score_payments(payments: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataFrame:
     """Give each payment a score per signal, their sum, and the signal that contributes most.
@@ -29,9 +31,10 @@ def score_payments(payments: DataFrame, orders: DataFrame, refunds: DataFrame) -
     rarities = broadcast_if_small(checkpointed(_rarities(banded)))
     scored = banded
     for signal in SIGNALS:
-        known = rarities.toDF("of_signal", "of_vendor", "of_band", f"{signal}_score")
-        is_match = f"of_signal = '{signal}' AND of_vendor <=> vendor_id AND of_band = {signal}_band"
-        scored = scored.join(known, F.expr(is_match), "left").drop("of_signal", "of_vendor", "of_band")
+        known = rarities.toDF(*_RARITY_KEY, f"{signal}_score")
+        is_match = f"""of_signal = '{signal}' AND of_scale = {_scale(signal)}
+                       AND of_vendor <=> vendor_id AND of_band = {signal}_band"""
+        scored = scored.join(known, F.expr(is_match), "left").drop(*_RARITY_KEY)
 
     scores = {signal: F.round(or_zero(f"{signal}_score"), 4) for signal in SIGNALS}
     total = F.round(sum(scores.values()), 4)
@@ -65,8 +68,7 @@ def _banded(payments: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataF
     amount = nan_to_null("amount")
     due = F.when(F.col("currency") == F.col("order_currency"), nan_to_null("gross_amount"))
     bands = {
-        # Sizes are compared within a currency: the text before the colon names a band's scale.
-        "amount": F.concat(F.hex(F.upper("currency")), F.lit(":"), _log_band(amount, 2)),
+        "amount": _log_band(amount, 2),
         "order_share": _log_band(10 * (F.try_divide(amount, due) - 1), 2),
         "time_of_day": F.floor(F.pmod(F.unix_seconds("attempted_at"), F.lit(SECONDS_PER_DAY)) / 10_800),
         "delay": _log_band(hours_between("created_at", "attempted_at"), 4),
@@ -74,7 +76,7 @@ def _banded(payments: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataF
         "refunds": F.ceil(F.log2(F.col("refunds") + 1)),
     }
     return lookup(attempts, context, "order_id").select(
-        *own_columns, *(bands[signal].cast("string").alias(f"{signal}_band") for signal in SIGNALS)
+        *own_columns, *(bands[signal].cast("int").alias(f"{signal}_band") for signal in SIGNALS)
     )
 
 
@@ -83,20 +85,30 @@ def _log_band(value: Column, base: float) -> Column:
     return (F.signum(value) * F.round(F.log(float(base), F.abs(value) + 1))).try_cast("int")
 
 
+def _scale(signal: str) -> str:
+    """SQL for the unit within which a signal's bands compare."""
+    return "upper(currency)" if signal == "amount" else "''"
+
+
 def _rarities(banded: DataFrame) -> DataFrame:
-    """The score of every signal, vendor and band that occurs."""
-    readings = ", ".join(f"'{signal}', {signal}_band" for signal in SIGNALS)
+    """The score of every signal, scale, vendor and band that occurs."""
+    readings = ", ".join(f"'{signal}', {_scale(signal)}, {signal}_band" for signal in SIGNALS)
     counts = checkpointed(
-        banded.selectExpr("vendor_id", f"stack({len(SIGNALS)}, {readings}) AS (signal, band)")
-        .dropna(subset="band")
-        .groupBy("signal", "vendor_id", "band")
+        banded.selectExpr("vendor_id", f"stack({len(SIGNALS)}, {readings}) AS (signal, scale, band)")
+        .dropna(subset=["scale", "band"])
+        .groupBy("signal", "scale", "vendor_id", "band")
         .count()
-        .withColumn("scale", F.regexp_extract("band", "^(.*):", 1))
     )
-    shop_share = F.sum("count") / F.sum(F.sum("count")).over(Window.partitionBy("signal", "scale"))
-    shop = counts.groupBy("signal", "scale", "band").agg(shop_share.alias("shop_share"))
-    height = F.col("count") + SHOP_WEIGHT * F.col("shop_share")
-    tallest = F.max(height).over(Window.partitionBy("signal", "scale", "vendor_id"))
+    histogram = Window.partitionBy("signal", "scale")
+    neighbours = (step("band").over(histogram.orderBy("band")) for step in (F.lag, F.lead))
+    # A band far from all others stands for the empty stretch before it, and is that much thinner.
+    width = F.coalesce(F.least(*(F.abs(F.col("band") - other) for other in neighbours)), F.lit(1))
+    shop = counts.groupBy("signal", "scale", "band").agg(
+        (F.sum("count") / F.sum(F.sum("count")).over(histogram)).alias("shop_share"),
+        width.alias("width"),
+    )
+    density = (F.col("count") + SHOP_WEIGHT * F.col("shop_share")) / F.col("width")
+    densest = F.max(density).over(Window.partitionBy("signal", "scale", "vendor_id"))
     return counts.join(shop, ["signal", "scale", "band"]).select(
-        "signal", "vendor_id", "band", F.log(tallest / height).alias("score")
+        "signal", "scale", "vendor_id", "band", F.log(densest / density).alias("score")
     )

@@ -1,9 +1,13 @@
 """CSV in and out: change logs, dimension exports and the exchange-rate sheet."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.concurrency import side_by_side
 from ordermart.functions.money import nan_to_null
 from ordermart.schemas import DOUBLE, FX_RATES, STRING
 from ordermart.sources.files import Location
@@ -61,10 +65,24 @@ class CsvLog:
         return reader.csv(self._root.path, multiLine=True, mode="FAILFAST")
 
 
-def export_csv(rows: DataFrame, export_dir: str, name: str) -> None:
-    """Write ``<export_dir>/<name>`` for spreadsheets and BI tools, in place of the last export."""
-    writer = rows.write.options(**_DIALECT, timestampFormat=_EXPORT_TIME_FORMAT)
-    writer.mode("overwrite").csv(f"{export_dir}/{name}")
+def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> str:
+    """Export tables by name for spreadsheets and BI tools, and return the folder that holds them.
+
+    Every export gets a new numbered folder. The file ``latest`` names it once it is complete, so a
+    reader never sees half an export.
+    """
+    root = Location(spark, export_dir)
+    numbers = [int(name.removeprefix("export-")) for name in root.glob("export-*[0-9]")]
+    name = f"export-{max(numbers, default=0) + 1:06}"
+    folder = (root / name).new_folder()
+
+    def export(table: str) -> None:
+        writer = tables[table].write.options(**_DIALECT, timestampFormat=_EXPORT_TIME_FORMAT)
+        writer.csv((folder / table).path)
+
+    side_by_side(spark, [partial(export, table) for table in tables])
+    (root / "latest").write_text(name)
+    return folder.path
 
 
 def read_rate_sheet(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """The raw log: every event as it was received, and the system of record for all other tables."""
 
-from collections.abc import Iterator
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,23 +80,23 @@ class RawLog:
         )
 
     def read(self) -> DataFrame:
-        return self._read_folders(F.lit(True))
+        return self._read_folders([self._events.path] if self._events.exists() else [])
 
     def read_entity(
         self, entity: Entity, after: datetime | None = None, until: datetime | None = None
     ) -> DataFrame:
-        """The entity's events ingested in ``(after, until]``; no other folder is opened."""
+        """The entity's events ingested in ``(after, until]``; no other folder is even listed."""
         first = in_utc(after).date() if after else date.min
         last = in_utc(until).date() if until else date.max
-        folders = F.col("type_folder").contains(entity.name) & _between("ingest_date", first, last)
-        return self._read_folders(folders).where(belongs_to(entity) & ingested_between(after, until))
+        events = self._read_folders(self._date_folders(f"*{entity.name}*", first, last))
+        return events.where(belongs_to(entity) & ingested_between(after, until))
 
     def read_type(self, event_type: str | None, first: date, last: date) -> DataFrame:
-        """The events of exactly one type ingested on the dates; no other folder is opened."""
+        """The events of exactly one type ingested on the dates; no other folder is even listed."""
         wanted = F.lit(event_type).cast("string")
-        is_folder = F.col("type_folder") == type_folder(wanted)
-        return self._read_folders(is_folder & _between("ingest_date", first, last)).where(
-            F.col("event_type").eqNullSafe(wanted) & _between(utc_date("ingested_at"), first, last)
+        (folder,) = self.spark.range(1).select(type_folder(wanted)).first()
+        return self._read_folders(self._date_folders(folder, first, last)).where(
+            F.col("event_type").eqNullSafe(wanted) & utc_date("ingested_at").between(first, last)
         )
 
     def stream(self, **options: str) -> DataFrame:
@@ -106,27 +104,26 @@ class RawLog:
         if not self._events.exists():
             self._events.new_folder()
         reader = self.spark.readStream.schema(_PARTITIONED.schema).options(**options)
-        parts = [
-            stream_parquet(self.spark, LOGGED_EVENTS.schema, path, **options)
-            for path in self._origins()
+        events = reader.parquet(self._events.path).select(*LOGGED_EVENTS.column_names)
+        if origin := self._origin_path():
+            return stream_parquet(self.spark, LOGGED_EVENTS.schema, origin, **options).union(events)
+        return events
+
+    def _origin_path(self) -> str | None:
+        return self._origin.read_text() if self._origin.exists() else None
+
+    def _date_folders(self, type_pattern: str, first: date, last: date) -> list[str]:
+        return [
+            (self._events / name).path
+            for name in self._events.glob(f"type_folder={type_pattern}/ingest_date=*")
+            if first <= date.fromisoformat(name.rpartition("=")[2]) <= last
         ]
-        parts.append(reader.parquet(self._events.path).select(*LOGGED_EVENTS.column_names))
-        return reduce(DataFrame.unionByName, parts)
-
-    def _origins(self) -> Iterator[str]:
-        if self._origin.exists():
-            yield self._origin.read_text()
-
-    def _read_folders(self, is_wanted: Column) -> DataFrame:
-        parts = [read_parquet(self.spark, LOGGED_EVENTS.schema, path) for path in self._origins()]
-        if self._events.exists():
-            folders = read_parquet(self.spark, _PARTITIONED.schema, self._events.path)
-            parts.append(folders.where(is_wanted).select(*LOGGED_EVENTS.column_names))
-        if not parts:
-            return empty_frame(self.spark, LOGGED_EVENTS.schema)
-        return reduce(DataFrame.unionByName, parts)
-
-
-def _between(day: Column | str, first: date, last: date) -> Column:
-    bounds = (F.lit(bound.isoformat()).cast("date") for bound in (first, last))
-    return (F.col(day) if isinstance(day, str) else day).between(*bounds)
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        events = empty_frame(self.spark, LOGGED_EVENTS.schema)
+        if folders:
+            stored = read_parquet(self.spark, _PARTITIONED.schema, *folders, basePath=self._events.path)
+            events = stored.select(*LOGGED_EVENTS.column_names)
+        if origin := self._origin_path():
+            return read_parquet(self.spark, LOGGED_EVENTS.schema, origin).union(events)
+        return events

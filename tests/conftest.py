@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 from ordermart.sources.raw_log import RawLog
 from ordermart.sources.warehouse import Warehouse
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.settings import large_data_paths, setting
 
 
 @pytest.fixture(scope="session")
@@ -30,23 +32,14 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch) -> None:
-    """Make small data take the paths of large data: many partitions, and nothing broadcast by size."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("ordermart.operators.joins.BROADCAST_BYTES", -1)
+def as_if_large(spark) -> Iterator[None]:
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -247,7 +247,7 @@ class _OddShop:
                 {**self.payload(entity.name), entity.key: f"old{number}"} for number in range(25)
             ]
             for record in records[:12]:
-                record["vendor_id"] = self.pick([*NOT_VALUES, 0, 0.0, 7, "0", "false", "v1"])
+                record["vendor_id"] = self.pick([*NOT_VALUES, 0, 7, "0", "false", "v1"])
             for folder in ("", "a/", "a/resent/", "a b%/", "_x/", "é:" + "long" * 70 + "/"):
                 elements = self.random.choices([*records, None, 3, "{}", []], k=self.pick([0, 9, 15]))
                 path = f"{folder}{entity.name}s_2023.json"

@@ -1,28 +1,39 @@
 """Every ready-made query against the SQL that states its result."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from ordermart.queries.catalogue import QUERIES
 from ordermart.queries.sql import stated_queries, statement
 from tests.compare import assert_matches_sql
+from tests.settings import large_data_paths
+
+CASES = [(tables, name) for tables in ("shop", "odd") for name in stated_queries()]
+CASES += [("empty", name) for name in QUERIES]
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_the_shop_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
+@pytest.fixture(scope="module")
+def checks(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected queries' checks on one set of tables. Each is mostly waiting, so several run at once."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
 
+    def check(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        if name in stated_queries():
+            assert_matches_sql(result, data_dir, statement(name))
+        else:
+            assert result.collect() == []
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, statement(name))
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    names = [case["name"] for case in selected if case["checks"] == request.param]
+    paths = large_data_paths(spark) if request.param == "odd" else nullcontext()
+    with paths, ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(check, name) for name in names}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in stated_queries():
-        assert_matches_sql(result, empty_dir, statement(name))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("checks", "name"), CASES, indirect=["checks"], scope="module")
+def test_the_result_is_as_stated(checks, name):
+    checks[name].result()
