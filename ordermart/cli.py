@@ -57,6 +57,7 @@ OPTIONS = {
     "table": {"help": "name of a warehouse table"},
     "run_time": {"type": datetime.fromisoformat, "help": "ISO time of the run; default: now"},
     "run_date": {"type": date.fromisoformat, "help": "the day after the one to summarise"},
+    "since": {"type": date.fromisoformat, "help": "first date folder to read; default: all"},
     "until": {"type": datetime.fromisoformat, "help": "last ingestion time to take"},
     "before": {"type": datetime.fromisoformat, "help": "learn from what happened before this"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "report dates; default: yesterday"},
@@ -87,9 +88,15 @@ def load_history(
     _deliver(ingest.load_history(spark, exports, log, run_time).orderBy("source_name"))
 
 
-def ingest_feed(spark: SparkSession, feed: str, log: str, run_time: datetime | None = None) -> None:
+def ingest_feed(
+    spark: SparkSession,
+    feed: str,
+    log: str,
+    run_time: datetime | None = None,
+    since: date | None = None,
+) -> None:
     """Ingest the daily feed files into the raw log."""
-    _deliver(ingest.ingest_feed(spark, feed, log, run_time).orderBy("source_name"))
+    _deliver(ingest.ingest_feed(spark, feed, log, run_time, since).orderBy("source_name"))
 
 
 def transform(

@@ -4,7 +4,7 @@ A field's value is under the first of its keys that holds a number or a non-empt
 value is unreadable the field is null, and later keys are not tried.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -43,9 +43,16 @@ def key_struct(document: JsonValue, keys: Sequence[str], sql_type: str) -> str:
     return f"CAST({document.cast(f'struct<{named}>')} AS struct<{numbered}>)"
 
 
-def with_fields(rows: DataFrame, document: JsonValue, fields: Sequence[Field]) -> DataFrame:
+def with_fields(
+    rows: DataFrame,
+    document: JsonValue,
+    fields: Sequence[Field],
+    only_if: Mapping[Field, str] | None = None,
+) -> DataFrame:
     """Add one typed column per field, and its ``as_sent`` text.
 
+    A field is null in the rows that fail its SQL condition in ``only_if``.
+
     All keys are first read as text in a single pass over the document. That settles nearly every
     value; JSON types are inspected, at several times the cost, only where the text leaves a doubt.
     """
@@ -55,6 +62,8 @@ def with_fields(rows: DataFrame, document: JsonValue, fields: Sequence[Field]) -
     texts.update({key: f"_texts.k{position}" for position, key in enumerate(top_level)})
 
     firsts = [f"coalesce({', '.join(texts[key] for key in field.keys)})" for field in fields]
+    if only_if:
+        firsts = [f"if({only_if[field]}, {first}, NULL)" for field, first in zip(fields, firsts)]
     sent = [as_sent(field.name) for field in fields]
     settled = [_settle(document, field, texts.get(field.shared_key)) for field in fields]
     kept = [f"`{name}`" for name in rows.columns]
@@ -89,6 +98,6 @@ def _convert(document: JsonValue, field: Field) -> str:
         case Kind.NUMBER:
             # An exponent is fine in a JSON number, but not in a number sent as a string.
             is_number = f"NOT {first_usable(document, field.keys).is_string}"
-            return f"""CASE WHEN {text} RLIKE {quoted(_NUMBER_TEXT)}
-                              OR (contains({text}, 'E') AND {is_number})
+            return f"""CASE WHEN if(contains({text}, 'E'), {is_number},
+                                    {text} RLIKE {quoted(_NUMBER_TEXT)})
                             THEN try_cast({text} AS double) END"""

@@ -4,7 +4,7 @@ import logging
 from contextlib import ExitStack
 from datetime import datetime
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from ordermart.entities import ENTITIES, Entity
 from ordermart.functions.money import or_zero
 from ordermart.functions.times import or_now, utc_date
 from ordermart.jobs.loads import as_fact_rows, load_fact
+from ordermart.operators.union import stacked
 from ordermart.plans.events import EVENT_ORDER
 from ordermart.plans.normalize import last_versions, read_records
 from ordermart.plans.validation import ANOMALY_THRESHOLD, exceeds, is_anomalous
@@ -57,7 +58,7 @@ def run_gated_load(
         audits = side_by_side(
             spark, [partial(load, entity, *pair) for entity, pair in zip(ENTITIES, validated)]
         )
-        warehouse.table(LOAD_AUDIT).upsert(reduce(DataFrame.unionByName, audits))
+        warehouse.table(LOAD_AUDIT).upsert(stacked(*audits))
 
     audit = warehouse.read(LOAD_AUDIT)
     alerts = audit.where("halted").select(*LOAD_ALERTS.column_names)

@@ -1,14 +1,14 @@
 """Land vendor files in the raw log. Each event id is stored once: the first write wins."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.concurrency import side_by_side
 from ordermart.functions.times import or_now, time_literal
-from ordermart.operators.joins import unseen
+from ordermart.operators.joins import shared_keys
 from ordermart.plans import ingest
 from ordermart.sources.raw_log import RawLog
 from ordermart.sources.scratch import staged
@@ -20,35 +20,43 @@ def load_history(
 ) -> DataFrame:
     """Load the historical exports below ``export_dir``; returns the record counts per file."""
     log, run_time = RawLog(spark, log_dir), or_now(run_time)
-    with staged(ingest.judge_exports(read_exports(spark, export_dir), run_time)) as judged:
-        _store(
-            log,
-            ingest.first_records(judged).withColumn("source_file", F.col("file_path")),
-            run_time,
-            quarantine=lambda: log.export_rejects.upsert(ingest.rejected_records(judged)),
-            metrics_of=lambda inserted: ingest.export_metrics(judged, inserted),
+    with staged(ingest.judge_exports(read_exports(spark, export_dir), run_time)) as records:
+        judged = records.withColumn("source_file", F.col("file_path"))
+        side_by_side(
+            spark,
+            [
+                lambda: _store(log, judged, ingest.first_records, ingest.export_metrics, run_time),
+                lambda: log.export_rejects.upsert(ingest.rejected_records(judged)),
+            ],
         )
     return _metrics_of_run(log, run_time, "export")
 
 
 def ingest_feed(
-    spark: SparkSession, feed_dir: str, log_dir: str, run_time: datetime | None = None
+    spark: SparkSession,
+    feed_dir: str,
+    log_dir: str,
+    run_time: datetime | None = None,
+    since: date | None = None,
 ) -> DataFrame:
-    """Ingest the daily files below ``feed_dir``; returns the line counts per date folder."""
+    """Ingest the daily files below ``feed_dir``; returns the line counts per date folder.
+
+    Reading a file again is harmless, so ``since`` only saves the work of reading older ones.
+    """
     log, run_time = RawLog(spark, log_dir), or_now(run_time)
-    ingest_lines(log, read_feed(spark, feed_dir), run_time)
+    ingest_lines(log, read_feed(spark, feed_dir, since), run_time)
     return _metrics_of_run(log, run_time, "feed")
 
 
 def ingest_lines(log: RawLog, lines: DataFrame, run_time: datetime) -> None:
     """Store the events of whole feed files, and quarantine their bad lines."""
     with staged(ingest.judge_lines(lines)) as judged:
-        _store(
-            log,
-            ingest.first_lines(judged),
-            run_time,
-            quarantine=lambda: quarantine_lines(log, judged),
-            metrics_of=lambda inserted: ingest.feed_metrics(judged, inserted),
+        side_by_side(
+            log.spark,
+            [
+                lambda: _store(log, judged, ingest.first_lines, ingest.feed_metrics, run_time),
+                lambda: quarantine_lines(log, judged),
+            ],
         )
 
 
@@ -59,20 +67,20 @@ def quarantine_lines(log: RawLog, judged_lines: DataFrame) -> int:
 
 def _store(
     log: RawLog,
-    events: DataFrame,
+    judged: DataFrame,
+    first_of_each: Callable[[DataFrame], DataFrame],
+    metrics_of: Callable[[DataFrame, DataFrame], DataFrame],
     run_time: datetime,
-    quarantine: Callable[[], int],
-    metrics_of: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Append the events whose id the log lacks. After a stop, the next run adds what is missing."""
-    stamp = time_literal(run_time)
+    """Append the events whose id the log lacks. After a stop, the next run adds what is missing.
 
-    def append_unseen() -> None:
-        with staged(unseen(events, log.read(), ["event_id"])) as new_events:
-            log.append(new_events.withColumn("ingested_at", stamp))
-            log.load_metrics.upsert(metrics_of(new_events).withColumn("run_time", stamp))
-
-    side_by_side(log.spark, [append_unseen, quarantine])
+    Only the log's id column is read, once, and a small batch filters it without a shuffle.
+    """
+    stamp = time_literal(run_time)
+    with staged(shared_keys(log.read(), judged, ["event_id"])) as logged:
+        new_events = first_of_each(judged).join(logged, "event_id", "left_anti")
+        log.append(new_events.withColumn("ingested_at", stamp))
+        log.load_metrics.upsert(metrics_of(judged, new_events).withColumn("run_time", stamp))
 
 
 def _metrics_of_run(log: RawLog, run_time: datetime, source_kind: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from datetime import date, datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from ordermart.concurrency import side_by_side
 from ordermart.entities import ORDER, PAYMENT, REFUND, Entity
 from ordermart.functions.times import or_now, time_literal, utc_date
 from ordermart.operators.joins import broadcast_if_small
+from ordermart.operators.union import stacked
 from ordermart.plans.summary import daily_summary
 from ordermart.schemas import FACT_ORDER_DAILY
 from ordermart.sources.warehouse import Warehouse
@@ -54,7 +55,7 @@ def upsert_and_restate(
     spark = warehouse.spark
     prepared = dict(zip(batches, side_by_side(spark, [partial(prepare, entity) for entity in batches])))
     # One row per calendar day at most.
-    touched = reduce(DataFrame.union, (dates for dates, _ in prepared.values())).dropna().distinct()
+    touched = stacked(*(dates for dates, _ in prepared.values())).dropna().distinct()
     dates = sorted(row.report_date for row in touched.collect())
     facts = [
         prepared[entity][1] if entity in batches else warehouse.read(entity.fact)

@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.union import stacked
 from ordermart.plans.currency import FOREIGN_CURRENCY, HOME_CURRENCY
 from ordermart.sources.scratch import checkpointed
 
@@ -47,7 +48,7 @@ def fit_classifier(
     cells = derive.transform(training).groupBy(*features, label.cast("double").alias("label")).count()
     # One featureless row of each class keeps the fit finite when the training rows lack one.
     prior = training.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1 AS count")
-    return _fit(derive, cells.unionByName(prior, True), LogisticRegression(), shrinkage)
+    return _fit(derive, stacked(cells, prior), LogisticRegression(), shrinkage)
 
 
 def fit_regressor(
@@ -62,7 +63,7 @@ def fit_regressor(
     )
     # A nearly weightless row makes the prediction zero when there is nothing to learn from.
     prior = training.sparkSession.range(1, numPartitions=1).selectExpr("0D AS label", "1e-6 AS count")
-    return _fit(derive, cells.unionByName(prior, True), LinearRegression(solver="l-bfgs"), shrinkage)
+    return _fit(derive, stacked(cells, prior), LinearRegression(solver="l-bfgs"), shrinkage)
 
 
 def positive_probability() -> Column:

@@ -12,14 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import hours_between, time_literal
-from ordermart.models.linear import (
-    fit_classifier,
-    fit_regressor,
-    positive_probability,
-    relative_size,
-)
+from ordermart.models.linear import fit_classifier, fit_regressor, positive_probability, relative_size
 from ordermart.operators.dedupe import current_rows
 from ordermart.schemas import FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS, FACT_SHIPMENTS, TableSpec
+from ordermart.sources.scratch import checkpointed
 
 
 @dataclass(frozen=True)
@@ -49,6 +45,7 @@ class OutcomeModel:
 
     def backtest(self, examples: DataFrame, cut: datetime, model_dir: str) -> DataFrame:
         """Train on the examples before ``cut``; give label and prediction for all later ones."""
+        examples = checkpointed(examples)
         later = examples.where(F.col(self.time) >= time_literal(cut))
         model = self.train(examples, cut, model_dir)
         return model.transform(later).select(*self.facts[0].key, self.label, self.prediction())

@@ -9,6 +9,7 @@ from ordermart.functions.times import time_literal
 from ordermart.operators.dedupe import top_per_key
 from ordermart.operators.joins import broadcast_if_small
 from ordermart.operators.ordered import OrderedGroups
+from ordermart.operators.union import stacked
 from ordermart.sources.scratch import checkpointed
 
 # A rule "who bought this buys that" needs this confidence, so a product has at most fifty.
@@ -51,8 +52,7 @@ def recommend(purchases: DataFrame, per_customer: int = 5) -> DataFrame:
         .select("customer_id", "sku")
     )
     candidates = (
-        by_rule.unionByName(by_chart, allowMissingColumns=True)
-        .unionByName(owned.selectExpr("customer_id", "sku", "true AS is_owned"), True)
+        stacked(by_rule, by_chart, owned.selectExpr("customer_id", "sku", "true AS is_owned"))
         .groupBy("customer_id", "sku")
         .agg(F.sum("confidence").alias("confidence"), F.count("is_owned").alias("owned"))
         .where("owned = 0")

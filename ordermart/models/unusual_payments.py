@@ -7,6 +7,7 @@ from ordermart.functions.money import nan_to_null, or_zero
 from ordermart.functions.times import SECONDS_PER_DAY, hours_between
 from ordermart.operators.dedupe import current_rows
 from ordermart.operators.joins import broadcast_if_small, lookup
+from ordermart.operators.union import stacked
 from ordermart.sources.scratch import checkpointed
 
 SIGNALS = ("amount", "order_share", "time_of_day", "delay", "retries", "refunds")
@@ -54,11 +55,12 @@ def _banded(payments: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataF
     """Each current payment with the band of each of its signals."""
     own_columns = ("payment_id", "order_id", "vendor_id", "amount", "currency", "attempted_at")
     attempts = checkpointed(current_rows(payments, "payment_id").select(*own_columns))
-    activity = (
-        attempts.selectExpr("order_id", "true AS is_attempt")
-        .unionByName(current_rows(refunds, "refund_id").selectExpr("order_id", "false AS is_attempt"))
-        .groupBy("order_id")
-        .agg(F.count_if("is_attempt").alias("attempts"), F.expr("count_if(NOT is_attempt) AS refunds"))
+    movements = stacked(
+        attempts.select("order_id", "payment_id"),
+        current_rows(refunds, "refund_id").select("order_id", "refund_id"),
+    )
+    activity = movements.groupBy("order_id").agg(
+        F.count("payment_id").alias("attempts"), F.count("refund_id").alias("refunds")
     )
     context = activity.join(
         orders.selectExpr("order_id", "gross_amount", "currency AS order_currency", "created_at"),

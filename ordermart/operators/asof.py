@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.ordered import OrderedGroups
+from ordermart.operators.union import stacked
 
 
 class Timeline(NamedTuple):
@@ -37,8 +38,9 @@ def asof_join(
         )
 
     is_placed = F.isnotnull(key) & F.isnotnull("_time")
-    sequence = placed(probes, points_come_first, "_probe").unionByName(
-        placed(points, not points_come_first, "_point").where(is_placed), allowMissingColumns=True
+    sequence = stacked(
+        placed(probes, points_come_first, "_probe"),
+        placed(points, not points_come_first, "_point").where(is_placed),
     )
     groups = OrderedGroups.of(sequence, [key], ["_time", "_side", "_id"])
     with_nearest = groups.with_next if forward else groups.with_previous

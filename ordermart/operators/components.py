@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         labelled = written(
             local.groupBy("node")
             .agg(F.collect_set("component").alias("labels"))
-            .withColumn("component", _first_by_hash("labels", seed=len(levels)))
+            .withColumn("component", _least_hashed("labels", seed=len(levels)))
         )
         levels.append(labelled.select("node", "component"))
         ties = labelled.select(F.explode("labels").alias("a"), F.col("component").alias("b"))
@@ -55,9 +55,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components
 
 
-def _first_by_hash(labels: str, seed: int):
-    ranked = F.transform(labels, lambda label: F.struct(F.xxhash64(label, F.lit(seed)), label.alias("label")))
-    return F.array_min(ranked)["label"]
+def _least_hashed(nodes: str, seed: int) -> Column:
+    ranked = f"transform({nodes}, node -> struct(xxhash64(node, {seed}), node AS node))"
+    return F.expr(f"array_min({ranked}).node")
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:

@@ -43,10 +43,17 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     return stored.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else stored
 
 
+def shared_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys of a batch that a large table holds too. Either side may repeat a key."""
+    stored_keys, batch_keys = stored.select(*key), batch.select(*key)
+    if fits_broadcast(batch_keys):
+        return stored_keys.join(F.broadcast(batch_keys), list(key), "left_semi").distinct()
+    return stored_keys.distinct().join(batch_keys.distinct(), list(key), "left_semi")
+
+
 def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a deduplicated batch whose key is in no stored row."""
-    known = narrow_to_batch(stored.select(*key), batch, key).distinct()
-    return batch.join(known, list(key), "left_anti")
+    return batch.join(shared_keys(stored, batch, key), list(key), "left_anti")
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> list:

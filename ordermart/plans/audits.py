@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from ordermart.functions.times import SECONDS_PER_DAY, parse_time, whole_seconds
 from ordermart.operators.dedupe import current_rows, top_per_key
 from ordermart.operators.joins import lookup, narrow_to_batch
 from ordermart.operators.ordered import exact_quantile, ranked_histogram
+from ordermart.operators.union import stacked
 from ordermart.plans.events import ROW_IDENTITY, first_writes, read_events, read_per_entity
 from ordermart.plans.normalize import normalize
 from ordermart.sources.scratch import checkpointed
@@ -57,11 +57,12 @@ def bad_order_references(events: DataFrame, orders: DataFrame) -> DataFrame:
     creations = read_events(events, ORDER, "order_id", "created_at").dropna(
         subset=["order_id", "created_at"]
     )
-    known_orders = (
-        creations.select("order_id", "ingested_at", F.lit(False).alias("is_stored"))
-        .unionByName(orders.select("order_id", F.lit(True).alias("is_stored")), True)
-        .groupBy("order_id")
-        .agg(F.min("ingested_at").alias("order_ingested_at"), F.max("is_stored").alias("is_stored"))
+    mentions = stacked(
+        creations.selectExpr("order_id", "ingested_at", "false AS is_stored"),
+        orders.selectExpr("order_id", "true AS is_stored"),
+    )
+    known_orders = mentions.groupBy("order_id").agg(
+        F.min("ingested_at").alias("order_ingested_at"), F.bool_or("is_stored").alias("is_stored")
     )
     came_early = ~F.col("is_stored") & (F.col("ingested_at") < F.col("order_ingested_at"))
     finding = (
@@ -84,8 +85,7 @@ def reconciliation(events: DataFrame, facts: Mapping[str, DataFrame]) -> DataFra
 
     ``facts`` is keyed by entity name.
     """
-    findings = (_reconcile(events, facts[entity.name], entity) for entity in ENTITIES)
-    return reduce(DataFrame.unionByName, findings)
+    return stacked(*(_reconcile(events, facts[entity.name], entity) for entity in ENTITIES))
 
 
 def _reconcile(events: DataFrame, fact: DataFrame, entity: Entity) -> DataFrame:

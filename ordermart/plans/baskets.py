@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import fits_broadcast
 from ordermart.operators.ordered import OrderedGroups
+from ordermart.operators.union import stacked
 from ordermart.sources.scratch import cached, checkpointed, written
 
 DAMPING = 0.85
@@ -134,7 +135,7 @@ def frequent_sets(
 
     candidates = extended(extended(heads, "sku_1", "sku_2"), "sku_2", "sku_3")
     skus = ("sku_1", "sku_2", "sku_3")
-    sets = pairs.unionByName(frequent(candidates, *skus), allowMissingColumns=True)
+    sets = stacked(pairs, frequent(candidates, *skus))
     support = F.col("basket_count") / basket_count
     lift = support
     for sku in skus:

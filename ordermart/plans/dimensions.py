@@ -9,6 +9,7 @@ from ordermart.entities import ORDER
 from ordermart.functions.money import or_zero
 from ordermart.functions.times import utc_date
 from ordermart.operators.merge import IS_STORED, merged_rows, stored
+from ordermart.operators.union import stacked
 from ordermart.plans.events import EVENT_ORDER, read_events
 from ordermart.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_VENDOR, TableSpec
 
@@ -92,12 +93,11 @@ def clean_email() -> Column:
 
 def customer_profiles(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Per customer: first order time, the latest email in their order events, and how many they used."""
-    sightings = (
-        read_events(events, ORDER, "customer_id", "created_at", clean_email())
-        .select("customer_id", "created_at", "email", F.struct(*EVENT_ORDER).alias("position"))
-        .unionByName(orders.select("customer_id", "created_at"), allowMissingColumns=True)
-        .where(F.isnotnull("customer_id"))
-    )
+    sent = read_events(events, ORDER, "customer_id", "created_at", clean_email())
+    sightings = stacked(
+        sent.select("customer_id", "created_at", "email", F.struct(*EVENT_ORDER).alias("position")),
+        orders.select("customer_id", "created_at"),
+    ).where(F.isnotnull("customer_id"))
     addresses = sightings.groupBy("customer_id", "email").agg(
         F.min("created_at").alias("created_at"), F.max("position").alias("position")
     )
@@ -138,7 +138,7 @@ def products(lines: DataFrame) -> DataFrame:
         return F.when(~was_sold, UNKNOWN_PRODUCT[name]).otherwise(sold_value).alias(name)
 
     return (
-        tallies.unionByName(placeholder, allowMissingColumns=True)
+        stacked(tallies, placeholder)
         .groupBy(F.col("sku").alias("product_id"))
         .agg(
             unless_sold("product_name"),

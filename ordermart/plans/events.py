@@ -1,6 +1,7 @@
 """Open raw events: route them to entities and read their payloads into standard fields."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -9,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.entities import ENTITIES, Entity
-from ordermart.functions.fields import with_fields
-from ordermart.functions.json_values import DOCUMENT, JsonValue, with_document
+from ordermart.functions.fields import as_sent, with_fields
+from ordermart.functions.json_values import DOCUMENT, with_document
 from ordermart.functions.routing import belongs_to, ingested_between
 from ordermart.functions.times import parse_time, time_form
 from ordermart.operators.dedupe import keep_first
@@ -44,14 +45,28 @@ def read_per_entity(
     event belongs to. It is empty, and the payload is not parsed, if there is none.
     """
     envelope = [name for name in events.columns if name != "payload"]
-    is_wanted = reduce(or_, map(belongs_to, entities))
-    wanted = spread_small_scan(events).withColumn("payload", F.when(is_wanted, F.col("payload")))
-    rows = with_document(wanted, "payload").select(*envelope, DOCUMENT.source)
+    flags = {f"_is_{entity.name}": belongs_to(entity) for entity in entities}
+    routed = spread_small_scan(events).withColumns(flags)
+    parsed = with_document(routed, f"if({' OR '.join(flags)}, payload, NULL)")
+
+    # All entities' fields are read in one go, under names that keep them apart.
+    only_if = {
+        replace(field, name=f"_{entity.name}_{field.name}"): f"_is_{entity.name}"
+        for entity in entities
+        for field in entity.fields
+    }
+    rows = with_fields(parsed, DOCUMENT, list(only_if), only_if)
     for entity in entities:
-        own = rows.withColumn("_own", F.when(belongs_to(entity), F.col(DOCUMENT.source)))
+        own_names = {
+            spelled(field.name): spelled(f"_{entity.name}_{field.name}")
+            for field in entity.fields
+            for spelled in (str, as_sent)
+        }
         reading = F.struct(F.lit(entity.name).alias("entity"), *columns(entity))
-        rows = with_fields(own, JsonValue("_own", DOCUMENT.path), entity.fields).select(
-            *rows.columns, F.when(belongs_to(entity), reading).alias(f"_as_{entity.name}")
+        rows = (
+            rows.selectExpr("*", *(f"{source} AS {name}" for name, source in own_names.items()))
+            .withColumn(f"_as_{entity.name}", F.when(F.col(f"_is_{entity.name}"), reading))
+            .drop(*own_names)
         )
     readings = F.array_compact(F.array(*(f"_as_{entity.name}" for entity in entities)))
     return select_once(rows, envelope, [readings.alias("readings")])

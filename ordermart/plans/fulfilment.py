@@ -1,7 +1,6 @@
 """Follow the parcels: order milestones, shipment tracking and carrier performance."""
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from ordermart.functions.times import MICROS_PER_HOUR, hours_between, micros_bet
 from ordermart.operators.calendar import fill_days
 from ordermart.operators.dedupe import current_rows
 from ordermart.operators.ordered import OrderedGroups, exact_quantile, ranked_histogram
+from ordermart.operators.union import stacked
 from ordermart.plans.normalize import shipment_observations
 from ordermart.sources.scratch import checkpointed
 
@@ -22,13 +22,10 @@ def order_lifecycles(
     """Per order, when it was first paid, dispatched, delivered and refunded, and how far it got."""
     stages = ("paid", "dispatched", "delivered", "refunded")
     milestones = [f"{stage}_at" for stage in stages]
-    steps = reduce(
-        lambda some, more: some.unionByName(more, allowMissingColumns=True),
-        [
-            payments.where("status = 'success'").selectExpr("order_id", "attempted_at AS paid_at"),
-            shipments.select("order_id", "dispatched_at", "delivered_at"),
-            refunds.select("order_id", "refunded_at"),
-        ],
+    steps = stacked(
+        payments.where("status = 'success'").selectExpr("order_id", "attempted_at AS paid_at"),
+        shipments.select("order_id", "dispatched_at", "delivered_at"),
+        refunds.select("order_id", "refunded_at"),
     )
     firsts = steps.groupBy("order_id").agg(*(F.min(name).alias(name) for name in milestones))
     reached = [F.when(F.isnotnull(f"{stage}_at"), stage) for stage in reversed(stages)]

@@ -9,6 +9,7 @@ from ordermart.functions.json_values import DOCUMENT, JsonValue, quoted, with_do
 from ordermart.functions.times import in_utc
 from ordermart.operators.dedupe import keep_first
 from ordermart.operators.projection import select_once
+from ordermart.operators.union import stacked
 from ordermart.schemas import EXPORT_REJECTS, FEED_ENVELOPE, FEED_REJECTS
 from ordermart.sources.vendor_files import EXPORT_EVENT_TYPES, LINE_ORDER
 
@@ -41,7 +42,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     verdict = rf"""CASE WHEN {event_id.is_string} AND {event_id.text} <> '' THEN '{ACCEPTED}'
                         WHEN {DOCUMENT.is_object} THEN 'no_event_id'
                         WHEN {DOCUMENT.source} IS NOT NULL THEN 'not_object'
-                        WHEN line_text RLIKE '\\S' THEN 'malformed'
+                        WHEN line_text RLIKE '(?U)\\S' THEN 'malformed'
                         ELSE '{BLANK}' END"""
     # The envelope schema would strip a string payload's quotes and so pass its content off as JSON.
     string_payload = (
@@ -88,11 +89,15 @@ def judge_exports(files: DataFrame, run_time: datetime) -> DataFrame:
     """
     named = files.withColumn("file_name", F.substring_index("file_path", "/", -1))
     parsed = with_document(named.where(F.col("file_name").isin(*EXPORT_EVENT_TYPES)), "file_text")
+    # Each element is needed twice: parsed, for its id and envelope, and as text in its own key order.
+    split = parsed.selectExpr(
+        "*", f"{DOCUMENT.elements} AS record", "from_json(file_text, 'array<string>') AS text"
+    )
     whole_files = select_once(
-        parsed.withColumn("record", F.expr(DOCUMENT.elements)),
+        split,
         ["file_path", "file_name"],
         [
-            F.expr("arrays_zip(record, from_json(file_text, 'array<string>')) AS elements"),
+            F.arrays_zip("record", "text").alias("elements"),
             F.expr("CASE WHEN record IS NULL THEN file_text END AS broken_text"),
         ],
     )
@@ -116,7 +121,7 @@ def judge_exports(files: DataFrame, run_time: datetime) -> DataFrame:
         f"map({event_types})[file_name] AS event_type",
         f"{_export_time(record, run_time)} AS event_time",
         f"{_export_vendor(record)} AS vendor",
-        "element.`1` AS payload",
+        "element.text AS payload",
     )
 
 
@@ -143,8 +148,8 @@ def export_metrics(judged_records: DataFrame, inserted: DataFrame) -> DataFrame:
 
 def _load_metrics(judged: DataFrame, inserted: DataFrame, kind: str, source: Column) -> DataFrame:
     source = source.alias("source_name")
-    outcomes = judged.select(source, "verdict").unionByName(
-        inserted.select(source, F.lit(True).alias("inserted")), allowMissingColumns=True
+    outcomes = stacked(
+        judged.select(source, "verdict"), inserted.select(source, F.lit(True).alias("inserted"))
     )
     return outcomes.groupBy(F.lit(kind).alias("source_kind"), "source_name").agg(
         F.count("verdict").alias("total_count"),

@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import exact, exact_sum, nan_to_null, or_zero, to_cents
-from ordermart.functions.times import (
-    MICROS_PER_SECOND,
-    micros_between,
-    to_micros,
-    whole_seconds_between,
-)
+from ordermart.functions.times import MICROS_PER_SECOND, micros_between, to_micros, whole_seconds_between
 from ordermart.operators.asof import Timeline, asof_join
 from ordermart.operators.dedupe import current_rows
 from ordermart.operators.joins import lookup
 from ordermart.operators.ordered import OrderedGroups
+from ordermart.operators.union import stacked
 from ordermart.sources.scratch import checkpointed
 
 DOUBLE_CHARGE_WINDOW = timedelta(minutes=10)
@@ -33,9 +29,9 @@ def settlements(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> D
     A payment or refund in another currency, or without an amount, makes the settlement unknown.
     """
     paid = current_rows(payments, "payment_id").where(_is_success())
-    movements = paid.selectExpr("order_id", "currency", "amount AS paid").unionByName(
+    movements = stacked(
+        paid.selectExpr("order_id", "currency", "amount AS paid"),
         current_rows(refunds, "refund_id").selectExpr("order_id", "currency", "amount AS refunded"),
-        allowMissingColumns=True,
     )
     by_currency = movements.groupBy("order_id", F.col("currency").alias("moved_in")).agg(
         exact_sum("paid").alias("paid"),

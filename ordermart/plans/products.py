@@ -9,6 +9,7 @@ from ordermart.functions.json_values import DOCUMENT, JsonValue
 from ordermart.functions.money import exact, exact_sum, or_zero, to_cents
 from ordermart.operators.dedupe import keep_first, top_per_key
 from ordermart.operators.projection import select_once
+from ordermart.operators.union import stacked
 from ordermart.plans.events import EVENT_ORDER, read_events
 from ordermart.plans.normalize import last_versions, versions
 
@@ -51,8 +52,9 @@ def top_products(lines: DataFrame, per_vendor: int = 10) -> DataFrame:
 
 def refund_rates(sold: DataFrame, refunded: DataFrame) -> DataFrame:
     """Units sold and refunded per product; refunded units that their order never held are unmatched."""
-    movements = sold.selectExpr("sku", "order_id", "quantity AS sold").unionByName(
-        refunded.selectExpr("sku", "order_id", "quantity AS refunded"), allowMissingColumns=True
+    movements = stacked(
+        sold.selectExpr("sku", "order_id", "quantity AS sold"),
+        refunded.selectExpr("sku", "order_id", "quantity AS refunded"),
     )
     per_order = (
         movements.where("sku IS NOT NULL AND coalesce(sold, refunded) IS NOT NULL")

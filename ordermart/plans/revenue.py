@@ -7,6 +7,7 @@ from ordermart.functions.money import exact_sum, or_zero, to_cents
 from ordermart.functions.times import utc_date, utc_month
 from ordermart.operators.calendar import fill_days
 from ordermart.operators.dedupe import current_rows
+from ordermart.operators.union import stacked
 from ordermart.plans.currency import RateCalendar
 from ordermart.sources.scratch import checkpointed
 
@@ -21,12 +22,12 @@ def revenue_rollup(orders: DataFrame, refunds: DataFrame, rates: DataFrame) -> D
 
     Unlike in the daily summary, a refund counts even where its vendor had no order.
     """
-    records = orders.selectExpr(
-        "true AS is_order", "vendor_id", "gross_amount AS amount", "currency", "created_at AS time"
-    ).unionByName(
+    shared = ("vendor_id", "currency")
+    records = stacked(
+        orders.selectExpr(*shared, "true AS is_order", "gross_amount AS amount", "created_at AS time"),
         current_rows(refunds, "refund_id").selectExpr(
-            "false AS is_order", "vendor_id", "amount", "currency", "refunded_at AS time"
-        )
+            *shared, "false AS is_order", "amount", "refunded_at AS time"
+        ),
     )
     is_order, amount = F.col("is_order"), F.col("amount_ngn")
     monthly = (

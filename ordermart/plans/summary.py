@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import exact_sum, or_zero, to_cents
 from ordermart.functions.times import falls_on, utc_date
+from ordermart.operators.union import stacked
 
 
 def daily_summary(
@@ -16,32 +17,47 @@ def daily_summary(
     """One row per UTC date and vendor that has orders, for ``dates`` or for all of history.
 
     Refunds and payments count on their own date and under their own vendor, not their order's; if
-    they have no vendor they count nowhere. Currencies are added as they are. The three facts are
-    stacked and aggregated together, so the whole summary takes one small shuffle and no join.
+    they have no vendor they count nowhere. Currencies are added as they are.
     """
+    has_vendor = F.isnotnull("vendor_id")
+    activity = _daily_activity(orders, payments.where(has_vendor), refunds.where(has_vendor), dates)
+    return activity.where("total_orders > 0").drop("refund_count")
+
+
+def activity_outside_summary(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The refunds and payment outcomes that the summary has no row for, per date and vendor.
+
+    They lack a vendor, or their vendor had no order that day. Added to the summary, they give the
+    totals of the facts.
+    """
+    return (
+        _daily_activity(orders.where(F.isnotnull("vendor_id")), payments, refunds, None)
+        .where("total_orders = 0 AND refund_count + successful_payments + failed_payments > 0")
+        .drop("total_orders", "gross_revenue", "net_revenue")
+    )
+
+
+def _daily_activity(
+    orders: DataFrame, payments: DataFrame, refunds: DataFrame, dates: Collection[date] | None
+) -> DataFrame:
+    """The three facts aggregated together, which takes one small shuffle and no join."""
 
     def dated(fact: DataFrame, time: str, *columns: str) -> DataFrame:
-        in_scope = F.isnotnull(time) if dates is None else falls_on(time, dates)
-        return fact.where(in_scope).withColumn("report_date", utc_date(time)).selectExpr(
-            "report_date", "vendor_id", *columns
-        )
+        in_scope = fact.where(F.isnotnull(time) if dates is None else falls_on(time, dates))
+        return in_scope.select(utc_date(time).alias("report_date"), "vendor_id", *map(F.expr, columns))
 
-    has_vendor = F.isnotnull("vendor_id")
-    activity = (
-        dated(orders, "created_at", "true AS is_order", "gross_amount")
-        .unionByName(dated(refunds.where(has_vendor), "refunded_at", "amount AS refunded"), True)
-        .unionByName(dated(payments.where(has_vendor), "attempted_at", "status AS outcome"), True)
+    activity = stacked(
+        dated(orders, "created_at", "true AS is_order", "gross_amount"),
+        dated(refunds, "refunded_at", "true AS is_refund", "amount AS refunded"),
+        dated(payments, "attempted_at", "status AS outcome"),
     )
     gross, refunded = exact_sum("gross_amount"), or_zero(exact_sum("refunded"))
-    return (
-        activity.groupBy("report_date", "vendor_id")
-        .agg(
-            F.count("is_order").alias("total_orders"),
-            to_cents(gross).alias("gross_revenue"),
-            to_cents(refunded).alias("total_refunds"),
-            to_cents(gross - refunded).alias("net_revenue"),
-            F.count_if(F.col("outcome") == "success").alias("successful_payments"),
-            F.count_if(F.col("outcome") == "failed").alias("failed_payments"),
-        )
-        .where(F.col("total_orders") > 0)
+    return activity.groupBy("report_date", "vendor_id").agg(
+        F.count("is_order").alias("total_orders"),
+        to_cents(gross).alias("gross_revenue"),
+        F.count("is_refund").alias("refund_count"),
+        to_cents(refunded).alias("total_refunds"),
+        to_cents(gross - refunded).alias("net_revenue"),
+        F.count_if(F.col("outcome") == "success").alias("successful_payments"),
+        F.count_if(F.col("outcome") == "failed").alias("failed_payments"),
     )

@@ -2,16 +2,7 @@
 
 import inspect
 
-from ordermart.queries import (
-    loads,
-    predictions,
-    quality,
-    raw_events,
-    records,
-    reports,
-    streams,
-    summaries,
-)
+from ordermart.queries import loads, predictions, quality, raw_events, records, reports, streams, summaries
 
 QUERIES = {
     name: function

@@ -1,7 +1,7 @@
 """Trial runs of the jobs that load the facts."""
 
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from ordermart.jobs.gated import run_gated_load
 from ordermart.jobs.incremental import run_incremental
 from ordermart.jobs.maintenance import drop_repeats
 from ordermart.operators.merge import IS_STORED, merged_rows
+from ordermart.operators.union import stacked
 from ordermart.plans.normalize import normalize
 from ordermart.plans.orders import latest_staged
 from ordermart.queries import RUN_TIME
@@ -78,7 +79,7 @@ def incremental_transform_run(
             f"{entity.business_time} AS business_time",
         )
 
-    return reduce(DataFrame.unionByName, map(listing, ENTITIES))
+    return stacked(*map(listing, ENTITIES))
 
 
 def gated_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The daily summary and the dimensions."""
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,11 @@ from ordermart.functions.times import time_literal
 from ordermart.jobs import dimensions as dimension_jobs
 from ordermart.jobs.full import reprocess_log
 from ordermart.jobs.summary import summarize, summarize_yesterday, upsert_and_restate
+from ordermart.operators.union import stacked
 from ordermart.plans import dimensions
 from ordermart.plans.normalize import normalize
 from ordermart.plans.orders import fold_orders, latest_staged
-from ordermart.plans.summary import daily_summary
+from ordermart.plans.summary import activity_outside_summary, daily_summary
 from ordermart.queries import RUN_TIME
 from ordermart.schemas import (
     DIM_CUSTOMER,
@@ -64,6 +64,11 @@ def daily_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_summary(warehouse)
 
 
+def daily_summary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refunds and payment outcomes that no row of the daily summary accounts for."""
+    return activity_outside_summary(*read_tables(spark, data_dir, *_SUMMARISED_FACTS))
+
+
 def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary after the staged orders come in, with the dates that were rebuilt marked."""
     snapshot = Snapshot(spark, data_dir)
@@ -101,7 +106,7 @@ def refresh_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for spec, columns in attributes.items()
     )
-    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), members)
+    return stacked(*members)
 
 
 def dim_date_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:

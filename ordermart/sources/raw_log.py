@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from ordermart.entities import ENTITIES, Entity
 from ordermart.functions.routing import belongs_to, ingested_between
 from ordermart.functions.times import in_utc, utc_date
-from ordermart.schemas import (
-    DATE,
-    EVENTS_RAW,
-    EXPORT_REJECTS,
-    FEED_REJECTS,
-    INT,
-    LOAD_METRICS,
-    STRING,
-)
+from ordermart.operators.union import stacked
+from ordermart.schemas import DATE, EVENTS_RAW, EXPORT_REJECTS, FEED_REJECTS, INT, LOAD_METRICS, STRING
 from ordermart.sources.files import Location
 from ordermart.sources.parquet import empty_frame, read_parquet, stream_parquet
 from ordermart.sources.table import Table
@@ -65,8 +58,7 @@ class RawLog:
     def append(self, events: DataFrame) -> None:
         """Store the events as they are. Large folders are split over tasks, small ones combined."""
         (
-            empty_frame(self.spark, LOGGED_EVENTS.schema)
-            .unionByName(events, allowMissingColumns=True)
+            stacked(empty_frame(self.spark, LOGGED_EVENTS.schema), events)
             .select(
                 *LOGGED_EVENTS.column_names,
                 type_folder(F.col("event_type")).alias("type_folder"),

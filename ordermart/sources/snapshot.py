@@ -33,20 +33,24 @@ class Snapshot:
         return Warehouse(self.spark, self.path).read(spec)
 
     def stream(self, spec: TableSpec, **options: str) -> DataFrame:
-        if not Location(self.spark, self.path_of(spec)).exists():
-            raise FileNotFoundError(self.path_of(spec))
-        return stream_parquet(self.spark, spec.schema, self.path_of(spec), **options)
+        return stream_parquet(self.spark, spec.schema, self._existing_path(spec), **options)
 
     def trial_warehouse(self, *specs: TableSpec) -> Warehouse:
         """A scratch warehouse in which the given tables start as they are here, uncopied."""
         warehouse = Warehouse(self.spark, scratch_dir(self.spark))
         for spec in specs:
-            warehouse.table(spec).create(origin=self.path_of(spec))
+            warehouse.table(spec).create(origin=self._existing_path(spec))
         return warehouse
 
     def trial_log(self) -> RawLog:
         """A scratch raw log that starts with this snapshot's events, uncopied."""
-        return RawLog(self.spark, scratch_dir(self.spark)).start_from(self.path_of(EVENTS_RAW))
+        log = RawLog(self.spark, scratch_dir(self.spark))
+        return log.start_from(self._existing_path(EVENTS_RAW))
+
+    def _existing_path(self, spec: TableSpec) -> str:
+        if not Location(self.spark, self.path_of(spec)).exists():
+            raise FileNotFoundError(self.path_of(spec))
+        return self.path_of(spec)
 
 
 def read_tables(spark: SparkSession, path: str, *specs: TableSpec) -> list[DataFrame]:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.operators.union import stacked
 from ordermart.schemas import BOOLEAN, INT, STRING, TableSpec
 from ordermart.sources.files import Location
 from ordermart.sources.parquet import empty_frame, read_parquet
@@ -150,7 +151,7 @@ class Table:
         ]
         if folders:
             parts.append(read_parquet(self.spark, stored, *folders, basePath=self._root.path))
-        return reduce(DataFrame.unionByName, parts) if parts else empty_frame(self.spark, stored)
+        return stacked(*parts) if parts else empty_frame(self.spark, stored)
 
     def _current_rows(self, loads: Sequence[_Load]) -> DataFrame:
         rows = self._scan(loads)
@@ -186,8 +187,7 @@ class Table:
     def _write(self, kind: str, rows: DataFrame, clear: DataFrame | None = None) -> int:
         """Write a load, checking it on the way, and commit it unless it is refused or empty."""
         if clear is not None:
-            cleared = clear.select(*self.spec.key, F.lit(True).alias("_cleared"))
-            rows = rows.unionByName(cleared, allowMissingColumns=True)
+            rows = stacked(rows, clear.select(*self.spec.key, F.lit(True).alias("_cleared")))
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self.spec.sort_by)
         seen = Observation()

@@ -3,6 +3,8 @@
 Both are read as text, so that input which isn't valid JSON can be quarantined as it came.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,10 @@ _FEED_OPTIONS = {
 _DATE_FOLDER = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
 
 
-def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, feed_dir: str, since: date | None = None) -> DataFrame:
     """The lines of ``<feed_dir>/YYYY-MM-DD/events.jsonl``; other files and folders are skipped."""
-    return number_lines(_located_lines(spark.read.options(**_FEED_OPTIONS).text(str(feed_dir))))
+    lines = _located_lines(spark.read.options(**_FEED_OPTIONS).text(str(feed_dir)))
+    return number_lines(lines.where(F.col("feed_date") >= since) if since else lines)
 
 
 def watch_feed(spark: SparkSession, feed_dir: str, **options: str) -> DataFrame:
@@ -45,7 +48,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
         "block_start": F.lit(0).cast("long"),
         "line_id": F.monotonically_increasing_id(),
     }
-    return lines.withColumns({name: defaults[name] for name in defaults.keys() - lines.columns})
+    missing = {name: value for name, value in defaults.items() if name not in lines.columns}
+    return lines.withColumns(missing)
 
 
 def read_exports(spark: SparkSession, export_dir: str) -> DataFrame:

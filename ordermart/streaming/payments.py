@@ -12,19 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermart.concurrency import side_by_side
 from ordermart.entities import ORDER, PAYMENT, REFUND
 from ordermart.functions.times import to_micros
-from ordermart.operators.joins import broadcast_if_small, lookup, narrow_to_batch
+from ordermart.operators.joins import broadcast_if_small, lookup, shared_keys
+from ordermart.operators.union import stacked
 from ordermart.plans.events import read_events, without_copies
 from ordermart.plans.payments import PAYMENT_WINDOW, failure_windows, first_payments
-from ordermart.schemas import (
-    BOOLEAN,
-    DOUBLE,
-    FACT_ORDERS,
-    LONG,
-    STRING,
-    TIMESTAMP,
-    TableSpec,
-    columns,
-)
+from ordermart.schemas import BOOLEAN, DOUBLE, FACT_ORDERS, LONG, STRING, TIMESTAMP, TableSpec, columns
 from ordermart.sources.scratch import staged
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.runner import StreamRun
@@ -102,7 +94,7 @@ def start_payment_matching(
 
     def match(batch: DataFrame) -> None:
         successes = read_events(batch, PAYMENT, *success_columns, "status").where("status = 'success'")
-        arrivals = _creations(batch).unionByName(successes.select(*success_columns).dropna(), True)
+        arrivals = stacked(_creations(batch), successes.select(*success_columns).dropna())
         with staged(arrivals.distinct(), warehouse.spark) as new:
 
             def near_arrivals(rows: DataFrame, time: str, offsets: list[int]) -> DataFrame:
@@ -139,13 +131,14 @@ def start_orphan_refunds(events: DataFrame, warehouse: Warehouse, run: StreamRun
     def update(batch: DataFrame) -> None:
         refunds = read_events(batch, REFUND, "order_id", "amount", "refunded_at")
         listed = orphans.read().withColumn("is_listed", F.lit(True))
-        suspects = without_copies(refunds.select(*ORPHAN_REFUNDS.column_names)).unionByName(
-            listed.where(F.isnotnull("order_id")), allowMissingColumns=True
+        suspects = stacked(
+            without_copies(refunds.select(*ORPHAN_REFUNDS.column_names)),
+            listed.where(F.isnotnull("order_id")),
         )
         seen.append(_creations(batch).select("order_id").distinct())
         with staged(suspects, warehouse.spark) as checked:
             order_ids = warehouse.read(FACT_ORDERS).select("order_id").union(seen.read())
-            known = narrow_to_batch(order_ids, checked, ["order_id"]).distinct()
+            known = shared_keys(order_ids, checked, ["order_id"])
             judged = lookup(checked, known.withColumn("is_known", F.lit(True)), "order_id")
             orphans.upsert(
                 judged.where("is_known IS NULL AND is_listed IS NULL").drop("is_known", "is_listed"),

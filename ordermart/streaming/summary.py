@@ -1,15 +1,15 @@
 """The stream that keeps three facts and the daily summary current."""
 
 from datetime import UTC, datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.entities import ORDER, PAYMENT, REFUND, Entity
 from ordermart.jobs.loads import as_fact_rows
 from ordermart.jobs.summary import SUMMARISED, upsert_and_restate
+from ordermart.operators.union import stacked
 from ordermart.plans.events import EVENT_ORDER
 from ordermart.plans.normalize import versions
 from ordermart.plans.orders import folded_order
@@ -51,14 +51,11 @@ def _current_records(events: DataFrame) -> DataFrame:
             *_values(entity),
         )
 
-    def last_version(entity: Entity):
+    def last_version(entity: Entity) -> Column:
         position = F.when(F.col("entity") == entity.name, F.struct(*EVENT_ORDER))
         return F.max_by(F.struct(*_values(entity)), position).alias(entity.name)
 
-    stacked = reduce(
-        lambda some, more: some.unionByName(more, allowMissingColumns=True), map(tagged, SUMMARISED)
-    )
-    return stacked.groupBy("entity", "record_id").agg(
+    return stacked(*map(tagged, SUMMARISED)).groupBy("entity", "record_id").agg(
         folded_order(f"entity = '{ORDER.name}'").alias(ORDER.name),
         last_version(PAYMENT),
         last_version(REFUND),

@@ -191,7 +191,8 @@ class _OddShop:
     def sent_list(self, make) -> object:
         if self.chance(0.15):
             return self.pick([None, "[]", {}])
-        return [self.pick([None, 1, "x", []]) if self.chance(0.1) else make() for _ in range(self.pick(range(7)))]
+        length = self.pick(range(7))
+        return [self.pick([None, 1, "x", []]) if self.chance(0.1) else make() for _ in range(length)]
 
     def payload(self, event_type: str | None) -> dict:
         entity = next((e for e in ENTITIES if e.name in (event_type or "").lower()), ENTITIES[0])

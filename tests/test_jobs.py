@@ -135,7 +135,8 @@ def test_a_merge_keeps_fixed_columns_and_an_upsert_does_not(spark, warehouse):
 def test_the_gate_holds_at_five_percent_and_trips_above(spark, log, warehouse):
     def batch(day, size):
         good = [event("payment", {"id": f"{day.day}-{n}"}, ingested_at=day) for n in range(size - 1)]
-        return [*good, event("payment", {"id": "both", "amount": "n/a", "method": str(day.day)}, ingested_at=day)]
+        anomalous = {"id": "both", "amount": "n/a", "method": str(day.day)}
+        return [*good, event("payment", anomalous, ingested_at=day)]
 
     log.append(events(spark, *batch(DAY_1, 20), *batch(DAY_2, 19)))
     for _ in range(2):

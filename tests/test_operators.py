@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -25,7 +25,7 @@ def skewed_keys(count: int, seed: int) -> list[str | None]:
 
 
 def largest_partition_share(rows) -> float:
-    sizes = [row[1] for row in rows.select(F.spark_partition_id().alias("id")).groupBy("id").count().collect()]
+    sizes = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect()).values()
     return max(sizes) / sum(sizes)
 
 
@@ -125,7 +125,8 @@ def test_components_follow_long_chains_and_hubs(spark, edges_per_task):
 def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark):
     keys = spark.range(40_000).selectExpr("string(id) AS key", "id < 20000 AS is_stored")
     blocks = bloom_filter(keys.where("is_stored"), "key")
-    found = dict(with_membership(keys, "key", blocks, "found").where("found").groupBy("is_stored").count().collect())
+    members = with_membership(keys, "key", blocks, "is_member").where("is_member")
+    found = dict(members.groupBy("is_stored").count().collect())
     assert found[True] == 20_000
     assert found.get(False, 0) < 20
     assert 8 * len(blocks.columns) * blocks.count() <= 4 * 20_000
