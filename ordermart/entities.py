@@ -40,6 +40,10 @@ class Field:
     def keys(self) -> tuple[str, ...]:
         return self.core_keys + self.feed_keys
 
+    @property
+    def all_keys(self) -> tuple[str, ...]:
+        return (*self.keys, self.shared_key) if self.shared_key else self.keys
+
 
 @dataclass(frozen=True)
 class Entity:

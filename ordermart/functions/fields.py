@@ -56,7 +56,7 @@ def with_fields(
     All keys are first read as text in a single pass over the document. That settles nearly every
     value; JSON types are inspected, at several times the cost, only where the text leaves a doubt.
     """
-    wanted = [key for field in fields for key in (*field.keys, field.shared_key) if key]
+    wanted = [key for field in fields for key in field.all_keys]
     top_level = [key for key in dict.fromkeys(wanted) if "." not in key]
     texts = {key: document[key].text for key in wanted}
     texts.update({key: f"_texts.k{position}" for position, key in enumerate(top_level)})

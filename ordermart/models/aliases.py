@@ -2,12 +2,12 @@
 
 The keys that are mapped already are the training data. Three kinds of evidence are combined:
 
-* values: the key's values have the same shapes as the field's;
+* values: the key's values have the same outlines as the field's;
 * gaps: where the key is sent, the field is otherwise missing;
 * name: the key shares letter triples with the field's known spellings.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,10 @@ NAME_WEIGHT = 0.25
 # Numbers in this range are taken for times in epoch seconds: the years 2001 to 2096.
 _EPOCH_RANGE = (1e9, 4e9)
 
+_KEY = ["entity", "key_path"]
+_FIELD = ["entity", "field_name"]
+_CANDIDATE = [*_KEY, "field_name"]
+
 
 def suggest_aliases(events: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """For each entity's unmapped keys, the likeliest field and the evidence for it.
@@ -36,53 +40,45 @@ def suggest_aliases(events: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
     Keys whose values resemble no field's are listed too, without a field and with confidence 0.
     """
     profile = checkpointed(_key_profile(events, entities))
-    unmapped = profile.where(F.isnull("field_name"))
-    key = ["entity", "key_path"]
+    mapped, unmapped = profile.where("field_name IS NOT NULL"), profile.where("NOT is_known")
 
-    key_shapes = _outline_shares(unmapped, key, "key_share")
-    field_shapes = _outline_shares(profile.dropna(subset="field_name"), ["entity", "field_name"], "share")
     values = (
-        key_shapes.join(field_shapes, ["entity", "outline"])
-        .groupBy(*key, "field_name")
-        .agg(F.sum(F.sqrt(F.col("key_share") * F.col("share"))).alias("value_similarity"))
+        _outline_shares(unmapped, _KEY, "key_share")
+        .join(_outline_shares(mapped, _FIELD, "field_share"), ["entity", "outline"])
+        .groupBy(*_CANDIDATE)
+        .agg(F.sum(F.sqrt(F.col("key_share") * F.col("field_share"))).alias("value_similarity"))
     )
     gaps = (
-        unmapped.select(*key, F.explode("missing").alias("field_name"), "count")
-        .groupBy(*key, "field_name")
+        unmapped.select(*_KEY, F.explode("missing").alias("field_name"), "count")
+        .groupBy(*_CANDIDATE)
         .agg(F.sum("count").alias("gaps_filled"))
     )
-    spellings = _by_entity(
-        entities,
-        lambda entity: {field.name: " ".join((field.name, *field.keys)) for field in entity.fields},
-    )
-    own_triples = _letter_triples(F.col("key_path"))
-    shared_triples = F.array_intersect(own_triples, _letter_triples(spellings[F.col("field_name")]))
-    confidence = (
-        F.col("value_similarity")
-        * F.col("gap_share")
-        * (1 - NAME_WEIGHT + NAME_WEIGHT * F.col("name_similarity"))
-    )
-    evidence = ("value_similarity", "gap_share", "name_similarity")
+    name_factor = 1 - NAME_WEIGHT + NAME_WEIGHT * F.col("name_similarity")
+    confidence = F.col("value_similarity") * F.col("gap_share") * name_factor
     scored = (
-        unmapped.groupBy(*key)
+        unmapped.groupBy(*_KEY)
         .agg(F.sum("count").alias("event_count"))
-        .join(values.join(gaps, [*key, "field_name"]), key, "left")
+        .join(values.join(gaps, _CANDIDATE), _KEY, "left")
         .withColumn("gap_share", F.col("gaps_filled") / F.col("event_count"))
-        .withColumn("name_similarity", F.try_divide(*map(F.array_size, (shared_triples, own_triples))))
+        .withColumn("name_similarity", _name_similarity(entities))
         .withColumn("confidence", F.round(F.coalesce(confidence, F.lit(0.0)), 4))
     )
-    return keep_first(scored, key, [F.desc("confidence"), "field_name"]).select(
-        *key,
+    return keep_first(scored, _KEY, [F.desc("confidence"), "field_name"]).select(
+        *_KEY,
         "event_count",
         F.col("field_name").alias("suggested_field"),
-        *(F.round(name, 4).alias(name) for name in evidence),
+        *(F.round(name, 4).alias(name) for name in ("value_similarity", "gap_share", "name_similarity")),
         "confidence",
         (F.col("confidence") >= MIN_CONFIDENCE).alias("is_suggested"),
     )
 
 
 def _key_profile(events: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """Count usable values by entity, key, its field if it has one, outline, and the fields missing."""
+    """Count usable values by entity, key, outline and the fields that their event lacks.
+
+    ``field_name`` is the key's field in this entity. A key ``is_known`` if any entity of its event
+    maps it: the refund's keys in an ``order_refunded`` event are no new spellings for the order.
+    """
 
     def missing_fields(entity: Entity) -> list[Column]:
         names = (F.when(F.isnull(as_sent(field.name)), field.name) for field in entity.fields)
@@ -90,20 +86,26 @@ def _key_profile(events: DataFrame, entities: Sequence[Entity]) -> DataFrame:
 
     readings = read_per_entity(
         events.selectExpr("event_type", "payload", "payload AS sent"), entities, missing_fields
-    )
-    fields = _by_entity(
-        entities,
-        lambda entity: {
-            key: field.name for field in entity.fields for key in (*field.keys, field.shared_key) if key
-        },
+    ).selectExpr("sent", "readings.entity AS entities", "inline(readings)")
+    field_of = _map_literal(
+        {
+            entity.name: {key: field.name for field in entity.fields for key in field.all_keys}
+            for entity in entities
+        }
     )
     return (
-        leaves(readings.select("sent", F.inline("readings")), "sent")
+        leaves(readings, "sent")
         .where("value_kind = 'number' OR (value_kind = 'string' AND text_value <> '')")
-        .withColumn("outline", _outline())
-        .groupBy("entity", "key_path", "outline", "missing")
+        .groupBy(*_KEY, "entities", "missing", _outline().alias("outline"))
         .count()
-        .withColumns({"field_name": fields[F.col("key_path")], "missing": F.split("missing", " ")})
+        .selectExpr(
+            *_KEY,
+            "outline",
+            "count",
+            "split(missing, ' ') AS missing",
+            f"{field_of}[entity][key_path] AS field_name",
+            f"exists(entities, name -> {field_of}[name][key_path] IS NOT NULL) AS is_known",
+        )
     )
 
 
@@ -129,17 +131,17 @@ def _outline_shares(profile: DataFrame, owner: Sequence[str], name: str) -> Data
     return counts.select(*owner, "outline", share.alias(name))
 
 
-def _by_entity(entities: Sequence[Entity], texts_of: Callable[[Entity], dict[str, str]]) -> Column:
-    """The map that ``texts_of`` gives for the row's entity."""
-
-    def as_map(pairs: Iterable[tuple[str, str]]) -> str:
-        return f"map({', '.join(f'{quoted(key)}, {value}' for key, value in pairs)})"
-
-    maps = (
-        (entity.name, as_map((key, quoted(text)) for key, text in texts_of(entity).items()))
-        for entity in entities
+def _name_similarity(entities: Sequence[Entity]) -> Column:
+    """The share of the key's letter triples that some spelling of the field has too."""
+    spellings = _map_literal(
+        {
+            entity.name: {field.name: " ".join((field.name, *field.keys)) for field in entity.fields}
+            for entity in entities
+        }
     )
-    return F.expr(f"{as_map(maps)}[entity]")
+    own = _letter_triples(F.col("key_path"))
+    known = _letter_triples(F.expr(f"{spellings}[entity][field_name]"))
+    return F.try_divide(F.array_size(F.array_intersect(own, known)), F.array_size(own))
 
 
 def _letter_triples(names: Column) -> Column:
@@ -147,3 +149,10 @@ def _letter_triples(names: Column) -> Column:
     words = F.lower(F.regexp_replace(names, r"(?<=\p{Ll})(?=\p{Lu})|[\W_]+", " "))
     padded = F.concat(F.lit(" "), words, F.lit(" "))
     return F.array_distinct(F.regexp_extract_all(padded, F.lit(r"(?=(.\S.))"), 1))
+
+
+def _map_literal(value: Mapping | str) -> str:
+    if isinstance(value, str):
+        return quoted(value)
+    entries = (f"{quoted(key)}, {_map_literal(inner)}" for key, inner in value.items())
+    return f"map({', '.join(entries)})"

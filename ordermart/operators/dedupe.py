@@ -4,8 +4,9 @@ Spark plans a filter on ``row_number`` as a group limit on both sides of the shu
 therefore sends on at most ``limit`` rows per key, however many rows the key has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,3 +32,18 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
 def current_rows(fact: DataFrame, key: str) -> DataFrame:
     """Each id of an append-only fact once, as its latest load wrote it."""
     return keep_last(fact, [key], ["_ingested_at"])
+
+
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, for as long as the stream runs.
+
+    Unlike its batch form, Spark's streaming deduplication combines nothing before the shuffle, so a
+    flood of copies would all go to one task. They are thinned out where they are read first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.json_values import DOCUMENT, JsonValue, with_document
+from ordermart.operators.projection import select_once
 from ordermart.sources.scratch import checkpointed
 
 # The levels of nesting that one pass over the data opens.
@@ -40,19 +41,18 @@ def leaves(rows: DataFrame, json_column: str) -> DataFrame:
         deeper = _open_levels(unopened, kept)
         found = found.unionByName(deeper)
 
-    return (
+    kinds = (
         found.where(F.isnotnull("_value"))
         .withColumn("array_length", F.expr(_VALUE.array_length))
         .withColumn("value_kind", F.expr(f"if(array_length IS NULL, {_VALUE.scalar_kind}, 'array')"))
-        .selectExpr(
-            *kept,
-            "key_path",
-            "value_kind",
-            f"CASE WHEN value_kind IN ('string', 'boolean') THEN {_VALUE.text} END AS text_value",
-            f"CASE WHEN value_kind = 'number' THEN {_VALUE.cast('double')} END AS number_value",
-            "array_length",
-        )
     )
+    values = (
+        "value_kind",
+        F.expr(f"CASE WHEN value_kind IN ('string', 'boolean') THEN {_VALUE.text} END AS text_value"),
+        F.expr(f"CASE WHEN value_kind = 'number' THEN {_VALUE.cast('double')} END AS number_value"),
+        "array_length",
+    )
+    return select_once(kinds, [*kept, "key_path"], values)
 
 
 def _open_levels(nodes: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -68,8 +68,8 @@ def read_per_entity(
             .withColumn(f"_as_{entity.name}", F.when(F.col(f"_is_{entity.name}"), reading))
             .drop(*own_names)
         )
-    readings = F.array_compact(F.array(*(f"_as_{entity.name}" for entity in entities)))
-    return select_once(rows, envelope, [readings.alias("readings")])
+    readings = F.array(*(f"_as_{entity.name}" for entity in entities)).alias("readings")
+    return select_once(rows, envelope, [readings]).withColumn("readings", F.array_compact("readings"))
 
 
 def first_writes(events: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermart.concurrency import side_by_side
 from ordermart.entities import ORDER, PAYMENT, REFUND
 from ordermart.functions.times import to_micros
+from ordermart.operators.dedupe import distinct_stream
 from ordermart.operators.joins import broadcast_if_small, lookup, shared_keys
 from ordermart.operators.union import stacked
 from ordermart.plans.events import read_events, without_copies
@@ -68,12 +69,8 @@ _SEEN_ORDERS = TableSpec("orphan_refunds_seen", columns(order_id=STRING), key=("
 def start_failure_windows(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep sliding failure rates per method in ``payment_windows``, to spot a channel's outage."""
     identity = ["payment_id", "attempted_at", "status", "payment_method"]
-    attempts = (
-        read_events(events, PAYMENT, *identity)
-        .select(*identity)
-        .dropna(subset=["payment_id", "attempted_at"])
-        .dropDuplicates()
-    )
+    sent = read_events(events, PAYMENT, *identity).select(*identity)
+    attempts = distinct_stream(sent.dropna(subset=["payment_id", "attempted_at"]))
     return run.upsert_changes(failure_windows(attempts), warehouse.table(PAYMENT_WINDOWS))
 
 

@@ -178,8 +178,7 @@ class _OddShop:
     def sent_object(self, fields, statuses=STATUSES) -> dict:
         sent = {}
         for field in fields:
-            keys = [key for key in (*field.keys, field.shared_key) if key]
-            for key in self.random.choices(keys, k=self.pick([0, 1, 1, 1, 2, 3])):
+            for key in self.random.choices(field.all_keys, k=self.pick([0, 1, 1, 1, 2, 3])):
                 parent, _, child = key.partition(".")
                 value = self.sent_value(field, statuses)
                 if child and isinstance(sent.get(parent), dict):

@@ -179,7 +179,8 @@ def test_spellings_removed_from_the_alias_lists_are_found_again(spark, shop_dir)
     result = suggest_aliases(*read_tables(spark, shop_dir, EVENTS_RAW), forgetful).where("is_suggested")
     suggested = {(row.entity, row.key_path): row.suggested_field for row in result.collect()}
     assert expected.items() <= suggested.items()
-    assert not {"notes", "region", "change", "promo.code"} & {key for _, key in suggested}
+    no_aliases = {"notes", "region", "change", "promo.code", "refund_id", "refundedAt"}
+    assert not no_aliases & {key for _, key in suggested}
 
 
 def test_planted_payments_lead_the_review_queue(spark, as_if_large):

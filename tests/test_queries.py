@@ -11,14 +11,11 @@ from ordermart.queries.sql import stated_queries, statement
 from tests.compare import assert_matches_sql
 from tests.settings import large_data_paths
 
-CASES = [(tables, name) for tables in ("shop", "odd") for name in stated_queries()]
-CASES += [("empty", name) for name in QUERIES]
 
-
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="class")
 def checks(request, spark) -> Iterator[dict[str, Future]]:
-    """The selected queries' checks on one set of tables. Each is mostly waiting, so several run at once."""
-    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    """The checks of a class's selected queries. A small query mostly waits, so several run at once."""
+    data_dir = request.getfixturevalue(request.cls.tables)
 
     def check(name: str) -> None:
         result = QUERIES[name](spark, data_dir)
@@ -27,13 +24,31 @@ def checks(request, spark) -> Iterator[dict[str, Future]]:
         else:
             assert result.collect() == []
 
-    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    names = [case["name"] for case in selected if case["checks"] == request.param]
-    paths = large_data_paths(spark) if request.param == "odd" else nullcontext()
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    paths = large_data_paths(spark) if request.cls.as_if_large else nullcontext()
     with paths, ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(check, name) for name in names}
 
 
-@pytest.mark.parametrize(("checks", "name"), CASES, indirect=["checks"], scope="module")
-def test_the_result_is_as_stated(checks, name):
-    checks[name].result()
+class TestShopTables:
+    tables, as_if_large = "shop_dir", False
+
+    @pytest.mark.parametrize("name", stated_queries())
+    def test_the_result_is_as_stated(self, checks, name):
+        checks[name].result()
+
+
+class TestOddTables:
+    tables, as_if_large = "odd_dir", True
+
+    @pytest.mark.parametrize("name", stated_queries())
+    def test_the_result_is_as_stated(self, checks, name):
+        checks[name].result()
+
+
+class TestEmptyTables:
+    tables, as_if_large = "empty_dir", False
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_the_result_is_as_stated_or_empty(self, checks, name):
+        checks[name].result()
