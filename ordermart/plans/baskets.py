@@ -1,9 +1,10 @@
 """Products that are bought together."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import fits_broadcast
@@ -17,6 +18,9 @@ RANK_ITERATIONS = 20
 MIN_SUPPORT = Fraction(1, 1000)
 MIN_BASKETS = 3
 
+# Baskets up to this size propose their pairs as candidates; larger ones are only matched.
+SMALL_BASKET = 8
+
 _ITERATIONS_PER_PLAN = 5
 _BITS_PER_WORD = 64
 
@@ -96,50 +100,69 @@ def frequent_sets(
 ) -> DataFrame:
     """Pairs and triples of products that many baskets hold, with their support and lift.
 
-    Sets grow one product at a time, as in Apriori: a pair is counted only if both its products are
-    frequent, and a triple only if all three of its pairs are.
+    Sets grow one product at a time, as in Apriori. A basket is matched only against pairs that can
+    still be frequent, and against triples all of whose pairs are, so the counts are exact without
+    going through every combination in a large basket.
     """
     baskets = checkpointed(distinct_baskets(lines).withColumn("basket", F.monotonically_increasing_id()))
     basket_count = baskets.agg(F.sum("orders")).first()[0] or 1
     needed = max(min_baskets, math.ceil(min_support * basket_count))
 
-    def frequent(rows: DataFrame, *skus: str) -> DataFrame:
-        counts = rows.groupBy(*skus).agg(F.sum("orders").alias("basket_count"))
+    def frequent(rows: DataFrame, skus: Sequence[str], *more: Column) -> DataFrame:
+        counts = rows.groupBy(*skus).agg(F.sum("orders").alias("basket_count"), *more)
         return counts.where(F.col("basket_count") >= needed)
 
-    members = baskets.select("basket", "orders", F.explode("skus").alias("sku"))
-    singles = written(frequent(members, "sku"))
-    pruned = (
-        members.join(singles, "sku", "left_semi")
-        .groupBy("basket", "orders")
-        .agg(F.sort_array(F.collect_list("sku")).alias("skus"))
-        .where(F.size("skus") > 1)
+    skus = ("sku_1", "sku_2", "sku_3")
+    members = baskets.selectExpr(
+        "basket", "orders", f"size(skus) > {SMALL_BASKET} AS is_large", "skus AS rest"
+    ).withColumn("sku_1", F.explode("rest"))
+    singles = written(frequent(members, skus[:1], F.expr("sum(if(is_large, orders, 0)) AS in_large")))
+    candidates = written(_candidate_pairs(members, singles, needed))
+    pairs = written(frequent(_extended(members, candidates, "sku_1", "sku_2"), skus[:2]))
+    triples = _extended(_extended(members, pairs, "sku_1", "sku_2"), pairs, "sku_2", "sku_3")
+
+    sets = stacked(pairs, frequent(triples, skus))
+    support = lift = F.col("basket_count") / basket_count
+    for sku in skus:
+        shares = singles.select(F.col("sku_1").alias(sku), support.alias(f"{sku}_share"))
+        sets = sets.join(shares, sku, "left")
+        lift = lift / F.coalesce(f"{sku}_share", F.lit(1.0))
+    return sets.select(*skus, "basket_count", support.alias("support"), lift.alias("lift"))
+
+
+def _candidate_pairs(members: DataFrame, singles: DataFrame, needed: int) -> DataFrame:
+    """The pairs of frequent products that may lie in ``needed`` baskets, in ascending order.
+
+    A pair lies in no more large baskets than its first product does. So a frequent pair is either
+    seen often enough in small baskets, or both its products are frequent in large ones alone.
+    """
+    seeds = (
+        members.join(singles, "sku_1")
+        .where(~F.col("is_large") | (F.col("in_large") >= needed))
+        .groupBy("basket", F.when(F.col("is_large"), 0).otherwise(F.col("orders")).alias("in_small"))
+        .agg(F.sort_array(F.collect_list("sku_1")).alias("skus"))
     )
-    heads = (
-        checkpointed(pruned)
-        .select("orders", "skus", F.posexplode("skus").alias("position", "sku_1"))
-        .selectExpr("orders", "sku_1", "slice(skus, position + 2, size(skus)) AS rest")
+    return (
+        seeds.selectExpr("in_small", "skus", "posexplode(skus) AS (position, sku_1)")
+        .selectExpr("in_small", "sku_1", "explode(slice(skus, position + 2, size(skus))) AS sku_2")
+        .groupBy("sku_1", "sku_2")
+        .agg(F.sum("in_small").alias("in_small"))
+        .join(singles, "sku_1")
+        .where(F.col("in_small") + F.col("in_large") >= needed)
+        .select("sku_1", "sku_2")
     )
-    pairs = written(frequent(heads.withColumn("sku_2", F.explode("rest")), "sku_1", "sku_2"))
 
-    # A product's frequent partners number at most the mean basket size over ``min_support``.
-    partners = pairs.groupBy("sku_1").agg(F.collect_list("sku_2").alias("partners"))
 
-    def extended(sets: DataFrame, last: str, new: str) -> DataFrame:
-        return (
-            sets.join(partners.withColumnRenamed("sku_1", last), last)
-            .withColumn("rest", F.array_intersect("partners", "rest"))
-            .drop("partners")
-            .withColumn(new, F.explode("rest"))
-        )
+def _extended(sets: DataFrame, pairs: DataFrame, last: str, new: str) -> DataFrame:
+    """Add to each set, as ``new``, every product in its ``rest`` that ``pairs`` lists after ``last``.
 
-    candidates = extended(extended(heads, "sku_1", "sku_2"), "sku_2", "sku_3")
-    skus = ("sku_1", "sku_2", "sku_3")
-    sets = stacked(pairs, frequent(candidates, *skus))
-    support = F.col("basket_count") / basket_count
-    lift = support
-    for sku in skus:
-        shares = singles.select(F.col("sku").alias(sku), support.alias(f"{sku}_share"))
-        sets = sets.join(shares, sku, "left")
-        lift /= F.coalesce(f"{sku}_share", F.lit(1.0))
-    return sets.select(*skus, "basket_count", support.alias("support"), lift.alias("lift"))
+    Only frequent products have partners, and there are at most as many of them as the mean basket
+    size over the minimum support.
+    """
+    partners = pairs.groupBy(F.col("sku_1").alias(last)).agg(F.collect_list("sku_2").alias("partners"))
+    return (
+        sets.join(partners, last)
+        .withColumn("rest", F.array_intersect("partners", "rest"))
+        .drop("partners")
+        .withColumn(new, F.explode("rest"))
+    )

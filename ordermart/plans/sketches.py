@@ -8,7 +8,7 @@ from ordermart.entities import ENTITIES, ORDER, Entity
 from ordermart.functions.times import utc_month
 from ordermart.plans.events import read_per_entity
 from ordermart.schemas import DATE, LONG, STRING, TableSpec, columns
-from ordermart.sources.scratch import checkpointed
+from ordermart.sources.scratch import written
 
 CUSTOMER_SKETCHES = TableSpec(
     "customer_sketches",
@@ -80,10 +80,10 @@ def hot_references(events: DataFrame, share: float = 0.01) -> DataFrame:
         "customer": "readings.customer_id",
         "order": "readings.order_id",
     }
-    by_kind = ", ".join(f"'{kind}', array_compact({values})" for kind, values in kinds.items())
-    mentions = checkpointed(
-        read_per_entity(events.select("vendor", "event_type", "payload"), ENTITIES, ids)
-        .selectExpr(f"explode(map({by_kind})) AS (key_kind, key_values)")
+    readings = read_per_entity(events.select("vendor", "event_type", "payload"), ENTITIES, ids)
+    mentions = (
+        written(readings.selectExpr(*(f"array_compact({sql}) AS `{kind}`" for kind, sql in kinds.items())))
+        .unpivot([], list(kinds), "key_kind", "key_values")
         .selectExpr("key_kind", "explode(key_values) AS key_value")
     )
     # Asking for a little less than ``share`` guarantees the keys that have exactly that much.

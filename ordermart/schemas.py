@@ -40,7 +40,8 @@ class TableSpec:
         return self.schema.fieldNames()
 
     def named(self, name: str) -> "TableSpec":
-        return replace(self, name=name)
+        """A working table with the same columns and key."""
+        return TableSpec(name, self.schema, self.key)
 
     def plus(self, **types: T.DataType) -> "TableSpec":
         return replace(self, schema=T.StructType(self.schema.fields + columns(**types).fields))

@@ -116,8 +116,8 @@ class Table:
         return count
 
     def compact(self) -> int:
-        """Rewrite the table as one load."""
-        return self.overwrite(self.read().hint("rebalance"))
+        """Rewrite the table as one load, each of whose files covers a narrow range of ``sort_by``."""
+        return self.overwrite(self.read().repartitionByRange(*self.spec.sort_by, *self.spec.key))
 
     def superseded_folders(self) -> list[str]:
         """Folders that reads no longer use. Removing them is left to the operator's retention."""
