@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.entities import ENTITIES, ORDER, Entity
+from ordermart.entities import ENTITIES, ORDER, PAYMENT, REFUND, SHIPMENT, Entity
 from ordermart.jobs import dimensions, full, gated, incremental, ingest, loads, maintenance, summary
 from ordermart.jobs.quality import write_quality_report
 from ordermart.models.outcomes import OUTCOME_MODELS
@@ -33,13 +33,14 @@ from ordermart.streaming import payments as payment_streams
 from ordermart.streaming.runner import StreamRun
 from ordermart.streaming.summary import start_daily_summary
 
+# The streams over the raw log, and the entities whose events each needs.
 LOG_STREAMS = {
-    "order-state": order_streams.start_order_state,
-    "shipment-tracking": order_streams.start_shipment_tracking,
-    "daily-summary": start_daily_summary,
-    "payment-windows": payment_streams.start_failure_windows,
-    "payment-matching": payment_streams.start_payment_matching,
-    "orphan-refunds": payment_streams.start_orphan_refunds,
+    "order-state": (order_streams.start_order_state, [ORDER]),
+    "shipment-tracking": (order_streams.start_shipment_tracking, [SHIPMENT]),
+    "daily-summary": (start_daily_summary, [ORDER, PAYMENT, REFUND]),
+    "payment-windows": (payment_streams.start_failure_windows, [PAYMENT]),
+    "payment-matching": (payment_streams.start_payment_matching, [ORDER, PAYMENT]),
+    "orphan-refunds": (payment_streams.start_orphan_refunds, [ORDER, REFUND]),
 }
 
 OPTIONS = {
@@ -156,6 +157,13 @@ def merge_orders(spark: SparkSession, staged: str, warehouse: str) -> None:
     dimensions.merge_customers(target, customers(versions))
 
 
+def upsert_orders(spark: SparkSession, staged: str, warehouse: str) -> None:
+    """Upsert staged orders into the table of normalised orders, replacing every field."""
+    batch = checkpointed(latest_staged(read_parquet(spark, STAGED_ORDERS.schema, staged)))
+    table = Warehouse(spark, warehouse).table(ORDER.normalized)
+    _print_counts({table.spec.name: loads.replace_rows(table, batch)})
+
+
 def restate(
     spark: SparkSession, staged: str, warehouse: str, run_time: datetime | None = None
 ) -> None:
@@ -287,8 +295,9 @@ def stream_log(
     batch_bytes: str | None = None,
 ) -> None:
     """Keep warehouse tables current from the raw log."""
-    events, run = RawLog(spark, log).stream(**_limits(batch_bytes)), StreamRun(checkpoint, interval)
-    LOG_STREAMS[stream](events, Warehouse(spark, warehouse), run).awaitTermination()
+    start, entities = LOG_STREAMS[stream]
+    events = RawLog(spark, log).stream(entities, **_limits(batch_bytes))
+    start(events, Warehouse(spark, warehouse), StreamRun(checkpoint, interval)).awaitTermination()
 
 
 def train(spark: SparkSession, model: str, warehouse: str, model_dir: str, before: datetime) -> None:
@@ -327,6 +336,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     gated_load,
     build,
     merge_orders,
+    upsert_orders,
     restate,
     summarize,
     check_quality,
@@ -350,6 +360,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ordermart").setLevel(logging.INFO)
     command, master = options.pop("command"), options.pop("master")
     command(spark or build_session(master), **options)
 

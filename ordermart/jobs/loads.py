@@ -1,5 +1,6 @@
 """Load one batch into one table. Loading the same batch again changes no value."""
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from ordermart.schemas import FACT_ORDERS, ORDERS_STAGING
 from ordermart.sources.table import Table
 from ordermart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class LoadCounts(NamedTuple):
     inserted: int = 0
@@ -42,7 +45,8 @@ def load_fact(warehouse: Warehouse, entity: Entity, batch: DataFrame) -> LoadCou
 
 def append_unseen(table: Table, batch: DataFrame) -> LoadCounts:
     """Append the rows whose key is not stored. A stored row stays, even if the batch differs."""
-    return LoadCounts(inserted=table.append(unseen(batch, table.read(), table.spec.key)))
+    inserted = table.append(unseen(batch, table.read(), table.spec.key))
+    return _reported(table, LoadCounts(inserted))
 
 
 def replace_rows(table: Table, batch: DataFrame) -> LoadCounts:
@@ -64,4 +68,9 @@ def _upsert_counting(table: Table, merged: DataFrame) -> LoadCounts:
     seen = Observation()
     written = table.upsert(merged.observe(seen, F.count_if(IS_STORED).alias("updated")).drop(IS_STORED))
     updated = seen.get["updated"] if written else 0
-    return LoadCounts(written - updated, updated)
+    return _reported(table, LoadCounts(written - updated, updated))
+
+
+def _reported(table: Table, counts: LoadCounts) -> LoadCounts:
+    logger.info("%s: %d inserted, %d updated", table.spec.name, *counts)
+    return counts

@@ -30,7 +30,11 @@ def summarize_yesterday(
 def summarize(
     warehouse: Warehouse, dates: Collection[date] | None, run_time: datetime | None = None
 ) -> int:
-    """Replace the summary of ``dates``, or all of it for None; returns the rows written."""
+    """Replace the summary of ``dates``, or all of it for None; returns the rows written.
+
+    The table is keyed and sorted by date: replacing a date writes only that date's rows, and a
+    filter on the date skips the others, without a folder of tiny files for every day.
+    """
     facts = [warehouse.read(entity.fact) for entity in SUMMARISED]
     return _write_summary(warehouse, facts, dates, or_now(run_time))
 

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.entities import ENTITIES, Entity
+from ordermart.entities import ENTITIES, Entity, Field
 from ordermart.functions.fields import as_sent, with_fields
 from ordermart.functions.json_values import DOCUMENT, with_document
 from ordermart.functions.routing import belongs_to, ingested_between
@@ -49,24 +49,20 @@ def read_per_entity(
     routed = spread_small_scan(events).withColumns(flags)
     parsed = with_document(routed, f"if({' OR '.join(flags)}, payload, NULL)")
 
-    # All entities' fields are read in one go, under names that keep them apart.
-    only_if = {
-        replace(field, name=f"_{entity.name}_{field.name}"): f"_is_{entity.name}"
-        for entity in entities
-        for field in entity.fields
-    }
+    def prefixed(entity: Entity) -> list[Field]:
+        return [replace(field, name=f"_{entity.name}_{field.name}") for field in entity.fields]
+
+    # All entities' fields are read in one go, and get their plain names back one entity at a time.
+    only_if = {field: flag for entity, flag in zip(entities, flags) for field in prefixed(entity)}
     rows = with_fields(parsed, DOCUMENT, list(only_if), only_if)
-    for entity in entities:
-        own_names = {
-            spelled(field.name): spelled(f"_{entity.name}_{field.name}")
-            for field in entity.fields
-            for spelled in (str, as_sent)
-        }
+    for entity, flag in zip(entities, flags):
+        plain = {read.name: field.name for read, field in zip(prefixed(entity), entity.fields)}
+        plain |= {as_sent(read): as_sent(name) for read, name in plain.items()}
         reading = F.struct(F.lit(entity.name).alias("entity"), *columns(entity))
         rows = (
-            rows.selectExpr("*", *(f"{source} AS {name}" for name, source in own_names.items()))
-            .withColumn(f"_as_{entity.name}", F.when(F.col(f"_is_{entity.name}"), reading))
-            .drop(*own_names)
+            rows.withColumnsRenamed(plain)
+            .withColumn(f"_as_{entity.name}", F.when(F.col(flag), reading))
+            .drop(*plain.values())
         )
     readings = F.array(*(f"_as_{entity.name}" for entity in entities)).alias("readings")
     return select_once(rows, envelope, [readings]).withColumn("readings", F.array_compact("readings"))

@@ -1,5 +1,6 @@
 """The raw log: every event as it was received, and the system of record for all other tables."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,12 +92,17 @@ class RawLog:
             F.col("event_type").eqNullSafe(wanted) & utc_date("ingested_at").between(first, last)
         )
 
-    def stream(self, **options: str) -> DataFrame:
-        """All events, past and future. ``options`` are those of Spark's file source."""
+    def stream(self, entities: Sequence[Entity] = ENTITIES, **options: str) -> DataFrame:
+        """Past and future events, from the entities' folders. ``options`` go to Spark's file source."""
         if not self._events.exists():
             self._events.new_folder()
-        reader = self.spark.readStream.schema(_PARTITIONED.schema).options(**options)
-        events = reader.parquet(self._events.path).select(*LOGGED_EVENTS.column_names)
+        events = (
+            self.spark.readStream.schema(_PARTITIONED.schema)
+            .options(**options)
+            .parquet(self._events.path)
+            .where(F.col("type_folder").rlike("|".join(entity.name for entity in entities)))
+            .select(*LOGGED_EVENTS.column_names)
+        )
         if origin := self._origin_path():
             return stream_parquet(self.spark, LOGGED_EVENTS.schema, origin, **options).union(events)
         return events

@@ -4,21 +4,21 @@ Events come days late and history can be loaded at any time, so none of them use
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.concurrency import side_by_side
 from ordermart.entities import ORDER, PAYMENT, REFUND
 from ordermart.functions.times import to_micros
 from ordermart.operators.dedupe import distinct_stream
 from ordermart.operators.joins import broadcast_if_small, lookup, shared_keys
 from ordermart.operators.union import stacked
-from ordermart.plans.events import read_events, without_copies
+from ordermart.plans.events import read_events
 from ordermart.plans.payments import PAYMENT_WINDOW, failure_windows, first_payments
 from ordermart.schemas import BOOLEAN, DOUBLE, FACT_ORDERS, LONG, STRING, TIMESTAMP, TableSpec, columns
-from ordermart.sources.scratch import staged
+from ordermart.sources.scratch import cached, staged
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.runner import StreamRun
 
@@ -86,39 +86,26 @@ def start_payment_matching(
     matches, seen = warehouse.table(ORDER_PAYMENTS), warehouse.table(_SEEN_SUCCESSES)
     creation_columns, success_columns = ORDER_PAYMENTS.key, _SEEN_SUCCESSES.column_names
 
-    def period(time: Column | str) -> Column:
-        return F.floor(F.unix_micros(time) / to_micros(window))
-
     def match(batch: DataFrame) -> None:
-        successes = read_events(batch, PAYMENT, *success_columns, "status").where("status = 'success'")
-        arrivals = stacked(_creations(batch), successes.select(*success_columns).dropna())
-        with staged(arrivals.distinct(), warehouse.spark) as new:
-
-            def near_arrivals(rows: DataFrame, time: str, offsets: list[int]) -> DataFrame:
-                own = period(F.coalesce("created_at", "attempted_at"))
-                periods = F.explode(F.array(*(own + offset for offset in offsets)))
-                touched = new.select("order_id", periods.alias("period")).distinct()
-                return (
-                    rows.withColumn("period", period(time))
-                    .join(broadcast_if_small(touched), ["order_id", "period"], "left_semi")
-                    .drop("period")
-                )
-
-            new_successes = new.select(*success_columns).dropna()
+        with staged(batch.distinct(), warehouse.spark) as arrivals:
+            new_creations = arrivals.select(*creation_columns).dropna()
+            new_successes = arrivals.select(*success_columns).dropna()
             # A payment can settle creations of its own period and the one before, and matching
             # those again takes the payments of the period after as well.
-            creations = near_arrivals(matches.read().select(*creation_columns), "created_at", [-1, 0])
-            payments = near_arrivals(seen.read(), "attempted_at", [-1, 0, 1])
-            matched = first_payments(
-                creations.unionByName(new.select(*creation_columns).dropna()).distinct(),
-                payments.unionByName(new_successes).distinct(),
-                window,
-            )
-            side_by_side(
-                warehouse.spark, [lambda: matches.upsert(matched), lambda: seen.append(new_successes)]
+            near = partial(_near_arrivals, arrivals, window)
+            creations = near(matches.read().select(*creation_columns), "created_at", [-1, 0])
+            successes = near(seen.read(), "attempted_at", [-1, 0, 1])
+            matches.upsert(
+                first_payments(
+                    stacked(creations, new_creations).distinct(),
+                    stacked(successes, new_successes).distinct(),
+                    window,
+                )
             )
+            seen.append(new_successes)
 
-    return run.each_batch(events, match)
+    sent = read_events(events, PAYMENT, *success_columns, "status").where("status = 'success'")
+    return run.each_batch(stacked(_creations(events), sent.select(*success_columns).dropna()), match)
 
 
 def start_orphan_refunds(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
@@ -126,25 +113,39 @@ def start_orphan_refunds(events: DataFrame, warehouse: Warehouse, run: StreamRun
     orphans, seen = warehouse.table(ORPHAN_REFUNDS), warehouse.table(_SEEN_ORDERS)
 
     def update(batch: DataFrame) -> None:
-        refunds = read_events(batch, REFUND, "order_id", "amount", "refunded_at")
-        listed = orphans.read().withColumn("is_listed", F.lit(True))
-        suspects = stacked(
-            without_copies(refunds.select(*ORPHAN_REFUNDS.column_names)),
-            listed.where(F.isnotnull("order_id")),
-        )
-        seen.append(_creations(batch).select("order_id").distinct())
-        with staged(suspects, warehouse.spark) as checked:
-            order_ids = warehouse.read(FACT_ORDERS).select("order_id").union(seen.read())
-            known = shared_keys(order_ids, checked, ["order_id"])
-            judged = lookup(checked, known.withColumn("is_known", F.lit(True)), "order_id")
-            orphans.upsert(
-                judged.where("is_known IS NULL AND is_listed IS NULL").drop("is_known", "is_listed"),
-                clear=judged.where("is_known AND is_listed"),
-            )
-
-    return run.each_batch(events, update)
+        listed = orphans.read().where(F.isnotnull("order_id")).withColumn("role", F.lit("listed"))
+        with staged(stacked(batch.distinct(), listed), warehouse.spark) as rows:
+            seen.append(rows.where("role = 'creation'").select("order_id"))
+            suspects = rows.where("role <> 'creation'")
+            order_ids = stacked(warehouse.read(FACT_ORDERS), seen.read())
+            known = shared_keys(order_ids, suspects, ["order_id"]).withColumn("is_known", F.lit(True))
+            with cached(lookup(suspects, known, "order_id")) as checked:
+                new_orphans = checked.where("role = 'refund' AND is_known IS NULL").drop("role", "is_known")
+                orphans.upsert(new_orphans, clear=checked.where("role = 'listed' AND is_known"))
+
+    refunds = read_events(events, REFUND, "order_id", "amount", "refunded_at")
+    arrivals = stacked(
+        refunds.selectExpr(*ORPHAN_REFUNDS.column_names, "'refund' AS role"),
+        _creations(events).selectExpr("order_id", "'creation' AS role"),
+    )
+    return run.each_batch(arrivals, update)
 
 
 def _creations(events: DataFrame) -> DataFrame:
     created = read_events(events, ORDER, "order_id", "created_at")
     return created.select("order_id", "created_at").dropna()
+
+
+def _near_arrivals(
+    arrivals: DataFrame, period: timedelta, rows: DataFrame, time: str, offsets: list[int]
+) -> DataFrame:
+    """The ``rows`` whose ``time`` lies one of ``offsets`` periods from an arrival for their order."""
+
+    def period_no(instant: Column | str) -> Column:
+        return F.floor(F.unix_micros(instant) / to_micros(period))
+
+    arrived_in = period_no(F.coalesce("created_at", "attempted_at"))
+    nearby = F.explode(F.array(*(arrived_in + offset for offset in offsets))).alias("period_no")
+    touched = broadcast_if_small(arrivals.select("order_id", nearby).distinct())
+    placed = rows.withColumn("period_no", period_no(time))
+    return placed.join(touched, ["order_id", "period_no"], "left_semi").drop("period_no")

@@ -46,6 +46,7 @@ def test_a_day_in_the_life_of_a_warehouse(run, tmp_path):
     assert "|2.0" in run("sql", "--statement=SELECT net_revenue FROM fact_order_daily")
     assert "|paid " in run("query", "--name=order_lifecycle_snapshot", f"--data={tmp_path}/warehouse")
     assert json.loads(run("merge-orders"))["fact_orders"] == {"inserted": 0, "updated": 1}
+    assert json.loads(run("upsert-orders"))["orders_normalized"] == {"inserted": 0, "updated": 1}
     assert json.loads(run("restate")) == {"restated": ["2023-05-05", "2023-05-06"]}
     assert len(json.loads(run("compact", "--table=fact_orders"))["superseded"]) == 3
 
@@ -56,6 +57,21 @@ def test_streams_chain_from_the_feed_to_the_warehouse(run, tmp_path):
     assert "|4 " in run("sql", "--statement=SELECT sum(success_count) FROM payment_windows")
 
 
+def test_the_remaining_jobs_run_on_a_built_warehouse(run, tmp_path):
+    log = f"--log={tmp_path}/warehouse/events_raw"
+    run("build")
+    assert json.loads(run("reprocess", log, "--all-dates", "--core-keys"))["fact_orders"]["updated"] == 1
+    assert "true" not in run("gated-load", log, "--threshold=0.1")
+    run("enrich-dimensions", log)
+    run("dedupe-log", log)
+    run("train", "--model=refund-risk", "--before=2024-01-01")
+    assert "refund_probability" in run("score", "--model=refund-risk")
+    for stream in ("stream-dedupe", "stream-monitor", "stream-merge"):
+        run(stream, f"--checkpoint={tmp_path}/{stream}")
+    assert "|paid " in run("sql", "--statement=SELECT status FROM fact_orders")
+    assert "|false" in run("sql", "--statement=SELECT alert FROM feed_health")
+
+
 def test_a_missing_location_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["transform", "--log=somewhere"])

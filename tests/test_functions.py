@@ -1,6 +1,8 @@
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ordermart.functions.json_values import DOCUMENT, with_document
@@ -42,6 +44,7 @@ UNREADABLE_TIMES = [
     "1736933405\n",
     "١٢٣",
 ]
+OFFSETS = st.integers(-14 * 60, 14 * 60).map(lambda minutes: timedelta(minutes=minutes))
 
 
 def test_times_are_read_value_by_value(spark):
@@ -50,6 +53,14 @@ def test_times_are_read_value_by_value(spark):
     assert_same_rows(event_times(log).select("event_time", "event_at", "time_form"), expected)
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.datetimes(datetime(1600, 1, 1), datetime(9000, 1, 1)), OFFSETS), min_size=60))
+def test_any_instant_survives_being_spelled_in_any_zone(spark, local_times):
+    instants = [time.replace(tzinfo=timezone(offset)) for time, offset in local_times]
+    log = events(spark, *(event("any", {}, event_time=instant.isoformat()) for instant in instants))
+    assert_same_rows(event_times(log).select("event_at"), [(instant,) for instant in instants])
+
+
 def test_only_exactly_one_json_value_parses(spark):
     # The broken texts are made up for the test.
     valid = ['{"a": 1}', ' {"a": 1}\t\r', "[]", "null", '"text"', "-1.5e3"]
