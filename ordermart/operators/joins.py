@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.schemas import STRING
@@ -15,6 +15,10 @@ HOT_SHARE = 0.02
 _BYTES_PER_VALUE = 24
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows of scalar columns stay within ``BROADCAST_BYTES``.
 
@@ -71,7 +75,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     Rows of hot keys, and those with a null key, are salted over all partitions, and only the hot
     keys' few table rows are copied to meet them. ``rows`` are scanned once more to find those keys.
     """
-    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin(frequent_values(rows, key, HOT_SHARE))
     # The partition number spreads identical rows, and is the same when a task is run again.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(spread))

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import fits_broadcast
+from ordermart.operators.joins import fits_broadcast, shuffle_partitions
 from ordermart.operators.ordered import OrderedGroups
 from ordermart.operators.union import stacked
 from ordermart.sources.scratch import cached, checkpointed, written
@@ -22,6 +22,7 @@ MIN_BASKETS = 3
 SMALL_BASKET = 8
 
 _ITERATIONS_PER_PLAN = 5
+_MIN_MEMBERS_PER_TASK = 20_000
 _BITS_PER_WORD = 64
 
 
@@ -54,15 +55,17 @@ def copurchase_rank(lines: DataFrame, iterations: int = RANK_ITERATIONS) -> Data
         "basket", "orders", F.size("skus").alias("size"), F.explode("skus").alias("sku")
     )
     weights = members.groupBy("sku").agg(
-        F.sum(F.col("orders") * (F.col("size") - 1)).alias("total_weight")
+        F.sum(F.col("orders") * (F.col("size") - 1)).alias("total_weight"), F.count("*").alias("baskets")
     )
     products = checkpointed(OrderedGroups.of(weights, [], ["sku"]).with_row_number("product").rows)
-    product_count = max(products.count(), 1)
+    product_count, member_count = (n or 1 for n in products.agg(F.count("*"), F.sum("baskets")).first())
     # Every per-product table below is no larger than this one. Unless it is small the joins shuffle.
     per_product = F.broadcast if fits_broadcast(products) else lambda rows: rows
 
-    numbered = members.join(per_product(products), "sku").drop("sku", "size")
-    with cached(numbered.repartition("basket").sortWithinPartitions("basket")) as incidence:
+    numbered = members.join(per_product(products), "sku").drop("sku", "size", "baskets")
+    # Adaptive execution doesn't resize cached data, and every iteration pays for each partition.
+    tasks = min(shuffle_partitions(lines.sparkSession), math.ceil(member_count / _MIN_MEMBERS_PER_TASK))
+    with cached(numbered.repartition(tasks, "basket").sortWithinPartitions("basket")) as incidence:
         scores = products.select("product", F.lit(1 / product_count).alias("score"))
         outflow = F.col("score") / F.col("total_weight")
         inflow = F.col("orders") * (F.sum(outflow).over(Window.partitionBy("basket")) - outflow)
