@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -41,28 +41,32 @@ def write_quality_report(
     per event type and vendor, never rows of data.
     """
 
-    def count_refunds(flag: str) -> int:
-        refunds, orders = warehouse.read(FACT_REFUNDS), warehouse.read(FACT_ORDERS)
-        return quality.flagged_refunds(refunds, orders).where(flag).count()
+    def event_types() -> list:
+        return [_entries(quality.events_by_type(log.read()).orderBy("event_type"))]
 
-    def count_unpaid() -> int:
+    def unpaid_orders() -> list:
         orders, payments = warehouse.read(FACT_ORDERS), warehouse.read(FACT_PAYMENTS)
-        return quality.paid_without_payment(orders, payments).count()
+        return [quality.paid_without_payment(orders, payments).count()]
 
-    def list_vendors() -> list[dict]:
+    def vendor_rates() -> list:
         rates = quality.success_rates(warehouse.read(FACT_PAYMENTS)).orderBy(*quality.WORST_FIRST)
-        return _entries(rates.select("vendor_id", "success_rate_pct"))
+        return [_entries(rates.select("vendor_id", "success_rate_pct"))]
 
+    def refund_flags() -> list:
+        flagged = quality.flagged_refunds(warehouse.read(FACT_REFUNDS), warehouse.read(FACT_ORDERS))
+        return list(flagged.agg(F.count_if("is_orphan"), F.count_if("is_late")).first())
+
+    # The two refund checks need the same join, so they run as one.
     checks = {
-        "events_by_type": lambda: _entries(quality.events_by_type(log.read()).orderBy("event_type")),
-        "paid_orders_without_payment": count_unpaid,
-        "refunds_without_orders": partial(count_refunds, "is_orphan"),
-        "payment_success_rate_by_vendor": list_vendors,
-        "late_refunds": partial(count_refunds, "is_late"),
+        ("events_by_type",): event_types,
+        ("paid_orders_without_payment",): unpaid_orders,
+        ("payment_success_rate_by_vendor",): vendor_rates,
+        ("refunds_without_orders", "late_refunds"): refund_flags,
     }
     run_time = or_now(run_time)
-    results = side_by_side(log.spark, [partial(_result_or_error, *check) for check in checks.items()])
-    report = {"generated_at": run_time.isoformat(), "checks": dict(zip(checks, results))}
+    report = {"generated_at": run_time.isoformat(), "checks": {}}
+    for results in side_by_side(log.spark, [partial(_results, *check) for check in checks.items()]):
+        report["checks"].update(results)
     target = Location(log.spark, report_path(report_dir, run_time.date()))
     target.write_text(json.dumps(report, indent=2))
     return report
@@ -99,9 +103,10 @@ def _entries(figures: DataFrame) -> list[dict]:
     return [row.asDict() for row in figures.collect()]
 
 
-def _result_or_error(name: str, check: Callable[[], object]) -> object:
+def _results(names: Sequence[str], run: Callable[[], list]) -> dict[str, object]:
+    """The named checks' results or, if running them fails, the error text for each."""
     try:
-        return check()
+        return dict(zip(names, run(), strict=True))
     except Exception as error:
-        logger.warning("quality check %s failed: %s", name, error)
-        return f"Error: {error}"
+        logger.warning("quality check %s failed: %s", " and ".join(names), error)
+        return dict.fromkeys(names, f"Error: {error}")

@@ -48,28 +48,19 @@ def upsert_and_restate(
     they are about to be: until the upserts are in, the old dates can still be looked up, so a
     restart after a stop rebuilds them too. The batches should be stored or cached.
     """
-
-    def prepare(entity: Entity) -> tuple[DataFrame, DataFrame]:
-        fact, batch = warehouse.read(entity.fact), batches[entity]
+    facts = {entity: warehouse.read(entity.fact) for entity in SUMMARISED}
+    touched = []
+    for entity, batch in batches.items():
         ids = broadcast_if_small(batch.select(entity.key))
-        touching = fact.join(ids, entity.key, "left_semi").unionByName(batch)
-        dates = touching.select(utc_date(entity.business_time).alias("report_date"))
-        return dates, fact.join(ids, entity.key, "left_anti").unionByName(batch)
-
-    spark = warehouse.spark
-    prepared = dict(zip(batches, side_by_side(spark, [partial(prepare, entity) for entity in batches])))
+        replaced = facts[entity].join(ids, entity.key, "left_semi")
+        touched.append(stacked(replaced, batch).select(utc_date(entity.business_time).alias("day")))
+        facts[entity] = stacked(facts[entity].join(ids, entity.key, "left_anti"), batch)
     # One row per calendar day at most.
-    touched = stacked(*(dates for dates, _ in prepared.values())).dropna().distinct()
-    dates = sorted(row.report_date for row in touched.collect())
-    facts = [
-        prepared[entity][1] if entity in batches else warehouse.read(entity.fact)
-        for entity in SUMMARISED
-    ]
-    _write_summary(warehouse, facts, dates, or_now(run_time))
-    side_by_side(
-        spark,
-        [partial(warehouse.table(entity.fact).upsert, batch) for entity, batch in batches.items()],
-    )
+    dates = sorted(row.day for row in stacked(*touched).dropna().distinct().collect())
+
+    _write_summary(warehouse, list(facts.values()), dates, or_now(run_time))
+    upserts = [partial(warehouse.table(entity.fact).upsert, batch) for entity, batch in batches.items()]
+    side_by_side(warehouse.spark, upserts)
     return dates
 
 

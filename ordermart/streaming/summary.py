@@ -55,7 +55,8 @@ def _current_records(events: DataFrame) -> DataFrame:
         position = F.when(F.col("entity") == entity.name, F.struct(*EVENT_ORDER))
         return F.max_by(F.struct(*_values(entity)), position).alias(entity.name)
 
-    return stacked(*map(tagged, SUMMARISED)).groupBy("entity", "record_id").agg(
+    all_versions = stacked(*map(tagged, SUMMARISED))
+    return all_versions.groupBy("entity", "record_id").agg(
         folded_order(f"entity = '{ORDER.name}'").alias(ORDER.name),
         last_version(PAYMENT),
         last_version(REFUND),
