@@ -25,7 +25,8 @@ EDGES_PER_TASK = 250_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` a ``component``: one of the nodes it is connected to, the same for all.
 
-    ``edges`` has two non-null text columns. An edge from a node to itself just declares the node.
+    ``edges`` has two non-null columns, both text or both integer. An edge from a node to itself just
+    declares the node.
     """
     levels = []
     remaining = written(edges.toDF("a", "b").distinct())
@@ -55,6 +56,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components
 
 
+def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from zero, the least node that the edges ``left``-``right`` lead to."""
+    root = np.arange(node_count)
+    # Hang the greater root of each edge under the lesser, then flatten, until all edges agree.
+    while (left != right).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((grandparent := root[root]) != root).any():
+            root = grandparent
+        left, right = root[left], root[right]
+    return root
+
+
 def _least_hashed(nodes: str, seed: int) -> Column:
     ranked = f"transform({nodes}, node -> struct(xxhash64(node, {seed}), node AS node))"
     return F.expr(f"array_min({ranked}).node")
@@ -74,15 +87,9 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
         by_hash = np.argsort(hashes)
         nodes = ends.dictionary.take(by_hash)
         left, right = np.argsort(by_hash)[ends.indices].reshape(2, -1)
-
-        # Hang the greater root of each edge under the lesser, then flatten, until all edges agree.
-        root = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while ((grandparent := root[root]) != root).any():
-                root = grandparent
-            left, right = root[left], root[right]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+        roots = least_connected(len(nodes), left, right)
+        yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
 
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    return hashed.mapInArrow(merge, "node string, component string")
+    node_type = edges.schema["a"].dataType.simpleString()
+    return hashed.mapInArrow(merge, f"node {node_type}, component {node_type}")
