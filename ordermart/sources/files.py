@@ -34,13 +34,20 @@ class Location:
         """The bytes stored at or below this location."""
         return self._file_system().getContentSummary(self._hadoop_path()).getLength()
 
-    def read_text(self) -> str:
+    def uri(self) -> str:
+        """The location with its scheme and from its root, so that it means the same in any process."""
+        return self._file_system().makeQualified(self._hadoop_path()).toUri().toASCIIString()
+
+    def read_bytes(self) -> bytes:
         stream = self._file_system().open(self._hadoop_path())
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         stream = self._file_system().create(self._hadoop_path(), True)
         try:
