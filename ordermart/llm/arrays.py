@@ -20,11 +20,17 @@ def slices(
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
         offsets = offsets_of(measure(batch[column]).fill_null(0).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            stop = max(start + 1, np.searchsorted(offsets, offsets[start] + limit, "right") - 1)
-            yield batch.slice(start, stop - start)
-            start = stop
+        for start, stop in slice_bounds(offsets, limit):
+            yield batch[start:stop]
+
+
+def slice_bounds(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Runs of items of a ragged array with at most ``limit`` values. A longer item stands alone."""
+    start = 0
+    while start < len(offsets) - 1:
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        yield start, stop
+        start = stop
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
