@@ -1,28 +1,131 @@
 """Each operator with its production settings, as a function of a session and a folder of tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.chat import format_chats
+from ordermart.llm.decontamination import find_leaks
+from ordermart.llm.documents import is_held_out
+from ordermart.llm.language_id import identify_languages, train_language_model
 from ordermart.llm.line_frequency import judge_documents
 from ordermart.llm.pii import KINDS, find_pii
+from ordermart.llm.quality_classifier import score_quality, train_quality_model
+from ordermart.llm.rule_ensemble import RuleEnsemble
+from ordermart.llm.sentence_pieces import encode_documents, load_tokenizer
 from ordermart.llm.simhash import near_duplicate_groups
+from ordermart.llm.suffix_dedup import remove_repeats
+from ordermart.llm.token_files import read_token_files, write_token_files
+from ordermart.llm.unigram import UnigramTokenizer
+from ordermart.sources.scratch import scratch_dir
+
+BYTE_TOKENIZER, END_ID = "byte_bpe_50k.json", 2
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A file in the given folder of tokenizers, or else in the local one that ``TOKENIZER_DIR`` names."""
+    return f"{folder or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+
+
+def piece_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> UnigramTokenizer:
+    return load_tokenizer(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The quality rules, learned from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark's texts, as items that have no separate answer."""
+    items = read_table(spark, data_dir, "benchmark")
+    return items.select("item_id", F.col("text").alias("question"), F.lit(None).alias("answer"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def packed_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, and give each one's place and checksum as read back from them."""
+    folder, tokenizer = scratch_dir(spark), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, END_ID)
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out of training."""
+    scores = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def line_frequency_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it stays once its source's frequent lines are removed."""
     return judge_documents(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: whether it holds benchmark items, which ones, and the greatest overlaps."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, benchmark_items(spark, data_dir))
+    overlaps = ("question_overlap", "answer_overlap")
+    found = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
+        F.sort_array(F.collect_set("item_id")).alias("items"), *(F.max(name).alias(name) for name in overlaps)
+    )
+    return (
+        docs.select("doc_id")
+        .join(found, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left")
+        .select(
+            "doc_id",
+            F.isnotnull("items").alias("contaminated"),
+            F.coalesce(F.array_size("items"), F.lit(0)).cast("long").alias("n_items"),
+            F.concat_ws(",", F.col("items").cast("array<string>")).alias("leaked_items"),
+            *overlaps,
+        )
+        .fillna(0.0, overlaps)
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, by a model of the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    predictions = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
+    return predictions.select(
+        "doc_id", is_held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected"
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maximal conversations in ChatML, with the spans that a model is trained on."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(read_table(spark, data_dir, "documents"), piece_tokenizer(spark, tokenizer_dir))
+
+
 def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the plainly written identifiers, and all spans as text."""
 
