@@ -15,7 +15,7 @@ _LOOK_ALIKES = {
     "。｡·−": "...-",
 }
 # The soft hyphen, zero-width characters and direction marks.
-_INVISIBLE = "[­​-‏‪-‮⁠-⁤﻿]"
+_INVISIBLE = "[\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]"
 # All but ASCII and the accented Latin letters, which are never folded.
 _UNUSUAL = "[^\\x00-\\x9fÀ-ɏ]"
 
