@@ -41,6 +41,7 @@ def _bracketed(words: str) -> str:
 
 
 _BRACKETED_AT = _bracketed(f"{_AT}|@")
+_MARKED_AT = f"(?: (?-i:AT) | @ |_{_AT}_)"
 _DISGUISED_DOT = f"(?:{_bracketed(_DOT + '|point|[.]')}|[ _-]{_DOT}[ _-])"
 _LABEL = "[a-z0-9-]{1,63}"
 _LABELS = f"(?:{_LABEL}(?:[.]|{_DISGUISED_DOT}))"
@@ -48,12 +49,12 @@ _ENDING = rf"(?:{_ENDINGS})\b"
 # "Found at example.com" is prose, so a lower-case "at" also needs a disguised dot in its domain.
 _DISGUISED_AT = (
     f"{_BRACKETED_AT}"
-    f"|(?: (?-i:AT) | @ |_{_AT}_)(?={_LABELS}{{1,5}}{_ENDING})"
+    f"|{_MARKED_AT}(?={_LABELS}{{1,5}}{_ENDING})"
     f"|[ -]{_AT}[ -](?={_LABELS}{{0,3}}{_LABEL}{_DISGUISED_DOT}{_LABELS}{{0,3}}{_ENDING})"
 )
 
 # Matches every text that has a digit or an at sign, or in which the transducers could form an identifier.
-MAY_HOLD_IDENTIFIER = f"[0-9@]|{_UNUSUAL}|(?i:{_BRACKETED_AT}|{_DISGUISED_DOT}|{_DIGIT}[^a-z]+{_DIGIT})"
+MAY_HOLD_IDENTIFIER = f"[0-9@]|{_UNUSUAL}|(?i:{_BRACKETED_AT}|{_MARKED_AT}|{_DISGUISED_DOT}|{_DIGIT}[^a-z]+{_DIGIT})"
 
 # Where a rewritten stretch starts and ends in the output, and where it did in the input.
 Edit = tuple[int, int, int, int]
