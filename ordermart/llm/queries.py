@@ -1,6 +1,7 @@
 """Each operator with its production settings, as a function of a session and a folder of tables."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from ordermart.sources.scratch import scratch_dir
 BYTE_TOKENIZER, END_ID = "byte_bpe_50k.json", 2
 PIECE_MODEL = "piece_bpe_32k.model"
 
+LINE_FREQUENCY_VERDICTS_SQL = Path(__file__).with_name("line_frequency_verdicts.sql").read_text(encoding="utf-8")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
