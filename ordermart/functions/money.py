@@ -1,14 +1,16 @@
 """Money arithmetic.
 
 Amounts are stored as doubles but added as decimals, so that a total doesn't depend on how rows
-were partitioned and a half cent rounds the way it was written.
+were partitioned and a half cent rounds the way it was written. An exact amount is a struct of two
+parts: a decimal, and a double for amounts so large that they hold no cents to begin with.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sums widen this by ten digits, which leaves room to subtract them without losing a place.
-_EXACT = "decimal(27, 6)"
+# Sums widen this by ten digits. A double has fewer than fourteen reliable places from ten upwards.
+_DECIMAL = "decimal(28, 14)"
+_PARTS = ("decimal", "huge")
 
 
 def nan_to_null(amount: Column | str) -> Column:
@@ -16,19 +18,39 @@ def nan_to_null(amount: Column | str) -> Column:
 
 
 def exact(amount: Column | str) -> Column:
-    """The amount as a decimal with six places; null for NaN, infinity and 1e21 or more."""
-    return (F.col(amount) if isinstance(amount, str) else amount).try_cast(_EXACT)
+    """The amount in the part that can hold it; both parts are null for null and NaN."""
+    amount = nan_to_null(amount)
+    return F.struct(amount.try_cast(_DECIMAL).alias("decimal"), F.when(F.abs(amount) >= 1e14, amount).alias("huge"))
 
 
 def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: the decimal sum of the amounts that are present, or null if none is."""
-    return F.sum(exact(amount))
+    """Aggregate: the exact sum of the amounts that are present."""
+    return sum_of_exact(exact(amount))
+
+
+def sum_of_exact(exact_amount: Column) -> Column:
+    """Aggregate: the sum of amounts that are exact already."""
+    return F.struct(*(F.sum(exact_amount[part]).alias(part) for part in _PARTS))
 
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def to_cents(exact_amount: Column) -> Column:
-    """A decimal amount rounded to two places, halves away from zero, as a double."""
-    return F.round(exact_amount, 2).cast("double")
+def to_cents(exact_amount: Column, minus: Column | None = None) -> Column:
+    """An exact amount, less another, rounded once to two places, halves away from zero, as a double.
+
+    It is null if the first amount is missing; a missing second one counts as zero.
+    """
+    decimal, huge = (or_zero(exact_amount[part]) for part in _PARTS)
+    if minus is not None:
+        decimal, huge = decimal - or_zero(minus["decimal"]), huge - or_zero(minus["huge"])
+    is_present = F.isnotnull(exact_amount["decimal"]) | F.isnotnull(exact_amount["huge"])
+    return F.when(is_present, F.round(decimal, 2).cast("double") + huge)
+
+
+def product_in_cents(amount: str, factor: str) -> Column:
+    """The product of two columns as they are written, rounded to cents; null if either is missing."""
+    decimal = F.try_multiply(F.col(amount).try_cast(_DECIMAL), F.col(factor).try_cast("decimal(20, 14)"))
+    beyond = F.round(nan_to_null(F.col(amount) * F.col(factor)), 2)
+    return F.coalesce(F.round(decimal, 2).cast("double"), beyond)

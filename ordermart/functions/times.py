@@ -6,7 +6,8 @@ Nothing here depends on the session's time zone.
 from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.json_values import quoted
@@ -15,6 +16,9 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
+# Python's dates end at the years 1 and 9999, which a zone offset can carry a vendor's time across.
+Day = date | np.datetime64
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # The accepted spellings: epoch seconds, or a year-first date with optional clock and zone.
@@ -32,14 +36,16 @@ def parse_time(text: str) -> str:
     """SQL that reads the SQL expression ``text`` as an instant, or null. No zone means UTC.
 
     Spark's cast alone is too lenient (it gives ``03:04:05`` today's date), so the shape is checked
-    first; the text is then completed with seconds and a zone, and the cast checks the calendar.
+    first. The local time is then completed with seconds and cast, which checks the calendar, and the
+    zone's offset is subtracted.
     """
     missing_clock = f"""CASE WHEN length({text}) = 10 THEN ' 00:00:00'
                              WHEN substr({text}, 17, 1) = ':' THEN '' ELSE ':00' END"""
-    complete = f"""concat(replace(substr({text}, 1, 16), '/', '-'), {missing_clock},
-                          substr({text}, 17), if({_has_zone(text)}, '', 'Z'))"""
+    seconds = f"substring_index(substring_index(replace(substr({text}, 17), 'Z'), '+', 1), '-', 1)"
+    local = f"concat(replace(substr({text}, 1, 16), '/', '-'), {missing_clock}, {seconds}, 'Z')"
+    offset = f"if({_has_offset(text)}, try_cast(right({text}, 6) AS interval hour to minute), INTERVAL '0' MINUTE)"
     return f"""CASE WHEN {text} RLIKE {quoted(_CALENDAR_TIME)}
-                    THEN try_cast({complete} AS timestamp_ltz)
+                    THEN try_cast({local} AS timestamp_ltz) - {offset}
                     WHEN {text} RLIKE {quoted(_EPOCH_SECONDS)}
                     THEN timestamp_seconds(try_cast({text} AS bigint)) END"""
 
@@ -55,14 +61,34 @@ def time_form(text: str, instant: str) -> str:
 
 
 def _has_zone(text: str) -> str:
-    has_offset = f"length({text}) > 16 AND substr({text}, -6, 1) IN ('+', '-')"
-    return f"(endswith({text}, 'Z') OR ({has_offset}))"
+    return f"(endswith({text}, 'Z') OR {_has_offset(text)})"
+
+
+def _has_offset(text: str) -> str:
+    return f"(length({text}) > 16 AND substr({text}, -6, 1) IN ('+', '-'))"
 
 
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def day_number(day: Day) -> int:
+    """The days since 1970-01-01."""
+    return int(np.datetime64(day, "D").astype(int))
+
+
+def distinct_days(rows: DataFrame, instant: Column | str) -> list[np.datetime64]:
+    """The UTC dates on which the rows' instants fall, in order. The calendar bounds their number."""
+    numbers = rows.select(F.unix_date(utc_date(instant)).alias("day")).dropna().distinct().collect()
+    return sorted(np.datetime64(number, "D") for (number,) in numbers)
+
+
+def day_range(rows: DataFrame, day: str) -> tuple[Column, Column]:
+    """The least and the greatest value of a date column, as literals; null if it has none."""
+    numbers = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
+    return tuple(F.date_from_unix_date(F.lit(number).cast("int")) for number in numbers)
+
+
 def utc_month(instant: Column | str) -> Column:
     """The first day of the instant's UTC month."""
     return F.trunc(utc_date(instant), "month")
@@ -81,14 +107,14 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_seconds(F.timestamp_micros(micros_between(start, end)))
 
 
-def falls_on(instant: str, dates: Collection[date]) -> Column:
+def falls_on(instant: str, dates: Collection[Day]) -> Column:
     """Whether the column ``instant`` lies on one of the UTC ``dates``.
 
     The exact test is joined with a few enclosing time ranges, which Parquet can use to skip data.
     """
     if not dates:
         return F.lit(False)
-    days = sorted({(day - _EPOCH.date()).days for day in dates})
+    days = sorted(set(map(day_number, dates)))
     gaps = [(before, after) for before, after in zip(days, days[1:]) if after > before + 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1])
     firsts = [days[0], *(after for _, after in widest)]
@@ -98,8 +124,8 @@ def falls_on(instant: str, dates: Collection[date]) -> Column:
         f" AND {instant} < timestamp_seconds({(last + 1) * SECONDS_PER_DAY}))"
         for first, last in zip(firsts, lasts)
     )
-    day_number = f"floor(unix_seconds({instant}) / {SECONDS_PER_DAY})"
-    return F.expr(f"({in_range}) AND {day_number} IN ({', '.join(map(str, days))})")
+    own_day = f"floor(unix_seconds({instant}) / {SECONDS_PER_DAY})"
+    return F.expr(f"({in_range}) AND {own_day} IN ({', '.join(map(str, days))})")
 
 
 def in_utc(instant: datetime) -> datetime:

@@ -1,24 +1,22 @@
 """Turn sparse daily figures into gapless series."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_days(daily: DataFrame, key: Sequence[str], day: str, last_day: date | None) -> DataFrame:
+def fill_days(daily: DataFrame, key: Sequence[str], day: str, last_day: Column) -> DataFrame:
     """Add a row of zeros for each missing day from a key's first day to ``last_day``.
 
     ``daily`` has one row per key and day, so a key's rows are bounded by the calendar.
     """
-    end = F.lit(last_day).cast("date")
     next_day = F.lead(day).over(Window.partitionBy(*key).orderBy(day))
     figures = [name for name in daily.columns if name not in (*key, day)]
     is_own_day = F.col("_day") == F.col(day)
     return (
-        daily.where(F.col(day) <= end)
-        .withColumn("_until", F.coalesce(F.date_sub(next_day, 1), end))
+        daily.where(F.col(day) <= last_day)
+        .withColumn("_until", F.coalesce(F.date_sub(next_day, 1), last_day))
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.datediff("_until", day))))
         .withColumn("_day", F.date_add(day, "_offset"))
         .select(

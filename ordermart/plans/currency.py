@@ -1,13 +1,12 @@
 """Convert amounts to naira at the exchange rate that was known on their date."""
 
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import exact, to_cents
-from ordermart.functions.times import utc_date
+from ordermart.functions.money import product_in_cents
+from ordermart.functions.times import day_range, utc_date
 
 HOME_CURRENCY, FOREIGN_CURRENCY = "NGN", "USD"
 
@@ -17,7 +16,7 @@ class RateCalendar:
     """The rate sheet with its gaps filled, which turns the as-of lookup into an equi-join."""
 
     days: DataFrame
-    last_day: date | None
+    last_day: Column
 
     @classmethod
     def of(cls, rates: DataFrame) -> "RateCalendar":
@@ -34,14 +33,14 @@ class RateCalendar:
         days = spans.selectExpr("*", "explode(sequence(0, days - 1)) AS age").selectExpr(
             "date_add(rate_date, age) AS _rate_day", "rate_date", "rate"
         )
-        return cls(days, usable.agg(F.max("rate_date")).first()[0])
+        return cls(days, day_range(usable, "rate_date")[1])
 
     def convert(self, rows: DataFrame, amount: str, time: str) -> DataFrame:
         """Add ``rate_date``, ``rate`` and ``amount_ngn``, by each row's ``currency`` and ``time``.
 
         A later rate is never used. Other currencies, and days before the first rate, give null.
         """
-        day = F.least(utc_date(time), F.lit(self.last_day).cast("date"))
+        day = F.least(utc_date(time), self.last_day)
         needs_rate = (F.col("currency") == FOREIGN_CURRENCY) & F.isnotnull(time)
         rate = F.when(F.col("currency") == HOME_CURRENCY, 1).otherwise(F.col("rate"))
         # The calendar has one row per day, so its size doesn't depend on the amount of data.
@@ -49,6 +48,6 @@ class RateCalendar:
             rows.withColumn("_rate_day", F.when(needs_rate, day))
             .join(F.broadcast(self.days), "_rate_day", "left")
             .withColumn("rate", rate)
-            .withColumn("amount_ngn", to_cents(exact(F.col(amount) * F.col("rate"))))
+            .withColumn("amount_ngn", product_in_cents(amount, "rate"))
             .drop("_rate_day")
         )

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.times import MICROS_PER_HOUR, hours_between, micros_between, utc_date, utc_month
+from ordermart.functions.times import MICROS_PER_HOUR, day_range, hours_between, micros_between, utc_date, utc_month
 from ordermart.operators.calendar import fill_days
 from ordermart.operators.dedupe import current_rows
 from ordermart.operators.ordered import OrderedGroups, exact_quantile, ranked_histogram
@@ -122,7 +122,7 @@ def carrier_backlog(shipments: DataFrame, overdue_after_days: int = OVERDUE_AFTE
         )
         .count()
     )
-    first_day, last_day = trips.agg(F.min("left"), F.max("left")).first()
+    first_day, last_day = day_range(trips, "left")
 
     due = F.date_add("left", overdue_after_days)
     figures = ("dispatched_count", "delivered_count", "overdue_change")
@@ -132,7 +132,7 @@ def carrier_backlog(shipments: DataFrame, overdue_after_days: int = OVERDUE_AFTE
         return F.struct(day.alias("backlog_date"), *steps)
 
     changes = F.array(
-        change(F.lit(first_day).cast("date")),
+        change(first_day),
         change(F.col("left"), "dispatched_count", 1),
         change(F.col("came"), "delivered_count", 1),
         change(due, "overdue_change", 1),

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import exact, exact_sum, nan_to_null, or_zero, to_cents
+from ordermart.functions.money import exact, exact_sum, nan_to_null, or_zero, sum_of_exact, to_cents
 from ordermart.functions.times import MICROS_PER_SECOND, micros_between, to_micros, whole_seconds_between
 from ordermart.operators.asof import Timeline, asof_join
 from ordermart.operators.dedupe import current_rows
@@ -41,7 +41,7 @@ def settlements(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> D
     )
 
     def comparable(name: str) -> Column:
-        return or_zero(F.sum(F.when(F.col("moved_in") == F.col("currency"), F.col(name))))
+        return F.when(F.col("moved_in") == F.col("currency"), F.col(name))
 
     own_columns = ("order_id", "currency", "gross_amount")
     totals = (
@@ -49,9 +49,9 @@ def settlements(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> D
         .join(by_currency, "order_id", "left")
         .groupBy(*own_columns)
         .agg(
-            to_cents(comparable("paid")).alias("paid_amount"),
-            to_cents(comparable("refunded")).alias("refunded_amount"),
-            (or_zero(F.sum("movements")) - comparable("with_amount")).alias("skipped_count"),
+            or_zero(to_cents(sum_of_exact(comparable("paid")))).alias("paid_amount"),
+            or_zero(to_cents(sum_of_exact(comparable("refunded")))).alias("refunded_amount"),
+            (or_zero(F.sum("movements")) - or_zero(F.sum(comparable("with_amount")))).alias("skipped_count"),
         )
     )
     due, received = to_cents(exact("gross_amount")), F.col("paid_amount")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.entities import LINE_FIELDS, ORDER, REFUND, Entity
 from ordermart.functions.fields import with_fields
 from ordermart.functions.json_values import DOCUMENT, JsonValue
-from ordermart.functions.money import exact, exact_sum, or_zero, to_cents
+from ordermart.functions.money import exact_sum, or_zero, product_in_cents, to_cents
 from ordermart.operators.dedupe import keep_first, top_per_key
 from ordermart.operators.projection import select_once
 from ordermart.operators.union import stacked
@@ -23,7 +23,7 @@ def order_lines(events: DataFrame) -> DataFrame:
     baskets = keep_first(listed, ["order_id"], EVENT_ORDER).withColumn(
         "vendor_id", F.coalesce("vendor_id", "vendor")
     )
-    line_amount = to_cents(exact(F.col("quantity") * F.col("unit_price"))).alias("line_amount")
+    line_amount = product_in_cents("unit_price", "quantity").alias("line_amount")
     return _unnest(baskets, *header).select(
         "order_id", "line_no", *header[1:], "sku", "quantity", "unit_price", line_amount
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import exact_sum, or_zero, to_cents
-from ordermart.functions.times import utc_date, utc_month
+from ordermart.functions.money import exact_sum, or_zero, sum_of_exact, to_cents
+from ordermart.functions.times import day_range, utc_date, utc_month
 from ordermart.operators.calendar import fill_days
 from ordermart.operators.dedupe import current_rows
 from ordermart.operators.union import stacked
@@ -37,8 +37,8 @@ def revenue_rollup(orders: DataFrame, refunds: DataFrame, rates: DataFrame) -> D
         .agg(
             F.count_if(is_order).alias("orders"),
             F.count_if(~is_order).alias("refunds"),
-            or_zero(exact_sum(F.when(is_order, amount))).alias("gross"),
-            or_zero(exact_sum(F.when(~is_order, amount))).alias("refunded"),
+            exact_sum(or_zero(F.when(is_order, amount))).alias("gross"),
+            exact_sum(or_zero(F.when(~is_order, amount))).alias("refunded"),
             F.count_if(amount.isNull()).alias("unconverted"),
         )
         .withColumn("quarter", F.trunc("month", "quarter"))
@@ -50,13 +50,14 @@ def revenue_rollup(orders: DataFrame, refunds: DataFrame, rates: DataFrame) -> D
         .otherwise("total")
     )
     grains = [("vendor_id", "month"), ("month",), ("quarter",), ()]
+    gross, refunded = sum_of_exact(F.col("gross")), sum_of_exact(F.col("refunded"))
     totals = monthly.groupingSets(grains, "vendor_id", "month", "quarter").agg(
         grain.alias("grain"),
         F.sum("orders").alias("order_count"),
         F.sum("refunds").alias("refund_count"),
-        to_cents(F.sum("gross")).alias("gross_ngn"),
-        to_cents(F.sum("refunded")).alias("refunds_ngn"),
-        to_cents(F.sum("gross") - F.sum("refunded")).alias("net_ngn"),
+        to_cents(gross).alias("gross_ngn"),
+        to_cents(refunded).alias("refunds_ngn"),
+        to_cents(gross, minus=refunded).alias("net_ngn"),
         F.sum("unconverted").alias("unconverted_count"),
     )
     period_start = F.coalesce("month", "quarter").alias("period_start")
@@ -75,7 +76,7 @@ def daily_order_counts(orders: DataFrame) -> DataFrame:
 def vendor_trend(orders: DataFrame) -> DataFrame:
     """Each vendor's orders per day against the four weeks before, with unusual days flagged."""
     counts = checkpointed(daily_order_counts(orders))
-    (last_day,) = counts.agg(F.max("order_date")).first()
+    _, last_day = day_range(counts, "order_date")
 
     days = Window.partitionBy("vendor_id").orderBy("order_date")
     baseline = days.rowsBetween(-BASELINE_DAYS, -1)

@@ -1,18 +1,17 @@
 """The daily summary: orders, revenue, refunds and payment outcomes per date and vendor."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import exact_sum, or_zero, to_cents
-from ordermart.functions.times import falls_on, utc_date
+from ordermart.functions.times import Day, falls_on, utc_date
 from ordermart.operators.union import stacked
 
 
 def daily_summary(
-    orders: DataFrame, payments: DataFrame, refunds: DataFrame, dates: Collection[date] | None = None
+    orders: DataFrame, payments: DataFrame, refunds: DataFrame, dates: Collection[Day] | None = None
 ) -> DataFrame:
     """One row per UTC date and vendor that has orders, for ``dates`` or for all of history.
 
@@ -38,7 +37,7 @@ def activity_outside_summary(orders: DataFrame, payments: DataFrame, refunds: Da
 
 
 def _daily_activity(
-    orders: DataFrame, payments: DataFrame, refunds: DataFrame, dates: Collection[date] | None
+    orders: DataFrame, payments: DataFrame, refunds: DataFrame, dates: Collection[Day] | None
 ) -> DataFrame:
     """The three facts aggregated together, which takes one small shuffle and no join."""
 
@@ -51,13 +50,13 @@ def _daily_activity(
         dated(refunds, "refunded_at", "true AS is_refund", "amount AS refunded"),
         dated(payments, "attempted_at", "status AS outcome"),
     )
-    gross, refunded = exact_sum("gross_amount"), or_zero(exact_sum("refunded"))
+    gross, refunded = exact_sum("gross_amount"), exact_sum("refunded")
     return activity.groupBy("report_date", "vendor_id").agg(
         F.count("is_order").alias("total_orders"),
         to_cents(gross).alias("gross_revenue"),
         F.count("is_refund").alias("refund_count"),
-        to_cents(refunded).alias("total_refunds"),
-        to_cents(gross - refunded).alias("net_revenue"),
+        or_zero(to_cents(refunded)).alias("total_refunds"),
+        to_cents(gross, minus=refunded).alias("net_revenue"),
         F.count_if(F.col("outcome") == "success").alias("successful_payments"),
         F.count_if(F.col("outcome") == "failed").alias("failed_payments"),
     )

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ordermart.functions.json_values import DOCUMENT, with_document
-from ordermart.functions.money import exact, exact_sum, to_cents
+from ordermart.functions.money import exact, exact_sum, product_in_cents, to_cents
 from ordermart.functions.times import falls_on, utc_date, whole_seconds_between
 from ordermart.plans.events import event_times
 from tests.builders import at, event, events
@@ -16,6 +16,8 @@ TIMES = [
     ("2025-01-15T09:30:05Z", at("2025-01-15 09:30:05"), "zoned"),
     ("2025-01-15T09:30+01:00", at("2025-01-15 08:30"), "zoned"),
     ("2025/01/15 23:30:05.25-05:30", at("2025-01-16 05:00:05.250"), "zoned"),
+    ("2025-01-15T09:30-23:59", at("2025-01-16 09:29"), "zoned"),
+    ("2025-01-15T09:30-00:30", at("2025-01-15 10:00"), "zoned"),
     ("2025-01-15T09:30:05", at("2025-01-15 09:30:05"), "local"),
     ("2025-03-09 02:30", at("2025-03-09 02:30"), "local"),
     ("2025/01/15 09:30:05.000001", at("2025-01-15 09:30:05.000001"), "local"),
@@ -38,6 +40,7 @@ UNREADABLE_TIMES = [
     "2025-01-15 09:30:60",
     "2025-01-15 09:30:05.1234567",
     "2025-01-15T09:30+0100",
+    "2025-01-15T09:30+01:60",
     "1736933405000",
     "-5",
     " 2025-01-15",
@@ -93,3 +96,12 @@ def test_half_cents_round_away_from_zero(spark):
 def test_small_amounts_survive_beside_large_ones(spark):
     amounts = spark.createDataFrame([(1e16,), (0.01,), (-1e16,), (float("nan"),)], "amount double")
     assert_same_rows(amounts.coalesce(1).agg(to_cents(exact_sum("amount"))), [(0.01,)])
+
+
+def test_amounts_are_rounded_once_and_none_is_too_large(spark):
+    rows = [(10.0049996, 1), (1e21, 1), (1e18, 1500), (1500.015, 1501), (None, 2), (float("nan"), 2)]
+    amounts = spark.createDataFrame(rows, "amount double, rate int")
+    products = [(10.0,), (1e21,), (1.5e21,), (2251522.52,), (None,), (None,)]
+    assert_same_rows(amounts.select(product_in_cents("amount", "rate")), products)
+    assert_same_rows(amounts.where("amount < 11").agg(to_cents(exact_sum("amount"))), [(10.0,)])
+    assert_same_rows(amounts.agg(to_cents(exact_sum("amount"))), [(1.001e21,)])
