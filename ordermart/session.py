@@ -1,14 +1,14 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and the settings that any session needs for storage."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make the jobs cheaper to run.
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# No result depends on any of these settings; they only make the jobs cheaper to run.
+STORAGE_SETTINGS = {
     # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # No event is too late, so stream state grows with the business and belongs on disk.
@@ -16,6 +16,12 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+SETTINGS = {
+    **STORAGE_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Row counts of writes arrive as listener events, which a full queue would drop.
     "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -23,6 +29,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many running blocks of ``storage_settings`` hold each setting of each session.
+_borrowed: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,3 +42,22 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def storage_settings(spark: SparkSession) -> Iterator[None]:
+    """While a write runs or a stream starts, apply the ``STORAGE_SETTINGS`` that the caller has not chosen."""
+    with _borrowing:
+        keys = [key for key in STORAGE_SETTINGS if (spark, key) in _borrowed or spark.conf.get(key, None) is None]
+        for key in keys:
+            _borrowed[spark, key] += 1
+            spark.conf.set(key, STORAGE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        with _borrowing:
+            for key in keys:
+                _borrowed[spark, key] -= 1
+                if not _borrowed[spark, key]:
+                    del _borrowed[spark, key]
+                    spark.conf.unset(key)

@@ -3,7 +3,10 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
+from itertools import count
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
@@ -22,13 +25,28 @@ class Location:
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
+    @property
+    def pattern(self) -> str:
+        """The pattern that matches just this path, as Spark's readers want it."""
+        return self.path.translate(_GLOB_ESCAPES)
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match ``pattern``, relative to it and sorted."""
-        wanted = Location(self.spark, self.path.translate(_GLOB_ESCAPES)) / pattern
-        statuses = self._file_system().globStatus(wanted._hadoop_path()) or []
+        statuses = self._file_system().globStatus((Location(self.spark, self.pattern) / pattern)._hadoop_path())
+        if not statuses:
+            return []
+        # One call brings all names over from the JVM.
+        paths = _jvm_class(self.spark.sparkContext, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        names = _jvm_class(self.spark.sparkContext, "scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in statuses)
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted("/".join(path.split("/")[-depth:]) for path in names.split("\0"))
+
+    def walk(self) -> Iterator[str]:
+        """All files and folders below this one, hidden ones too, relative to it."""
+        for depth in count(1):
+            if not (found := self.glob("/".join("*" * depth))):
+                return
+            yield from found
 
     def size(self) -> int:
         """The bytes stored at or below this location."""
@@ -64,9 +82,14 @@ class Location:
         parent, _, name = self.path.rpartition("/")
         draft = Location(self.spark, f"{parent}/.{name}.{uuid.uuid4().hex}")
         yield draft
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder; the target must not exist."""
         file_system = self._file_system()
-        if self.exists() or not file_system.rename(draft._hadoop_path(), self._hadoop_path()):
-            raise FileExistsError(f"cannot publish {draft.path} as {self.path}")
+        file_system.mkdirs(target._hadoop_path().getParent())
+        if target.exists() or not file_system.rename(self._hadoop_path(), target._hadoop_path()):
+            raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
     def new_folder(self) -> "OwnFolder":
         """Make this folder, which must not exist yet."""
@@ -76,7 +99,7 @@ class Location:
         return OwnFolder(self.spark, self.path)
 
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _jvm_class(self.spark.sparkContext, "org.apache.hadoop.fs.Path")(self.path)
 
     def _file_system(self):
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -90,3 +113,8 @@ class OwnFolder(Location):
 
     def discard_on_exit(self) -> None:
         self._file_system().deleteOnExit(self._hadoop_path())
+
+
+@lru_cache(maxsize=8)
+def _jvm_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)

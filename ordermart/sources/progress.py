@@ -5,18 +5,19 @@ from datetime import datetime
 from ordermart.entities import Entity
 from ordermart.functions.times import from_epoch_micros, to_epoch_micros
 from ordermart.sources.files import Location
+from ordermart.sources.journal import Journal
 from ordermart.sources.warehouse import Warehouse
 
 
 class ProgressMark:
     """One entity's high-water mark on ``ingested_at``.
 
-    A batch's upper bound is noted before the batch is loaded and again afterwards, each time as an
-    empty file named after it. A run that finds only the first note repeats exactly that batch.
+    A batch's upper bound is noted before the batch is loaded and again afterwards. A run that finds
+    only the first note repeats exactly that batch.
     """
 
     def __init__(self, warehouse: Warehouse, entity: Entity):
-        self._folder = Location(warehouse.spark, warehouse.path) / "progress" / entity.name
+        self._journal = Journal(Location(warehouse.spark, warehouse.path) / "progress" / entity.name)
 
     def loaded_until(self) -> datetime | None:
         """Events ingested up to this instant are in the warehouse."""
@@ -28,14 +29,11 @@ class ProgressMark:
         return begun if begun != self.loaded_until() else None
 
     def begin(self, until: datetime) -> None:
-        self._note("begun", until)
+        self._journal.record(begun=to_epoch_micros(until))
 
     def advance(self, until: datetime) -> None:
-        self._note("loaded", until)
+        self._journal.record(loaded=to_epoch_micros(until))
 
-    def _note(self, state: str, until: datetime) -> None:
-        (self._folder / state / str(to_epoch_micros(until))).touch()
-
-    def _latest(self, state: str) -> datetime | None:
-        notes = [int(name) for name in (self._folder / state).glob("*[0-9]")]
-        return from_epoch_micros(max(notes)) if notes else None
+    def _latest(self, note: str) -> datetime | None:
+        micros = self._journal.state().get(note)
+        return None if micros is None else from_epoch_micros(micros)

@@ -20,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ordermart-"))
+        context.setCheckpointDir(configured or _local_folder(spark))
     return configured or context.getCheckpointDir()
 
 
@@ -68,6 +68,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    folder = OwnFolder(spark, tempfile.mkdtemp(prefix="ordermart-"))
+    folder.discard_on_exit()
+    return folder.path
+
+
 def _new_folder(spark: SparkSession) -> OwnFolder:
     return (Location(spark, shared_dir(spark)) / f"ordermart-{uuid.uuid4().hex}").new_folder()
 

@@ -1,19 +1,20 @@
 """Parquet tables that change in whole steps and never lose rows to a failed write.
 
 Plain Parquet has no ``MERGE``, and overwriting a folder in place loses it if the job stops. So
-every write goes to a new numbered folder, which counts only once its marker file exists::
+every write goes to a new numbered folder, which counts only once the table's journal lists it::
 
     fact_orders/_table.json
+    fact_orders/_loads/3.json                  the loads that make up the table now
     fact_orders/load_kind=full/load_no=1/      the whole table
     fact_orders/load_kind=append/load_no=2/    more rows
     fact_orders/load_kind=upsert/load_no=3/    rows that replace earlier ones with the same key
 
 A load therefore writes as much as its batch, not as much as the table, and a DataFrame that was
-read before a write keeps its rows. Each table expects one writer at a time.
+read before a write keeps its rows. Small loads are folded together as they pile up, so a read opens
+a bounded number of folders however old the table is. Each table expects one writer at a time.
 """
 
 import json
-import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -23,19 +24,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.functions.times import utc_date
 from ordermart.operators.union import stacked
-from ordermart.schemas import BOOLEAN, INT, STRING, TableSpec
+from ordermart.schemas import BOOLEAN, INT, STRING, TIMESTAMP, TableSpec, columns
+from ordermart.session import storage_settings
 from ordermart.sources.files import Location
+from ordermart.sources.journal import Journal
 from ordermart.sources.parquet import empty_frame, read_parquet
 
-# A fold is an upsert that restates, and so replaces, all the upserts before it. The origin is an
-# existing Parquet data set that a table starts from without copying it.
+# A fold restates several loads: it holds their current rows, and clears the keys that they replaced.
+# The origin is an existing Parquet data set that a table starts from without copying it.
 _ORIGIN, _FULL, _APPEND, _UPSERT, _FOLD = "origin", "full", "append", "upsert", "fold"
 DESCRIPTOR = "_table.json"
-_MARKER = "_COMMITTED"
 
-# Upserts beyond this number are folded together, to keep reads from opening ever more folders.
-MAX_OPEN_UPSERTS = 24
+MAX_LIVE_LOADS = 24
+# Upserts of this size that are also a quarter of the table cost each read more than a rewrite saves.
+LARGE_UPSERT_BYTES = 64 * 1024 * 1024
 
 
 class BatchRefused(ValueError):
@@ -45,7 +49,11 @@ class BatchRefused(ValueError):
 class _Load(NamedTuple):
     number: int
     kind: str
-    path: str
+    size: int | None = None
+
+    @property
+    def folder(self) -> str:
+        return f"load_kind={self.kind}/load_no={self.number}"
 
     @property
     def replaces_keys(self) -> bool:
@@ -53,7 +61,10 @@ class _Load(NamedTuple):
 
 
 class Table:
-    """A typed table in a folder. ``on_change`` is called after each write that took effect."""
+    """A typed table in a folder. ``on_change`` is called after each write that took effect.
+
+    A job may open a table with further columns of its own. Others don't see them, but rewrites keep them.
+    """
 
     def __init__(
         self,
@@ -65,6 +76,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._root = Location(spark, path)
+        self._journal = Journal(self._root / "_loads")
         self._on_change = on_change
 
     @classmethod
@@ -94,89 +106,96 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. A table that doesn't exist is empty."""
-        return self._current_rows(self._live_loads())
+        return self._current_rows(self._live_loads(), self.spec.schema)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching the stored ones; returns their number."""
-        return self._write(_APPEND, self._checked(rows))
+        return self._add_load(_APPEND, rows)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows; ``rows`` may be derived from this very table."""
-        return self._write(_FULL, self._checked(rows))
+        return self._write(_FULL, self._clustered(self._checked(rows)), after=[])
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> int:
         """Replace all stored rows of each key in ``rows``, and remove those of the keys in ``clear``.
 
         Both happen in one step. Returns the number of ``rows``.
         """
-        count = self._write(_UPSERT, self._checked(rows), clear)
-        loads = self._live_loads()
-        if sum(load.replaces_keys for load in loads) > MAX_OPEN_UPSERTS:
-            self._fold_upserts(loads)
-        return count
+        return self._add_load(_UPSERT, rows, clear)
 
     def compact(self) -> int:
         """Rewrite the table as one load, each of whose files covers a narrow range of ``sort_by``."""
-        return self.overwrite(self.read().repartitionByRange(*self.spec.sort_by, *self.spec.key))
+        rows = self._current_rows(self._live_loads(), self._all_columns())
+        return self._write(_FULL, rows.repartitionByRange(*self.spec.sort_by, *self.spec.key), after=[])
 
     def superseded_folders(self) -> list[str]:
         """Folders that reads no longer use. Removing them is left to the operator's retention."""
-        live = {load.path for load in self._live_loads()}
-        return [load.path for load in self._loads(committed=False) if load.path not in live]
+        live = {load.folder for load in self._live_loads()}
+        return [(self._root / name).path for name in self._root.glob("load_kind=*/load_no=*") if name not in live]
 
-    def _loads(self, committed: bool) -> list[_Load]:
-        names = self._root.glob("load_kind=*/load_no=*" + (f"/{_MARKER}" if committed else ""))
-        found = (re.match(r"load_kind=(\w+)/load_no=(\d+)", name) for name in names)
-        return sorted(_Load(int(name[2]), name[1], (self._root / name[0]).path) for name in found)
+    def _origin(self) -> str | None:
+        return json.loads((self._root / DESCRIPTOR).read_text())["origin"] if self.exists() else None
 
     def _live_loads(self) -> list[_Load]:
-        origin = self.exists() and json.loads((self._root / DESCRIPTOR).read_text())["origin"]
-        live = [_Load(0, _ORIGIN, origin)] if origin else []
-        for load in self._loads(committed=True):
-            if load.kind == _FULL:
-                live = []
-            elif load.kind == _FOLD:
-                live = [earlier for earlier in live if not earlier.replaces_keys]
-            live.append(load)
-        return live
-
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        """Every row of the loads, with its ``load_no`` and ``_cleared`` flag."""
-        stored = self.spec.plus(_cleared=BOOLEAN, load_kind=STRING, load_no=INT).schema
-        origins = [load.path for load in loads if load.kind == _ORIGIN]
-        folders = [load.path for load in loads if load.kind != _ORIGIN]
+        if listed := self._journal.state().get("loads"):
+            return [_Load(*load) for load in listed]
+        return [_Load(0, _ORIGIN)] if self._origin() else []
+
+    def _all_columns(self) -> T.StructType:
+        written = T.StructType.fromJson(self._journal.state().get("columns", {"fields": []}))
+        return T.StructType(list({field.name: field for field in (*self.spec.schema, *written)}.values()))
+
+    def _scan(self, loads: Sequence[_Load], schema: T.StructType) -> DataFrame:
+        """Every row of the loads, with its ``load_kind``, ``load_no`` and ``_cleared`` flag."""
+        stored = T.StructType([*schema, *columns(_cleared=BOOLEAN, load_kind=STRING, load_no=INT)])
         parts = [
-            read_parquet(self.spark, stored, path).withColumn("load_no", F.lit(0))
-            for path in origins
+            read_parquet(self.spark, stored, self._origin()).withColumn("load_no", F.lit(0))
+            for load in loads
+            if load.kind == _ORIGIN
         ]
-        if folders:
+        if folders := [(self._root / load.folder).path for load in loads if load.kind != _ORIGIN]:
             parts.append(read_parquet(self.spark, stored, *folders, basePath=self._root.path))
         return stacked(*parts) if parts else empty_frame(self.spark, stored)
 
-    def _current_rows(self, loads: Sequence[_Load]) -> DataFrame:
-        rows = self._scan(loads)
-        if upserts := [load for load in loads[1:] if load.replaces_keys]:
-            newest = self._scan(upserts).groupBy(*self.spec.key).agg(F.max("load_no"))
-            newest = newest.toDF(*(f"_new_{name}" for name in (*self.spec.key, "load_no")))
+    def _replaced_keys(self, loads: Sequence[_Load]) -> DataFrame | None:
+        """The keys whose earlier rows the loads replace, each with the last ``load_no`` that does."""
+        if not (upserts := [load for load in loads if load.replaces_keys]):
+            return None
+        replacing = self._scan(upserts, self.spec.schema).where(f"load_kind = '{_UPSERT}' OR _cleared")
+        return replacing.groupBy(*self.spec.key).agg(F.max("load_no").alias("load_no"))
+
+    def _current_rows(self, loads: Sequence[_Load], schema: T.StructType) -> DataFrame:
+        rows = self._scan(loads, schema)
+        if (newest := self._replaced_keys(loads[1:])) is not None:
+            newest = newest.toDF(*(f"_new_{name}" for name in newest.columns))
             same_key = (F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in self.spec.key)
             is_replaced = reduce(and_, same_key, F.col("load_no") < F.col("_new_load_no"))
             rows = rows.join(newest, is_replaced, "left_anti")
         if any(load.replaces_keys for load in loads):
             rows = rows.where("_cleared IS NULL")
-        return rows.select(*self.spec.column_names)
+        return rows.select(*schema.fieldNames())
+
+    def _add_load(self, kind: str, rows: DataFrame, clear: DataFrame | None = None) -> int:
+        count = self._write(kind, self._clustered(self._checked(rows)), self._live_loads(), clear)
+        loads = self._live_loads()
+        upserted = sum(load.size for load in loads[1:] if load.replaces_keys)
+        if len(loads) > MAX_LIVE_LOADS or upserted >= LARGE_UPSERT_BYTES:
+            self._fold(loads, upserted)
+        return count
 
-    def _fold_upserts(self, loads: Sequence[_Load]) -> None:
-        """Merge the upserts into one, or into the table once they are a quarter of its size."""
-        upserts = [load for load in loads if load.replaces_keys]
-        sizes = {load: Location(self.spark, load.path).size() for load in loads}
-        if 4 * sum(sizes[load] for load in upserts) >= sum(sizes.values()):
+    def _fold(self, loads: Sequence[_Load], upserted: int) -> None:
+        """Merge the newest loads, back to one that is far larger, so that a row is seldom rewritten."""
+        sizes = [load.size or Location(self.spark, self._origin()).size() for load in loads]
+        first = len(loads) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        is_crowded = len(loads) > MAX_LIVE_LOADS
+        if 4 * upserted >= sum(sizes) or (is_crowded and first == 0):
             self.compact()
-            return
-        keys = self._scan(upserts).select(*self.spec.key).distinct()
-        latest = self._current_rows(loads[loads.index(upserts[0]) :])
-        changed = keys.select(F.struct(*self.spec.key).alias("_key"))
-        rows = latest.join(changed, F.struct(*self.spec.key) == F.col("_key"), "left_semi")
-        self._write(_FOLD, rows, keys)
+        elif is_crowded:
+            rows = self._current_rows(loads[first:], self._all_columns()).hint("rebalance")
+            replaced = self._replaced_keys(loads[first:])
+            self._write(_APPEND if replaced is None else _FOLD, self._clustered(rows), loads[:first], replaced)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         expected, given = _types_of(self.spec.schema), _types_of(rows.schema)
@@ -184,8 +203,13 @@ class Table:
             raise BatchRefused(f"{self.spec.name} has the columns {expected}, not {given}")
         return rows.select(*self.spec.column_names)
 
-    def _write(self, kind: str, rows: DataFrame, clear: DataFrame | None = None) -> int:
-        """Write a load, checking it on the way, and commit it unless it is refused or empty."""
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together, so that a filter on time skips most files. Busy days are split."""
+        times = [name for name in self.spec.sort_by if self.spec.schema[name].dataType == TIMESTAMP]
+        return rows.withColumn("_day", utc_date(times[0])).hint("rebalance", "_day").drop("_day") if times else rows
+
+    def _write(self, kind: str, rows: DataFrame, after: Sequence[_Load], clear: DataFrame | None = None) -> int:
+        """Write a load, checking it on the way, and commit it on top of ``after`` unless it is refused or empty."""
         if clear is not None:
             rows = stacked(rows, clear.select(*self.spec.key, F.lit(True).alias("_cleared")))
         if self.spec.sort_by:
@@ -199,17 +223,22 @@ class Table:
         )
 
         self.create()
-        number = 1 + max((load.number for load in self._loads(committed=False)), default=0)
-        folder = (self._root / f"load_kind={kind}/load_no={number}").new_folder()
-        rows.write.mode("append").parquet(folder.path)
+        load = _Load(1 + max((load.number for load in self._live_loads()), default=0), kind)
+        # A write that failed has left its folder behind.
+        while (self._root / load.folder).exists():
+            load = _Load(load.number + 1, kind)
+        folder = (self._root / load.folder).new_folder()
+        with storage_settings(rows.sparkSession):
+            rows.write.mode("append").parquet(folder.path)
         counts = seen.get
         if counts["keyed"] < counts["total"]:
             folder.discard()
             raise BatchRefused(f"{self.spec.name}.{self.spec.required_column} must not be null")
-        if counts["total"] == 0 and kind != _FULL:
+        if counts["total"] == 0 and list(after) == self._live_loads():
             folder.discard()
             return 0
-        (folder / _MARKER).touch()
+        loads = [*after, load._replace(size=folder.size())]
+        self._journal.record(loads=loads, columns=self._all_columns().jsonValue())
         if self._on_change:
             self._on_change(self)
         return counts["total"] - counts["cleared"]

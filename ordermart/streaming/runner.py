@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermart.session import storage_settings
 from ordermart.sources.table import Table
 
 
@@ -27,13 +28,14 @@ class StreamRun:
         self, stream: DataFrame, write: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(lambda batch, _: write(batch))
             .option("checkpointLocation", str(self.checkpoint_dir))
             .trigger(**trigger)
-            .start()
         )
+        with storage_settings(stream.sparkSession):
+            return writer.start()
 
     def upsert_changes(self, aggregate: DataFrame, table: Table) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregate, writing only the groups a batch touches."""

@@ -51,6 +51,10 @@ def write_file(path: Path, *lines: str) -> None:
     path.write_text("".join(line + "\n" for line in lines), encoding="utf-8")
 
 
+def files_below(folder: str | Path) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def stop_once(monkeypatch, owner: type, method: str, when=lambda target: True) -> None:
     """Make the first call of a method on a target that meets ``when`` raise ``Stop``."""
     original, stopped = getattr(owner, method), []

@@ -1,15 +1,18 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ordermart.jobs.loads import append_unseen
+from ordermart.operators.union import stacked
 from ordermart.schemas import FACT_ORDERS, LONG, STAR_SCHEMA, STRING, TableSpec, columns
+from ordermart.sources.files import Location
 from ordermart.sources.table import BatchRefused, Table
-from tests.builders import frame
+from tests.builders import files_below, frame
 from tests.compare import assert_same_rows
 
 STOCK = TableSpec("stock", columns(key=STRING, value=LONG), key=("key",))
@@ -26,10 +29,6 @@ def stock(spark):
     return lambda **values: frame(spark, STOCK, *({"key": k, "value": v} for k, v in values.items()))
 
 
-def files_below(folder: str) -> set[Path]:
-    return {path for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def test_loads_take_effect_in_order(table, stock):
     assert table.read().collect() == []
     table.append(stock(a=1, b=1, c=1))
@@ -46,7 +45,7 @@ def test_loads_take_effect_in_order(table, stock):
 
 @pytest.mark.parametrize("base_rows", [0, 30_000])
 def test_folding_many_upserts_changes_no_row(spark, table, stock, monkeypatch, base_rows):
-    monkeypatch.setattr("ordermart.sources.table.MAX_OPEN_UPSERTS", 2)
+    monkeypatch.setattr("ordermart.sources.table.MAX_LIVE_LOADS", 3)
     table.append(spark.range(base_rows).selectExpr("md5(string(id)) AS key", "id AS value"))
     table.append(stock(a=0, b=0, c=0, d=0))
     expected, chance = [(key, 0) for key in "abcd"], random.Random(5)
@@ -61,6 +60,34 @@ def test_folding_many_upserts_changes_no_row(spark, table, stock, monkeypatch, b
     assert any("load_no=1/" in path for path in table.read().inputFiles()) == bool(base_rows)
 
 
+def test_the_cost_of_a_table_does_not_grow_with_its_age(table, stock, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.table.MAX_LIVE_LOADS", 4)
+    monkeypatch.delattr(Location, "glob")
+    for step in range(20):
+        table.append(stock(a=step))
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 4
+    assert_same_rows(table.read(), [("a", step) for step in range(20)])
+
+
+def test_large_upserts_are_merged_into_the_table_at_once(table, stock, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.table.LARGE_UPSERT_BYTES", 1)
+    table.append(stock(a=1, b=1))
+    table.upsert(stock(a=2, c=2))
+    assert all("load_kind=full" in path for path in table.read().inputFiles())
+    assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 2)])
+
+
+def test_a_load_keeps_each_day_in_one_file_with_time_statistics(spark, warehouse, as_if_large):
+    hours = spark.range(24 * 20).repartition(6).selectExpr("string(id) order_id", "timestamp(id * 3600) created_at")
+    warehouse.table(FACT_ORDERS).append(stacked(frame(spark, FACT_ORDERS), hours))
+    files = [pq.ParquetFile(path) for path in Path(warehouse.path).rglob("*.parquet")]
+    days = [{time.date() for time in file.read()["created_at"].to_pylist()} for file in files]
+    assert len(files) > 1 and sum(map(len, days)) == 20
+    position = FACT_ORDERS.column_names.index("created_at")
+    assert all(file.metadata.row_group(0).column(position).statistics for file in files if file.metadata.num_rows)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+
 @pytest.mark.parametrize("write", [Table.append, Table.overwrite, Table.upsert])
 def test_a_write_that_fails_midway_loses_nothing(spark, table, stock, write):
     table.append(stock(a=1))
