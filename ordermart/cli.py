@@ -12,7 +12,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.entities import ENTITIES, ORDER, PAYMENT, REFUND, SHIPMENT, Entity
-from ordermart.jobs import dimensions, full, gated, incremental, ingest, loads, maintenance, summary
+from ordermart.jobs import dimensions, full, gated, incremental, ingest, loads, maintenance, sketches, summary
+from ordermart.jobs.key_change import apply_key_change
+from ordermart.jobs.nightly import release_batches, run_nightly
 from ordermart.jobs.quality import write_quality_report
 from ordermart.models.outcomes import OUTCOME_MODELS
 from ordermart.plans.currency import RateCalendar
@@ -25,7 +27,7 @@ from ordermart.sources.csv_files import read_rate_sheet
 from ordermart.sources.parquet import read_parquet, stream_parquet
 from ordermart.sources.raw_log import RawLog
 from ordermart.sources.scratch import checkpointed
-from ordermart.sources.vendor_files import watch_feed
+from ordermart.sources.vendor_files import read_feed, watch_feed
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming import feed as feed_streams
 from ordermart.streaming import orders as order_streams
@@ -66,6 +68,9 @@ OPTIONS = {
     "core_keys": {"action": "store_true", "help": "read only the long-standing payload keys"},
     "drop_repeats": {"action": "store_true", "help": "keep only the latest load of each id"},
     "threshold": {"type": Fraction, "help": "greatest share of anomalies that passes"},
+    "batches": {"nargs": "+", "metavar": "ENTITY:DATE", "help": "halted batches, such as order:2025-01-09, or all"},
+    "keys": {"type": json.loads, "help": 'new key lists as JSON, such as {"order": {"currency": ["ccy", "cur"]}}'},
+    "rebuild": {"action": "store_true", "help": "store the summary anew instead of using the stored one"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "interval": {"help": "such as '1 minute'; without it, the stream ends once it has caught up"},
     "batch_bytes": {"help": "bytes of input per micro-batch"},
@@ -83,10 +88,10 @@ def create_tables(spark: SparkSession, warehouse: str) -> None:
 
 
 def load_history(
-    spark: SparkSession, exports: str, log: str, run_time: datetime | None = None
+    spark: SparkSession, exports: str, log: str, run_time: datetime | None = None, output: str | None = None
 ) -> None:
     """Load historical exports into the raw log."""
-    _deliver(ingest.load_history(spark, exports, log, run_time).orderBy("source_name"))
+    _deliver(ingest.load_history(spark, exports, log, run_time).orderBy("source_name"), output)
 
 
 def ingest_feed(
@@ -95,9 +100,10 @@ def ingest_feed(
     log: str,
     run_time: datetime | None = None,
     since: date | None = None,
+    output: str | None = None,
 ) -> None:
     """Ingest the daily feed files into the raw log."""
-    _deliver(ingest.ingest_feed(spark, feed, log, run_time, since).orderBy("source_name"))
+    _deliver(ingest.ingest_feed(spark, feed, log, run_time, since).orderBy("source_name"), output)
 
 
 def transform(
@@ -136,11 +142,55 @@ def gated_load(
     warehouse: str,
     threshold: Fraction = gated.ANOMALY_THRESHOLD,
     run_time: datetime | None = None,
+    output: str | None = None,
 ) -> None:
     """Load the raw log, halting batches with too many anomalies; shows the halted ones."""
     stores = RawLog(spark, log), Warehouse(spark, warehouse)
     audit = gated.run_gated_load(*stores, threshold, run_time)
-    _deliver(audit.where("halted").orderBy("entity", "ingest_date"))
+    _deliver(audit.where("halted").orderBy("entity", "ingest_date"), output)
+
+
+def nightly(
+    spark: SparkSession,
+    feed: str,
+    log: str,
+    warehouse: str,
+    reports: str,
+    run_time: datetime | None = None,
+    threshold: Fraction = gated.ANOMALY_THRESHOLD,
+) -> None:
+    """Ingest new feed files, load what passes the gate, restate the summary and write the quality report."""
+    _print(run_nightly(feed, RawLog(spark, log), Warehouse(spark, warehouse), reports, run_time, threshold))
+
+
+def release(
+    spark: SparkSession,
+    log: str,
+    warehouse: str,
+    batches: Sequence[str],
+    run_time: datetime | None = None,
+    output: str | None = None,
+) -> None:
+    """Load batches that a nightly run halted; shows what became of each record."""
+    named = None
+    if list(batches) != ["all"]:
+        named = [(entity, date.fromisoformat(day)) for entity, day in (batch.split(":") for batch in batches)]
+    _deliver(release_batches(RawLog(spark, log), Warehouse(spark, warehouse), named, run_time), output)
+
+
+def change_keys(
+    spark: SparkSession,
+    log: str,
+    warehouse: str,
+    keys: Mapping[str, Mapping[str, Sequence[str]]] | None = None,
+    run_time: datetime | None = None,
+    output: str | None = None,
+) -> None:
+    """Make facts and summary equal a fresh build with the current or the given payload keys; shows the corrections."""
+    entities = {entity.name: entity for entity in ENTITIES}
+    entities |= {name: entities[name].with_keys(lists) for name, lists in (keys or {}).items()}
+    stores = RawLog(spark, log), Warehouse(spark, warehouse)
+    _deliver(apply_key_change(*stores, list(entities.values()), run_time), output)
 
 
 def build(
@@ -170,7 +220,7 @@ def restate(
     """Replace orders with their staged corrections, and rebuild the summary days they touch."""
     batch = checkpointed(latest_staged(read_parquet(spark, STAGED_ORDERS.schema, staged)))
     dates = summary.upsert_and_restate(Warehouse(spark, warehouse), {ORDER: batch}, run_time)
-    _print({"restated": [day.isoformat() for day in dates]})
+    _print({"restated": list(map(str, dates))})
 
 
 def summarize(
@@ -216,6 +266,24 @@ def convert_orders(
     _deliver(calendar.convert(orders, "gross_amount", "created_at"), output)
 
 
+def count_customers(spark: SparkSession, warehouse: str, rebuild: bool = False, output: str | None = None) -> None:
+    """Estimate distinct customers per vendor and month from sketches that the warehouse keeps."""
+    target = Warehouse(spark, warehouse)
+    if rebuild or not target.table(sketches.CUSTOMER_SKETCHES).exists():
+        sketches.store_customer_sketches(target)
+    _deliver(sketches.estimate_active_customers(target), output)
+
+
+def screen_feed(
+    spark: SparkSession, feed: str, log: str, warehouse: str, rebuild: bool = False, output: str | None = None
+) -> None:
+    """Tell which of the feed's ids the log may hold, from a Bloom filter that the warehouse keeps."""
+    target = Warehouse(spark, warehouse)
+    if rebuild or not target.table(sketches.EVENT_ID_FILTER).exists():
+        sketches.store_event_id_filter(target, RawLog(spark, log))
+    _deliver(sketches.screen_feed(target, read_feed(spark, feed)), output)
+
+
 def dedupe_log(spark: SparkSession, log: str, target: str) -> None:
     """Write a copy of the raw log with each event once."""
     maintenance.copy_log_deduplicated(RawLog(spark, log), target)
@@ -334,6 +402,9 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     transform,
     reprocess,
     gated_load,
+    nightly,
+    release,
+    change_keys,
     build,
     merge_orders,
     upsert_orders,
@@ -343,6 +414,8 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     refresh_dimensions,
     enrich_dimensions,
     convert_orders,
+    count_customers,
+    screen_feed,
     dedupe_log,
     compact,
     stream_ingest,

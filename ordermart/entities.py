@@ -4,6 +4,7 @@ To take on a new vendor spelling, add its key to the field here. Keys are case-s
 listed by priority; a dot means nesting.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 
@@ -76,6 +77,16 @@ class Entity:
         """The same entity, read through the long-standing spellings only."""
         return replace(self, fields=tuple(replace(field, feed_keys=()) for field in self.fields))
 
+    def with_keys(self, keys_by_field: Mapping[str, Sequence[str]]) -> "Entity":
+        """The same entity, with new key lists for some of its fields."""
+        if unknown := keys_by_field.keys() - {field.name for field in self.fields}:
+            raise ValueError(f"{self.name} has no field {', '.join(sorted(unknown))}")
+        fields = (
+            replace(field, core_keys=tuple(keys_by_field.get(field.name, field.keys)), feed_keys=())
+            for field in self.fields
+        )
+        return replace(self, fields=tuple(fields))
+
 
 ORDER_STATUSES = ("created", "paid", "shipped", "delivered", "cancelled")
 

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.concurrency import side_by_side
 from ordermart.entities import ENTITIES, ORDER, Entity
@@ -56,6 +56,21 @@ def reprocess_log(
     return {entity.fact.name: count for entity, count in zip(entities, counts)}
 
 
+def current_records(log: RawLog, entity: Entity) -> DataFrame:
+    """Each record as the whole log tells it: an order folded from all its events, any other from its last."""
+    events = log.read_entity(entity)
+    return fold_orders(events, entity) if entity.name == ORDER.name else normalize(events, entity)
+
+
+def rebuild_facts(log: RawLog, warehouse: Warehouse, run_time: datetime, entities: Sequence[Entity] = ENTITIES) -> None:
+    """Replace the facts with the log's ``current_records``."""
+
+    def rebuild(entity: Entity) -> int:
+        return warehouse.table(entity.fact).overwrite(as_fact_rows(current_records(log, entity), entity, run_time))
+
+    side_by_side(log.spark, [partial(rebuild, entity) for entity in entities])
+
+
 def build_warehouse(
     spark: SparkSession,
     export_dir: str,
@@ -72,16 +87,10 @@ def build_warehouse(
     run_time = or_now(run_time)
     warehouse = Warehouse(spark, warehouse_dir)
     log = RawLog(spark, f"{warehouse_dir}/{EVENTS_RAW.name}")
-
-    def rebuild(entity: Entity) -> int:
-        events = log.read_entity(entity)
-        records = fold_orders(events) if entity is ORDER else normalize(events, entity)
-        return warehouse.table(entity.fact).upsert(as_fact_rows(records, entity, run_time))
-
     warehouse.create_tables()
     load_history(spark, export_dir, log.path, run_time)
     ingest_feed(spark, feed_dir, log.path, run_time)
-    side_by_side(spark, [partial(rebuild, entity) for entity in ENTITIES])
+    rebuild_facts(log, warehouse, run_time)
     side_by_side(
         spark,
         [

@@ -41,14 +41,11 @@ def run_gated_load(
     with ExitStack() as scratch:
 
         def validate(entity: Entity) -> tuple[DataFrame, DataFrame]:
-            records = scratch.enter_context(staged(_checked_records(log, entity)))
-            return records, checkpointed(_verdicts(records, entity, threshold))
+            records = scratch.enter_context(staged(checked_records(log.read_entity(entity), entity)))
+            return records, checkpointed(batch_verdicts(records, entity, threshold))
 
         def load(entity: Entity, records: DataFrame, verdicts: DataFrame) -> DataFrame:
-            # There is one verdict per calendar day.
-            passed = F.broadcast(verdicts.where("NOT halted").select("ingest_date"))
-            passing = records.join(passed, "ingest_date", "left_semi").dropna(subset=[entity.key])
-            winners = scratch.enter_context(staged(last_versions(passing, entity)))
+            winners = scratch.enter_context(staged(passing_winners(records, verdicts, entity)))
             load_fact(warehouse, entity, as_fact_rows(winners, entity, run_time))
             return verdicts.join(winners.groupBy("ingest_date").count(), "ingest_date", "left").select(
                 *verdicts.columns, or_zero("count").alias("loaded_count")
@@ -67,14 +64,22 @@ def run_gated_load(
     return audit
 
 
-def _checked_records(log: RawLog, entity: Entity) -> DataFrame:
+def checked_records(events: DataFrame, entity: Entity) -> DataFrame:
     """Every event as a record with its ``anomalous`` flag, so that payloads are parsed only once."""
-    return read_records(log.read_entity(entity), entity, is_anomalous(entity)).select(
+    return read_records(events, entity, is_anomalous(entity)).select(
         *entity.record_columns, *EVENT_ORDER, "anomalous", utc_date("ingested_at").alias("ingest_date")
     )
 
 
-def _verdicts(records: DataFrame, entity: Entity, threshold: Fraction | float) -> DataFrame:
+def passing_winners(records: DataFrame, verdicts: DataFrame, entity: Entity) -> DataFrame:
+    """Each id's last version among the batches that pass."""
+    # There is one verdict per calendar day.
+    passed = F.broadcast(verdicts.where("NOT halted").select("ingest_date"))
+    return last_versions(records.join(passed, "ingest_date", "left_semi").dropna(subset=[entity.key]), entity)
+
+
+def batch_verdicts(records: DataFrame, entity: Entity, threshold: Fraction | float) -> DataFrame:
+    """Per ingestion date, the number of events and of anomalous ones, and whether the batch is ``halted``."""
     return records.groupBy(F.lit(entity.name).alias("entity"), "ingest_date").agg(
         F.count("*").alias("event_count"),
         F.count_if("anomalous").alias("anomalous_count"),

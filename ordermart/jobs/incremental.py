@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.concurrency import side_by_side
 from ordermart.entities import ENTITIES, Entity
+from ordermart.functions.routing import belongs_to, ingested_between
 from ordermart.functions.times import from_epoch_micros, or_now
 from ordermart.jobs.loads import LoadCounts, as_fact_rows, load_fact, replace_rows
 from ordermart.plans.normalize import normalize
@@ -35,17 +36,24 @@ def run_incremental(
     """Load each entity's events from its progress mark up to ``until``; returns counts per table.
 
     A batch goes to the entity's normalised table, its CSV log and its fact. Marks advance only when
-    all writes have succeeded, and only as far as the events that were really read. A batch that an
-    earlier run left unfinished is repeated first, with the same bounds.
+    all writes have succeeded, and only as far as the events of ingestions that are complete. A batch
+    that an earlier run left unfinished is repeated first, with the same bounds.
     """
     run_time = or_now(run_time)
     marks = {entity: ProgressMark(warehouse, entity) for entity in entities}
     totals: dict[str, LoadCounts] = defaultdict(LoadCounts)
 
-    def newest_event(entity: Entity) -> datetime | None:
-        events = log.read_entity(entity, marks[entity].loaded_until(), until)
-        (micros,) = events.agg(F.unix_micros(F.max("ingested_at"))).first()
-        return None if micros is None else from_epoch_micros(micros)
+    def newest_events(bound: datetime | None) -> dict[Entity, datetime]:
+        """Each entity's greatest stamp beyond its mark, from one scan."""
+        loaded = {entity: mark.loaded_until() for entity, mark in marks.items()}
+        is_new = (belongs_to(entity) & ingested_between(mark, None) for entity, mark in loaded.items())
+        stamps = (F.max(F.when(condition, F.unix_micros("ingested_at"))) for condition in is_new)
+        found = log.read_entities(loaded, bound).agg(*stamps).first()
+        newest = {entity: from_epoch_micros(micros) for entity, micros in zip(loaded, found) if micros is not None}
+        # Asked after the scan, so that an ingestion which began meanwhile is not overlooked.
+        if newest and (complete := log.complete_until(max(newest.values()))) < max(newest.values()):
+            return newest_events(complete)
+        return newest
 
     def load_batch(entity: Entity, bound: datetime) -> dict[str, LoadCounts]:
         marks[entity].begin(bound)
@@ -69,8 +77,7 @@ def run_incremental(
             marks[entity].advance(bound)
 
     load_batches({entity: mark.unfinished_until() for entity, mark in marks.items()})
-    newest = side_by_side(log.spark, [partial(newest_event, entity) for entity in entities])
-    load_batches(dict(zip(entities, newest)))
+    load_batches(newest_events(until))
     return dict(totals)
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from ordermart.concurrency import side_by_side
 from ordermart.functions.times import or_now, time_literal
 from ordermart.operators.joins import shared_keys
-from ordermart.plans import ingest
+from ordermart.plans import exports, ingest
+from ordermart.sources.files import Location
+from ordermart.sources.journal import Journal
 from ordermart.sources.raw_log import RawLog
 from ordermart.sources.scratch import staged
-from ordermart.sources.vendor_files import read_exports, read_feed
+from ordermart.sources.vendor_files import feed_folder_sizes, read_exports, read_feed, read_feed_folders
 
 
 def load_history(
@@ -20,15 +22,15 @@ def load_history(
 ) -> DataFrame:
     """Load the historical exports below ``export_dir``; returns the record counts per file."""
     log, run_time = RawLog(spark, log_dir), or_now(run_time)
-    with staged(ingest.judge_exports(read_exports(spark, export_dir), run_time)) as records:
-        judged = records.withColumn("source_file", F.col("file_path"))
-        side_by_side(
-            spark,
-            [
-                lambda: _store(log, judged, ingest.first_records, ingest.export_metrics, run_time),
-                lambda: log.export_rejects.upsert(ingest.rejected_records(judged)),
-            ],
-        )
+    records = exports.judge_exports(read_exports(spark, export_dir), run_time)
+    judged = records.withColumn("source_file", F.col("file_path"))
+    side_by_side(
+        spark,
+        [
+            lambda: _store(log, judged, exports.first_records, exports.export_metrics, run_time),
+            lambda: log.export_rejects.upsert(exports.rejected_records(judged)),
+        ],
+    )
     return _metrics_of_run(log, run_time, "export")
 
 
@@ -48,6 +50,17 @@ def ingest_feed(
     return _metrics_of_run(log, run_time, "feed")
 
 
+def ingest_new_folders(log: RawLog, feed_dir: str, run_time: datetime) -> None:
+    """Ingest the date folders before the run's date that are new, or have changed in size since last time."""
+    journal = Journal(Location(log.spark, log.path) / "_feed_folders")
+    feed = Location(log.spark, feed_dir).uri()
+    known, today = journal.state().get(feed, {}), run_time.date().isoformat()
+    sizes = {name: size for name, size in feed_folder_sizes(log.spark, feed_dir).items() if name < today}
+    if new := [name for name, size in sizes.items() if size != known.get(name)]:
+        ingest_lines(log, read_feed_folders(log.spark, feed_dir, new), run_time)
+        journal.record(**{feed: known | sizes})
+
+
 def ingest_lines(log: RawLog, lines: DataFrame, run_time: datetime) -> None:
     """Store the events of whole feed files, and quarantine their bad lines."""
     with staged(ingest.judge_lines(lines)) as judged:
@@ -74,13 +87,15 @@ def _store(
 ) -> None:
     """Append the events whose id the log lacks. After a stop, the next run adds what is missing.
 
-    Only the log's id column is read, once, and a small batch filters it without a shuffle.
+    Only the log's table of ids is read, and a small batch filters it without a shuffle. Records count
+    as inserted if the log holds them from these files under the run's stamp, so a run that is
+    repeated with the same time reports the same figures.
     """
     stamp = time_literal(run_time)
-    with staged(shared_keys(log.read(), judged, ["event_id"])) as logged:
-        new_events = first_of_each(judged).join(logged, "event_id", "left_anti")
-        log.append(new_events.withColumn("ingested_at", stamp))
-        log.load_metrics.upsert(metrics_of(judged, new_events).withColumn("run_time", stamp))
+    with log.ingesting(run_time), staged(shared_keys(log.ids.read(), judged, ["event_id"])) as logged:
+        log.append(first_of_each(judged).join(logged, "event_id", "left_anti").withColumn("ingested_at", stamp))
+    inserted = log.ids.read().where(F.col("ingested_at") == stamp).withColumn("file_path", F.col("source_file"))
+    log.load_metrics.upsert(metrics_of(judged, inserted).withColumn("run_time", stamp))
 
 
 def _metrics_of_run(log: RawLog, run_time: datetime, source_kind: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date, datetime
-from functools import partial
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ _LISTED = {
     "events_by_type": ("event_type", "event_count"),
     "payment_success_rate_by_vendor": ("vendor_id", "success_rate_pct"),
 }
-_COUNTED = ("paid_orders_without_payment", "refunds_without_orders", "late_refunds")
+_REFUND_FLAGS = {"refunds_without_orders": "is_orphan", "late_refunds": "is_late"}
+_COUNTED = ("paid_orders_without_payment", *_REFUND_FLAGS)
 
 
 def report_path(report_dir: str, run_date: date) -> str:
@@ -40,33 +42,36 @@ def write_quality_report(
     A check that fails is reported as its error text; the others go on. The report holds one figure
     per event type and vendor, never rows of data.
     """
-
-    def event_types() -> list:
-        return [_entries(quality.events_by_type(log.read()).orderBy("event_type"))]
-
-    def unpaid_orders() -> list:
-        orders, payments = warehouse.read(FACT_ORDERS), warehouse.read(FACT_PAYMENTS)
-        return [quality.paid_without_payment(orders, payments).count()]
-
-    def vendor_rates() -> list:
-        rates = quality.success_rates(warehouse.read(FACT_PAYMENTS)).orderBy(*quality.WORST_FIRST)
-        return [_entries(rates.select("vendor_id", "success_rate_pct"))]
-
-    def refund_flags() -> list:
-        flagged = quality.flagged_refunds(warehouse.read(FACT_REFUNDS), warehouse.read(FACT_ORDERS))
-        return list(flagged.agg(F.count_if("is_orphan"), F.count_if("is_late")).first())
-
-    # The two refund checks need the same join, so they run as one.
-    checks = {
-        ("events_by_type",): event_types,
-        ("paid_orders_without_payment",): unpaid_orders,
-        ("payment_success_rate_by_vendor",): vendor_rates,
-        ("refunds_without_orders", "late_refunds"): refund_flags,
-    }
+    read = warehouse.read
+
+    def event_types() -> list[dict]:
+        return _entries(quality.events_by_type(log.read()).orderBy("event_type"))
+
+    def unpaid_orders() -> int:
+        return quality.paid_without_payment(read(FACT_ORDERS), read(FACT_PAYMENTS)).count()
+
+    def vendor_rates() -> list[dict]:
+        rates = quality.success_rates(read(FACT_PAYMENTS)).orderBy(*quality.WORST_FIRST)
+        return _entries(rates.select("vendor_id", "success_rate_pct"))
+
+    def flagged_refunds(*flags: str) -> tuple[int, ...]:
+        return quality.flagged_refunds(read(FACT_REFUNDS), read(FACT_ORDERS)).agg(*map(F.count_if, flags)).first()
+
+    def refund_checks() -> dict[str, object]:
+        """The two share a join. If that fails, each is tried alone, since they read different columns."""
+        both = _outcome(lambda: flagged_refunds(*_REFUND_FLAGS.values()))
+        if not isinstance(both, str):
+            return dict(zip(_REFUND_FLAGS, both))
+        return {name: _outcome(lambda flag=flag: flagged_refunds(flag)[0]) for name, flag in _REFUND_FLAGS.items()}
+
+    checks = [
+        lambda: {"events_by_type": _outcome(event_types)},
+        lambda: {"paid_orders_without_payment": _outcome(unpaid_orders)},
+        lambda: {"payment_success_rate_by_vendor": _outcome(vendor_rates)},
+        refund_checks,
+    ]
     run_time = or_now(run_time)
-    report = {"generated_at": run_time.isoformat(), "checks": {}}
-    for results in side_by_side(log.spark, [partial(_results, *check) for check in checks.items()]):
-        report["checks"].update(results)
+    report = {"generated_at": run_time.isoformat(), "checks": reduce(or_, side_by_side(log.spark, checks))}
     target = Location(log.spark, report_path(report_dir, run_time.date()))
     target.write_text(json.dumps(report, indent=2))
     return report
@@ -103,10 +108,10 @@ def _entries(figures: DataFrame) -> list[dict]:
     return [row.asDict() for row in figures.collect()]
 
 
-def _results(names: Sequence[str], run: Callable[[], list]) -> dict[str, object]:
-    """The named checks' results or, if running them fails, the error text for each."""
+def _outcome(check: Callable[[], object]) -> object:
+    """A check's result or, if running it fails, the error text."""
     try:
-        return dict(zip(names, run(), strict=True))
+        return check()
     except Exception as error:
-        logger.warning("quality check %s failed: %s", " and ".join(names), error)
-        return dict.fromkeys(names, f"Error: {error}")
+        logger.warning("a quality check failed: %s", error)
+        return f"Error: {error}"

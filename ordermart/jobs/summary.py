@@ -3,13 +3,15 @@
 from collections.abc import Collection, Mapping
 from datetime import date, datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.concurrency import side_by_side
 from ordermart.entities import ORDER, PAYMENT, REFUND, Entity
-from ordermart.functions.times import or_now, time_literal, utc_date
+from ordermart.functions.times import Day, day_number, distinct_days, or_now, time_literal
 from ordermart.operators.joins import broadcast_if_small
 from ordermart.operators.union import stacked
 from ordermart.plans.summary import daily_summary
@@ -19,6 +21,17 @@ from ordermart.sources.warehouse import Warehouse
 SUMMARISED = (ORDER, PAYMENT, REFUND)
 
 
+class FactChange(NamedTuple):
+    """Whole ``rows`` for a fact, and the ids that are ``removed`` from it. Both should be stored or cached.
+
+    If all ids ``are_new``, the rows are appended and the fact is not searched for them.
+    """
+
+    rows: DataFrame
+    removed: DataFrame | None = None
+    are_new: bool = False
+
+
 def summarize_yesterday(
     warehouse: Warehouse, run_date: date | None = None, run_time: datetime | None = None
 ) -> int:
@@ -41,31 +54,45 @@ def summarize(
 
 def upsert_and_restate(
     warehouse: Warehouse, batches: Mapping[Entity, DataFrame], run_time: datetime | None = None
-) -> list[date]:
-    """Upsert whole rows into facts, and rebuild just the summary dates they touch, however old.
+) -> list[np.datetime64]:
+    """``change_and_restate`` for batches of whole rows that may replace stored ones."""
+    return change_and_restate(warehouse, {entity: FactChange(rows) for entity, rows in batches.items()}, run_time)
+
+
+def change_and_restate(
+    warehouse: Warehouse, changes: Mapping[Entity, FactChange], run_time: datetime | None = None
+) -> list[np.datetime64]:
+    """Change facts, and rebuild just the summary dates that this touches, however old; returns those.
 
     A row touches its old date and its new one. The summary is written first, from the facts as
-    they are about to be: until the upserts are in, the old dates can still be looked up, so a
-    restart after a stop rebuilds them too. The batches should be stored or cached.
+    they are about to be: until the changes are in, the old dates can still be looked up, so a
+    restart after a stop rebuilds them too.
     """
-    facts = {entity: warehouse.read(entity.fact) for entity in SUMMARISED}
+    facts = {summarised.name: warehouse.read(summarised.fact) for summarised in SUMMARISED}
     touched = []
-    for entity, batch in batches.items():
-        ids = broadcast_if_small(batch.select(entity.key))
-        replaced = facts[entity].join(ids, entity.key, "left_semi")
-        touched.append(stacked(replaced, batch).select(utc_date(entity.business_time).alias("day")))
-        facts[entity] = stacked(facts[entity].join(ids, entity.key, "left_anti"), batch)
-    # One row per calendar day at most.
-    dates = sorted(row.day for row in stacked(*touched).dropna().distinct().collect())
-
+    for entity, (rows, removed, are_new) in changes.items():
+        if (stored := facts.get(entity.name)) is None:
+            continue
+        time = F.col(entity.business_time).alias("time")
+        if not are_new:
+            ids = broadcast_if_small((rows if removed is None else stacked(rows, removed)).select(entity.key))
+            touched.append(stored.join(ids, entity.key, "left_semi").select(time))
+            stored = stored.join(ids, entity.key, "left_anti")
+        touched.append(rows.select(time))
+        facts[entity.name] = stacked(stored, rows)
+    dates = distinct_days(stacked(*touched), "time") if touched else []
     _write_summary(warehouse, list(facts.values()), dates, or_now(run_time))
-    upserts = [partial(warehouse.table(entity.fact).upsert, batch) for entity, batch in batches.items()]
-    side_by_side(warehouse.spark, upserts)
+
+    def write(entity: Entity, change: FactChange) -> int:
+        table = warehouse.table(entity.fact)
+        return table.append(change.rows) if change.are_new else table.upsert(change.rows, change.removed)
+
+    side_by_side(warehouse.spark, [partial(write, *change) for change in changes.items()])
     return dates
 
 
 def _write_summary(
-    warehouse: Warehouse, facts: list[DataFrame], dates: Collection[date] | None, run_time: datetime
+    warehouse: Warehouse, facts: list[DataFrame], dates: Collection[Day] | None, run_time: datetime
 ) -> int:
     table = warehouse.table(FACT_ORDER_DAILY)
     table.create()
@@ -75,7 +102,7 @@ def _write_summary(
     if dates is None:
         return table.overwrite(rows)
     # Dates are cleared explicitly: one that has lost its last order has no row to replace it with.
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    listed = ", ".join(f"date_from_unix_date({day_number(day)})" for day in dates)
     cleared = warehouse.spark.range(1, numPartitions=1).select(
         F.expr(f"explode(array({listed}))").alias("report_date")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.times import time_literal
 from ordermart.operators.dedupe import top_per_key
-from ordermart.operators.joins import broadcast_if_small
+from ordermart.operators.joins import measured_lookup
 from ordermart.operators.ordered import OrderedGroups
 from ordermart.operators.union import stacked
 from ordermart.sources.scratch import checkpointed
@@ -31,15 +31,13 @@ def recommend(purchases: DataFrame, per_customer: int = 5) -> DataFrame:
         )
     )
     buyers = owned.groupBy("sku").agg((-F.count("*")).alias("negated"))
-    charts = broadcast_if_small(
-        checkpointed(
-            OrderedGroups.of(buyers, [], ["negated", "sku"])
-            .with_row_number("place")
-            .rows.select("sku", "place", (-F.col("negated") / max(owned.count(), 1)).alias("share"))
-        )
+    charts = checkpointed(
+        OrderedGroups.of(buyers, [], ["negated", "sku"])
+        .with_row_number("place")
+        .rows.select("sku", "place", (-F.col("negated") / max(owned.count(), 1)).alias("share"))
     )
 
-    by_rule = owned.join(broadcast_if_small(checkpointed(_rules(owned))), "sku").selectExpr(
+    by_rule = measured_lookup(owned, checkpointed(_rules(owned)), "sku").selectExpr(
         "customer_id", "suggested AS sku", "confidence"
     )
     # Of the products no rule leads to, only this many from the top of the charts can make the list.
@@ -48,7 +46,7 @@ def recommend(purchases: DataFrame, per_customer: int = 5) -> DataFrame:
         owned.groupBy("customer_id")
         .agg(F.sequence(F.lit(1), last_place).alias("places"))
         .select("customer_id", F.explode("places").alias("place"))
-        .join(charts, "place")
+        .transform(measured_lookup, charts, "place")
         .select("customer_id", "sku")
     )
     candidates = (
@@ -56,7 +54,7 @@ def recommend(purchases: DataFrame, per_customer: int = 5) -> DataFrame:
         .groupBy("customer_id", "sku")
         .agg(F.sum("confidence").alias("confidence"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
-        .join(charts, "sku")
+        .transform(measured_lookup, charts, "sku")
         .withColumn("score", F.expr("round(coalesce(confidence, 0) + share, 12)"))
     )
     best = top_per_key(candidates, ["customer_id"], [F.desc("score"), "sku"], per_customer, "rank_no")

@@ -1,6 +1,6 @@
 """Flatten JSON objects of unknown shape and depth into one row per leaf."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +15,35 @@ LEVELS_PER_PASS = 4
 _VALUE = JsonValue("_value")
 
 
-def leaves(rows: DataFrame, json_column: str) -> DataFrame:
+def leaves(
+    rows: DataFrame,
+    json_column: str,
+    deduplicate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    with_roots: bool = False,
+) -> DataFrame:
     """One row per key whose value is not an object, with the other columns of its row.
 
     Adds the dotted ``key_path``, the ``value_kind``, and the value as ``text_value``,
     ``number_value`` or ``array_length``. Arrays are not entered. Text that is not one JSON object
-    has no leaves.
+    has no leaves. ``with_roots``, each object also gets one row with a null path. ``deduplicate`` drops
+    copies of rows; it is applied here so that the search for deep documents shuffles only those.
     """
     kept = [name for name in rows.columns if name != json_column]
 
-    def opened(documents: DataFrame) -> DataFrame:
-        roots = with_document(documents, json_column).selectExpr(
-            *kept,
-            "CAST(NULL AS string) AS key_path",
-            "CAST(NULL AS variant) AS _value",
-            f"CASE WHEN {DOCUMENT.is_object} THEN {DOCUMENT.variant} END AS _object",
-        )
-        return _open_levels(roots, kept)
+    def opened(documents: DataFrame, with_roots: bool) -> DataFrame:
+        as_object = F.expr(f"CASE WHEN {DOCUMENT.is_object} THEN {DOCUMENT.variant} END AS _object")
+        roots = with_document(deduplicate(documents), json_column).select(*kept, as_object)
+        if with_roots:
+            root = "CASE WHEN _object IS NOT NULL THEN parse_json('null') END"
+            roots = roots.selectExpr(*kept, f"stack(2, _object, NULL, NULL, {root}) AS (_object, _value)")
+        else:
+            roots = roots.withColumn("_value", F.lit(None).cast("variant"))
+        return _open_levels(roots.withColumn("key_path", F.lit(None).cast("string")), kept)
 
-    found = opened(rows)
+    found = opened(rows, with_roots)
     # Only text with this many nested objects can be deeper than one pass; it alone is read again.
     nested_objects = F.regexp_count(json_column, F.lit(r":\s*\{"))
-    deeper = opened(rows.where(nested_objects >= LEVELS_PER_PASS))
+    deeper = opened(rows.where(nested_objects >= LEVELS_PER_PASS), with_roots=False)
     while not (unopened := checkpointed(deeper.where(F.isnotnull("_object")))).isEmpty():
         deeper = _open_levels(unopened, kept)
         found = found.unionByName(deeper)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.schemas import STRING
-
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Keys with at least this share of the rows are salted. Adaptive execution evens out the rest.
@@ -20,13 +18,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether rows of scalar columns stay within ``BROADCAST_BYTES``.
+    """Measure whether the rows stay within ``BROADCAST_BYTES``. Nested values count four times their JSON.
 
     This runs a job, so ``rows`` should be cached or stored.
     """
-    texts = [field.name for field in rows.schema if field.dataType == STRING]
     sizes = [f"{_BYTES_PER_VALUE * len(rows.columns)}L"]
-    sizes += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
+        elif kind.startswith(("array", "map", "struct")):
+            sizes.append(f"coalesce(4L * octet_length(to_json(`{name}`)), 0)")
     (size,) = rows.selectExpr(f"sum({' + '.join(sizes)})").first()
     return (size or 0) <= BROADCAST_BYTES
 
@@ -70,7 +71,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> list:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join many ``rows`` to a ``table`` with one row per key, however unevenly they name the keys.
+    """Join many ``rows`` to a ``table`` with few rows per key, however unevenly they name the keys.
 
     Rows of hot keys, and those with a null key, are salted over all partitions, and only the hot
     keys' few table rows are copied to meet them. ``rows`` are scanned once more to find those keys.
@@ -83,3 +84,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     last_salt = F.when(is_hot, spread - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def measured_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup`` in a stored table, which is simply broadcast if it measures small enough."""
+    return rows.join(F.broadcast(table), key, how) if fits_broadcast(table) else lookup(rows, table, key, how)

@@ -1,17 +1,10 @@
 """Help for projections that cost far more than reading their input, as parsing JSON does."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.sources.files import Location
-
-# Spark doesn't split files below the first size; the second is worth a task of parsing.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_PARSING_TASK_BYTES = 512 * 1024
-
 
 def select_once(
     rows: DataFrame, kept: Sequence[str], computed: Sequence[Column | str]
@@ -25,19 +18,3 @@ def select_once(
     return rows.select(*kept, F.struct(*computed).alias("_computed")).select(
         *kept, F.inline_outer(F.array("_computed"))
     )
-
-
-def spread_small_scan(rows: DataFrame) -> DataFrame:
-    """Share out the rows of a few small files, whose scan would leave most cores idle.
-
-    Input that is large enough to fill the cores by itself is never shuffled.
-    """
-    if rows.isStreaming:
-        return rows
-    cores, files = rows.sparkSession.sparkContext.defaultParallelism, rows.inputFiles()
-    if not 0 < len(files) < min(cores, _SMALLEST_SPLIT_BYTES // _PARSING_TASK_BYTES):
-        return rows
-    size = sum(Location(rows.sparkSession, unquote(uri)).size() for uri in files)
-    scan_tasks = max(len(files), size // _SMALLEST_SPLIT_BYTES)
-    useful_tasks = min(cores, size // _PARSING_TASK_BYTES)
-    return rows.repartition(useful_tasks) if useful_tasks > 2 * scan_tasks else rows

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import fits_broadcast, shuffle_partitions
+from ordermart.operators.joins import fits_broadcast, lookup, measured_lookup, shuffle_partitions
 from ordermart.operators.ordered import OrderedGroups
 from ordermart.operators.union import stacked
 from ordermart.sources.scratch import cached, checkpointed, written
@@ -59,10 +59,13 @@ def copurchase_rank(lines: DataFrame, iterations: int = RANK_ITERATIONS) -> Data
     )
     products = checkpointed(OrderedGroups.of(weights, [], ["sku"]).with_row_number("product").rows)
     product_count, member_count = (n or 1 for n in products.agg(F.count("*"), F.sum("baskets")).first())
-    # Every per-product table below is no larger than this one. Unless it is small the joins shuffle.
-    per_product = F.broadcast if fits_broadcast(products) else lambda rows: rows
+    # Every per-product table below is no larger than this one. Unless it is small, best-sellers are salted.
+    is_small = fits_broadcast(products)
 
-    numbered = members.join(per_product(products), "sku").drop("sku", "size", "baskets")
+    def by_product(rows: DataFrame, per_product: DataFrame, key: str) -> DataFrame:
+        return rows.join(F.broadcast(per_product), key) if is_small else lookup(rows, per_product, key, "inner")
+
+    numbered = by_product(members, products, "sku").drop("sku", "size", "baskets")
     # Adaptive execution doesn't resize cached data, and every iteration pays for each partition.
     tasks = min(shuffle_partitions(lines.sparkSession), math.ceil(member_count / _MIN_MEMBERS_PER_TASK))
     with cached(numbered.repartition(tasks, "basket").sortWithinPartitions("basket")) as incidence:
@@ -72,7 +75,7 @@ def copurchase_rank(lines: DataFrame, iterations: int = RANK_ITERATIONS) -> Data
         new_score = ((1 - DAMPING) / product_count + DAMPING * F.sum("inflow")).alias("score")
         for iteration in range(1, iterations + 1):
             scores = (
-                incidence.join(per_product(scores), "product")
+                by_product(incidence, scores, "product")
                 .select("product", inflow.alias("inflow"))
                 .groupBy("product")
                 .agg(new_score)
@@ -116,13 +119,19 @@ def frequent_sets(
         return counts.where(F.col("basket_count") >= needed)
 
     skus = ("sku_1", "sku_2", "sku_3")
-    members = baskets.selectExpr(
-        "basket", "orders", f"size(skus) > {SMALL_BASKET} AS is_large", "skus AS rest"
-    ).withColumn("sku_1", F.explode("rest"))
+    members = baskets.selectExpr("basket", "orders", f"size(skus) > {SMALL_BASKET} AS is_large", "explode(skus) sku_1")
     singles = written(frequent(members, skus[:1], F.expr("sum(if(is_large, orders, 0)) AS in_large")))
-    candidates = written(_candidate_pairs(members, singles, needed))
-    pairs = written(frequent(_extended(members, candidates, "sku_1", "sku_2"), skus[:2]))
-    triples = _extended(_extended(members, pairs, "sku_1", "sku_2"), pairs, "sku_2", "sku_3")
+    # From here on, a basket is its frequent products, and ``seeds`` are those that may propose pairs.
+    is_seed = ~F.col("is_large") | (F.col("in_large") >= needed)
+    cut = written(
+        measured_lookup(members, singles, "sku_1")
+        .groupBy("basket", "orders", "is_large")
+        .agg(F.collect_list("sku_1").alias("rest"), F.collect_list(F.when(is_seed, F.col("sku_1"))).alias("seeds"))
+        .where(F.size("rest") > 1)
+    )
+    starts = cut.select("orders", "rest", F.explode("rest").alias("sku_1"))
+    pairs = written(frequent(_extended(starts, _candidate_pairs(cut, singles, needed), "sku_1", "sku_2"), skus[:2]))
+    triples = _extended(_extended(starts, pairs, "sku_1", "sku_2"), pairs, "sku_2", "sku_3")
 
     sets = stacked(pairs, frequent(triples, skus))
     support = lift = F.col("basket_count") / basket_count
@@ -133,18 +142,13 @@ def frequent_sets(
     return sets.select(*skus, "basket_count", support.alias("support"), lift.alias("lift"))
 
 
-def _candidate_pairs(members: DataFrame, singles: DataFrame, needed: int) -> DataFrame:
+def _candidate_pairs(baskets: DataFrame, singles: DataFrame, needed: int) -> DataFrame:
     """The pairs of frequent products that may lie in ``needed`` baskets, in ascending order.
 
     A pair lies in no more large baskets than its first product does. So a frequent pair is either
     seen often enough in small baskets, or both its products are frequent in large ones alone.
     """
-    seeds = (
-        members.join(singles, "sku_1")
-        .where(~F.col("is_large") | (F.col("in_large") >= needed))
-        .groupBy("basket", F.when(F.col("is_large"), 0).otherwise(F.col("orders")).alias("in_small"))
-        .agg(F.sort_array(F.collect_list("sku_1")).alias("skus"))
-    )
+    seeds = baskets.selectExpr("if(is_large, 0, orders) AS in_small", "sort_array(seeds) AS skus")
     return (
         seeds.selectExpr("in_small", "skus", "posexplode(skus) AS (position, sku_1)")
         .selectExpr("in_small", "sku_1", "explode(slice(skus, position + 2, size(skus))) AS sku_2")
@@ -164,7 +168,7 @@ def _extended(sets: DataFrame, pairs: DataFrame, last: str, new: str) -> DataFra
     """
     partners = pairs.groupBy(F.col("sku_1").alias(last)).agg(F.collect_list("sku_2").alias("partners"))
     return (
-        sets.join(partners, last)
+        measured_lookup(sets, written(partners), last)
         .withColumn("rest", F.array_intersect("partners", "rest"))
         .drop("partners")
         .withColumn(new, F.explode("rest"))

@@ -15,7 +15,7 @@ from ordermart.functions.json_values import DOCUMENT, with_document
 from ordermart.functions.routing import belongs_to, ingested_between
 from ordermart.functions.times import parse_time, time_form
 from ordermart.operators.dedupe import keep_first
-from ordermart.operators.projection import select_once, spread_small_scan
+from ordermart.operators.projection import select_once
 
 # Event order: what happened first comes first, and events without a readable time before all.
 EVENT_ORDER = ("event_at", "ingested_at", "event_id")
@@ -31,7 +31,7 @@ def read_events(events: DataFrame, entity: Entity, *columns: Column | str) -> Da
     ``as_sent`` texts and ``DOCUMENT``. Each payload is parsed once.
     """
     envelope = [name for name in events.columns if name != "payload"]
-    parsed = with_document(spread_small_scan(events.where(belongs_to(entity))), "payload")
+    parsed = with_document(events.where(belongs_to(entity)), "payload")
     fields = select_once(with_fields(parsed, DOCUMENT, entity.fields), envelope, columns)
     return fields.withColumn("event_at", F.expr(parse_time("event_time")))
 
@@ -46,7 +46,7 @@ def read_per_entity(
     """
     envelope = [name for name in events.columns if name != "payload"]
     flags = {f"_is_{entity.name}": belongs_to(entity) for entity in entities}
-    routed = spread_small_scan(events).withColumns(flags)
+    routed = events.withColumns(flags)
     parsed = with_document(routed, f"if({' OR '.join(flags)}, payload, NULL)")
 
     def prefixed(entity: Entity) -> list[Field]:

@@ -1,24 +1,15 @@
-"""Turn delivered files into raw events, and account for every line and record on the way."""
-
-from datetime import datetime
+"""Turn feed lines into raw events, and account for every line on the way."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.json_values import DOCUMENT, JsonValue, quoted, with_document
-from ordermart.functions.times import in_utc
+from ordermart.functions.json_text import as_text, json_members
+from ordermart.functions.json_values import quoted
 from ordermart.operators.dedupe import keep_first
 from ordermart.operators.projection import select_once
 from ordermart.operators.union import stacked
-from ordermart.schemas import EXPORT_REJECTS, FEED_ENVELOPE, FEED_REJECTS
-from ordermart.sources.vendor_files import EXPORT_EVENT_TYPES, LINE_ORDER
-
-# The keys of an exported record that give its event's time and vendor, by priority.
-EXPORT_TIME_KEYS = ("created_at", "order_date", "payment_date", "shipped_at", "refund_date")
-EXPORT_VENDOR_KEYS = ("vendor_id", "vendor")
-UNKNOWN_VENDOR = "unknown"
-
-EXPORT_ORDER = ("file_path", "element_no")
+from ordermart.schemas import FEED_ENVELOPE, FEED_REJECTS
+from ordermart.sources.vendor_files import LINE_ORDER
 
 # A ``verdict`` is one of these two, or else the reason for a rejection.
 ACCEPTED, BLANK = "accepted", "blank"
@@ -36,35 +27,30 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Give each feed line a ``verdict`` and, if it is accepted, the columns of its event.
 
     Only what keeps an event from being stored rejects a line. Any payload is taken, since the log
-    must keep what can't be understood yet. ``line_text`` stays only on rejected lines.
+    must keep what can't be understood yet. It keeps its own characters, as do the members that the
+    envelope has no column for, which make up the JSON object ``other_members``. ``line_text`` stays
+    only on rejected lines.
     """
-    event_id, payload = DOCUMENT["event_id"], DOCUMENT["payload"]
-    verdict = rf"""CASE WHEN {event_id.is_string} AND {event_id.text} <> '' THEN '{ACCEPTED}'
-                        WHEN {DOCUMENT.is_object} THEN 'no_event_id'
-                        WHEN {DOCUMENT.source} IS NOT NULL THEN 'not_object'
+    verdict = rf"""CASE WHEN members['event_id'] LIKE '"_%"' THEN '{ACCEPTED}'
+                        WHEN members IS NOT NULL
+                        THEN if(line_text RLIKE '^\\s*\\{{', 'no_event_id', 'not_object')
                         WHEN line_text RLIKE '(?U)\\S' THEN 'malformed'
                         ELSE '{BLANK}' END"""
-    # The envelope schema would strip a string payload's quotes and so pass its content off as JSON.
-    string_payload = (
-        f"CASE WHEN NOT {payload.is_object} AND {payload.is_string}"
-        f" THEN to_json({payload.variant}) END"
-    )
-    judged = select_once(
-        with_document(lines, "line_text"),
-        lines.columns,
-        [F.expr(verdict).alias("verdict"), F.expr(string_payload).alias("string_payload")],
-    )
-    envelope = F.from_json(F.when(is_accepted(), F.col("line_text")), FEED_ENVELOPE)
-    return judged.withColumn("envelope", envelope).select(
-        *(name for name in lines.columns if name != "line_text"),
-        "verdict",
-        F.when(is_rejected(), F.col("line_text")).alias("line_text"),
-        "envelope.event_id",
-        "envelope.event_type",
-        "envelope.event_time",
-        "envelope.vendor",
-        F.coalesce("string_payload", "envelope.payload").alias("payload"),
-        F.col("envelope.ingested_at").alias("source_ingested_at"),
+    others = f"map_filter(members, (key, _) -> key NOT IN ({', '.join(map(quoted, FEED_ENVELOPE))}))"
+    spelled = f"transform(map_entries({others}), m -> concat(to_json(CAST(m.key AS variant)), ':', m.value))"
+    return (
+        select_once(lines, lines.columns, [json_members("line_text").alias("members")])
+        .withColumn("verdict", F.expr(verdict))
+        .withColumn("members", F.when(is_accepted(), F.col("members")))
+        .withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
+        .selectExpr(
+            *lines.columns,
+            "verdict",
+            *(f"{_member_text(key)} AS {key}" for key in ("event_id", "event_type", "event_time", "vendor")),
+            "nullif(members['payload'], 'null') AS payload",
+            f"{_member_text('ingested_at')} AS source_ingested_at",
+            f"nullif(concat('{{', array_join({spelled}, ','), '}}'), '{{}}') AS other_members",
+        )
     )
 
 
@@ -79,101 +65,35 @@ def rejected_lines(judged_lines: DataFrame) -> DataFrame:
     return rejected.select(*FEED_REJECTS.column_names)
 
 
-def judge_exports(files: DataFrame, run_time: datetime) -> DataFrame:
-    """One row per element of each export, with a ``verdict`` and the columns of its event.
-
-    Exports have no ids, so an event's id is a hash of its file's name and its canonical JSON: the
-    same record gets the same id in every folder and run, however it is spaced or ordered. A file
-    without elements still gets one row, with a null ``element_no``; its verdict is null if it is an
-    empty array and a rejection otherwise.
-    """
-    named = files.withColumn("file_name", F.substring_index("file_path", "/", -1))
-    parsed = with_document(named.where(F.col("file_name").isin(*EXPORT_EVENT_TYPES)), "file_text")
-    # Each element is needed twice: parsed, for its id and envelope, and as text in its own key order.
-    split = parsed.selectExpr(
-        "*", f"{DOCUMENT.elements} AS record", "from_json(file_text, 'array<string>') AS text"
-    )
-    whole_files = select_once(
-        split,
-        ["file_path", "file_name"],
-        [
-            F.arrays_zip("record", "text").alias("elements"),
-            F.expr("CASE WHEN record IS NULL THEN file_text END AS broken_text"),
-        ],
-    )
-    elements = whole_files.select(
-        "file_path",
-        "file_name",
-        "broken_text",
-        F.posexplode_outer("elements").alias("element_no", "element"),
-    )
-
-    record = JsonValue("element.record")
-    event_types = ", ".join(f"'{name}', '{kind}'" for name, kind in EXPORT_EVENT_TYPES.items())
-    verdict = f"""CASE WHEN {record.is_object} THEN '{ACCEPTED}'
-                       WHEN element_no IS NOT NULL THEN 'not_object'
-                       WHEN broken_text IS NOT NULL THEN 'not_array' END"""
-    return elements.withColumn("verdict", F.expr(verdict)).selectExpr(
-        *EXPORT_ORDER,
-        "verdict",
-        "if(verdict = 'not_object', to_json(element.record), broken_text) AS rejected_text",
-        "sha2(concat(file_name, ':', to_json(element.record)), 256) AS event_id",
-        f"map({event_types})[file_name] AS event_type",
-        f"{_export_time(record, run_time)} AS event_time",
-        f"{_export_vendor(record)} AS vendor",
-        "element.text AS payload",
-    )
-
-
-def first_records(judged_records: DataFrame) -> DataFrame:
-    """The first occurrence of each exported event, by file path and position."""
-    accepted = judged_records.where(is_accepted()).drop("verdict", "rejected_text")
-    return keep_first(accepted, ["event_id"], EXPORT_ORDER)
-
-
-def rejected_records(judged_records: DataFrame) -> DataFrame:
-    rejected = judged_records.where(is_rejected()).withColumnRenamed("verdict", "reason")
-    return rejected.select(*EXPORT_REJECTS.column_names)
-
-
 def feed_metrics(judged_lines: DataFrame, inserted: DataFrame) -> DataFrame:
     """Per feed day, how many lines were blank, rejected, inserted or duplicates."""
-    return _load_metrics(judged_lines, inserted, "feed", F.col("feed_date").cast("string"))
+    return load_metrics(judged_lines, inserted, "feed", F.col("feed_date").cast("string"), "source_file")
 
 
-def export_metrics(judged_records: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Per export file, how many records were rejected, inserted or duplicates."""
-    return _load_metrics(judged_records, inserted, "export", F.col("file_path"))
+def load_metrics(judged: DataFrame, inserted: DataFrame, kind: str, source: Column, file: str) -> DataFrame:
+    """Count the verdicts per ``source``. An accepted record that was not ``inserted`` is a duplicate.
 
-
-def _load_metrics(judged: DataFrame, inserted: DataFrame, kind: str, source: Column) -> DataFrame:
+    Rows that were inserted from a ``file`` that was not judged are left out.
+    """
     source = source.alias("source_name")
     outcomes = stacked(
-        judged.select(source, "verdict"), inserted.select(source, F.lit(True).alias("inserted"))
-    )
-    return outcomes.groupBy(F.lit(kind).alias("source_kind"), "source_name").agg(
-        F.count("verdict").alias("total_count"),
-        F.count_if(F.col("verdict") == BLANK).alias("blank_count"),
-        F.count_if(is_rejected()).alias("rejected_count"),
-        F.count("inserted").alias("inserted_count"),
-        (F.count_if(is_accepted()) - F.count("inserted")).alias("duplicate_count"),
+        judged.select(source, file, "verdict"), inserted.select(source, file, F.lit(True).alias("inserted"))
     )
-
-
-def _export_time(record: JsonValue, run_time: datetime) -> str:
-    """The text under the first time key that is present, even if it is null; else the run time."""
-    cases = (
-        f"WHEN {record[key].variant} IS NOT NULL THEN {record[key].text}" for key in EXPORT_TIME_KEYS
+    counts = {
+        "total_count": F.count("verdict"),
+        "blank_count": F.count_if(F.col("verdict") == BLANK),
+        "rejected_count": F.count_if(is_rejected()),
+        "inserted_count": F.count("inserted"),
+        "duplicate_count": F.count_if(is_accepted()) - F.count("inserted"),
+    }
+    return (
+        outcomes.groupBy("source_name", file)
+        .agg(F.bool_or(F.isnull("inserted")).alias("is_judged"), *(n.alias(name) for name, n in counts.items()))
+        .where("is_judged")
+        .groupBy(F.lit(kind).alias("source_kind"), "source_name")
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
-    return f"CASE {' '.join(cases)} ELSE {quoted(in_utc(run_time).isoformat())} END"
 
 
-def _export_vendor(record: JsonValue) -> str:
-    """The first vendor key that is not null, empty, zero or false."""
-    cases = (
-        f"""WHEN {value.text} <> ''
-             AND ({value.text} NOT IN ('0', '0.0', '-0.0', 'false', '[]', '{{}}') OR {value.is_string})
-            THEN {value.text}"""
-        for value in (record[key] for key in EXPORT_VENDOR_KEYS)
-    )
-    return f"CASE {' '.join(cases)} ELSE '{UNKNOWN_VENDOR}' END"
+def _member_text(key: str) -> str:
+    return as_text(f"members[{quoted(key)}]")

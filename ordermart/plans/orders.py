@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.entities import ORDER
+from ordermart.entities import ORDER, Entity
 from ordermart.functions.fields import clean_status
 from ordermart.functions.money import nan_to_null
 from ordermart.functions.times import time_literal
@@ -21,12 +21,12 @@ MUTABLE_COLUMNS = ("status", "gross_amount", "updated_at", "_ingested_at")
 FIXED_COLUMNS = ("customer_id", "vendor_id", "currency", "created_at")
 
 
-def fold_orders(events: DataFrame) -> DataFrame:
+def fold_orders(events: DataFrame, order: Entity = ORDER) -> DataFrame:
     """Each order's complete state from all its events, so that a sparse update erases nothing.
 
     This is one aggregation whose result doesn't depend on arrival order, so it serves streams too.
     """
-    states = versions(events, ORDER).groupBy("order_id").agg(folded_order().alias("state"))
+    states = versions(events, order).groupBy("order_id").agg(folded_order().alias("state"))
     return states.select("order_id", "state.*")
 
 

@@ -15,6 +15,7 @@ from ordermart.functions.times import micros_between, to_micros, utc_date
 from ordermart.operators.flatten import leaves
 from ordermart.operators.projection import select_once
 from ordermart.plans.events import ROW_IDENTITY, without_copies
+from ordermart.sources.scratch import written
 
 # A key is new if it first came this long after its vendor's first event of that type.
 NEW_KEY_AFTER = timedelta(days=7)
@@ -22,28 +23,18 @@ NEW_KEY_AFTER = timedelta(days=7)
 
 def payload_leaves(events: DataFrame) -> DataFrame:
     """Every payload as dotted key paths with typed values."""
-    return leaves(without_copies(events.select(*ROW_IDENTITY, "payload")), "payload")
+    return leaves(events.select(*ROW_IDENTITY, "payload"), "payload", without_copies)
 
 
 def key_usage(events: DataFrame, new_after: timedelta = NEW_KEY_AFTER) -> DataFrame:
     """Per vendor, event type and key path: how often, with which types and since when it is sent."""
-    rows = without_copies(
-        events.select(*ROW_IDENTITY, F.struct("vendor", "event_type").alias("sender"), "payload")
-    )
-    is_object = F.expr(DOCUMENT.is_object).alias("is_object")
-    senders = (
-        select_once(with_document(rows, "payload"), ["sender", "ingested_at"], [is_object])
-        .where("is_object")
-        .groupBy("sender")
-        .agg(F.count("*").alias("sender_events"), F.min("ingested_at").alias("sender_since"))
-    )
-
+    rows = events.select(*ROW_IDENTITY, F.struct("vendor", "event_type").alias("sender"), "payload")
     # A payload can hold a path twice only if it is dotted, as in {"a.b": 1, "a": {"b": 2}}. Such
     # paths are grouped per event first; all others are counted straight away.
     dotted_in = F.when(F.col("key_path").contains("."), F.struct(*ROW_IDENTITY)).alias("dotted_in")
     kinds = ("array", "boolean", "null", "number", "string")
-    paths = (
-        leaves(rows, "payload")
+    paths = written(
+        leaves(rows, "payload", without_copies, with_roots=True)
         .groupBy("sender", "key_path", dotted_in)
         .agg(
             F.count("*").alias("leaves"),
@@ -61,7 +52,10 @@ def key_usage(events: DataFrame, new_after: timedelta = NEW_KEY_AFTER) -> DataFr
             F.max("last_seen").alias("last_seen"),
         )
     )
-    return paths.join(senders, "sender").select(
+    senders = paths.where(F.isnull("key_path")).selectExpr(
+        "sender", "event_count AS sender_events", "first_seen AS sender_since"
+    )
+    return paths.where(F.isnotnull("key_path")).join(senders, "sender").select(
         "sender.*",
         "key_path",
         "event_count",

@@ -1,18 +1,21 @@
 """Trial runs of the jobs that load the facts."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.concurrency import side_by_side
-from ordermart.entities import ENTITIES, PAYMENT, REFUND, SHIPMENT, Entity, Kind
-from ordermart.functions.times import falls_on, utc_date
+from ordermart.entities import ENTITIES, ORDER, PAYMENT, REFUND, SHIPMENT, Entity, Kind
+from ordermart.functions.times import utc_date
 from ordermart.jobs import loads
+from ordermart.jobs.full import rebuild_facts
 from ordermart.jobs.gated import run_gated_load
 from ordermart.jobs.incremental import run_incremental
+from ordermart.jobs.key_change import apply_key_change
 from ordermart.jobs.maintenance import drop_repeats
+from ordermart.jobs.summary import summarize
 from ordermart.operators.merge import IS_STORED, merged_rows
 from ordermart.operators.union import stacked
 from ordermart.plans.normalize import normalize
@@ -32,6 +35,7 @@ from ordermart.sources.scratch import checkpointed, scratch_dir
 from ordermart.sources.snapshot import Snapshot, read_tables
 
 FIRST_RUN_UNTIL = datetime(2025, 1, 15, tzinfo=UTC)
+LATER_KEYS = ("txn", "amt", "ts", "tracking_code")
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,29 +67,45 @@ def incremental_transform_run(
 ) -> DataFrame:
     """Load the log into the facts in two incremental runs, and list all rows of the four facts."""
     snapshot = Snapshot(spark, data_dir)
-    log, warehouse = snapshot.trial_log(), snapshot.trial_warehouse(*FACTS)
+    log, warehouse = snapshot.log(), snapshot.trial_warehouse(*FACTS)
     for until in (first_run_until, None):
         run_incremental(log, warehouse, f"{warehouse.path}/change_logs", until, RUN_TIME)
+    return stacked(*(record_listing(warehouse.read(entity.fact), entity) for entity in ENTITIES))
+
+
+def record_listing(fact: DataFrame, entity: Entity) -> DataFrame:
+    """The rows of any fact under columns that all four share."""
+    amount = next(iter(entity.field_names(Kind.NUMBER)), "double(NULL)")
+    return fact.selectExpr(
+        f"'{entity.name}' AS entity",
+        f"{entity.key} AS record_id",
+        "order_id",
+        "vendor_id",
+        "status" if "status" in entity.record_columns else "string(NULL) AS status",
+        f"{amount} AS amount",
+        f"{entity.business_time} AS business_time",
+    )
 
-    def listing(entity: Entity) -> DataFrame:
-        amount = next(iter(entity.field_names(Kind.NUMBER)), "double(NULL)")
-        return warehouse.read(entity.fact).selectExpr(
-            f"'{entity.name}' AS entity",
-            f"{entity.key} AS record_id",
-            "order_id",
-            "vendor_id",
-            "status" if "status" in entity.record_columns else "string(NULL) AS status",
-            f"{amount} AS amount",
-            f"{entity.business_time} AS business_time",
-        )
 
-    return stacked(*map(listing, ENTITIES))
+def reprocess_alias_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse without ``LATER_KEYS``, then take them and ``grandTotal`` on; list the corrections."""
+    snapshot = Snapshot(spark, data_dir)
+    log, warehouse = snapshot.log(), snapshot.trial_warehouse()
+    earlier = [
+        entity.with_keys({field.name: [key for key in field.keys if key not in LATER_KEYS] for field in entity.fields})
+        for entity in ENTITIES
+    ]
+    rebuild_facts(log, warehouse, RUN_TIME - timedelta(days=1), earlier)
+    summarize(warehouse, None, RUN_TIME - timedelta(days=1))
+    (amount,) = (field for field in ORDER.fields if field.name == "gross_amount")
+    order = ORDER.with_keys({amount.name: [*amount.keys, "grandTotal"]})
+    return apply_key_change(log, warehouse, (order, PAYMENT, REFUND, SHIPMENT), RUN_TIME)
 
 
 def gated_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log into empty facts through the anomaly gate, and report on every batch."""
     snapshot = Snapshot(spark, data_dir)
-    return run_gated_load(snapshot.trial_log(), snapshot.trial_warehouse(), run_time=RUN_TIME)
+    return run_gated_load(snapshot.log(), snapshot.trial_warehouse(), run_time=RUN_TIME)
 
 
 def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +156,9 @@ def orders_csv_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each day's staged orders as CSV, deliver the last day twice, and read the log back."""
     (staged,) = read_tables(spark, data_dir, STAGED_ORDERS)
     log = CsvLog(spark, scratch_dir(spark), STAGED_ORDERS.schema)
-    days = sorted(day for (day,) in staged.select(utc_date("_ingested_at")).distinct().collect())
-    identified = staged.where(F.isnotnull("order_id"))
-    deliveries = [
-        partial(log.append, day.isoformat(), identified.where(falls_on("_ingested_at", [day])))
-        for day in days
-    ]
-    side_by_side(spark, deliveries)
-    side_by_side(spark, deliveries[-1:])
+    identified, day = staged.where(F.isnotnull("order_id")), utc_date("_ingested_at")
+    for last_day in log.append_batches(identified, day)[-1:]:
+        log.append(last_day, identified.where(day == F.lit(last_day).cast("date")))
     batch_date = F.col("batch").cast("date").alias("batch_date")
     return log.read().select("row_id", batch_date, *FACT_ORDERS.column_names)
 

@@ -17,7 +17,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.trial_warehouse(FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS)
     report_dir = f"{warehouse.path}/reports"
-    write_quality_report(snapshot.trial_log(), warehouse, report_dir, RUN_TIME)
+    write_quality_report(snapshot.log(), warehouse, report_dir, RUN_TIME)
     return read_quality_figures(spark, report_dir).drop("generated_at")
 
 

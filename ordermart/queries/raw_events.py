@@ -7,12 +7,12 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.entities import PAYMENT
+from ordermart.entities import ENTITIES, PAYMENT
 from ordermart.functions.money import or_zero
 from ordermart.functions.times import utc_date
 from ordermart.jobs import maintenance, sketches
 from ordermart.jobs.ingest import quarantine_lines
-from ordermart.plans import audits, events, ingest, payloads, validation
+from ordermart.plans import audits, events, exports, ingest, payloads, validation
 from ordermart.plans.sketches import hot_references
 from ordermart.queries import RUN_TIME
 from ordermart.schemas import EVENTS_RAW, EXPORT_FILES, FEED_LINES
@@ -45,13 +45,11 @@ def ingest_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = checkpointed(
         ingest.judge_lines(number_lines(lines)).select(*LINE_ORDER, "verdict", "event_id")
     )
-    records = checkpointed(
-        ingest.judge_exports(files, RUN_TIME).select(*ingest.EXPORT_ORDER, "verdict", "event_id")
-    )
+    records = exports.judge_exports(files, RUN_TIME)
     logged_ids = logged.select("event_id").distinct()
     new_lines = ingest.first_lines(lines).join(logged_ids, "event_id", "left_anti")
     return ingest.feed_metrics(lines, new_lines).unionByName(
-        ingest.export_metrics(records, ingest.first_records(records))
+        exports.export_metrics(records, exports.first_records(records))
     )
 
 
@@ -74,7 +72,7 @@ def raw_log_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the log with each event once."""
-    log = Snapshot(spark, data_dir).trial_log()
+    log = Snapshot(spark, data_dir).log()
     return maintenance.copy_log_deduplicated(log, scratch_dir(spark)).read()
 
 
@@ -85,7 +83,8 @@ def incremental_extract(
     until: datetime | None = EXTRACT_UNTIL,
 ) -> DataFrame:
     """The events that each entity has yet to process."""
-    return events.new_events_by_entity(*read_tables(spark, data_dir, EVENTS_RAW), marks, until)
+    new = Snapshot(spark, data_dir).log().read_entities({entity: marks.get(entity.name) for entity in ENTITIES}, until)
+    return events.new_events_by_entity(new.select(*EVENTS_RAW.column_names), marks, until)
 
 
 def coerce_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +132,5 @@ def approx_seen_event_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the log's ids, and screen the feed's ids against it."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.trial_warehouse()
-    sketches.store_event_id_filter(warehouse, snapshot.trial_log())
+    sketches.store_event_id_filter(warehouse, snapshot.log())
     return sketches.screen_feed(warehouse, snapshot.read(FEED_LINES))

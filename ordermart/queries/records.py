@@ -8,48 +8,48 @@ from ordermart.entities import ORDER, PAYMENT, REFUND, SHIPMENT
 from ordermart.plans import orders, products
 from ordermart.plans.normalize import normalize
 from ordermart.plans.payloads import with_batch_keys
-from ordermart.schemas import EVENTS_RAW, STAGED_ORDERS
-from ordermart.sources.snapshot import read_tables
+from ordermart.schemas import STAGED_ORDERS
+from ordermart.sources.snapshot import Snapshot, read_tables
 
 AUDIT_INSTANT = datetime(2025, 1, 18, tzinfo=UTC)
 
 
 def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standard row per order, from its last event."""
-    return normalize(*read_tables(spark, data_dir, EVENTS_RAW), ORDER)
+    return normalize(Snapshot(spark, data_dir).events(ORDER), ORDER)
 
 
 def normalize_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standard row per payment, from its last event."""
-    return normalize(*read_tables(spark, data_dir, EVENTS_RAW), PAYMENT)
+    return normalize(Snapshot(spark, data_dir).events(PAYMENT), PAYMENT)
 
 
 def normalize_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standard row per refund, with a stable id where the vendor sent none."""
-    return normalize(*read_tables(spark, data_dir, EVENTS_RAW), REFUND)
+    return normalize(Snapshot(spark, data_dir).events(REFUND), REFUND)
 
 
 def normalize_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standard row per shipment, with its status and milestones."""
-    return normalize(*read_tables(spark, data_dir, EVENTS_RAW), SHIPMENT)
+    return normalize(Snapshot(spark, data_dir).events(SHIPMENT), SHIPMENT)
 
 
 def normalize_payments_by_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that are found when the whole log is read through one core key per field."""
-    (events,) = read_tables(spark, data_dir, EVENTS_RAW)
+    events = Snapshot(spark, data_dir).events(PAYMENT)
     return normalize(events, with_batch_keys(events, PAYMENT.with_core_keys()))
 
 
 def fold_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's complete state from all its events."""
-    return orders.fold_orders(*read_tables(spark, data_dir, EVENTS_RAW))
+    return orders.fold_orders(Snapshot(spark, data_dir).events(ORDER))
 
 
 def replay_orders_as_of(
     spark: SparkSession, data_dir: str, instant: datetime = AUDIT_INSTANT
 ) -> DataFrame:
     """Each order as it was known at a past instant, and whether it has changed since."""
-    return orders.orders_as_of(*read_tables(spark, data_dir, EVENTS_RAW), instant)
+    return orders.orders_as_of(Snapshot(spark, data_dir).events(ORDER), instant)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,9 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vendors' baskets as one table of order lines."""
-    return products.order_lines(*read_tables(spark, data_dir, EVENTS_RAW))
+    return products.order_lines(Snapshot(spark, data_dir).events(ORDER))
 
 
 def refund_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all partial refunds as one table."""
-    return products.refund_lines(*read_tables(spark, data_dir, EVENTS_RAW))
+    return products.refund_lines(Snapshot(spark, data_dir).events(REFUND))

@@ -2,18 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.entities import ORDER, SHIPMENT
 from ordermart.jobs.sketches import estimate_active_customers, store_customer_sketches
 from ordermart.plans import baskets, customers, fulfilment, payments, products, revenue, sketches
-from ordermart.queries.records import order_line_items
-from ordermart.schemas import (
-    EVENTS_RAW,
-    FACT_ORDERS,
-    FACT_PAYMENTS,
-    FACT_REFUNDS,
-    FACT_SHIPMENTS,
-    FACTS,
-    FX_RATES,
-)
+from ordermart.queries.records import order_line_items, refund_line_items
+from ordermart.schemas import FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS, FACT_SHIPMENTS, FACTS, FX_RATES
 from ordermart.sources.snapshot import Snapshot, read_tables
 
 
@@ -60,7 +53,7 @@ def order_lifecycle_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How shipments move between statuses, and how long each move takes."""
-    return fulfilment.status_transitions(*read_tables(spark, data_dir, EVENTS_RAW))
+    return fulfilment.status_transitions(Snapshot(spark, data_dir).events(SHIPMENT))
 
 
 def carrier_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +79,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids and emails united into one identity per person or household."""
-    return customers.identities(*read_tables(spark, data_dir, EVENTS_RAW))
+    return customers.identities(Snapshot(spark, data_dir).events(ORDER))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +96,7 @@ def top_products_per_vendor(spark: SparkSession, data_dir: str, per_vendor: int
 
 def product_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and refunded per product."""
-    (events,) = read_tables(spark, data_dir, EVENTS_RAW)
-    return products.refund_rates(products.order_lines(events), products.refund_lines(events))
+    return products.refund_rates(order_line_items(spark, data_dir), refund_line_items(spark, data_dir))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:

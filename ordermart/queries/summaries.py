@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from ordermart.entities import ORDER, PAYMENT, REFUND
 from ordermart.functions.times import time_literal
 from ordermart.jobs import dimensions as dimension_jobs
-from ordermart.jobs.full import reprocess_log
+from ordermart.jobs.full import current_records, reprocess_log
 from ordermart.jobs.summary import summarize, summarize_yesterday, upsert_and_restate
 from ordermart.operators.union import stacked
 from ordermart.plans import dimensions
-from ordermart.plans.normalize import normalize
-from ordermart.plans.orders import fold_orders, latest_staged
+from ordermart.plans.orders import latest_staged
 from ordermart.plans.summary import activity_outside_summary, daily_summary
 from ordermart.queries import RUN_TIME
 from ordermart.schemas import (
@@ -21,7 +20,6 @@ from ordermart.schemas import (
     DIM_DATE,
     DIM_PRODUCT,
     DIM_VENDOR,
-    EVENTS_RAW,
     FACT_ORDER_DAILY,
     FACT_ORDERS,
     FACT_PAYMENTS,
@@ -44,8 +42,8 @@ def stored_summary(warehouse: Warehouse) -> DataFrame:
 
 def daily_summary_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary straight from the raw log, with nothing stored on the way."""
-    (events,) = read_tables(spark, data_dir, EVENTS_RAW)
-    return daily_summary(fold_orders(events), normalize(events, PAYMENT), normalize(events, REFUND))
+    log = Snapshot(spark, data_dir).log()
+    return daily_summary(*(current_records(log, entity) for entity in (ORDER, PAYMENT, REFUND)))
 
 
 def daily_summary_load(
@@ -84,7 +82,7 @@ def full_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of all dates after reprocessing the whole log into the facts."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.trial_warehouse(*FACTS)
-    reprocess_log(snapshot.trial_log(), warehouse, f"{warehouse.path}/reports", "all", RUN_TIME)
+    reprocess_log(snapshot.log(), warehouse, f"{warehouse.path}/reports", "all", RUN_TIME)
     return stored_summary(warehouse)
 
 
@@ -133,11 +131,11 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profile_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer dimension with emails from order payloads, and list the profiles."""
     snapshot = Snapshot(spark, data_dir)
-    return dimension_jobs.enrich_customers(snapshot.trial_warehouse(FACT_ORDERS), snapshot.trial_log())
+    return dimension_jobs.enrich_customers(snapshot.trial_warehouse(FACT_ORDERS), snapshot.log())
 
 
 def product_dimension_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the product dimension from order lines, and list the products with their sales."""
     snapshot = Snapshot(spark, data_dir)
-    products = dimension_jobs.rebuild_products(snapshot.trial_warehouse(), snapshot.trial_log())
+    products = dimension_jobs.rebuild_products(snapshot.trial_warehouse(), snapshot.log())
     return products.drop("product_name", "category")

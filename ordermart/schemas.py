@@ -49,14 +49,8 @@ class TableSpec:
 
 # Input as it arrives.
 
-FEED_ENVELOPE = columns(
-    event_id=STRING,
-    event_type=STRING,
-    event_time=STRING,
-    vendor=STRING,
-    payload=STRING,
-    ingested_at=STRING,
-)
+# The top-level keys of a feed line that the log has columns for.
+FEED_ENVELOPE = ("event_id", "event_type", "event_time", "vendor", "payload", "ingested_at")
 
 FEED_LINES = TableSpec(
     "feed_lines", columns(line_id=LONG, feed_date=DATE, line_text=STRING), key=("line_id",)
@@ -83,15 +77,22 @@ EVENTS_RAW = TableSpec(
     key=("event_id",),
 )
 
+LOGGED_IDS = TableSpec(
+    "logged_ids",
+    columns(event_id=STRING, ingested_at=TIMESTAMP, source_file=STRING, feed_date=DATE),
+    key=("event_id",),
+)
+
 FEED_REJECTS = TableSpec(
     "feed_rejects",
     columns(feed_date=DATE, source_file=STRING, line_id=LONG, reason=STRING, line_text=STRING),
     key=("feed_date", "source_file"),
 )
 
+# A rejected element has its ``element_no``; the text of a rejected file comes in numbered parts.
 EXPORT_REJECTS = TableSpec(
     "export_rejects",
-    columns(file_path=STRING, element_no=INT, reason=STRING, rejected_text=STRING),
+    columns(file_path=STRING, element_no=INT, part_no=INT, reason=STRING, rejected_text=STRING),
     key=("file_path",),
 )
 
@@ -107,7 +108,7 @@ LOAD_METRICS = TableSpec(
         inserted_count=LONG,
         duplicate_count=LONG,
     ),
-    key=("run_time", "source_kind"),
+    key=("run_time", "source_kind", "source_name"),
 )
 
 # The star schema.
@@ -260,3 +261,29 @@ LOAD_ALERTS = TableSpec(
 )
 
 LOAD_AUDIT = LOAD_ALERTS.named("load_audit").plus(halted=BOOLEAN, loaded_count=LONG)
+
+# The batches that a nightly run held back: an entity's events of one date in the run's range of stamps.
+HALTED_BATCHES = replace(
+    LOAD_ALERTS.plus(ingested_after=TIMESTAMP, ingested_until=TIMESTAMP, released_at=TIMESTAMP),
+    name="halted_batches",
+    key=("entity", "ingest_date", "ingested_until"),
+)
+
+# Where in event order the loaded versions of each order stand. A repeated load may list one twice.
+LOADED_ORDER_EVENTS = TableSpec(
+    "loaded_order_events",
+    columns(order_id=STRING, event_at=TIMESTAMP, ingested_at=TIMESTAMP, event_id=STRING),
+    key=("order_id",),
+)
+
+RELEASED_RECORDS = TableSpec(
+    "released_records",
+    columns(released_at=TIMESTAMP, entity=STRING, record_id=STRING, outcome=STRING),
+    key=("released_at", "entity", "record_id"),
+)
+
+CORRECTIONS = TableSpec(
+    "corrections",
+    columns(key_lists=STRING, entity=STRING, record_id=STRING, outcome=STRING, old_amount=DOUBLE, new_amount=DOUBLE),
+    key=("key_lists", "entity", "record_id"),
+)

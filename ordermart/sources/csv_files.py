@@ -1,9 +1,11 @@
 """CSV in and out: change logs, dimension exports and the exchange-rate sheet."""
 
+import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +58,18 @@ class CsvLog:
             writer.options(**_DIALECT, timestampFormat=_LOG_TIME_FORMAT).csv(draft.path)
         return True
 
+    def append_batches(self, rows: DataFrame, batch: Column) -> list[str]:
+        """Log many batches in one pass, each whole or not at all; returns the names of those that were new."""
+        draft = (self._root / f".batches.{uuid.uuid4().hex}").new_folder()
+        named = missing_to_null(rows.select(*self.schema.fieldNames(), batch.cast("string").alias("batch")))
+        writer = named.hint("rebalance", "batch").write.options(**_DIALECT, timestampFormat=_LOG_TIME_FORMAT)
+        writer.partitionBy("batch").mode("append").csv(draft.path)
+        new = [name for name in draft.glob("batch=*") if not (self._root / name).exists()]
+        for name in new:
+            (draft / name).move_to(self._root / name)
+        draft.discard()
+        return [name.removeprefix("batch=") for name in new]
+
     def read(self) -> DataFrame:
         """All logged rows, with the name of their ``batch``."""
         schema = T.StructType([*self.schema, T.StructField("batch", STRING)])
@@ -65,24 +79,21 @@ class CsvLog:
         return reader.csv(self._root.path, multiLine=True, mode="FAILFAST")
 
 
-def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> str:
-    """Export tables by name for spreadsheets and BI tools, and return the folder that holds them.
+def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> None:
+    """Export tables for spreadsheets and BI tools, each always at ``<export_dir>/<name>``.
 
-    Every export gets a new numbered folder. The file ``latest`` names it once it is complete, so a
-    reader never sees half an export.
+    A new export takes that place only once it is complete, so a reader never sees half of one. The
+    export that it replaces is kept below ``_replaced``.
     """
     root = Location(spark, export_dir)
-    numbers = [int(name.removeprefix("export-")) for name in root.glob("export-*[0-9]")]
-    name = f"export-{max(numbers, default=0) + 1:06}"
-    folder = (root / name).new_folder()
 
-    def export(table: str) -> None:
-        writer = tables[table].write.options(**_DIALECT, timestampFormat=_EXPORT_TIME_FORMAT)
-        writer.csv((folder / table).path)
+    def export(name: str) -> None:
+        with (root / name).drafted() as draft:
+            tables[name].write.options(**_DIALECT, timestampFormat=_EXPORT_TIME_FORMAT).csv(draft.path)
+            if (root / name).exists():
+                (root / name).move_to(root / "_replaced" / f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}Z")
 
-    side_by_side(spark, [partial(export, table) for table in tables])
-    (root / "latest").write_text(name)
-    return folder.path
+    side_by_side(spark, [partial(export, name) for name in tables])
 
 
 def read_rate_sheet(spark: SparkSession, path: str) -> DataFrame:

@@ -1,27 +1,37 @@
 """The raw log: every event as it was received, and the system of record for all other tables."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
+import secrets
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.entities import ENTITIES, Entity
 from ordermart.functions.routing import belongs_to, ingested_between
-from ordermart.functions.times import in_utc, utc_date
+from ordermart.functions.times import from_epoch_micros, in_utc, time_literal, to_epoch_micros, utc_date
+from ordermart.operators.joins import unseen
 from ordermart.operators.union import stacked
-from ordermart.schemas import DATE, EVENTS_RAW, EXPORT_REJECTS, FEED_REJECTS, INT, LOAD_METRICS, STRING
+from ordermart.schemas import DATE, EVENTS_RAW, EXPORT_REJECTS, FEED_REJECTS, INT, LOAD_METRICS, LOGGED_IDS, STRING
+from ordermart.session import storage_settings
 from ordermart.sources.files import Location
+from ordermart.sources.journal import Journal
 from ordermart.sources.parquet import empty_frame, read_parquet, stream_parquet
 from ordermart.sources.table import Table
 
-# ``ingested_at`` is our own stamp. Beside it are the sender's, as received, and where the event
-# came from: its file, and its date folder in the feed or its position in an export.
+# ``ingested_at`` is our own stamp. Beside it are the sender's, as received, the line's other members,
+# and where the event came from: its file, and its date folder in the feed or its position in an export.
 LOGGED_EVENTS = EVENTS_RAW.plus(
-    source_ingested_at=STRING, source_file=STRING, feed_date=DATE, element_no=INT
+    source_ingested_at=STRING, other_members=STRING, source_file=STRING, feed_date=DATE, element_no=INT
 )
 _PARTITIONED = LOGGED_EVENTS.plus(type_folder=STRING, ingest_date=DATE)
 
+# A pattern for the names of type folders, and the first and last ingestion date.
+_Folders = tuple[str, date, date]
+
 
 def type_folder(event_type: Column) -> Column:
     """The name of the folder for an event type.
@@ -38,29 +48,58 @@ def type_folder(event_type: Column) -> Column:
 
 
 class RawLog:
-    """Append-only Parquet in folders by event type and ingestion date, with its quarantine."""
+    """Append-only Parquet in folders by event type and ingestion date, with its quarantine.
+
+    The narrow table ``ids`` lists what the log holds, so that an ingestion opens no event file. With
+    an ``origin``, reads include the events of that flat Parquet data set.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, origin: str | None = None):
         self.spark = spark
         self.path = str(path)
         self._events = Location(spark, path) / "events"
-        self._origin = Location(spark, path) / "_origin"
-        self.feed_rejects, self.export_rejects, self.load_metrics = (
+        self._origin, self._given_origin = Location(spark, path) / "_origin", origin
+        self._ingestions = Journal(Location(spark, path) / "_ingestions")
+        self.ids, self.feed_rejects, self.export_rejects, self.load_metrics = (
             Table(spark, f"{path}/{spec.name}", spec)
-            for spec in (FEED_REJECTS, EXPORT_REJECTS, LOAD_METRICS)
+            for spec in (LOGGED_IDS, FEED_REJECTS, EXPORT_REJECTS, LOAD_METRICS)
         )
 
     def start_from(self, origin: str) -> "RawLog":
         """Count the events in an existing flat Parquet data set as logged, without copying them."""
+        if not self.ids.create(origin):
+            raise FileExistsError(f"the log {self.path} is not new")
         with self._origin.drafted() as draft:
             draft.write_text(origin)
         return self
 
+    @contextmanager
+    def ingesting(self, stamp: datetime) -> Iterator[None]:
+        """Record that events with this stamp are being appended, until the block completes.
+
+        Whatever a stopped ingestion got into the log stays there, and is added to ``ids`` first.
+        """
+        if stopped := self._unfinished_ingestion():
+            stored = self._read_folders([("*", stopped.date(), stopped.date())])
+            ids = stored.where(F.col("ingested_at") == time_literal(stopped)).select(*LOGGED_IDS.column_names)
+            self.ids.append(unseen(ids, self.ids.read(), ["event_id"]))
+        self._ingestions.record(unfinished=to_epoch_micros(stamp))
+        yield
+        self._ingestions.record(unfinished=None)
+
+    def complete_until(self, instant: datetime) -> datetime:
+        """The instant or, if an ingestion up to then is running or was stopped, the one just before its stamp.
+
+        Progress marks must not go further: only some of that ingestion's events may be visible.
+        """
+        unfinished = self._unfinished_ingestion()
+        return min(instant, unfinished - timedelta(microseconds=1)) if unfinished else instant
+
     def append(self, events: DataFrame) -> None:
         """Store the events as they are. Large folders are split over tasks, small ones combined."""
-        (
-            stacked(empty_frame(self.spark, LOGGED_EVENTS.schema), events)
-            .select(
+        events = stacked(empty_frame(self.spark, LOGGED_EVENTS.schema), events)
+        writer = (
+            events.select(
                 *LOGGED_EVENTS.column_names,
                 type_folder(F.col("event_type")).alias("type_folder"),
                 utc_date("ingested_at").alias("ingest_date"),
@@ -68,27 +107,36 @@ class RawLog:
             .hint("rebalance", "type_folder", "ingest_date")
             .sortWithinPartitions("type_folder", "ingest_date", "ingested_at")
             .write.partitionBy("type_folder", "ingest_date")
-            .mode("append")
-            .parquet(self._events.path)
+            # With a work folder of its own, this write cannot commit what a killed one left behind.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         )
+        with storage_settings(self.spark):
+            writer.mode("append").parquet(self._events.path)
+        self.ids.append(events.select(*LOGGED_IDS.column_names))
 
     def read(self) -> DataFrame:
-        return self._read_folders([self._events.path] if self._events.exists() else [])
+        return self._with_origin(self._scan([self._events.path] if self._events.exists() else []))
 
     def read_entity(
         self, entity: Entity, after: datetime | None = None, until: datetime | None = None
     ) -> DataFrame:
         """The entity's events ingested in ``(after, until]``; no other folder is even listed."""
-        first = in_utc(after).date() if after else date.min
+        return self.read_entities({entity: after}, until)
+
+    def read_entities(self, marks: Mapping[Entity, datetime | None], until: datetime | None = None) -> DataFrame:
+        """In one scan, the events that some entity has after its mark and up to ``until``."""
         last = in_utc(until).date() if until else date.max
-        events = self._read_folders(self._date_folders(f"*{entity.name}*", first, last))
-        return events.where(belongs_to(entity) & ingested_between(after, until))
+        events = self._read_folders(
+            [(f"*{entity.name}*", in_utc(mark).date() if mark else date.min, last) for entity, mark in marks.items()]
+        )
+        is_new = (belongs_to(entity) & ingested_between(mark, until) for entity, mark in marks.items())
+        return events.where(reduce(or_, is_new))
 
     def read_type(self, event_type: str | None, first: date, last: date) -> DataFrame:
         """The events of exactly one type ingested on the dates; no other folder is even listed."""
         wanted = F.lit(event_type).cast("string")
         (folder,) = self.spark.range(1).select(type_folder(wanted)).first()
-        return self._read_folders(self._date_folders(folder, first, last)).where(
+        return self._read_folders([(folder, first, last)]).where(
             F.col("event_type").eqNullSafe(wanted) & utc_date("ingested_at").between(first, last)
         )
 
@@ -107,21 +155,31 @@ class RawLog:
             return stream_parquet(self.spark, LOGGED_EVENTS.schema, origin, **options).union(events)
         return events
 
+    def _unfinished_ingestion(self) -> datetime | None:
+        micros = self._ingestions.state().get("unfinished")
+        return None if micros is None else from_epoch_micros(micros)
+
     def _origin_path(self) -> str | None:
-        return self._origin.read_text() if self._origin.exists() else None
+        return self._given_origin or (self._origin.read_text() if self._origin.exists() else None)
 
-    def _date_folders(self, type_pattern: str, first: date, last: date) -> list[str]:
-        return [
-            (self._events / name).path
-            for name in self._events.glob(f"type_folder={type_pattern}/ingest_date=*")
+    def _read_folders(self, wanted: Sequence[_Folders]) -> DataFrame:
+        names = {
+            name
+            for pattern, first, last in wanted
+            for name in self._events.glob(f"type_folder={pattern}/ingest_date=*")
             if first <= date.fromisoformat(name.rpartition("=")[2]) <= last
-        ]
+        }
+        in_folders = " OR ".join(
+            f"type_folder LIKE '{pattern.replace('*', '%')}' AND ingest_date BETWEEN DATE '{first}' AND DATE '{last}'"
+            for pattern, first, last in wanted
+        )
+        return self._with_origin(self._scan([(self._events / name).path for name in sorted(names)]).where(in_folders))
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        events = empty_frame(self.spark, LOGGED_EVENTS.schema)
-        if folders:
-            stored = read_parquet(self.spark, _PARTITIONED.schema, *folders, basePath=self._events.path)
-            events = stored.select(*LOGGED_EVENTS.column_names)
-        if origin := self._origin_path():
-            return read_parquet(self.spark, LOGGED_EVENTS.schema, origin).union(events)
-        return events
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, _PARTITIONED.schema)
+        return read_parquet(self.spark, _PARTITIONED.schema, *folders, basePath=self._events.path)
+
+    def _with_origin(self, stored: DataFrame) -> DataFrame:
+        events, origin = stored.drop("type_folder", "ingest_date"), self._origin_path()
+        return read_parquet(self.spark, LOGGED_EVENTS.schema, origin).union(events) if origin else events

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.entities import Entity
 from ordermart.schemas import EVENTS_RAW, TableSpec
 from ordermart.sources.files import Location
 from ordermart.sources.parquet import read_parquet, stream_parquet
@@ -13,8 +14,8 @@ from ordermart.sources.warehouse import Warehouse
 class Snapshot:
     """Tables stored as ``<path>/<name>.parquet``, each a file or a folder.
 
-    Reports can also be pointed at a live warehouse: ``read`` falls back to its tables, and to a
-    raw log in ``<path>/events_raw``.
+    It can also be pointed at a live warehouse, whose raw log is in ``<path>/events_raw``. Reports then
+    read its tables in place, and trial runs work on copies of those that they need.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -25,32 +26,48 @@ class Snapshot:
         return f"{self.path}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        live = Location(self.spark, self.path) / spec.name
-        if Location(self.spark, self.path_of(spec)).exists() or not live.exists():
+        if not self._is_live(spec):
             return read_parquet(self.spark, spec.schema, self.path_of(spec))
         if spec == EVENTS_RAW:
-            return RawLog(self.spark, live.path).read().select(*spec.column_names)
+            return self.log().read().select(*spec.column_names)
         return Warehouse(self.spark, self.path).read(spec)
 
+    def log(self) -> RawLog:
+        """The raw log, to be read only."""
+        origin = None if self._is_live(EVENTS_RAW) else self.path_of(EVENTS_RAW)
+        return RawLog(self.spark, f"{self.path}/{EVENTS_RAW.name}", origin)
+
+    def events(self, *entities: Entity) -> DataFrame:
+        """The raw events of some entities. Of a live log, only their folders are read."""
+        return self.log().read_entities(dict.fromkeys(entities)).select(*EVENTS_RAW.column_names)
+
     def stream(self, spec: TableSpec, **options: str) -> DataFrame:
-        return stream_parquet(self.spark, spec.schema, self._existing_path(spec), **options)
+        return stream_parquet(self.spark, spec.schema, self._flat_path(spec), **options)
 
     def trial_warehouse(self, *specs: TableSpec) -> Warehouse:
-        """A scratch warehouse in which the given tables start as they are here, uncopied."""
+        """A scratch warehouse in which the given tables start as they are here."""
         warehouse = Warehouse(self.spark, scratch_dir(self.spark))
         for spec in specs:
-            warehouse.table(spec).create(origin=self._existing_path(spec))
+            warehouse.table(spec).create(origin=self._flat_path(spec))
         return warehouse
 
     def trial_log(self) -> RawLog:
-        """A scratch raw log that starts with this snapshot's events, uncopied."""
-        log = RawLog(self.spark, scratch_dir(self.spark))
-        return log.start_from(self._existing_path(EVENTS_RAW))
-
-    def _existing_path(self, spec: TableSpec) -> str:
-        if not Location(self.spark, self.path_of(spec)).exists():
-            raise FileNotFoundError(self.path_of(spec))
-        return self.path_of(spec)
+        """A scratch raw log that starts with this snapshot's events."""
+        return RawLog(self.spark, scratch_dir(self.spark)).start_from(self._flat_path(EVENTS_RAW))
+
+    def _is_live(self, spec: TableSpec) -> bool:
+        if Location(self.spark, self.path_of(spec)).exists():
+            return False
+        if not (Location(self.spark, self.path) / spec.name).exists():
+            raise FileNotFoundError(f"{self.path} has neither a table {spec.name} nor {spec.name}.parquet")
+        return True
+
+    def _flat_path(self, spec: TableSpec) -> str:
+        if not self._is_live(spec):
+            return self.path_of(spec)
+        copy = scratch_dir(self.spark)
+        self.read(spec).write.mode("append").parquet(copy)
+        return copy
 
 
 def read_tables(spark: SparkSession, path: str, *specs: TableSpec) -> list[DataFrame]:

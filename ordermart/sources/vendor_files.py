@@ -3,11 +3,18 @@
 Both are read as text, so that input which isn't valid JSON can be quarantined as it came.
 """
 
+import re
+from collections.abc import Collection
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators.union import stacked
+from ordermart.sources.files import Location
+
 # The export files that are loaded, and the event type of their records.
 EXPORT_EVENT_TYPES = {
     "orders_2023.json": "historical_order",
@@ -26,7 +33,11 @@ _FEED_OPTIONS = {
     "recursiveFileLookup": "true",
     "lineSep": "\n",
 }
-_DATE_FOLDER = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE_FOLDER = f"/({_DATE})/[^/]+$"
+
+# An export may be one long line, so it is read in pieces that each end with this character.
+_PIECE_END = "}"
 
 
 def read_feed(spark: SparkSession, feed_dir: str, since: date | None = None) -> DataFrame:
@@ -35,6 +46,18 @@ def read_feed(spark: SparkSession, feed_dir: str, since: date | None = None) ->
     return number_lines(lines.where(F.col("feed_date") >= since) if since else lines)
 
 
+def feed_folder_sizes(spark: SparkSession, feed_dir: str) -> dict[str, int]:
+    """The bytes in each date folder, by its name; more bytes than before mean a new delivery."""
+    root = Location(spark, feed_dir)
+    return {name: (root / name).size() for name in root.glob("*") if re.fullmatch(_DATE, name)}
+
+
+def read_feed_folders(spark: SparkSession, feed_dir: str, names: Collection[str]) -> DataFrame:
+    """The lines of some date folders; no other is even listed."""
+    folders = [(Location(spark, feed_dir) / name).pattern for name in names]
+    return number_lines(_located_lines(spark.read.options(**_FEED_OPTIONS).text(folders)))
+
+
 def watch_feed(spark: SparkSession, feed_dir: str, **options: str) -> DataFrame:
     """The same lines as a stream, without ``line_id``: call ``number_lines`` on each batch."""
     files = spark.readStream.options(**_FEED_OPTIONS, **options).text(str(feed_dir))
@@ -53,17 +76,36 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, export_dir: str) -> DataFrame:
-    """One row of ``file_path`` and ``file_text`` per export file at any depth below the folder.
+    """The export files at any depth below the folder, as ``file_path`` and pieces of ``file_text``.
 
-    A JSON array cannot be split, so the work is parallel over files. Paths are URIs.
+    A file's pieces are consecutive rows of one partition, so no task holds a whole file. Spark's own
+    listing passes over empty files and folders such as ``_old``, so the files are listed here.
     """
-    files = spark.read.text(
-        str(export_dir),
-        wholetext=True,
+    root = Location(spark, export_dir)
+    entries = list(root.walk())
+    folders = {entry.rpartition("/")[0] for entry in entries}
+    names = [entry for entry in entries if entry.rpartition("/")[2] in EXPORT_EVENT_TYPES and entry not in folders]
+    hidden = [root / folder for folder in folders if folder.rpartition("/")[2].startswith(("_", "."))]
+    pieces = spark.read.text(
+        [folder.pattern for folder in (root, *hidden)],
+        lineSep=_PIECE_END,
         recursiveFileLookup=True,
         pathGlobFilter="{" + ",".join(EXPORT_EVENT_TYPES) + "}",
+    ).selectExpr(
+        "replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/') AS file_path",
+        "_metadata.file_size",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "value",
     )
-    return files.select("_metadata.file_path", F.col("value").alias("file_text"))
+    prefix = unquote(root.uri()).replace(":///", ":/")
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array([f"{prefix}/{name}" for name in names], pa.utf8())}))
+
+    # The reader drops the character that ends a piece, and a byte order mark. The size tells if the last had one.
+    in_order = Window.partitionBy("file_path").orderBy("place")
+    so_far = F.sum(F.octet_length("value") + 1).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    was_ended = F.lead("place").over(in_order).isNotNull() | (F.col("file_size") - so_far).isin(0, 3)
+    text = F.concat("value", F.when(was_ended, _PIECE_END).otherwise(""))
+    return stacked(pieces, listed).select("file_path", F.coalesce(text, F.lit("")).alias("file_text"))
 
 
 def _located_lines(files: DataFrame) -> DataFrame:

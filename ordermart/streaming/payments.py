@@ -3,22 +3,24 @@
 Events come days late and history can be loaded at any time, so none of them uses a watermark.
 """
 
+import math
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.entities import ORDER, PAYMENT, REFUND
-from ordermart.functions.times import to_micros
+from ordermart.functions.times import distinct_days, falls_on, to_micros
 from ordermart.operators.dedupe import distinct_stream
 from ordermart.operators.joins import broadcast_if_small, lookup, shared_keys
 from ordermart.operators.union import stacked
 from ordermart.plans.events import read_events
 from ordermart.plans.payments import PAYMENT_WINDOW, failure_windows, first_payments
 from ordermart.schemas import BOOLEAN, DOUBLE, FACT_ORDERS, LONG, STRING, TIMESTAMP, TableSpec, columns
-from ordermart.sources.scratch import cached, staged
+from ordermart.sources.scratch import staged
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming.runner import StreamRun
 
@@ -42,6 +44,7 @@ ORDER_PAYMENTS = TableSpec(
         order_id=STRING, created_at=TIMESTAMP, payment_id=STRING, paid_at=TIMESTAMP, is_unpaid=BOOLEAN
     ),
     key=("order_id", "created_at"),
+    sort_by=("created_at",),
 )
 
 ORPHAN_REFUNDS = TableSpec(
@@ -62,6 +65,7 @@ _SEEN_SUCCESSES = TableSpec(
     "order_payments_seen",
     columns(order_id=STRING, payment_id=STRING, attempted_at=TIMESTAMP),
     key=("order_id",),
+    sort_by=("attempted_at",),
 )
 _SEEN_ORDERS = TableSpec("orphan_refunds_seen", columns(order_id=STRING), key=("order_id",))
 
@@ -81,7 +85,8 @@ def start_payment_matching(
 
     Spark's outer stream join would hold unpaid orders back until a watermark passes, and then miss
     late payments. So both sides are kept in tables, and a batch matches again what it touches. Time
-    is cut into periods as long as the window, so that a busy order's other days are left alone.
+    is cut into periods as long as the window, so that a busy order's other days are left alone. Both
+    tables are laid out by time, and a batch reads only the days around its own events.
     """
     matches, seen = warehouse.table(ORDER_PAYMENTS), warehouse.table(_SEEN_SUCCESSES)
     creation_columns, success_columns = ORDER_PAYMENTS.key, _SEEN_SUCCESSES.column_names
@@ -92,7 +97,7 @@ def start_payment_matching(
             new_successes = arrivals.select(*success_columns).dropna()
             # A payment can settle creations of its own period and the one before, and matching
             # those again takes the payments of the period after as well.
-            near = partial(_near_arrivals, arrivals, window)
+            near = partial(_near_arrivals, arrivals, window, distinct_days(arrivals, _arrival_time()))
             creations = near(matches.read().select(*creation_columns), "created_at", [-1, 0])
             successes = near(seen.read(), "attempted_at", [-1, 0, 1])
             matches.upsert(
@@ -109,19 +114,24 @@ def start_payment_matching(
 
 
 def start_orphan_refunds(events: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """List in ``orphan_refunds`` the refund events whose order is unknown, until it turns up."""
+    """List in ``orphan_refunds`` the refund events whose order is unknown, until it turns up.
+
+    A refund is looked up among all known orders once, when it arrives. From then on it is only
+    compared with each batch's new orders, and is not written again.
+    """
     orphans, seen = warehouse.table(ORPHAN_REFUNDS), warehouse.table(_SEEN_ORDERS)
 
     def update(batch: DataFrame) -> None:
-        listed = orphans.read().where(F.isnotnull("order_id")).withColumn("role", F.lit("listed"))
-        with staged(stacked(batch.distinct(), listed), warehouse.spark) as rows:
-            seen.append(rows.where("role = 'creation'").select("order_id"))
-            suspects = rows.where("role <> 'creation'")
-            order_ids = stacked(warehouse.read(FACT_ORDERS), seen.read())
-            known = shared_keys(order_ids, suspects, ["order_id"]).withColumn("is_known", F.lit(True))
-            with cached(lookup(suspects, known, "order_id")) as checked:
-                new_orphans = checked.where("role = 'refund' AND is_known IS NULL").drop("role", "is_known")
-                orphans.upsert(new_orphans, clear=checked.where("role = 'listed' AND is_known"))
+        with staged(batch.distinct(), warehouse.spark) as rows:
+            new_orders = rows.where("role = 'creation'").select("order_id")
+            unmatched = rows.where("role = 'refund'").drop("role")
+            seen.append(new_orders)
+            if not unmatched.isEmpty():
+                order_ids = stacked(warehouse.read(FACT_ORDERS), seen.read())
+                known = shared_keys(order_ids, unmatched, ["order_id"]).withColumn("is_known", F.lit(True))
+                unmatched = lookup(unmatched, known, "order_id").where("is_known IS NULL").drop("is_known")
+            resolved = orphans.read().join(broadcast_if_small(new_orders), "order_id", "left_semi")
+            orphans.upsert(unmatched, clear=resolved)
 
     refunds = read_events(events, REFUND, "order_id", "amount", "refunded_at")
     arrivals = stacked(
@@ -136,16 +146,24 @@ def _creations(events: DataFrame) -> DataFrame:
     return created.select("order_id", "created_at").dropna()
 
 
+def _arrival_time() -> Column:
+    return F.coalesce("created_at", "attempted_at")
+
+
 def _near_arrivals(
-    arrivals: DataFrame, period: timedelta, rows: DataFrame, time: str, offsets: list[int]
+    arrivals: DataFrame, period: timedelta, days: list[np.datetime64], rows: DataFrame, time: str, offsets: list[int]
 ) -> DataFrame:
-    """The ``rows`` whose ``time`` lies one of ``offsets`` periods from an arrival for their order."""
+    """The ``rows`` whose ``time`` lies one of ``offsets`` periods from an arrival for their order.
+
+    ``days`` are those of the arrivals; rows further than two periods from them are not read.
+    """
 
     def period_no(instant: Column | str) -> Column:
         return F.floor(F.unix_micros(instant) / to_micros(period))
 
-    arrived_in = period_no(F.coalesce("created_at", "attempted_at"))
-    nearby = F.explode(F.array(*(arrived_in + offset for offset in offsets))).alias("period_no")
+    reach = math.ceil(2 * period / timedelta(days=1))
+    in_reach = rows.where(falls_on(time, [day + offset for day in days for offset in range(-reach, reach + 1)]))
+    nearby = F.explode(F.array(*(period_no(_arrival_time()) + offset for offset in offsets))).alias("period_no")
     touched = broadcast_if_small(arrivals.select("order_id", nearby).distinct())
-    placed = rows.withColumn("period_no", period_no(time))
+    placed = in_reach.withColumn("period_no", period_no(time))
     return placed.join(touched, ["order_id", "period_no"], "left_semi").drop("period_no")

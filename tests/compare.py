@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Iterable
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -58,7 +59,11 @@ def assert_matches_sql(
 
 
 def _respelled(table: pa.Table, name: str) -> pa.Table:
-    texts = [text and json.dumps(json.loads(text), sort_keys=True) for text in table[name].to_pylist()]
+    def exactly(number: str) -> list[str]:
+        return ["number", str(Fraction(number))]
+
+    values = (text and json.loads(text, parse_float=exactly, parse_int=exactly) for text in table[name].to_pylist())
+    texts = [json.dumps(value, sort_keys=True) for value in values]
     return table.set_column(table.column_names.index(name), name, pa.array(texts, pa.string()))
 
 

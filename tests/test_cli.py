@@ -1,6 +1,7 @@
 import inspect
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermart import cli
@@ -72,6 +73,25 @@ def test_the_remaining_jobs_run_on_a_built_warehouse(run, tmp_path):
     assert "|false" in run("sql", "--statement=SELECT alert FROM feed_health")
 
 
+def test_nights_releases_and_key_changes(run, tmp_path):
+    unreadable = feed_line("x", "refund", payload={"id": "r", "order": "o", "amount": "n/a", "sum": 3})
+    write_file(tmp_path / "feed/2025-01-31/events.jsonl", unreadable)
+    assert json.loads(run("nightly", "--run-time=2025-02-02"))["checks"]["refunds_without_orders"] == 0
+    assert "|inserted" in run("release", "--batches=refund:2025-02-02")
+    assert "|inserted" not in run("release", "--batches=all")
+    assert "|3.0 " in run("change-keys", '--keys={"refund": {"amount": ["sum"]}}')
+
+
+def test_reports_and_sketches_run_on_a_live_warehouse(run, tmp_path):
+    run("build")
+    for name in ("quality_report", "approx_active_customers", "daily_summary_backfill", "stream_order_state"):
+        run("query", f"--name={name}", f"--data={tmp_path}/warehouse", f"--output={tmp_path}/{name}")
+        assert pq.read_table(tmp_path / name).num_rows > 0
+    assert "|1 " in run("count-customers")
+    assert "|true" in run("screen-feed", f"--log={tmp_path}/warehouse/events_raw")
+    assert list((tmp_path / "warehouse/exports/dim_customer").glob("*.csv"))
+
+
 def test_a_missing_location_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["transform", "--log=somewhere"])

@@ -6,9 +6,13 @@ from datetime import date
 import pytest
 
 from ordermart.entities import ORDER, REFUND
+from ordermart.jobs.incremental import run_incremental
 from ordermart.jobs.ingest import ingest_feed, load_history
+from ordermart.plans.normalize import normalize
+from ordermart.schemas import LOAD_METRICS, LOGGED_IDS
 from ordermart.sources.raw_log import RawLog
-from tests.builders import Stop, at, event, events, feed_line, stop_once, write_file
+from ordermart.sources.table import Table
+from tests.builders import Stop, at, event, events, feed_line, files_below, stop_once, write_file
 from tests.compare import assert_same_rows, rows_of
 
 FIRST_RUN, SECOND_RUN = at("2025-02-08"), at("2025-02-09")
@@ -44,7 +48,7 @@ def test_the_first_line_of_an_id_wins_and_a_second_run_adds_nothing(spark, log,
     assert_same_rows(
         log.read().select("event_id", "payload", "ingested_at", "source_ingested_at", "feed_date"),
         [
-            ("a", '{"n":1.0}', FIRST_RUN, "as sent", date(2025, 2, 1)),
+            ("a", '{"n": 1.0}', FIRST_RUN, "as sent", date(2025, 2, 1)),
             ("b", json.dumps('{"n": 3}'), FIRST_RUN, None, date(2025, 2, 2)),
         ],
     )
@@ -62,6 +66,77 @@ def test_a_stopped_ingestion_is_completed_by_the_next(spark, log, feed_dir, monk
     assert_same_rows(log.load_metrics.read().groupBy().sum("inserted_count"), [(2,)])
 
 
+@pytest.mark.parametrize("step", [("append", LOGGED_IDS), ("upsert", LOAD_METRICS)], ids=["ids", "metrics"])
+def test_a_restart_repeats_no_event_and_reports_the_same_counts(spark, log, feed_dir, monkeypatch, step):
+    stop_once(monkeypatch, Table, step[0], lambda table: table.spec is step[1])
+    with pytest.raises(Stop):
+        ingest_feed(spark, feed_dir, log.path, FIRST_RUN)
+    for _ in range(2):
+        counts = ingest_feed(spark, feed_dir, log.path, FIRST_RUN).select(*COUNTS)
+        assert_same_rows(counts, [(1, 3, 1, 1), (0, 1, 1, 1)])
+    assert_same_rows(log.read().select("event_id"), [("a",), ("b",)])
+
+
+def test_an_ingestion_opens_none_of_the_logs_event_files(spark, log, feed_dir):
+    ingest_feed(spark, feed_dir, log.path, FIRST_RUN)
+    for path in files_below(f"{log.path}/events"):
+        path.write_text("damaged on purpose for the test")
+    write_file(feed_dir / "2025-02-03/events.jsonl", feed_line("a"), feed_line("c"))
+    counts = ingest_feed(spark, feed_dir, log.path, SECOND_RUN, since=date(2025, 2, 3))
+    assert_same_rows(counts.select(*COUNTS), [(0, 0, 1, 1)])
+
+
+def test_marks_do_not_pass_an_ingestion_that_is_half_visible(spark, log, warehouse, tmp_path):
+    def arrive(order_id: str, stamp) -> None:
+        log.append(events(spark, event("order", {"id": order_id}, ingested_at=stamp)))
+
+    arrive("earlier", FIRST_RUN)
+    with log.ingesting(SECOND_RUN):
+        arrive("first half", SECOND_RUN)
+        assert run_incremental(log, warehouse, tmp_path / "csv")["fact_orders"].inserted == 1
+        arrive("second half", SECOND_RUN)
+    assert run_incremental(log, warehouse, tmp_path / "csv")["fact_orders"].inserted == 2
+
+
+def test_both_loaders_store_events_as_they_were_sent(spark, log, tmp_path):
+    numbers = '{"id":12345678.0, "created":1735689600.0,"big": 1234567890123456.789, "far":[1e400]}'
+    payloads = [numbers, '{"a":' * 1500 + "1" + "}" * 1500, '{"id": 1, "id": 2}']
+    lines = (f'{{"event_id": "{n}", "payload": {text}, "trace": {{"hop": 1.50}}}}' for n, text in enumerate(payloads))
+    write_file(tmp_path / "feed/2025-02-01/events.jsonl", *lines)
+    write_file(tmp_path / "exports/orders_2023.json", f"[{' , '.join(payloads)}]")
+    ingest_feed(spark, tmp_path / "feed", log.path)
+    load_history(spark, tmp_path / "exports", log.path)
+    expected = [(text, others) for text in payloads for others in ('{"trace":{"hop": 1.50}}', None)]
+    assert_same_rows(log.read().select("payload", "other_members"), expected)
+    assert_same_rows(normalize(log.read(), ORDER).select("order_id", "created_at"), [("12345678", at("2025-01-01"))])
+
+
+def test_every_export_is_loaded_or_quarantined_whole_under_its_own_path(spark, log, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "64")
+    root, many = tmp_path / "exports [a]", json.dumps([{"id": n, "note": "}é"} for n in range(30)], ensure_ascii=False)
+    valid = {"_old": many, "_old/.older/b c+%20é": '[{"id": "x"}]', "marked": chr(0xFEFF) + '[{"id": "y"}]'}
+    broken = {"empty": "", "cut": many[:-1], "extra": many + "}", "object": "{}"}
+    for folder, text in (valid | broken).items():
+        (root / folder).mkdir(parents=True)
+        (root / folder / "orders_2023.json").write_text(text, encoding="utf-8")
+
+    def path(folder: str) -> str:
+        return f"file:{root}/{folder}/orders_2023.json"
+
+    metrics = load_history(spark, root, log.path).select("source_name", "rejected_count", "inserted_count")
+    expected = [(path(folder), 0, text.count('"id"')) for folder, text in valid.items()]
+    assert_same_rows(metrics, expected + [(path(folder), 1, 0) for folder in broken])
+    rejects = log.export_rejects.read().select("file_path", "rejected_text")
+    assert_same_rows(rejects, [(path(folder), text) for folder, text in broken.items()])
+
+
+def test_an_export_above_128_megabytes_loads_every_record(spark, log, tmp_path):
+    records = (f'{{"id": {number}, "note": "{"x" * 7000}"}}' for number in range(20_000))
+    write_file(tmp_path / "exports/orders_2023.json", f"[{','.join(records)}]")
+    assert_same_rows(load_history(spark, tmp_path / "exports", log.path).select(*COUNTS), [(0, 0, 20_000, 0)])
+    assert log.read().where("element_no = get_json_object(payload, '$.id')").count() == 20_000
+
+
 def test_line_order_holds_when_a_file_is_read_in_many_blocks(spark, log, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     lines = (feed_line(f"id{n // 60}", payload=n) for n in range(600))

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.entities import ENTITIES, ORDER, PAYMENT
 from ordermart.jobs.dimensions import merge_customers, refresh_dimensions
@@ -116,6 +117,7 @@ def test_a_stopped_build_can_simply_be_started_again(spark, tmp_path, monkeypatc
     summary = warehouse.read(FACT_ORDER_DAILY).select("report_date", "net_revenue")
     assert_same_rows(summary, [(date(2023, 5, 5), 5.0)])
     assert warehouse.read(DIM_CUSTOMER).count() == 1
+    assert all("load_kind=full" in path for path in warehouse.read(FACT_ORDERS).inputFiles())
 
 
 def test_a_merge_keeps_fixed_columns_and_an_upsert_does_not(spark, warehouse):
@@ -196,9 +198,26 @@ def test_a_failing_check_is_reported_and_the_others_go_on(spark, two_days, wareh
     assert_same_rows(failed, [("late_refunds",), ("refunds_without_orders",)])
 
 
+def test_a_column_that_one_check_cannot_read_spares_the_other_four(spark, log, warehouse, tmp_path):
+    spark.sql("SELECT 'o' AS order_id, 'not a time' AS updated_at").write.parquet(str(tmp_path / "orders"))
+    warehouse.table(FACT_ORDERS).create(origin=str(tmp_path / "orders"))
+    refunds = ({"refund_id": "r", "order_id": order_id} for order_id in ("o", "unknown"))
+    warehouse.table(FACT_REFUNDS).append(frame(spark, FACT_REFUNDS, *refunds))
+    checks = write_quality_report(log, warehouse, tmp_path / "reports")["checks"]
+    assert [name for name, result in checks.items() if isinstance(result, str)] == ["late_refunds"]
+    assert checks["refunds_without_orders"] == 1
+
+
+def test_csv_batches_are_logged_in_one_pass_and_only_once(spark, tmp_path):
+    log = CsvLog(spark, tmp_path, FACT_ORDERS.schema)
+    for order_ids, new in (("ab", ["a", "b"]), ("bc", ["c"])):
+        assert log.append_batches(frame(spark, FACT_ORDERS, *map(order, order_ids)), F.col("order_id")) == new
+    assert_same_rows(log.read().select("batch", "order_id"), zip("abc", "abc"))
+
+
 def test_dimensions_are_replaced_and_exported_unless_empty(spark, warehouse, tmp_path):
     def exported(name: str) -> list[str]:
-        folder = Path(tmp_path, "csv", (tmp_path / "csv/latest").read_text(), name)
+        folder = Path(tmp_path, "csv", name)
         return [line for path in folder.glob("*.csv") for line in path.read_text().splitlines()]
 
     for customer in ("gone", "c"):
@@ -214,6 +233,10 @@ def test_dimensions_are_replaced_and_exported_unless_empty(spark, warehouse, tmp
     assert exported("dim_date")[1] == "2023-01-01,Sunday,52,1,January,1,2023,true"
     assert not exported("dim_vendor") and not warehouse.table(DIM_VENDOR).exists()
 
+    warehouse.table(FACT_ORDERS).overwrite(frame(spark, FACT_ORDERS))
+    refresh_dimensions(warehouse, tmp_path / "csv")
+    assert len(exported("dim_customer")) == 2 and warehouse.read(DIM_CUSTOMER).count() == 1
+
 
 def test_merging_customers_keeps_their_attributes(spark, warehouse):
     # The customer's details are made up for the test.

@@ -10,7 +10,9 @@ from ordermart.operators.joins import unseen
 from ordermart.plans.summary import daily_summary
 from ordermart.queries.catalogue import QUERIES
 from ordermart.schemas import FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS
+from ordermart.sources.raw_log import RawLog
 from ordermart.sources.snapshot import read_tables
+from tests.builders import at, event, events
 
 
 @pytest.fixture
@@ -63,3 +65,21 @@ def test_a_batch_is_broadcast_only_below_the_size_limit(
     new_rows = unseen(spark.range(100), spark.range(10, 1000), ["id"])
     assert ("BroadcastExchange" in plan_of(new_rows)) == is_broadcast
     assert new_rows.count() == 10
+
+
+def test_queries_on_a_live_log_read_only_their_folders(spark, tmp_path, plan_of):
+    types, days = ("order", "payment", "refund", "shipment", "heartbeat"), ("2025-01-02", "2025-01-25", "2025-01-28")
+    log = RawLog(spark, str(tmp_path / "events_raw"))
+    log.append(events(spark, *(event(name, {}, ingested_at=at(day)) for name in types for day in days)))
+    for name, folders in {"incremental_extract": 5, **{f"normalize_{name}s": 3 for name in types[:4]}}.items():
+        result = QUERIES[name](spark, str(tmp_path))
+        assert len(result.inputFiles()) == folders
+        assert re.search(r"PartitionFilters: \[[^]]*type_folder", plan_of(result))
+
+
+def test_the_search_for_deep_payloads_filters_before_it_shuffles(spark, shop_dir, plan_of, monkeypatch):
+    probes = []
+    monkeypatch.setattr("ordermart.operators.flatten.checkpointed", lambda rows: probes.append(rows) or rows.limit(0))
+    assert plan_of(QUERIES["flatten_payloads"](spark, shop_dir)).count("Exchange") == 1
+    probe = plan_of(probes[0])
+    assert probe.index("Exchange") < probe.index("regexp_extract_all")

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ordermart.queries.sql import statement
 from ordermart.schemas import EVENTS_RAW, FACT_ORDER_DAILY, FACT_ORDERS, FEED_LINES, STAGED_ORDERS
@@ -17,7 +18,7 @@ from ordermart.sources.vendor_files import watch_feed
 from ordermart.streaming import feed, orders, payments
 from ordermart.streaming.runner import StreamRun
 from ordermart.streaming.summary import start_daily_summary
-from tests.builders import Stop, at, event, events, feed_line, write_file
+from tests.builders import Stop, at, event, events, feed_line, frame, write_file
 from tests.compare import assert_matches_sql, assert_same_rows
 
 # By query name: the stream, what it reads, what it keeps up, and the tables it starts with.
@@ -131,3 +132,41 @@ def test_a_running_stream_follows_a_log_that_starts_empty(spark, log, warehouse,
             assert_same_rows(warehouse.read(payments.ORDER_PAYMENTS).select("paid_at"), [(paid_at,)])
     finally:
         query.stop()
+
+
+def test_times_beyond_pythons_years_pass_through_the_summary_on_rocksdb(spark, log, warehouse, tmp_path):
+    times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:30:00-01:00", "2025-01-01"]
+    log.append(events(spark, *(event("order", {"id": time, "created": time}) for time in times)))
+    query = start_daily_summary(log.stream(), warehouse, StreamRun(tmp_path / "progress"))
+    query.awaitTermination()
+    assert_same_rows(warehouse.read(FACT_ORDER_DAILY).select(F.year("report_date")), [(0,), (2025,), (10_000,)])
+    assert "rocksdb" in query.lastProgress.json
+
+
+def test_compaction_between_batches_changes_no_merged_order(spark, warehouse, tmp_path):
+    for row_id, status in ((5, "shipped"), (3, "paid")):
+        version = {"row_id": row_id, "order_id": "o", "customer_id": f"c{row_id}", "status": status}
+        frame(spark, STAGED_ORDERS, version).write.mode("append").parquet(str(tmp_path / "staged"))
+        versions = stream_parquet(spark, STAGED_ORDERS.schema, tmp_path / "staged")
+        orders.start_order_merge(versions, warehouse, StreamRun(tmp_path / "progress")).awaitTermination()
+        warehouse.existing_tables()[FACT_ORDERS.name].compact()
+    assert_same_rows(warehouse.read(FACT_ORDERS).select("customer_id", "status"), [("c3", "shipped")])
+
+
+def test_the_payment_streams_leave_alone_what_a_batch_does_not_touch(spark, log, warehouse, tmp_path):
+    def arrive(*arrivals: dict) -> None:
+        log.append(events(spark, *arrivals))
+        for start in (payments.start_payment_matching, payments.start_orphan_refunds):
+            start(log.stream(), warehouse, StreamRun(tmp_path / start.__name__)).awaitTermination()
+
+    paid = {"id": "p", "order": "old", "status": "success", "paidAt": "2024-01-01"}
+    arrive(event("payment", paid), event("refund", {"order": "never"}))
+    orphan_files = warehouse.read(payments.ORPHAN_REFUNDS).inputFiles()
+    # The rows of the old day are damaged on purpose; the footer, by which a read skips them, is not.
+    for path in Path(warehouse.path, "order_payments_seen").rglob("*.parquet"):
+        if pq.read_metadata(path).num_rows:
+            path.write_bytes(b"PAR1" + bytes(40) + path.read_bytes()[44:])
+            path.with_name(f".{path.name}.crc").write_bytes(b"")
+    arrive(event("order", {"id": "new", "created": "2025-01-01"}))
+    assert_same_rows(warehouse.read(payments.ORDER_PAYMENTS).select("order_id", "is_unpaid"), [("new", True)])
+    assert warehouse.read(payments.ORPHAN_REFUNDS).inputFiles() == orphan_files
