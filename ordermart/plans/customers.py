@@ -47,7 +47,7 @@ def customer_value(orders: DataFrame, rates: DataFrame) -> DataFrame:
         .agg(
             F.unix_date(utc_date(F.max("created_at"))).alias("last_day"),
             F.count("*").alias("order_count"),
-            to_cents(or_zero(exact_sum("amount_ngn"))).alias("spend_ngn"),
+            or_zero(to_cents(exact_sum("amount_ngn"))).alias("spend_ngn"),
         )
     )
     (latest,) = totals.agg(F.max("last_day")).first()
