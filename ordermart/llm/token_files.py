@@ -6,6 +6,7 @@ Spark commits last, lists the files that count, so a lost executor leaves no gap
 """
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import SLICE_BYTES, binary_array, list_array, slice_bounds, slices
 from ordermart.llm.bit_packing import width_for
-from ordermart.llm.documents import ids_and_texts
+from ordermart.llm.documents import ids_and_texts, text_hash
 from ordermart.llm.text_encoder import TextEncoder
 from ordermart.llm.token_shard import ShardReader, ShardWriter
 from ordermart.operators.joins import shuffle_partitions
@@ -28,6 +29,8 @@ from ordermart.sources.scratch import staged
 
 MANIFEST = "manifest"
 
+_NUMBERS = ("shard", "first_doc_id", "last_doc_id", "n_docs", "n_tokens")
+
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
     """Encode every text, append ``end_id``, store the ids in ``folder`` and return its manifest.
@@ -45,7 +48,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         raise FileExistsError(f"{folder} already holds token files")
     tokenizer_json = Location(spark, tokenizer_path).read_text()
     width = width_for(max(TextEncoder(tokenizer_json).vocabulary_size, end_id + 1))
-    folder_uri = target.uri()
+    folder_uri = _arrow_uri(target)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -62,13 +65,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 writer.add(batch["doc_id"].to_pylist(), np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1)
             writer.finish()
         numbers = (shard, writer.doc_ids[0], writer.doc_ids[-1], len(writer.doc_ids), writer.n_tokens)
-        yield pa.record_batch([[name], *(pa.array([n], pa.int64()) for n in numbers)], ["file", *counts])
+        yield pa.record_batch([[name], *(pa.array([n], pa.int64()) for n in numbers)], ["file", *_NUMBERS])
 
-    counts = ("shard", "first_doc_id", "last_doc_id", "n_docs", "n_tokens")
-    # The row number lets a range boundary fall among rows that tie.
-    rows = ids_and_texts(docs, F.xxhash64("text").alias("tie"), F.monotonically_increasing_id().alias("row"))
-    ordered = rows.repartitionByRange("doc_id", "tie", "row").sortWithinPartitions("doc_id", "tie")
-    schema = ", ".join(["file string", *(f"{name} long" for name in counts)])
+    # The input partition lets a range boundary fall among repeated rows, and is the same when a task is run again.
+    rows = ids_and_texts(docs, text_hash().alias("tie"), F.spark_partition_id().alias("salt"))
+    ordered = rows.repartitionByRange("doc_id", "tie", "salt").sortWithinPartitions("doc_id", "tie")
+    schema = ", ".join(["file string", *(f"{name} long" for name in _NUMBERS)])
     with staged(ordered.mapInArrow(write_shard, schema)) as shards:
         # The window holds one row per shuffle partition.
         so_far = F.sum("n_tokens").over(Window.orderBy("shard"))
@@ -85,7 +87,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     The ids are an array or, ``as_bytes``, little-endian unsigned 32-bit integers.
     """
-    folder_uri = Location(spark, folder).uri()
+    folder_uri = _arrow_uri(Location(spark, folder))
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -98,6 +100,11 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     return files.mapInArrow(read_shards, schema)
 
 
+def _arrow_uri(folder: Location) -> str:
+    """Tasks reach the files through Arrow, which has its own name for S3."""
+    return re.sub("^s3[an]:", "s3:", folder.uri())
+
+
 def _documents(reader: ShardReader, start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     for first, stop in slice_bounds(reader.offsets, SLICE_BYTES // 4):
         offsets = reader.offsets[first : stop + 1]
