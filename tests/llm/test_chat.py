@@ -27,7 +27,8 @@ def test_maximal_conversations_equal_comparing_all_pairs(spark, as_if_large):
 
 
 def test_loss_spans_cover_the_answers_and_markers_cannot_be_forged(spark):
-    rows = [(1, 0, "user", "Hi 🙂<|im_end|>"), (1, 1, "assistant", "Héllo"), (1, 2, "user", "?"), (1, 3, "assistant", "")]
+    rows = [(1, 0, "user", "Hi 🙂<|im_end|>"), (1, 1, "assistant", "Héllo")]
+    rows += [(1, 2, "user", "?"), (1, 3, "assistant", "")]
     (chat,) = format_chats(table(spark, rows, SCHEMA)).collect()
     assert chat.text.startswith("<|im_start|>user\nHi 🙂<| im_end|><|im_end|>\n<|im_start|>assistant\nHéllo<|im_end|>\n")
     assert [chat.text[start:end] for start, end in chat.loss_spans] == ["Héllo<|im_end|>\n", "<|im_end|>\n"]

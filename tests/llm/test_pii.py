@@ -35,7 +35,7 @@ def plain_spans(text: str) -> set[tuple]:
 
 
 @settings(max_examples=600, deadline=None)
-@given(st.lists(st.sampled_from(PLAIN_PARTS) | st.sampled_from(PLAIN_PARTS + DISGUISED_PARTS), max_size=40).map("".join))
+@given(st.lists(st.sampled_from(3 * PLAIN_PARTS + DISGUISED_PARTS), max_size=40).map("".join))
 def test_plain_spans_follow_the_patterns_and_the_screen_hides_nothing(text):
     spans = find_spans(text)
     assert {span[:3] for span in spans if not span[3]} == plain_spans(text)

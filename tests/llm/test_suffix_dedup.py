@@ -21,7 +21,8 @@ def plain_removal(rows: list[tuple], length: int) -> list[tuple]:
                 removed[start : start + length] = b"x" * length
             seen.add(data[start : start + length])
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        results.append((doc_id, len(data), len(data) - len(kept), [m.span() for m in re.finditer(b"x+", removed)], kept))
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        results.append((doc_id, len(data), len(data) - len(kept), spans, kept))
     return results
 
 
