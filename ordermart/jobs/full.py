@@ -41,7 +41,7 @@ def reprocess_log(
 
     def load(entity: Entity) -> LoadCounts:
         records = normalize(log.read_entity(entity), entity)
-        with staged(as_fact_rows(records, entity, run_time)) as batch:
+        with staged(as_fact_rows(records, entity, run_time), measure=[entity.key]) as batch:
             return load_fact(warehouse, entity, batch)
 
     warehouse.create_tables()

@@ -58,7 +58,7 @@ def run_incremental(
     def load_batch(entity: Entity, bound: datetime) -> dict[str, LoadCounts]:
         marks[entity].begin(bound)
         events = log.read_entity(entity, marks[entity].loaded_until(), bound)
-        with staged(as_fact_rows(normalize(events, entity), entity, run_time)) as batch:
+        with staged(as_fact_rows(normalize(events, entity), entity, run_time), measure=[entity.key]) as batch:
             normalized, fact, _ = side_by_side(
                 log.spark,
                 [

@@ -63,7 +63,7 @@ def ingest_new_folders(log: RawLog, feed_dir: str, run_time: datetime) -> None:
 
 def ingest_lines(log: RawLog, lines: DataFrame, run_time: datetime) -> None:
     """Store the events of whole feed files, and quarantine their bad lines."""
-    with staged(ingest.judge_lines(lines)) as judged:
+    with staged(ingest.judge_lines(lines), measure=["event_id"]) as judged:
         side_by_side(
             log.spark,
             [

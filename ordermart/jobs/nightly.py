@@ -47,7 +47,7 @@ def run_nightly(
     A batch is one entity's events of one ingestion date, from its progress mark up to ``run_time``.
     With more than ``threshold`` of anomalous events it is halted: it gets a row in ``halted_batches``
     and stays out until ``release_batches``. Marks advance last. A load that was stopped is repeated
-    first, with its own bounds, and a night that is done only writes its report again, which is returned.
+    first, with its own bounds, and a night that is done only writes its report again. Returns its figures.
     """
     run_time = or_now(run_time)
     marks = {entity: ProgressMark(warehouse, entity) for entity in ENTITIES}
@@ -129,7 +129,8 @@ def _load_through_gate(
                     for name, time in (("ingested_after", after), ("ingested_until", until), ("released_at", None))
                 }
             )
-            return scratch.enter_context(staged(passing_winners(records, verdicts, entity))), verdicts
+            winners = staged(passing_winners(records, verdicts, entity), measure=[entity.key])
+            return scratch.enter_context(winners), verdicts
 
         winners, verdicts = zip(*side_by_side(log.spark, [partial(validate, entity) for entity in ranges]))
         if halted := warehouse.table(HALTED_BATCHES).upsert(stacked(*verdicts).where("halted").drop("halted")):

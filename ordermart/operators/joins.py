@@ -5,31 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.operators.sizes import measured_size
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Keys with at least this share of the rows are salted. Adaptive execution evens out the rest.
 HOT_SHARE = 0.02
 
-_BYTES_PER_VALUE = 24
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether the rows stay within ``BROADCAST_BYTES``. Nested values count four times their JSON.
+def fits_broadcast(rows: DataFrame, columns: Sequence[str] = ()) -> bool:
+    """Measure whether the rows, or some of their columns, stay within ``BROADCAST_BYTES``.
 
-    This runs a job, so ``rows`` should be cached or stored.
+    This may run a job, so ``rows`` should be cached or stored.
     """
-    sizes = [f"{_BYTES_PER_VALUE * len(rows.columns)}L"]
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
-        elif kind.startswith(("array", "map", "struct")):
-            sizes.append(f"coalesce(4L * octet_length(to_json(`{name}`)), 0)")
-    (size,) = rows.selectExpr(f"sum({' + '.join(sizes)})").first()
-    return (size or 0) <= BROADCAST_BYTES
+    return measured_size(rows, columns or rows.columns) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -45,13 +38,13 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     returned whole, and the join that follows shuffles it once.
     """
     keys = batch.select(*key)
-    return stored.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else stored
+    return stored.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(batch, key) else stored
 
 
 def shared_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of a batch that a large table holds too. Either side may repeat a key."""
     stored_keys, batch_keys = stored.select(*key), batch.select(*key)
-    if fits_broadcast(batch_keys):
+    if fits_broadcast(batch, key):
         return stored_keys.join(F.broadcast(batch_keys), list(key), "left_semi").distinct()
     return stored_keys.distinct().join(batch_keys.distinct(), list(key), "left_semi")
 

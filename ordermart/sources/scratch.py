@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from ordermart.operators.sizes import column_sizes, note_sizes
 from ordermart.sources.files import Location, OwnFolder
 from ordermart.sources.parquet import read_parquet
 
@@ -46,14 +47,21 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, spark: SparkSession | None = None, measure: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """Like ``written``, but only for the length of the block, as a long-running job needs it.
 
-    ``spark`` reads the rows back. A stateful stream's own session has adaptive execution off.
+    ``spark`` reads the rows back. A stateful stream's own session has adaptive execution off. The
+    columns to ``measure`` have their size taken on the way, which spares each join on them a job.
     """
-    folder = _new_folder(rows.sparkSession)
+    folder, sizes = _new_folder(rows.sparkSession), Observation()
     try:
-        yield _write_and_read(rows, folder.path, spark or rows.sparkSession)
+        observed = rows.observe(sizes, *column_sizes(rows.select(*measure))) if measure else rows
+        stored = _write_and_read(observed, folder.path, spark or rows.sparkSession)
+        if measure:
+            note_sizes(stored, sizes.get)
+        yield stored
     finally:
         folder.discard()
 
