@@ -6,8 +6,9 @@ from collections.abc import Callable
 from datetime import date, datetime
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.concurrency import side_by_side
@@ -17,6 +18,7 @@ from ordermart.plans import quality
 from ordermart.schemas import FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS
 from ordermart.sources.files import Location
 from ordermart.sources.raw_log import RawLog
+from ordermart.sources.scratch import scratch_dir
 from ordermart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,6 +30,7 @@ _LISTED = {
 }
 _REFUND_FLAGS = {"refunds_without_orders": "is_orphan", "late_refunds": "is_late"}
 _COUNTED = ("paid_orders_without_payment", *_REFUND_FLAGS)
+_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def report_path(report_dir: str, run_date: date) -> str:
@@ -39,20 +42,21 @@ def write_quality_report(
 ) -> dict:
     """Run the five checks and save them as the report of the run's date, in place of any before.
 
-    A check that fails is reported as its error text; the others go on. The report holds one figure
-    per event type and vendor, never rows of data.
+    A check that fails is reported as its error text; the others go on. Event types and vendors are
+    the senders' free text, so Spark writes those lists and they are streamed into the report. What is
+    returned has the report's path and its figures, with each list's number of entries in its place.
     """
-    read = warehouse.read
+    read, parts = warehouse.read, Location(log.spark, scratch_dir(log.spark))
 
-    def event_types() -> list[dict]:
-        return _entries(quality.events_by_type(log.read()).orderBy("event_type"))
+    def event_types() -> _WrittenList:
+        return _written_list(quality.events_by_type(log.read()).orderBy("event_type"), parts / "types")
 
     def unpaid_orders() -> int:
         return quality.paid_without_payment(read(FACT_ORDERS), read(FACT_PAYMENTS)).count()
 
-    def vendor_rates() -> list[dict]:
+    def vendor_rates() -> _WrittenList:
         rates = quality.success_rates(read(FACT_PAYMENTS)).orderBy(*quality.WORST_FIRST)
-        return _entries(rates.select("vendor_id", "success_rate_pct"))
+        return _written_list(rates.select("vendor_id", "success_rate_pct"), parts / "rates")
 
     def flagged_refunds(*flags: str) -> tuple[int, ...]:
         return quality.flagged_refunds(read(FACT_REFUNDS), read(FACT_ORDERS)).agg(*map(F.count_if, flags)).first()
@@ -71,10 +75,15 @@ def write_quality_report(
         refund_checks,
     ]
     run_time = or_now(run_time)
-    report = {"generated_at": run_time.isoformat(), "checks": reduce(or_, side_by_side(log.spark, checks))}
-    target = Location(log.spark, report_path(report_dir, run_time.date()))
-    target.write_text(json.dumps(report, indent=2))
-    return report
+    results = reduce(or_, side_by_side(log.spark, checks))
+    document: list[str | Location] = [f'{{"generated_at": "{run_time.isoformat()}", "checks": {{']
+    for name, result in results.items():
+        value = result.parts if isinstance(result, _WrittenList) else [json.dumps(result)]
+        document += [f'\n"{name}": ', *value, ","]
+    path = report_path(report_dir, run_time.date())
+    Location(log.spark, path).write_text(*document[:-1], "\n}}\n")
+    figures = {name: result.size if isinstance(result, _WrittenList) else result for name, result in results.items()}
+    return {"path": path, "generated_at": run_time.isoformat(), "checks": figures}
 
 
 def read_quality_figures(spark: SparkSession, path: str) -> DataFrame:
@@ -104,8 +113,21 @@ def read_quality_figures(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _entries(figures: DataFrame) -> list[dict]:
-    return [row.asDict() for row in figures.collect()]
+class _WrittenList(NamedTuple):
+    """A JSON list as texts and files to be put end to end."""
+
+    parts: list[str | Location]
+    size: int
+
+
+def _written_list(ordered: DataFrame, folder: Location) -> _WrittenList:
+    # A row's id holds its number within its partition in the lower 33 bits.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    seen = Observation()
+    entries = ordered.select(F.concat(F.when(opens_file, "  ").otherwise(", "), F.to_json(F.struct("*"), _KEEP_NULLS)))
+    entries.observe(seen, F.count("*").alias("size")).write.text(folder.path)
+    files = [folder / name for name in folder.glob("part-*") if (folder / name).size()]
+    return _WrittenList(["[\n", *[part for file in files for part in (",", file)][1:], "]"], seen.get["size"])
 
 
 def _outcome(check: Callable[[], object]) -> object:

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import lru_cache
 from itertools import count
 
@@ -57,24 +57,22 @@ class Location:
         return self._file_system().makeQualified(self._hadoop_path()).toUri().toASCIIString()
 
     def read_bytes(self) -> bytes:
-        stream = self._file_system().open(self._hadoop_path())
-        try:
+        with closing(self._file_system().open(self._hadoop_path())) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def read_text(self) -> str:
         return self.read_bytes().decode()
 
-    def write_text(self, text: str) -> None:
-        stream = self._file_system().create(self._hadoop_path(), True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def touch(self) -> None:
-        self.write_text("")
+    def write_text(self, *parts: "str | Location") -> None:
+        """Write texts, and the contents of other files, one after the other. Files are streamed."""
+        copier = _jvm_class(self.spark.sparkContext, "org.apache.hadoop.io.IOUtils")
+        with closing(self._file_system().create(self._hadoop_path(), True)) as target:
+            for part in parts:
+                if isinstance(part, str):
+                    target.write(part.encode())
+                    continue
+                with closing(part._file_system().open(part._hadoop_path())) as source:
+                    copier.copyBytes(source, target, 1 << 16)
 
     @contextmanager
     def drafted(self) -> Iterator["Location"]:

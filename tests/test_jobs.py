@@ -174,7 +174,7 @@ def test_a_restart_still_clears_the_date_that_an_order_left(spark, warehouse, mo
     assert_same_rows(dates, [(DAY_2.date(),), (DAY_3.date(),)])
 
 
-def test_a_failing_check_is_reported_and_the_others_go_on(spark, two_days, warehouse, tmp_path):
+def test_a_failing_check_is_reported_and_the_others_go_on(spark, two_days, warehouse, tmp_path, as_if_large):
     statuses = {"good": ["success"], "poor": ["success", "failed", "pending", None]}
     payments = (
         {"payment_id": "p", "vendor_id": vendor, "status": status}

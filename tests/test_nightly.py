@@ -1,6 +1,8 @@
 """The nightly run, the release of halted batches, and changes of payload keys."""
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +12,7 @@ from ordermart.jobs.key_change import apply_key_change
 from ordermart.jobs.nightly import release_batches, run_nightly
 from ordermart.jobs.summary import SUMMARISED, summarize
 from ordermart.plans.summary import daily_summary
-from ordermart.schemas import FACT_ORDER_DAILY, FACT_ORDERS, FACT_PAYMENTS, FACT_REFUNDS, HALTED_BATCHES
+from ordermart.schemas import FACT_ORDERS, FACT_ORDER_DAILY, FACT_REFUNDS, HALTED_BATCHES
 from ordermart.sources.progress import ProgressMark
 from ordermart.sources.table import Table
 from tests.builders import Stop, at, event, events, feed_line, files_below, stop_once, write_file
@@ -47,7 +49,8 @@ def test_a_halted_batch_stays_out_until_released_and_overwrites_nothing_later(lo
     for run_time in NIGHTS:
         report = night(run_time)
     assert_orders(warehouse, a=100.0, b=2.0)
-    assert report["checks"]["payment_success_rate_by_vendor"] == [{"vendor_id": "v", "success_rate_pct": 100.0}]
+    checks = json.loads(Path(report["path"]).read_text())["checks"]
+    assert checks["payment_success_rate_by_vendor"] == [{"vendor_id": "v", "success_rate_pct": 100.0}]
     halted = warehouse.read(HALTED_BATCHES).select("entity", "ingest_date", "anomalous_count", "released_at")
     assert_same_rows(halted, [("order", NIGHTS[1].date(), 1, None)])
     restated = warehouse.read(FACT_ORDER_DAILY).select("report_date", "_computed_at")
@@ -69,7 +72,9 @@ def test_a_halted_batch_stays_out_until_released_and_overwrites_nothing_later(lo
 
 
 @pytest.mark.parametrize(
-    "step", [(Table, "upsert", lambda table: table.spec is FACT_ORDERS), (ProgressMark, "advance")], ids=["fact", "mark"]
+    "step",
+    [(Table, "upsert", lambda table: table.spec is FACT_ORDERS), (ProgressMark, "advance")],
+    ids=["fact", "mark"],
 )
 def test_a_stopped_night_is_completed_by_the_next(warehouse, night, monkeypatch, step):
     stop_once(monkeypatch, *step)
