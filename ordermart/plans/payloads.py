@@ -13,7 +13,6 @@ from ordermart.functions.json_values import DOCUMENT, quoted, with_document
 from ordermart.functions.routing import belongs_to
 from ordermart.functions.times import micros_between, to_micros, utc_date
 from ordermart.operators.flatten import leaves
-from ordermart.operators.projection import select_once
 from ordermart.plans.events import ROW_IDENTITY, without_copies
 from ordermart.sources.scratch import written
 

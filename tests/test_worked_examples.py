@@ -63,7 +63,8 @@ def test_settlement(ask):
     orders = [order(name, gross_amount=0.3) for name in ("even", "none", "under", "over", "back", "mixed")]
     paid = [("even", 0.1), ("even", 0.2), ("under", 0.294), ("over", 0.305), ("back", 0.3), ("none", 0.3)]
     payments = [payment(str(n), name, amount=amount) for n, (name, amount) in enumerate(paid)]
-    payments += [payment("5", "none", "failed", _ingested_at=hour(1)), payment("6", "mixed", amount=1.0, currency="USD")]
+    payments += [payment("5", "none", "failed", _ingested_at=hour(1))]
+    payments += [payment("6", "mixed", amount=1.0, currency="USD")]
     result = ask("order_settlement", orders=orders, payments=payments, refunds=[refund("r", "back", amount=0.31)] * 2)
     assert_same_rows(
         result.drop("currency", "gross_amount"),
@@ -113,13 +114,14 @@ def test_status_moves_join_histories_and_live_updates(ask):
     history = [{"status": status, "time": time} for status, time in ((" B", 7200), ("a", 0), ("x", "soon"))]
     events = [event("shipment", {"id": "s", "status": "ignored", "ts": 1, "updates": history})]
     events += [event("shipment", {"id": "s", "status": status, "ts": 7200}) for status in ("b", "A")]
-    assert_same_rows(ask("shipment_status_transitions", events), [("a", "a", 1, 1, 2.0, 2.0), ("a", "b", 1, 1, 0.0, 0.0)])
+    moves = ask("shipment_status_transitions", events)
+    assert_same_rows(moves, [("a", "a", 1, 1, 2.0, 2.0), ("a", "b", 1, 1, 0.0, 0.0)])
 
 
 def test_transit_quantiles_round_their_position_up(ask):
-    shipments = [shipment(str(n), 0, hours) for n, hours in enumerate([0, 2, 4, 10, -1, None])] + [shipment("x", None, 1)]
+    shipments = [shipment(str(n), 0, hours) for n, hours in enumerate([0, 2, 4, 10, -1, None])]
     assert_same_rows(
-        ask("carrier_delivery_times", shipments=[*shipments, shipment("may", -0.01, None)]),
+        ask("carrier_delivery_times", shipments=[*shipments, shipment("x", None, 1), shipment("may", -0.01, None)]),
         [(None, JUNE_1, 6, 4, 1, 4.0, 2.0, 10.0), (None, date(2024, 5, 1), 1, 0, 0, None, None, None)],
     )
 
@@ -151,7 +153,8 @@ def test_equal_values_get_equal_scores(ask):
 
 
 def test_identities_follow_a_chain_through_several_levels(ask, monkeypatch):
-    monkeypatch.setattr("ordermart.plans.customers.connected_components", partial(connected_components, edges_per_task=8))
+    in_small_tasks = partial(connected_components, edges_per_task=8)
+    monkeypatch.setattr("ordermart.plans.customers.connected_components", in_small_tasks)
     links = [(f"{n:02}", f" M{n + step}@mail.example") for n in range(12) for step in (0, 1)] + [("alone", " ")]
     events = [event("order", {"cust_id": customer, "email": email}) for customer, email in links]
     chain = [f"c:{n:02}" for n in range(12)] + [f"e:m{n}@mail.example" for n in range(13)]
@@ -211,7 +214,11 @@ def test_a_status_may_return_as_a_new_period(ask):
     staged = [{"order_id": "o", "updated_at": hour(time), "status": status} for time, status in versions]
     assert_same_rows(
         ask("order_status_history", staged=staged).drop("order_id"),
-        [(1, "paid", hour(1), hour(3), False), (2, "shipped", hour(3), hour(4), False), (3, "paid", hour(4), None, True)],
+        [
+            (1, "paid", hour(1), hour(3), False),
+            (2, "shipped", hour(3), hour(4), False),
+            (3, "paid", hour(4), None, True),
+        ],
     )
 
 
@@ -234,13 +241,13 @@ def test_references_before_and_without_their_order(ask):
 
 
 def test_reconciliation_allows_less_than_half_a_cent(ask):
-    sent = {"close": 1, "off": 1, "nan": None, "absent": 1}
+    sent = {"close": 1, "off": 1, "nan": None, "new": 1}
     stored = {"close": {"amount": 1.004}, "off": {"amount": 1.006, "status": ""}, "nan": {"amount": float("nan")}}
     events = [event("payment", {"id": name, "amount": amount}) for name, amount in sent.items()]
     payments = [{"payment_id": name, **values} for name, values in stored.items()]
     assert_same_rows(
         ask("raw_to_fact_reconciliation", events, payments=payments).drop("entity"),
-        [("close", "same", None), ("off", "differs", "amount,status"), ("nan", "same", None), ("absent", "missing", None)],
+        [("close", "same", None), ("off", "differs", "amount,status"), ("nan", "same", None), ("new", "missing", None)],
     )
 
 
@@ -254,7 +261,8 @@ def test_the_sample_is_drawn_by_hash_and_weighted(ask):
 
 
 def test_a_key_is_new_only_after_a_full_week(ask):
-    sent = [("cut {", hour(-9)), ({}, hour(0)), ({"a": {"b": 1}, "a.b": None}, hour(168)), ({"c": []}, hour(168) + TICK)]
+    sent = [("cut {", hour(-9)), ({}, hour(0))]
+    sent += [({"a": {"b": 1}, "a.b": None}, hour(168)), ({"c": []}, hour(168) + TICK)]
     result = ask("schema_drift_report", [event(None, payload, ingested_at=time) for payload, time in sent])
     assert_same_rows(
         result.select("key_path", "event_count", "event_share", "value_kinds", "is_new"),
@@ -266,7 +274,8 @@ def test_a_null_under_the_first_key_hides_the_others(ask):
     payloads = [{"amount": None, "total": 1}, {"total": 2, "status": ""}, {"Amount": 3, "state": "x"}, "[]"]
     result = ask("resolve_aliases_per_batch", [event("Payment", payload) for payload in payloads])
     assert result.count() == 7
-    assert_same_rows(result.dropna().drop("ingest_date"), [("amount", "amount", 4, 0, 2), ("status", "status", 4, 1, 1)])
+    chosen = result.dropna().drop("ingest_date")
+    assert_same_rows(chosen, [("amount", "amount", 4, 0, 2), ("status", "status", 4, 1, 1)])
 
 
 def test_one_percent_is_hot_and_a_third_of_that_is_not(ask):
