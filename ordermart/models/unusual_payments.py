@@ -18,6 +18,10 @@ SHOP_WEIGHT = 50
 # Payments whose signals are together about a thousand times rarer than usual need a review.
 REVIEW_SCORE = 7.0
 
+# An order id with more payments than this is a placeholder that many customers share. It says nothing
+# about any of them, and would otherwise fill the review queue.
+PLACEHOLDER_PAYMENTS = 50
+
 _RARITY_KEY = ("of_signal", "of_scale", "of_vendor", "of_band")
 
 
@@ -62,7 +66,7 @@ def _banded(payments: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataF
     activity = movements.groupBy("order_id").agg(
         F.count("payment_id").alias("attempts"), F.count("refund_id").alias("refunds")
     )
-    context = activity.join(
+    context = activity.where(F.col("attempts") <= PLACEHOLDER_PAYMENTS).join(
         orders.selectExpr("order_id", "gross_amount", "currency AS order_currency", "created_at"),
         "order_id",
         "left",

@@ -208,3 +208,11 @@ def test_planted_payments_lead_the_review_queue(spark, as_if_large):
         scores.where("needs_review").select("payment_id", "main_reason"),
         [("1", "amount"), ("2", "delay"), ("3", "order_share"), ("4", "refunds")],
     )
+
+
+def test_the_review_queue_draws_far_more_upheld_disputes_than_other_payments(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    scores = predictions.unusual_payment_scores(spark, data_dir).toArrow().to_pandas()
+    upheld = table(data_dir, "SELECT payment_id FROM payment_disputes WHERE lower(trim(outcome)) = 'upheld'")
+    is_disputed = scores.payment_id.isin(upheld.payment_id)
+    assert is_disputed[scores.needs_review].mean() > 4 * is_disputed.mean()
