@@ -24,6 +24,11 @@ def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 
+def uniform_draw(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the columns, so a rerun draws alike."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
 def is_held_out() -> Column:
     """A fixed quarter of the ids, which no model learns from. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)

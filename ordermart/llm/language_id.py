@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import SLICE_BYTES, slices
-from ordermart.llm.documents import ids_and_texts
+from ordermart.llm.documents import ids_and_texts, uniform_draw
 from ordermart.llm.language_model import LanguageModel, fit_language_model
 
 UNDETERMINED = "und"
@@ -39,7 +39,7 @@ def train_language_model(docs: DataFrame, sample_passages: int = SAMPLE_PASSAGES
     sample = (
         labelled.withColumns({"text_hash": F.xxhash64("text"), "rate": rate})
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_passages") - 1)))
-        .where(F.shiftrightunsigned(F.xxhash64("text_hash", "number"), 11) / 2**53 < F.col("rate"))
+        .where(uniform_draw("text_hash", "number") < F.col("rate"))
         .select("lang", F.substr("text", F.col("number") * PASSAGE_CHARS + 1, F.lit(PASSAGE_CHARS)).alias("text"))
         .distinct()
         .where(F.col("text").rlike(r"\p{L}"))

@@ -6,9 +6,11 @@ Only the statistics of a bounded sample leave the executors. Scoring is one scan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.documents import uniform_draw
 from ordermart.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from ordermart.llm.text_statistics import text_features
 from ordermart.operators.projection import select_once
+from ordermart.sources.scratch import written
 
 SAMPLE_ROWS = 20_000
 MIN_SCORE = 0.7
@@ -20,15 +22,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = S
     Labels other than 0 and 1, and those without a document, are ignored; of several for one id the
     lowest counts. A repeated document counts once. With no usable label every text scores 0.99.
     """
-    sample = (
-        labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
+    usable = written(
+        labels.select(F.col("doc_id").cast("long"), F.col("quality").try_cast("int").alias("quality"))
         .where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_rows)
     )
+    # Each task would offer its own best rows for the limit, so those without a chance are left out first.
+    draw, share = uniform_draw("doc_id"), (2 * sample_rows + 100) / max(usable.count(), 1)
+    sample = usable.where(draw < share).orderBy(draw, "doc_id").limit(sample_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = text_features(labelled, F.struct("doc_id", "quality")).distinct()
     table = examples.orderBy(*examples.columns).limit(sample_rows).toArrow()
