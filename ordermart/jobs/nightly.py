@@ -60,12 +60,17 @@ def run_nightly(
         for entity, until in bounds.items():
             marks[entity].advance(until)
 
+    def behind(instant: datetime) -> list[Entity]:
+        return [entity for entity, mark in marks.items() if (loaded := mark.loaded_until()) is None or loaded < instant]
+
     if stopped := {entity: until for entity, mark in marks.items() if (until := mark.unfinished_until())}:
         load(stopped)
     # Events must not be stamped with a time that a mark has passed, or they would never be loaded.
-    if all(loaded < run_time for mark in marks.values() if (loaded := mark.loaded_until())):
+    if behind(run_time) == list(marks):
         ingest_new_folders(log, feed_dir, run_time)
-        load(dict.fromkeys(ENTITIES, log.complete_until(run_time)))
+    complete = log.complete_until(run_time)
+    if due := behind(complete):
+        load(dict.fromkeys(due, complete))
     return write_quality_report(log, warehouse, report_dir, run_time)
 
 

@@ -12,11 +12,13 @@ from ordermart.jobs.key_change import apply_key_change
 from ordermart.jobs.nightly import release_batches, run_nightly
 from ordermart.jobs.summary import SUMMARISED, summarize
 from ordermart.plans.summary import daily_summary
+from ordermart.queries.loads import LATER_KEYS, reprocess_alias_change
+from ordermart.queries.sql import statement
 from ordermart.schemas import FACT_ORDERS, FACT_ORDER_DAILY, FACT_REFUNDS, HALTED_BATCHES
 from ordermart.sources.progress import ProgressMark
 from ordermart.sources.table import Table
 from tests.builders import Stop, at, event, events, feed_line, files_below, stop_once, write_file
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, connect, rows_of
 
 NIGHTS = [at("2025-02-02"), at("2025-02-03"), at("2025-02-04")]
 
@@ -116,3 +118,29 @@ def test_new_keys_correct_just_the_records_that_differ(spark, log, warehouse, mo
     files = files_below(warehouse.path)
     assert_same_rows(apply_key_change(log, warehouse, later, NIGHTS[2]), corrections)
     assert files_below(warehouse.path) == files
+
+
+def test_the_corrections_are_the_difference_of_two_builds_in_sql(spark, shop_dir, tmp_path):
+    def build(keys: str) -> dict[tuple, dict]:
+        (tmp_path / "field_keys.sql").write_text(f"FROM ({statement('field_keys')}) {keys}")
+        with connect(shop_dir) as connection:
+            return {
+                (entity.name, row[entity.key]): row
+                for entity in ENTITIES
+                for name in ["fold_order_versions" if entity is ORDER else f"normalize_{entity.name}s"]
+                for row in connection.sql(statement(name, tmp_path)).to_arrow_table().to_pylist()
+            }
+
+    def amount(record: dict) -> float | None:
+        return record.get("amount", record.get("gross_amount"))
+
+    old = build(f"WHERE source_key NOT IN {LATER_KEYS}")
+    new = build("UNION ALL VALUES ('order', 'amount', 'grandTotal', 99)")
+    outcomes = {(True, True): "updated", (True, False): "removed", (False, True): "inserted"}
+    expected = [
+        (*key, outcomes[key in old, key in new], amount(old.get(key, {})), amount(new.get(key, {})))
+        for key in old | new
+        if old.get(key) != new.get(key)
+    ]
+    assert {row[2] for row in expected} == set(outcomes.values())
+    assert_same_rows(reprocess_alias_change(spark, shop_dir), expected)
