@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ordermart.llm import queries
+from ordermart.llm.__main__ import main
 from ordermart.llm.sentence_pieces import decode_documents
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import odd_rows, table
@@ -57,6 +58,11 @@ def test_empty_tables_give_no_rows(spark, no_rows_dir, query):
     assert query(spark, no_rows_dir).collect() == []
 
 
+def test_a_query_runs_from_the_command_line(spark, shop_dir, documents, tmp_path):
+    main(["pii-spans", f"--data={shop_dir}", f"--output={tmp_path}/spans"], spark)
+    assert pq.read_table(tmp_path / "spans").num_rows == documents.num_rows
+
+
 def test_line_rules_match_their_sql_and_run_no_python(spark, shop_dir):
     verdicts = queries.line_frequency_verdicts(spark, shop_dir)
     assert_matches_sql(verdicts, shop_dir, queries.LINE_FREQUENCY_VERDICTS_SQL)
