@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordermart.operators.joins import measured_lookup
 from ordermart.plans.baskets import SMALL_BASKET, copurchase_rank, frequent_sets
 from tests.compare import assert_same_rows
 
@@ -49,3 +51,20 @@ def test_the_rank_equals_pagerank_on_the_listed_links(baskets, lines):
         }
     expected = [(sku, len(own), own.total(), scores[sku]) for sku, own in links.items()]
     assert_same_rows(copurchase_rank(lines, iterations=6), expected)
+
+
+def test_a_product_in_a_third_of_the_baskets_loads_no_task_more_than_others(spark, monkeypatch, configure):
+    configure("spark.sql.shuffle.partitions", "24")
+    shares = []
+
+    def watched_lookup(*arguments):
+        joined = measured_lookup(*arguments)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        shares.extend(size / sum(sizes) for size in sizes)
+        return joined
+
+    monkeypatch.setattr("ordermart.plans.baskets.measured_lookup", watched_lookup)
+    skus = "array(concat('p', id % 200), concat('q', id % 199), if(id % 3 = 0, 'best-seller', NULL))"
+    sets = frequent_sets(spark.range(3000).selectExpr("id AS order_id", f"explode({skus}) AS sku"))
+    assert sets.count() == 399
+    assert max(shares) < 0.12
