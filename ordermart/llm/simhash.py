@@ -53,7 +53,8 @@ def drop_near_duplicates(
 
     Rows that tie on the id, or lack one, are ranked by a hash of the text. A repeated row stays once.
     """
-    own_key = F.struct("doc_id", "text_hash")
+    # Unless the two keys agree in nullability, Spark casts that of the texts and shuffles them a second time.
+    own_key = F.struct("doc_id", F.coalesce("text_hash", F.lit(0)).alias("text_hash"))
     groups = _with_keepers(docs, shingle_words, max_distance)
     keepers = groups.where(own_key == F.col("keeper")).select(own_key.alias("key")).distinct()
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])

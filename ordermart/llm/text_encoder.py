@@ -1,21 +1,29 @@
 """Texts to token ids with a tokenizer of the ``tokenizers`` library."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ordermart.llm.arrays import binary_array, distinct_chunks, flat_bytes, joined, offsets_of
 
-# About 100 MB for each task.
-_REMEMBERED_WORDS = 600_000
+# About 40 MB for each task.
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 64
 
+# Added tokens of this shape, such as <|endoftext|>, hold no place at which a word ends.
+_MARKER_TOKEN = re.compile(r"[<\[][\w|/]+[>\]]", re.ASCII)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b"!\"#$%&'()*,-.:;?"))
+
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole texts.
 
-    A byte-level BPE never merges a word with the space after it, so such a tokenizer is asked only
-    once about each distinct word, which is several times faster. Any other is given each text.
+    A byte-level BPE never merges a word with the space or punctuation after it, so such a tokenizer
+    is asked only once about each distinct word, which is several times faster. Any other is given each text.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -28,33 +36,38 @@ class TextEncoder:
         # A byte-level token is spelled with one character for each of its bytes.
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
+        # The words that were asked about, and the ids of each as the bytes of unsigned 32-bit integers.
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offsets among them."""
         if not self._by_word:
             return self._ask(texts.fill_null("").to_pylist())
         data, offsets = flat_bytes(texts)
-        words, word_offsets = distinct_chunks(data, offsets, _is_space_after_word(data))
-        ids, id_offsets = joined(self._word_ids(words.dictionary), words.indices, word_offsets)
+        words, word_offsets = distinct_chunks(data, offsets, _ends_word(data))
+        known_at = self._look_up(words.dictionary)
+        ids, id_offsets = joined(self._known_ids.take(known_at), words.indices, word_offsets)
         return ids.view(np.uint32), id_offsets // 4
 
-    def _word_ids(self, distinct_words: pa.Array) -> pa.Array:
-        """Each word's ids, as the bytes of unsigned 32-bit integers."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        if new := [word for word in words if word not in self._known]:
-            # Words that start with a space and end in another ASCII character can be asked about in a row.
-            chained = [word for word in new if word[0] == 0x20 and 0x20 < word[-1] < 0x80]
-            alone = list(set(new).difference(chained))
-            rows = [b"".join(chained[at : at + _WORDS_PER_CALL]) for at in range(0, len(chained), _WORDS_PER_CALL)]
-            ids, _ = self._ask([text.decode() for text in rows + alone])
-            word_bounds = offsets_of(np.fromiter(map(len, chained + alone), np.int64))
-            bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_bounds)
-            answers = binary_array(ids.view(np.uint8), 4 * bounds).to_numpy(zero_copy_only=False)
-            self._known.update(zip(chained + alone, answers))
-        return pa.array(list(map(self._known.__getitem__, words)), pa.large_binary())
+    def _look_up(self, distinct_words: pa.Array) -> np.ndarray:
+        """Each word's place among the known ones, after asking about those that are new."""
+        # Frequent words come early, so the latest are the ones to forget.
+        words, word_ids = self._known_words[:_REMEMBERED_WORDS], self._known_ids[:_REMEMBERED_WORDS]
+        found = pc.index_in(words, distinct_words)
+        known_at = np.full(len(distinct_words), -1)
+        known_at[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new = distinct_words.filter(known_at < 0)
+        known_at[known_at < 0] = len(words) + np.arange(len(new))
+
+        # Several words go into one call, as long as they stay apart when they are written in a row.
+        data, bounds = flat_bytes(new)
+        opens_call = ~np.append(_ends_word(data), False)[bounds]
+        opens_call[::_WORDS_PER_CALL] = True
+        ids, _ = self._ask(binary_array(data, bounds[opens_call]).cast(pa.large_string()).to_pylist())
+        id_bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        self._known_words = pa.concat_arrays([words, new])
+        self._known_ids = pa.concat_arrays([word_ids, binary_array(ids.view(np.uint8), 4 * id_bounds)])
+        return known_at
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -73,19 +86,21 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and None not in map(tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
         and all(
-            added.content.isascii() and not (" " in added.content or added.lstrip or added.rstrip)
+            _MARKER_TOKEN.fullmatch(added.content) and not (added.lstrip or added.rstrip or added.single_word)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
-def _is_space_after_word(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces after a character that is certainly not white space.
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """Marks punctuation after an ASCII letter, and spaces and line feeds after what is certainly no white space.
 
     Beyond ASCII, white space takes two bytes that start with C2, or three that start with E1 to E3.
     """
-    marked = data == 0x20
+    marked = (data == 0x20) | (data == 0x0A)
     marked[1:] &= data[:-1] > 0x20
     marked[2:] &= data[:-2] != 0xC2
     marked[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    punctuation = np.flatnonzero(_IS_PUNCTUATION[data[1:]])
+    marked[punctuation + 1] = _IS_LETTER[data[punctuation]]
     return marked

@@ -1,6 +1,5 @@
 """All addresses and numbers here are made up, or are reserved for examples."""
 
-import re
 import time
 
 import pyarrow.compute as pc
@@ -12,28 +11,13 @@ from ordermart.llm.deobfuscate import MAY_HOLD_IDENTIFIER
 from ordermart.llm.pii import find_pii, find_spans, redact_pii, redacted
 from tests.compare import assert_same_rows
 from tests.llm.corpus import odd_rows, table
+from tests.llm.definitions import plain_spans
 
 ZERO_WIDTH = chr(0x200B)
 PLAIN_PARTS = ["a", "b.c", "_", "@", ".", "+", "-", " ", "(", ")", "0", "1", "25", "256", "1.2.", "4111", "1111 1111"]
 DISGUISED_PARTS = [" at ", " AT ", "[at]", " dot ", "(dot)", "com", "one", "Two ", "one.", "plus ", "７", ZERO_WIDTH]
 
 
-def plain_spans(text: str) -> set[tuple]:
-    def digits(found: str) -> list[int]:
-        return [int(digit) for digit in re.findall("[0-9]", found)]
-
-    def luhn(found: str) -> bool:
-        return sum(sum(digits(str(d * (1 + at % 2)))) for at, d in enumerate(digits(found)[::-1])) % 10 == 0
-
-    kinds = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 14 <= len(digits(found)) <= 19 and luhn(found)),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
-    }
-    return {(kind, *m.span()) for kind, (form, valid) in kinds.items() for m in re.finditer(form, text) if valid(m[0])}
-
-
 @settings(max_examples=600, deadline=None)
 @given(st.lists(st.sampled_from(3 * PLAIN_PARTS + DISGUISED_PARTS), max_size=40).map("".join))
 def test_plain_spans_follow_the_patterns_and_the_screen_hides_nothing(text):

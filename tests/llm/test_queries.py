@@ -1,16 +1,23 @@
 """The ready-made queries and the pipeline, on the corpus tables, on odd rows and on empty tables."""
 
+import zlib
+from hashlib import sha256
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ordermart.llm import queries
 from ordermart.llm.__main__ import main
+from ordermart.llm.pii import KINDS
 from ordermart.llm.sentence_pieces import decode_documents
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import odd_rows, table
+from tests.llm.definitions import plain_fingerprint, plain_removal, plain_spans
 
 COLUMNS = {
     queries.simhash_groups: "doc_id:bigint,fingerprint:string,component_id:bigint",
@@ -58,6 +65,27 @@ def test_empty_tables_give_no_rows(spark, no_rows_dir, query):
     assert query(spark, no_rows_dir).collect() == []
 
 
+def test_digests_equal_those_of_the_plain_definitions(spark, shop_dir, documents):
+    rows = sorted(zip(documents["doc_id"].to_pylist(), documents["text"].to_pylist()))
+    library = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_TOKENIZER).removeprefix("file:"))
+
+    def checksum(text: str) -> int:
+        return zlib.crc32(np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4"))
+
+    def listed(text: str) -> bytes:
+        spans = sorted(plain_spans(text), key=lambda span: (span[1], KINDS.index(span[0])))
+        return ",".join(":".join(map(str, span)) for span in spans).encode()
+
+    expected = {
+        (queries.simhash_groups, "fingerprint"): [f"{plain_fingerprint(text) % 2**64:016x}" for _, text in rows],
+        (queries.packed_token_digests, "ids_crc32"): [checksum(text) for _, text in rows],
+        (queries.repeated_substrings, "kept_sha256"): [sha256(row[-1]).hexdigest() for row in plain_removal(rows, 100)],
+        (queries.pii_spans, "base_sha256"): [sha256(listed(text)).hexdigest() for _, text in rows],
+    }
+    for (query, column), values in expected.items():
+        assert_same_rows(query(spark, shop_dir).select("doc_id", column), zip((doc_id for doc_id, _ in rows), values))
+
+
 def test_a_query_runs_from_the_command_line(spark, shop_dir, documents, tmp_path):
     main(["pii-spans", f"--data={shop_dir}", f"--output={tmp_path}/spans"], spark)
     assert pq.read_table(tmp_path / "spans").num_rows == documents.num_rows

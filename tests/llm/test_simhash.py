@@ -1,5 +1,4 @@
 import random
-import re
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -7,17 +6,7 @@ from xxhash import xxh64_intdigest
 from ordermart.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, spanning_links
 from tests.compare import assert_same_rows
 from tests.llm.corpus import odd_rows, prose, table
-
-
-def signed(bits: int) -> int:
-    return bits - (bits >> 63 << 64)
-
-
-def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [words[at : at + 4] for at in range(max(len(words) - 3, 1))] if words else []
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
+from tests.llm.definitions import plain_fingerprint, signed
 
 
 def components(nodes, edges) -> dict:

@@ -1,6 +1,5 @@
 import os
 import random
-import re
 
 import numpy as np
 import pytest
@@ -9,21 +8,7 @@ from ordermart.llm.suffix_dedup import remove_repeats
 from ordermart.llm.suffix_sort import suffix_array
 from tests.compare import in_order
 from tests.llm.corpus import odd_rows, prose, table
-
-
-def plain_removal(rows: list[tuple], length: int) -> list[tuple]:
-    seen, results = set(), []
-    for doc_id, text in sorted(rows):
-        data = (text or "").encode()
-        removed = bytearray(len(data))
-        for start in range(len(data) - length + 1):
-            if data[start : start + length] in seen:
-                removed[start : start + length] = b"x" * length
-            seen.add(data[start : start + length])
-        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        spans = [run.span() for run in re.finditer(b"x+", removed)]
-        results.append((doc_id, len(data), len(data) - len(kept), spans, kept))
-    return results
+from tests.llm.definitions import plain_removal
 
 
 def results_of(frame) -> list[tuple]:

@@ -16,7 +16,8 @@ from ordermart.llm.token_shard import ShardReader, ShardWriter
 from tests.compare import in_order
 from tests.llm.corpus import odd_rows, prose, table
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", chr(0x2003), chr(0x3000), "\x1c", "a", "The", "é", "'s", "12", ".", "漢", "🙂"]
+SPACES = [" ", "  ", "\n", "\t", "\xa0", chr(0x2003), chr(0x3000), "\x1c"]
+FRAGMENTS = st.sampled_from([*SPACES, *"a The é 's ' ll 12 . , 漢 🙂 <|endoftext|> <| endoftext|>".split()])
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,7 @@ def test_any_stretch_of_a_file_can_be_read():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(st.lists(FRAGMENTS | st.text(max_size=2)).map("".join), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(library, encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
