@@ -17,7 +17,8 @@ from ordermart.llm.deobfuscate import MAY_HOLD_IDENTIFIER, Deobfuscated
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Kind, start and exclusive end in code points, and whether it shows only after deobfuscation.
+# Kind, start and exclusive end in code points, and whether it is disguised: it shows only after
+# deobfuscation, or once it is parted from a number beside it.
 Span = tuple[str, int, int, bool]
 
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
@@ -30,6 +31,13 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# The usual spellings, which tell where a number ends if another stands right beside it. Spaced groups
+# must start like a card network's numbers, or any list of years would do.
+_CARD_GROUPS = "[0-9]{14,19}|[0-9]{4}(?:-[0-9]{4}){3}|[3-6][0-9]{3}(?: [0-9]{4}){3}"
+_WITHIN_RUN = {
+    "card": re.compile(f"(?<![0-9])(?<![0-9][.-])(?:{_CARD_GROUPS})(?![0-9])"),
+    "phone": re.compile(r"\+[0-9](?:[ ().-]*+[0-9]){9,14}(?=[).]? )"),
+}
 
 
 def find_pii(docs: DataFrame) -> DataFrame:
@@ -55,11 +63,11 @@ def redact_pii(docs: DataFrame) -> DataFrame:
 
 
 def find_spans(text: str) -> list[Span]:
-    """The identifiers that are written plainly, and the further ones that deobfuscation shows."""
-    disguised = dict.fromkeys(_detect(text), False)
+    """The identifiers that are written plainly, and the disguised ones."""
+    disguised = {span[:3]: span[3] for span in _detect(text)}
     plain = Deobfuscated(text)
     if plain.text != text:
-        for kind, start, end in _detect(plain.text):
+        for kind, start, end, _ in _detect(plain.text):
             disguised.setdefault((kind, *plain.source_span(start, end)), True)
     spans = [(*found, is_disguised) for found, is_disguised in disguised.items()]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
@@ -87,11 +95,19 @@ def _may_hold_identifier(texts: pa.Array) -> pa.BooleanArray:
     return pc.match_substring_regex(texts, MAY_HOLD_IDENTIFIER).fill_null(False)
 
 
-def _detect(text: str) -> Iterator[tuple[str, int, int]]:
-    """Per kind, the leftmost matches that don't overlap. One that fails its check is not tried again."""
-    yield from (("email", start, end) for start, end in _emails(text))
+def _detect(text: str) -> Iterator[Span]:
+    """Per kind, the leftmost matches that don't overlap and pass their check.
+
+    A match that fails may be several numbers in a row. Those of them that pass alone count as disguised.
+    """
+    yield from (("email", start, end, False) for start, end in _emails(text))
     for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-        yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
+        for match in pattern.finditer(text):
+            if is_valid(match[0]):
+                yield kind, *match.span(), False
+            elif kind in _WITHIN_RUN:
+                parts = _WITHIN_RUN[kind].finditer(text, *match.span())
+                yield from ((kind, *part.span(), True) for part in parts if is_valid(part[0]))
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

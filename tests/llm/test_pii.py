@@ -14,6 +14,7 @@ from tests.llm.corpus import odd_rows, table
 from tests.llm.definitions import plain_spans
 
 ZERO_WIDTH = chr(0x200B)
+YEARS = " ".join(map(str, range(1990, 2030)))
 PLAIN_PARTS = ["a", "b.c", "_", "@", ".", "+", "-", " ", "(", ")", "0", "1", "25", "256", "1.2.", "4111", "1111 1111"]
 DISGUISED_PARTS = [" at ", " AT ", "[at]", " dot ", "(dot)", "com", "one", "Two ", "one.", "plus ", "７", ZERO_WIDTH]
 
@@ -51,6 +52,21 @@ def test_a_disguised_span_maps_back_to_its_source(kind, disguise):
     assert pc.match_substring_regex(disguise, MAY_HOLD_IDENTIFIER).as_py()
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("+1 (202) 555-0142 4111111111111111", "<PHONE> <CARD>"),
+        ("+1 (202) 555-0142. 192.168.100.200", "<PHONE>. <IP>"),
+        ("4111 1111 1111 1111 5555 5555 5555 4444", "<CARD> <CARD>"),
+        ("4111111111111112 4111-1111-1111-1111 2029", "4111111111111112 <CARD> 2029"),
+        (YEARS, YEARS),
+    ],
+)
+def test_numbers_in_a_row_are_parted(text, expected):
+    assert redacted(text) == expected
+    assert {span[:3] for span in find_spans(text) if not span[3]} == plain_spans(text)
+
+
 @pytest.mark.parametrize(
     "text",
     ["look at the dot on the map", "found at example.com", "one plus two is three", "4111 1111 1111 1112", "1.2.3.256"],
@@ -63,7 +79,7 @@ def test_overlapping_spans_become_one_mark():
     assert redacted("a@b.c_x@d.e or x@192.0.2.1, +1 202 555 0142.") == "<EMAIL><EMAIL> or <EMAIL>, <PHONE>."
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "1.", "a at ", "one ", "+1 ", " ", "@a"])
+@pytest.mark.parametrize("unit", ["a", "7", "1.", "a at ", "one ", "+1 ", " ", "@a", "4111 "])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     find_spans(unit * 100_000 + "@")
