@@ -4,7 +4,11 @@
 
 The folder of tables holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes
 all that the one before it kept, and its result is stored before the next one starts, so a lost
-executor costs at most part of one stage. An empty input gives an empty result at every stage.
+executor costs at most part of one stage.
+
+At every stage, texts of any length are taken whole, a null id is an id like any other, and an empty
+input gives an empty result. Repeated rows share their fate, except that deduplication keeps one. All
+stages but the last pass further columns on untouched, whatever their names and nulls.
 """
 
 import argparse

@@ -45,7 +45,8 @@ def format_chats(
     Conversations are compared by their roles and texts in the order of ``turn``, not by its values.
     Turns without a number come first, and those that share one are ordered by a hash of role and
     text. A repeated row counts once. A null role is ``unknown`` and a null text is empty. Rows
-    without a ``conv_id`` form one conversation.
+    without a ``conv_id`` form one conversation. A turn of any length is rendered whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),

@@ -57,8 +57,9 @@ def find_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. An item with only one of them is read as a
     completion task, whose answer is the last quarter of its words. Null or empty texts, on either
-    side, match nothing, and neither does an empty table. Null ids are passed on, and repeated items
-    count once.
+    side, match nothing, and neither does an empty table. Null ids are passed on, repeated items count
+    once, and repeated documents are each reported. A text of any length is searched to its end; of
+    passages that tie on the score, the first is measured. Other columns are ignored.
     """
     items = items.select("item_id", F.col("question").cast("string"), F.col("answer").cast("string")).distinct()
     row_bytes = 16 + F.octet_length(F.concat_ws(" ", "item_id", "question", "answer"))

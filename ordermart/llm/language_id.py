@@ -56,7 +56,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is a calibrated probability. A prediction is rejected if it is too unsure, or if the
     text is unlike all that the model learned from. On a tie the first language in the alphabet
     wins. A text that is null or has no letter is ``und``, with score 0, and rejected; so is every
-    text if the model learned from no rows. A null id is passed on.
+    text if the model learned from no rows. Every word of a text counts, however long it is, and no
+    other column does, so repeated rows get the same result. A null id is passed on, and an empty table
+    gives no rows.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 

@@ -42,7 +42,9 @@ def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
     ``base_failed`` judges the text as it came, ``depleted`` what ``n_removed_lines`` and
     ``n_removed_words`` leave of it, and ``kept`` is true if neither holds. A null or empty text has
     no words and fails. Documents without a host form one host. Rows with the same id, text and host
-    count as one document and get the same verdict; a null id is an id like any other.
+    count as one document and get the same verdict; a null id is an id like any other. A text of any
+    length is judged whole, and a figure that just equals its limit passes. Other columns are ignored,
+    and an empty table gives no rows.
     """
     return _judged(docs, rules, F.col("doc_id").cast("long")).select(
         F.col("carried.value").alias("doc_id"),

@@ -43,7 +43,9 @@ _WITHIN_RUN = {
 def find_pii(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``spans``, by start, then kind as in ``KINDS``, then end.
 
-    Spans of different kinds may overlap. A null or empty text has none; a null id is passed on.
+    Spans of different kinds may overlap. A null or empty text has none, and a long one is searched to
+    its end. A null id is passed on, repeated rows each get their spans, other columns are ignored, and
+    an empty table gives no rows.
     """
     return docs.select(F.col("doc_id").cast("long"), _spans(F.col("text")).alias("spans"))
 

@@ -42,8 +42,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = S
 def score_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = MIN_SCORE) -> DataFrame:
     """One row per input row: ``doc_id``, a ``score`` from 0 to 1, and as ``predicted`` 1 from ``min_score``.
 
-    The score depends on the whole text and nothing else. A null text scores as an empty one, whose
-    statistics are all zero. A null id is passed on.
+    The score depends on the whole text, however long, and on no other column, so repeated rows score
+    alike. A null text scores as an empty one, whose statistics are all zero. A null id is passed on,
+    and an empty table gives no rows.
     """
     scored = _scored(docs, model, F.col("doc_id").cast("long")).withColumnRenamed("carried", "doc_id")
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))

@@ -25,7 +25,9 @@ def encode_documents(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
     """One row per input row: ``doc_id``, the ``token_ids`` of its whole text, and ``n_tokens``.
 
     ``n_fallback`` counts the ids of single bytes and unknown characters, and ``round_trips`` tells
-    whether the ids decode to exactly the text. A null or empty text has no ids. A null id is passed on.
+    whether the ids decode to exactly the text. A null or empty text has no ids, and a long one is never
+    cut. Of segmentations that tie, that with the longer last piece wins, so repeated rows get the same
+    ids. A null id is passed on, other columns are ignored, and an empty table gives no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,9 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named after the
     least id that links lead to. Texts that are null or have no word have fingerprint zero and link
-    like any other. A row without an id links too; a component of only such rows has a null id.
+    like any other. A row without an id links too; a component of only such rows has a null id. Every
+    shingle of a text counts, however long it is, and a bit on which they tie is zero. Repeated rows get
+    the same result, other columns are ignored, and an empty table gives no rows.
     """
     groups = _with_keepers(docs, shingle_words, max_distance)
     return groups.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))

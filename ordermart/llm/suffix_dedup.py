@@ -44,7 +44,8 @@ def remove_repeats(
     ``n_removed``, the maximal removed ``spans``, and the ``kept`` bytes, in which a cut may split a character.
 
     A null text is empty. A row without an id takes its place by a hash of its text, which also orders
-    rows that share an id. Repeated rows are one document, and each gets its result.
+    rows that share an id. Repeated rows are one document, and each gets its result. A text of any
+    length is searched whole, other columns are ignored, and an empty table gives no rows.
     """
     windows = AnchoredWindows(min_bytes)
     texts = ids_and_texts(docs, text_hash().alias("text_hash")).withColumn("doc", F.coalesce("doc_id", "text_hash"))

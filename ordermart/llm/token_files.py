@@ -40,7 +40,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     Every row is a document, repeated ones too. A null or empty text is the end id alone. Rows
     without an id come first, and rows with the same id are ordered by a hash of the text. An empty
-    table gives an empty manifest. A folder that already has a manifest is refused.
+    table gives an empty manifest. A text of any length is stored whole, in one file, and other columns
+    are ignored. A folder that already has a manifest is refused.
     """
     spark = docs.sparkSession
     target = Location(spark, folder)

@@ -14,6 +14,7 @@ import corpus_pipeline
 from ordermart.llm import queries
 from ordermart.llm.__main__ import main
 from ordermart.llm.pii import KINDS
+from ordermart.llm.quality_classifier import score_quality
 from ordermart.llm.sentence_pieces import decode_documents
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import odd_rows, table
@@ -136,6 +137,12 @@ def test_the_pipeline_leaves_clean_distinct_redacted_texts(spark, shop_dir, docu
 def test_every_stage_takes_odd_rows(spark, shop_dir, name, stage):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = table(spark, [(*row, None, None, None) for row in odd_rows()], schema)
+    expected = docs.select("doc_id")
+    if stage is corpus_pipeline.keep_good_documents:
+        expected = score_quality(docs, queries.quality_model(spark, shop_dir)).where("predicted = 1").select("doc_id")
+    elif stage is corpus_pipeline.keep_one_of_each_group:
+        expected = [(doc_id,) for doc_id in (None, 101, 104, 105, 106, 107, 108, 108)]
+
     result = stage(spark, docs, shop_dir)
-    assert {row.doc_id for row in result.collect()} <= {doc_id for doc_id, _ in odd_rows()}
+    assert_same_rows(result.select("doc_id"), expected)
     assert result.dtypes == docs.dtypes or name == corpus_pipeline.STAGES[-1][0]
