@@ -20,8 +20,9 @@ from ordermart.sources.scratch import written
 class LineRules:
     """The limits for lines and for documents.
 
-    A line is removed if it is in more than ``max_line_docs`` documents of a host, and also in more
-    than ``max_line_share`` of those that have a letter or digit. A document that loses words is
+    A line is removed if it is in more than ``max_line_docs`` documents of a host, however large the
+    host. Only a caller who sets ``max_line_share`` also spares the lines that are in at most that
+    share of the host's documents with a letter or digit. A document that loses words is
     depleted if it keeps fewer than ``min_kept_words`` or less than ``min_kept_share`` of them.
     Whatever its lines, it fails with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows.
@@ -29,7 +30,7 @@ class LineRules:
 
     host: str = "source"
     max_line_docs: int = 10
-    max_line_share: float = 0.002
+    max_line_share: float = 0.0
     min_kept_words: int = 20
     min_kept_share: float = 0.3
     min_words: int = 50
@@ -108,16 +109,18 @@ def _losses(docs: DataFrame, rules: LineRules, key: Column) -> DataFrame:
             F.regexp_count("line", F.lit(WORD)).alias("n_words"),
         )
     )
-    common = written(
+    common = (
         lines.select("line_hash", "key")
         .distinct()
         .groupBy("key.host", "line_hash")
         .agg(F.count("*").alias("line_docs"))
         .where(F.col("line_docs") > rules.max_line_docs)
     )
-    hosts = lines.select("key").distinct().groupBy("key.host").agg(F.count("*").alias("host_docs"))
-    is_frequent = F.col("line_docs") > rules.max_line_share * F.col("host_docs")
-    frequent = written(lookup(common, hosts, "host").where(is_frequent).select("line_hash"))
+    if rules.max_line_share:
+        hosts = lines.select("key").distinct().groupBy("key.host").agg(F.count("*").alias("host_docs"))
+        exceeds_share = F.col("line_docs") > rules.max_line_share * F.col("host_docs")
+        common = lookup(written(common), hosts, "host").where(exceeds_share)
+    frequent = written(common.select("line_hash"))
     return (
         lookup(lines, broadcast_if_small(frequent), "line_hash", "inner")
         .distinct()

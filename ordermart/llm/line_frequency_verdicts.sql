@@ -12,8 +12,7 @@ WITH texts AS (
     SELECT doc_id, count(*) AS n_lines, sum(n_words) AS n_words
     FROM (
         SELECT * FROM lines WHERE has_content
-        QUALIFY count(DISTINCT doc_id) OVER (PARTITION BY source, normalised)
-              > greatest(10, 0.002 * count(DISTINCT doc_id) OVER (PARTITION BY source))
+        QUALIFY count(DISTINCT doc_id) OVER (PARTITION BY source, normalised) > 10
     )
     GROUP BY doc_id
 ), duplicated AS (

@@ -66,3 +66,12 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     for share, removed in ((0.25, 3), (0.35, 0)):
         judged = judge_documents(docs, LineRules(max_line_docs=2, max_line_share=share))
         assert judged.where("n_removed_lines > 0").count() == removed
+
+
+def test_the_line_limit_is_the_same_in_a_large_host_as_in_a_small_one(spark):
+    texts = [f"{prose(60, 1)}\nRead more"] * 11 + [prose(60, 2)] * 10
+    rows = [(n, text, host) for host in ("large", "small") for n, text in enumerate(texts)]
+    others = [(n, prose(6, n), "large") for n in range(len(texts), 6000)]
+    judged = judge_documents(table(spark, rows + others, SCHEMA)).where(f"doc_id < {len(texts)}")
+    expected = [(n, 2, False) for n in range(11)] + [(n, 0, True) for n in range(11, 21)]
+    assert_same_rows(judged.select("doc_id", "n_removed_lines", "kept"), expected * 2)
