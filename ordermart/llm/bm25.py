@@ -77,6 +77,12 @@ class Bm25Index:
                 found += self._wand(some, first + query, block, threshold)
         return tuple(np.concatenate(part) for part in zip(*found))
 
+    def scores(self, query: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """What the given entries score for the terms of one query, however little."""
+        keys = np.unique(query[query >= 0])[:, None] * self._n_entries + entries
+        posting = np.minimum(np.searchsorted(self._posting_keys, keys), len(self._weight) - 1)
+        return (self._weight[posting] * (self._posting_keys[posting] == keys)).sum(axis=0)
+
     def _block_bounds(self, query: np.ndarray, term: np.ndarray, n_queries: int) -> np.ndarray:
         """For each query and block, a score that no entry of the block exceeds."""
         dense = term < _DENSE_TERMS

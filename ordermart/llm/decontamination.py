@@ -2,9 +2,10 @@
 
 The items are indexed for BM25, and every passage of every document is a query. Items are indexed in
 segments that are no longer than the overlap of two passages, so some passage holds a copied segment
-whole. Each item retrieved is then verified, question and answer apart, against the words around the
-passage. Case, punctuation and spacing never matter. The index travels to the corpus, which is not
-shuffled; a benchmark that measures more than one index may hold is taken in several passes.
+whole. A partial copy may score low, so an index of the items' runs of words retrieves every other item
+that could pass. Each item retrieved is then verified, question and answer apart, against the words
+around the passage. Case, punctuation and spacing never matter. The index travels to the corpus, which is
+not shuffled; a benchmark that measures more than one index may hold is taken in several passes.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import owners, ranges, slices
+from ordermart.llm.arrays import offsets_of, owners, ranges, slices
 from ordermart.llm.bm25 import Bm25Index
 from ordermart.llm.documents import ids_and_texts, row_key, text_hash
+from ordermart.llm.shared_runs import RunIndex
 from ordermart.llm.words import split_words
 from ordermart.operators.joins import broadcast_if_small
 from ordermart.sources.scratch import written
@@ -36,11 +38,12 @@ _MEASURES = ("retrieval_score", "question_overlap", "answer_overlap")
 class LeakRules:
     """When an item counts as leaked.
 
-    A passage retrieves the segments for which it reaches ``min_score``, a share of their full BM25
-    score. The overlap of a question or answer is the share of its words that lie in runs of
-    ``run_words`` words which the document has too. An item has leaked if both overlaps reach
-    ``min_overlap``, or if the question alone reaches ``verbatim_overlap``. Items with fewer than
-    ``min_item_words`` words turn up in any corpus by chance, and are never reported.
+    The overlap of a question or answer is the share of its words that lie in runs of ``run_words``
+    words which the document has too. An item has leaked if both overlaps reach ``min_overlap``, if
+    the question alone reaches ``verbatim_overlap``, or if the document has ``long_run_words`` of its
+    words in a row. Items with fewer than ``min_item_words`` words turn up in any corpus by chance,
+    and are never reported. Passages that reach ``min_score``, a share of a segment's full BM25 score,
+    are verified first; a lower score hides no leak.
     """
 
     min_score: float = 0.6
@@ -48,6 +51,7 @@ class LeakRules:
     min_overlap: float = 0.6
     verbatim_overlap: float = 0.8
     min_item_words: int = 6
+    long_run_words: int = 13
 
 
 def find_leaks(
@@ -102,6 +106,11 @@ class _LeakFinder:
         segment_lengths = (lengths[item] + ranges(0, n_segments)) // n_segments[item]
         terms = self._terms[np.repeat(indexed, lengths)]
         self._index = Bm25Index(terms, segment_lengths, len(self._vocabulary)) if indexed.any() else None
+        self._segment_offsets = offsets_of(n_segments)
+        self._runs = RunIndex(terms, lengths * indexed, min(rules.run_words, rules.long_run_words))
+        self._least_shared_words = np.floor(
+            np.minimum(rules.min_overlap * lengths, rules.verbatim_overlap * self._question_lengths)
+        )
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -115,7 +124,7 @@ class _LeakFinder:
         return pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy().astype(np.int64)
 
     def _verified(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float, float]]:
-        """For each text and leaked item, by number, the measures of its best-scoring passage."""
+        """For each text and leaked item, by number, the measures of the best-scoring passage that shows it."""
         words, offsets = split_words(texts)
         terms, rules = self._numbered(words), self._rules
         n_passages = np.maximum(1, -((SEGMENT_WORDS - np.diff(offsets)) // _STRIDE))
@@ -124,21 +133,52 @@ class _LeakFinder:
         lengths = np.minimum(PASSAGE_WORDS, offsets[row_of + 1] - starts)
         passages, segments, scores = self._index.search(terms[ranges(starts, lengths)], lengths, rules.min_score)
 
+        def around(passage: np.ndarray, item: int) -> tuple[np.ndarray, np.ndarray]:
+            row, margin = row_of[passage], len(self._terms_of(item))
+            first, stop = starts[passage] - margin, starts[passage] + PASSAGE_WORDS + margin
+            return np.maximum(offsets[row], first), np.minimum(offsets[row + 1], stop)
+
+        def verify(passage: int, item: int, score: float) -> None:
+            pair = int(row_of[passage]), item
+            if pair not in found and (overlaps := self._leaked(item, terms[slice(*around(passage, item))])):
+                found[pair] = (round(float(score), 9), *overlaps)
+
         found = {}
         for match in np.lexsort((passages, -scores.round(9))):
-            passage, item = passages[match], int(self._item_of[segments[match]])
-            if ((row := int(row_of[passage])), item) in found:
+            verify(passages[match], int(self._item_of[segments[match]]), scores[match])
+
+        for row, item in self._suspects(terms, np.diff(offsets)):
+            if (row, item) in found:
                 continue
-            wanted = self._terms[self._offsets[item] : self._offsets[item + 1]]
-            first = max(offsets[row], starts[passage] - len(wanted))
-            stop = min(offsets[row + 1], starts[passage] + PASSAGE_WORDS + len(wanted))
-            covered = _in_shared_runs(wanted.tolist(), terms[first:stop].tolist(), rules.run_words)
-            parts = np.split(covered, [self._question_lengths[item]])
-            question, answer = (part.sum() / max(len(part), 1) for part in parts)
-            if min(question, answer) >= rules.min_overlap or question >= rules.verbatim_overlap:
-                found[row, item] = (round(float(scores[match]), 9), float(question), float(answer))
+            text = terms[offsets[row] : offsets[row + 1]]
+            shared = offsets[row] + self._runs.shared_starts(text, self._terms_of(item))
+            passages = np.arange(*np.searchsorted(row_of, [row, row + 1]))
+            before, up_to_end = np.searchsorted(shared, around(passages, item))
+            passages, segments = passages[before < up_to_end], np.arange(*self._segment_offsets[item : item + 2])
+            queries = (terms[starts[passage] :][: lengths[passage]] for passage in passages)
+            scores = np.array([self._index.scores(query, segments).max() for query in queries])
+            for match in np.lexsort((passages, -scores.round(9))):
+                verify(passages[match], item, scores[match])
         return found
 
+    def _terms_of(self, item: int) -> np.ndarray:
+        return self._terms[self._offsets[item] : self._offsets[item + 1]]
+
+    def _suspects(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each text and item that share enough for a leak, were it all in one place."""
+        least_runs = self._rules.long_run_words - self._runs.run_words + 1
+        for rows, items, n_runs, n_words in self._runs.search(terms, lengths):
+            enough = (n_runs >= least_runs) | (n_words >= self._least_shared_words[items])
+            yield from zip(rows[enough].tolist(), items[enough].tolist())
+
+    def _leaked(self, item: int, terms: np.ndarray) -> tuple[float, float] | None:
+        """The overlaps of the item's question and answer with ``terms``, if it has leaked into them."""
+        wanted, text, rules = self._terms_of(item).tolist(), terms.tolist(), self._rules
+        parts = np.split(_in_shared_runs(wanted, text, rules.run_words), [self._question_lengths[item]])
+        question, answer = (float(part.sum() / max(len(part), 1)) for part in parts)
+        overlapping = min(question, answer) >= rules.min_overlap or question >= rules.verbatim_overlap
+        return (question, answer) if overlapping or _in_shared_runs(wanted, text, rules.long_run_words).any() else None
+
 
 def _in_shared_runs(item: list[int], text: list[int], run_words: int) -> np.ndarray:
     """Marks the words of ``item`` that lie in a run of ``run_words`` words which ``text`` has too."""

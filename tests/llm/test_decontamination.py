@@ -58,6 +58,23 @@ def test_altered_copies_are_caught_and_look_alikes_are_not(spark, items, index_b
     assert_same_rows(leaks.select("doc_id", "item_id"), [(1, 1), (2, 1), (3, 1), (4, 2), (5, None)])
 
 
+def test_one_long_run_of_an_item_is_a_leak(spark, items):
+    words = LONG_ITEM.split()
+    parts = [words[start : start + 13] for start in range(288)] + [words[70:220]]
+    too_short = [words[start : start + 12] for start in range(289)] + [words[:12] + ["gap"] + words[12:24]]
+    rows = [(n, " ".join(["before"] * n + part + ["after"] * (n % 3))) for n, part in enumerate(parts + too_short)]
+    leaks = find_leaks(table(spark, rows), items)
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(n, 2) for n in range(len(parts))])
+
+
+def test_a_copy_of_common_words_is_found_despite_its_low_score(spark):
+    stem = "which of these is the one that is"
+    items = table(spark, [(n, f"{stem} rare{n} odd{n}", f"first{n} second{n}") for n in range(20)], ITEMS)
+    leaks = find_leaks(table(spark, [(1, f"{prose(500, 1)} {stem} {prose(500, 2)}"), (2, stem[:-3])]), items)
+    measures = leaks.selectExpr("doc_id", "item_id", "question_overlap", "retrieval_score BETWEEN 0.001 AND 0.1")
+    assert_same_rows(measures, [(1, n, 0.8, True) for n in range(20)])
+
+
 def test_only_contaminated_rows_are_dropped(spark, items, as_if_large):
     docs = table(spark, [*odd_rows(), (108, LONG_ITEM), (None, LONG_ITEM), (None, LONG_ITEM)])
     kept = drop_contaminated(docs, items)
