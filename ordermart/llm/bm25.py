@@ -7,6 +7,8 @@ block, so most blocks are skipped unread. WAND runs through the rest with the ma
 so that each step is a few array operations.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from ordermart.llm.arrays import offsets_of, opens_run, owners, ranges
@@ -25,22 +27,32 @@ _LIVE_BLOCKS_AT_ONCE = 1 << 13
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class Totals(NamedTuple):
+    """What BM25 needs to know of a whole collection; ``entries_with_term`` is by term number."""
+
+    n_entries: int
+    mean_length: float
+    entries_with_term: np.ndarray
+
+
 class Bm25Index:
     """An index of entries that are given as term numbers; the lower a number, the more frequent its term.
 
     A score is BM25 as a share of what the entry scores for a query with all its terms. One threshold
-    therefore means the same for long and short entries, and for rare and common words.
+    therefore means the same for long and short entries, and for rare and common words. An index of
+    only some entries scores like one of all, if it is given their ``totals``.
     """
 
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, n_terms: int):
+    def __init__(self, terms: np.ndarray, lengths: np.ndarray, n_terms: int, totals: Totals | None = None):
         self._n_terms, self._n_entries = n_terms, len(lengths)
         self._n_blocks = -(-self._n_entries // BLOCK_ENTRIES)
         self._posting_keys, frequency = np.unique(terms * self._n_entries + owners(lengths), return_counts=True)
         term, self._entry = np.divmod(self._posting_keys, self._n_entries)
 
-        entries_with_term = np.bincount(term)[term]
-        rarity = np.log1p((self._n_entries - entries_with_term + 0.5) / (entries_with_term + 0.5))
-        saturation = K1 * (1 - B + B * lengths[self._entry] / lengths.mean())
+        totals = totals or Totals(self._n_entries, lengths.mean(), np.bincount(term))
+        entries_with_term = totals.entries_with_term[term]
+        rarity = np.log1p((totals.n_entries - entries_with_term + 0.5) / (entries_with_term + 0.5))
+        saturation = K1 * (1 - B + B * lengths[self._entry] / totals.mean_length)
         weight = rarity * frequency * (K1 + 1) / (frequency + saturation)
         self._weight = weight / np.bincount(self._entry, weight)[self._entry]
 

@@ -4,27 +4,33 @@ The items are indexed for BM25, and every passage of every document is a query.
 segments that are no longer than the overlap of two passages, so some passage holds a copied segment
 whole. A partial copy may score low, so an index of the items' runs of words retrieves every other item
 that could pass. Each item retrieved is then verified, question and answer apart, against the words
-around the passage. Case, punctuation and spacing never matter. The index travels to the corpus, which is
-not shuffled; a benchmark that measures more than one index may hold is taken in several passes.
+around the passage. Case, punctuation and spacing never matter. The corpus is not shuffled.
+
+A benchmark that measures more than one index may hold is taken in shares, with a pass over the corpus
+for each. Tasks build the indexes, weighted by counts over all items, into the shared folder. A scanning
+task reads one from there through Arrow, so that folder must be mounted, HDFS, S3 or GCS.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import offsets_of, owners, ranges, slices
-from ordermart.llm.bm25 import Bm25Index
+from ordermart.llm.bm25 import Bm25Index, Totals
 from ordermart.llm.documents import ids_and_texts, row_key, text_hash
 from ordermart.llm.shared_runs import RunIndex
 from ordermart.llm.words import split_words
 from ordermart.operators.joins import broadcast_if_small
-from ordermart.sources.scratch import written
+from ordermart.sources.scratch import scratch_dir, written
 
 PASSAGE_WORDS, SEGMENT_WORDS = 96, 32
 # The item text that one index is built from; the index is about ten times as large.
@@ -32,6 +38,7 @@ INDEX_BYTES = 8 << 20
 
 _STRIDE = PASSAGE_WORDS - SEGMENT_WORDS
 _MEASURES = ("retrieval_score", "question_overlap", "answer_overlap")
+_PIECE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -72,8 +79,9 @@ def find_leaks(
     texts = ids_and_texts(docs, text_hash().alias("text_hash"))
     columns = ["doc_id long", "text_hash long", f"item_id {items.schema['item_id'].dataType.simpleString()}"]
     schema = ", ".join(columns + [f"{name} double" for name in _MEASURES])
-    finders = (_LeakFinder(items.where(share == number).toArrow(), rules) for number in range(passes))
-    return reduce(DataFrame.unionByName, (texts.mapInArrow(finder.leaks, schema) for finder in finders))
+    files = _index_files(written(items.withColumn("share", share)), rules)
+    scans = [texts.mapInArrow(partial(_scan, file), schema) for file in files]
+    return reduce(DataFrame.unionByName, scans) if scans else docs.sparkSession.createDataFrame([], schema)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -83,8 +91,41 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
     return rows.join(broadcast_if_small(written(leaking.distinct())), "key", "left_anti").select("row.*")
 
 
-class _LeakFinder:
-    """The indexed items, with their words as term numbers."""
+def _index_files(items: DataFrame, rules: LeakRules) -> list[str]:
+    """Index each ``share`` of the items in a task. Gives the URIs of the stored indexes, a file for each."""
+
+    def count_words(share: pa.Table) -> pa.Table:
+        counts = _Items(share, rules).word_counts()
+        return counts.append_column("share", pa.repeat(share["share"][0], len(counts)))
+
+    def build(share: pa.Table, words: pa.Table) -> pa.Table:
+        finder = cloudpickle.dumps(_LeakFinder(share, rules, words, n_segments, n_words))
+        pieces = [finder[start : start + _PIECE_BYTES] for start in range(0, len(finder), _PIECE_BYTES)]
+        shares = pa.repeat(share["share"][0], len(pieces))
+        return pa.table({"share": shares, "number": np.arange(len(pieces)), "piece": pieces})
+
+    counted = "word binary, n_having long, n_opened long, n_words long, share long"
+    counts = written(items.groupBy("share").applyInArrow(count_words, counted))
+    n_segments, n_words = counts.agg(F.sum("n_opened"), F.sum("n_words")).first()
+    if not n_segments:
+        return []
+    overall = counts.groupBy("word").agg(F.sum("n_having").alias("n_having"))
+    words = counts.select("share", "word").join(overall, "word")
+    stored, folder = "share long, number long, piece binary", scratch_dir(items.sparkSession)
+    indexes = items.groupBy("share").cogroup(words.groupBy("share")).applyInArrow(build, stored)
+    indexes.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("share").parquet(folder)
+    return sorted(items.sparkSession.read.schema(stored).parquet(folder).inputFiles())
+
+
+def _scan(index_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, path = FileSystem.from_uri(index_uri)
+    with pq.ParquetFile(path, filesystem=file_system) as file:
+        finder = cloudpickle.loads(b"".join(file.read().sort_by("number")["piece"].to_pylist()))
+    return finder.leaks(batches)
+
+
+class _Items:
+    """Some items, with their words as term numbers, cut into segments."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
         self._rules = rules
@@ -100,14 +141,38 @@ class _LeakFinder:
         self._vocabulary = counted.field("values").take(np.argsort(-counted.field("counts").to_numpy()))
         self._terms = self._numbered(words)
 
-        indexed = lengths >= max(rules.min_item_words, 1)
-        n_segments = np.where(indexed, -(-lengths // SEGMENT_WORDS), 0)
+        self._indexed = lengths >= max(rules.min_item_words, 1)
+        n_segments = np.where(self._indexed, -(-lengths // SEGMENT_WORDS), 0)
         self._item_of = item = owners(n_segments)
-        segment_lengths = (lengths[item] + ranges(0, n_segments)) // n_segments[item]
-        terms = self._terms[np.repeat(indexed, lengths)]
-        self._index = Bm25Index(terms, segment_lengths, len(self._vocabulary)) if indexed.any() else None
         self._segment_offsets = offsets_of(n_segments)
-        self._runs = RunIndex(terms, lengths * indexed, min(rules.run_words, rules.long_run_words))
+        self._segment_lengths = (lengths[item] + ranges(0, n_segments)) // n_segments[item]
+        self._segment_terms = self._terms[np.repeat(self._indexed, lengths)]
+
+    def word_counts(self) -> pa.Table:
+        """For each word, how many segments have it, how many open with it, and how often it is in them."""
+        terms, lengths, n_terms = self._segment_terms, self._segment_lengths, len(self._vocabulary)
+        occurrences = {
+            "n_having": np.unique(owners(lengths) * n_terms + terms) % n_terms,
+            "n_opened": terms[offsets_of(lengths)[:-1]],
+            "n_words": terms,
+        }
+        counts = {name: np.bincount(found, minlength=n_terms) for name, found in occurrences.items()}
+        return pa.table({"word": self._vocabulary.cast(pa.binary()), **counts})
+
+    def _numbered(self, words: pa.Array) -> np.ndarray:
+        return pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+
+
+class _LeakFinder(_Items):
+    """The indexed items of one share. ``words``, ``n_segments`` and ``n_words`` are counted over all shares."""
+
+    def __init__(self, items: pa.Table, rules: LeakRules, words: pa.Table, n_segments: int, n_words: int):
+        super().__init__(items, rules)
+        terms, lengths, n_terms = self._segment_terms, np.diff(self._offsets), len(self._vocabulary)
+        by_term = np.argsort(self._numbered(words["word"].cast(pa.large_binary())))
+        totals = Totals(n_segments, n_words / n_segments, words["n_having"].to_numpy()[by_term])
+        self._index = Bm25Index(terms, self._segment_lengths, n_terms, totals) if len(terms) else None
+        self._runs = RunIndex(terms, lengths * self._indexed, min(rules.run_words, rules.long_run_words))
         self._least_shared_words = np.floor(
             np.minimum(rules.min_overlap * lengths, rules.verbatim_overlap * self._question_lengths)
         )
@@ -120,9 +185,6 @@ class _LeakFinder:
                 measures = map(list, zip(*found.values()))
                 yield pa.record_batch([*ids, *measures], ["doc_id", "text_hash", "item_id", *_MEASURES])
 
-    def _numbered(self, words: pa.Array) -> np.ndarray:
-        return pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-
     def _verified(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float, float]]:
         """For each text and leaked item, by number, the measures of the best-scoring passage that shows it."""
         words, offsets = split_words(texts)

@@ -75,6 +75,15 @@ def test_a_copy_of_common_words_is_found_despite_its_low_score(spark):
     assert_same_rows(measures, [(1, n, 0.8, True) for n in range(20)])
 
 
+def test_scores_do_not_depend_on_how_the_items_are_shared_out(spark):
+    rows = [(n, prose(30 + n, n), None) for n in range(12)]
+    items = table(spark, [*rows, (12, None, None), (13, "ka", "lo")], ITEMS)
+    docs = table(spark, [(n, " ".join(text.split()[3:-3])) for n, text, _ in rows])
+    in_one_share = [tuple(row) for row in find_leaks(docs, items).collect()]
+    assert len(in_one_share) == len(rows)
+    assert_same_rows(find_leaks(docs, items, index_bytes=400), in_one_share)
+
+
 def test_only_contaminated_rows_are_dropped(spark, items, as_if_large):
     docs = table(spark, [*odd_rows(), (108, LONG_ITEM), (None, LONG_ITEM), (None, LONG_ITEM)])
     kept = drop_contaminated(docs, items)
