@@ -1,5 +1,7 @@
 """Score payments by how far they stand out among their vendor's, to build a review queue."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,21 +20,24 @@ SHOP_WEIGHT = 50
 # Payments whose signals are together about a thousand times rarer than usual need a review.
 REVIEW_SCORE = 7.0
 
-# An order id with more payments than this is a placeholder that many customers share. It says nothing
-# about any of them, and would otherwise fill the review queue.
-PLACEHOLDER_PAYMENTS = 50
+# The ids of house orders, which many customers share. Such an order says nothing about any of their
+# payments, and would otherwise fill the review queue.
+PLACEHOLDER_ORDERS = ("ORD-240101-000000000",)
 
 _RARITY_KEY = ("of_signal", "of_scale", "of_vendor", "of_band")
 
 
-def score_payments(payments: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataFrame:
+def score_payments(
+    payments: DataFrame, orders: DataFrame, refunds: DataFrame, placeholders: Collection[str] = PLACEHOLDER_ORDERS
+) -> DataFrame:
     """Give each payment a score per signal, their sum, and the signal that contributes most.
 
     Each signal is cut into bands, and a band scores the log of how much rarer it is than the
     vendor's commonest (Goldstein and Dengel, "Histogram-based outlier score", 2012). A signal that
-    can't be measured for a payment scores 0.
+    can't be measured for a payment scores 0, as do those that rest on an order whose id is among the
+    ``placeholders``. Every other order counts, however many payments it has.
     """
-    banded = checkpointed(_banded(payments, orders, refunds))
+    banded = checkpointed(_banded(payments, orders, refunds, placeholders))
     rarities = broadcast_if_small(checkpointed(_rarities(banded)))
     scored = banded
     for signal in SIGNALS:
@@ -55,7 +60,7 @@ def score_payments(payments: DataFrame, orders: DataFrame, refunds: DataFrame) -
     )
 
 
-def _banded(payments: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataFrame:
+def _banded(payments: DataFrame, orders: DataFrame, refunds: DataFrame, placeholders: Collection[str]) -> DataFrame:
     """Each current payment with the band of each of its signals."""
     own_columns = ("payment_id", "order_id", "vendor_id", "amount", "currency", "attempted_at")
     attempts = checkpointed(current_rows(payments, "payment_id").select(*own_columns))
@@ -66,7 +71,7 @@ def _banded(payments: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataF
     activity = movements.groupBy("order_id").agg(
         F.count("payment_id").alias("attempts"), F.count("refund_id").alias("refunds")
     )
-    context = activity.where(F.col("attempts") <= PLACEHOLDER_PAYMENTS).join(
+    context = activity.where(~F.col("order_id").isin(list(placeholders))).join(
         orders.selectExpr("order_id", "gross_amount", "currency AS order_currency", "created_at"),
         "order_id",
         "left",

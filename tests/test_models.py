@@ -210,6 +210,25 @@ def test_planted_payments_lead_the_review_queue(spark, as_if_large):
     )
 
 
+def test_only_the_house_order_loses_its_signals_however_many_payments_an_order_has(spark):
+    noon, house = at("2024-06-01 12:00"), "ORD-240101-000000000"
+    common = {"currency": "NGN", "_ingested_at": noon}
+    usual, odd = {"amount": 100.0, "attempted_at": noon}, {"amount": 900.0, "attempted_at": at("2024-09-01 12:00")}
+    paid = [(str(n), usual) for n in range(500)] + [("retried", odd), (house, odd)] * 51
+    payments = [{**common, **how, "payment_id": str(n), "order_id": order} for n, (order, how) in enumerate(paid)]
+    orders = [{**common, "order_id": order, "gross_amount": 100.0, "created_at": noon} for order in dict(paid)]
+    scores = score_payments(
+        frame(spark, FACT_PAYMENTS, *payments),
+        frame(spark, FACT_ORDERS, *orders),
+        frame(spark, FACT_REFUNDS, *({"refund_id": order, "order_id": order} for order in ("retried", house))),
+    )
+    stands_out = (F.col(f"{signal}_score") > 0 for signal in ("retries", "refunds", "delay", "order_share"))
+    assert_same_rows(
+        scores.where(F.col("order_id").isin("retried", house)).select("order_id", *stands_out),
+        [("retried", True, True, True, True), (house, False, False, False, False)] * 51,
+    )
+
+
 def test_the_review_queue_draws_far_more_upheld_disputes_than_other_payments(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = predictions.unusual_payment_scores(spark, data_dir).toArrow().to_pandas()
