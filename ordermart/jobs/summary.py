@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermart.concurrency import side_by_side
 from ordermart.entities import ORDER, PAYMENT, REFUND, Entity
 from ordermart.functions.times import Day, day_number, distinct_days, or_now, time_literal
-from ordermart.operators.joins import broadcast_if_small
+from ordermart.operators.joins import keys_to_join
 from ordermart.operators.union import stacked
 from ordermart.plans.summary import daily_summary
 from ordermart.schemas import FACT_ORDER_DAILY
@@ -75,7 +75,7 @@ def change_and_restate(
             continue
         time = F.col(entity.business_time).alias("time")
         if not are_new:
-            ids = broadcast_if_small((rows if removed is None else stacked(rows, removed)).select(entity.key))
+            ids = keys_to_join(rows if removed is None else stacked(rows, removed), [entity.key])
             touched.append(stored.join(ids, entity.key, "left_semi").select(time))
             stored = stored.join(ids, entity.key, "left_anti")
         touched.append(rows.select(time))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ordermart.operators.sizes import measured_size
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+# The joins of a load share that room, as each of them sends a batch's keys through the driver anew.
+JOINS_PER_LOAD = 8
 
 # Keys with at least this share of the rows are salted. Adaptive execution evens out the rest.
 HOT_SHARE = 0.02
@@ -30,6 +32,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def is_small_batch(batch: DataFrame, key: Sequence[str]) -> bool:
+    """Like ``fits_broadcast``, for keys that a load joins on several times."""
+    return JOINS_PER_LOAD * measured_size(batch, key) <= BROADCAST_BYTES
+
+
+def keys_to_join(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A batch's keys, marked for broadcast if it is small and else for a shuffle.
+
+    Unmarked, Spark would judge by a fraction of the compressed files, and broadcast millions of keys.
+    """
+    return batch.select(*key).hint("broadcast" if is_small_batch(batch, key) else "merge")
+
+
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Prepare a large table for a join with a batch, by dropping rows that cannot match.
 
@@ -37,16 +52,17 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     are small enough to broadcast, the table is filtered as it is scanned instead. Otherwise it is
     returned whole, and the join that follows shuffles it once.
     """
-    keys = batch.select(*key)
-    return stored.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(batch, key) else stored
+    if is_small_batch(batch, key):
+        return stored.join(F.broadcast(batch.select(*key)), list(key), "left_semi")
+    return stored.hint("merge")
 
 
 def shared_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of a batch that a large table holds too. Either side may repeat a key."""
     stored_keys, batch_keys = stored.select(*key), batch.select(*key)
-    if fits_broadcast(batch, key):
+    if is_small_batch(batch, key):
         return stored_keys.join(F.broadcast(batch_keys), list(key), "left_semi").distinct()
-    return stored_keys.distinct().join(batch_keys.distinct(), list(key), "left_semi")
+    return stored_keys.distinct().join(batch_keys.distinct().hint("merge"), list(key), "left_semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -40,6 +40,8 @@ DESCRIPTOR = "_table.json"
 MAX_LIVE_LOADS = 24
 # Upserts of this size that are also a quarter of the table cost each read more than a rewrite saves.
 LARGE_UPSERT_BYTES = 64 * 1024 * 1024
+# Each read sends broadcast keys through the driver anew. That pays only for upserts within this size or share.
+SMALL_UPSERT_BYTES, SMALL_UPSERT_SHARE = 1024 * 1024, 0.01
 
 
 class BatchRefused(ValueError):
@@ -170,22 +172,30 @@ class Table:
             newest = newest.toDF(*(f"_new_{name}" for name in newest.columns))
             same_key = (F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in self.spec.key)
             is_replaced = reduce(and_, same_key, F.col("load_no") < F.col("_new_load_no"))
-            rows = rows.join(newest, is_replaced, "left_anti")
+            # Spark judges by a fraction of the compressed files, and would broadcast millions of keys.
+            rows = rows.join(newest if self._has_few_upserts(loads) else newest.hint("merge"), is_replaced, "left_anti")
         if any(load.replaces_keys for load in loads):
             rows = rows.where("_cleared IS NULL")
         return rows.select(*schema.fieldNames())
 
+    def _has_few_upserts(self, loads: Sequence[_Load]) -> bool:
+        upserted = _upserted_bytes(loads)
+        return upserted <= SMALL_UPSERT_BYTES or upserted <= SMALL_UPSERT_SHARE * sum(self._sizes(loads))
+
+    def _sizes(self, loads: Sequence[_Load]) -> list[int]:
+        return [load.size or Location(self.spark, self._origin()).size() for load in loads]
+
     def _add_load(self, kind: str, rows: DataFrame, clear: DataFrame | None = None) -> int:
         count = self._write(kind, self._clustered(self._checked(rows)), self._live_loads(), clear)
         loads = self._live_loads()
-        upserted = sum(load.size for load in loads[1:] if load.replaces_keys)
+        upserted = _upserted_bytes(loads)
         if len(loads) > MAX_LIVE_LOADS or upserted >= LARGE_UPSERT_BYTES:
             self._fold(loads, upserted)
         return count
 
     def _fold(self, loads: Sequence[_Load], upserted: int) -> None:
         """Merge the newest loads, back to one that is far larger, so that a row is seldom rewritten."""
-        sizes = [load.size or Location(self.spark, self._origin()).size() for load in loads]
+        sizes = self._sizes(loads)
         first = len(loads) - 2
         while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
@@ -244,5 +254,9 @@ class Table:
         return counts["total"] - counts["cleared"]
 
 
+def _upserted_bytes(loads: Sequence[_Load]) -> int:
+    return sum(load.size for load in loads[1:] if load.replaces_keys)
+
+
 def _types_of(schema: T.StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

@@ -77,6 +77,26 @@ def test_large_upserts_are_merged_into_the_table_at_once(table, stock, monkeypat
     assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 2)])
 
 
+@pytest.mark.parametrize(("changed", "is_broadcast"), [(10, True), (60_000, False)])
+def test_a_read_broadcasts_replaced_keys_only_if_they_are_few(spark, table, capsys, changed, is_broadcast):
+    table.append(spark.range(80_000).selectExpr("md5(string(id)) AS key", "0L AS value"))
+    table.upsert(spark.range(changed).selectExpr("md5(string(id)) AS key", "1L AS value"))
+    counts = table.read().groupBy("value").count()
+    assert dict(counts.collect()) == {0: 80_000 - changed, 1: changed}
+    counts.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+
+
+def test_upserts_that_are_a_tiny_share_of_a_table_do_not_shuffle_it(spark, table, stock, capsys, monkeypatch, tmp_path):
+    monkeypatch.setattr("ordermart.sources.table.SMALL_UPSERT_BYTES", 1)
+    origin = str(tmp_path / "origin")
+    spark.range(30_000).selectExpr("md5(string(id)) AS key", "id AS value").write.parquet(origin)
+    table.create(origin=origin)
+    table.upsert(stock(a=1))
+    table.read().explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_a_load_keeps_each_day_in_one_file_with_time_statistics(spark, warehouse, as_if_large):
     hours = spark.range(24 * 20).repartition(6).selectExpr("string(id) order_id", "timestamp(id * 3600) created_at")
     warehouse.table(FACT_ORDERS).append(stacked(frame(spark, FACT_ORDERS), hours))
