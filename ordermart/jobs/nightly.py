@@ -98,8 +98,8 @@ def release_batches(
 
         def judge(entity: Entity) -> DataFrame:
             events = (_batch_events(log, entity, *batch[1:]) for batch in listed if batch.entity == entity.name)
-            winners = scratch.enter_context(staged(last_versions(versions(stacked(*events), entity), entity)))
-            return scratch.enter_context(staged(_with_outcomes(warehouse, entity, winners)))
+            winners = staged(last_versions(versions(stacked(*events), entity), entity), measure=[entity.key])
+            return scratch.enter_context(staged(_with_outcomes(warehouse, entity, scratch.enter_context(winners))))
 
         if entities := [entity for entity in ENTITIES if any(batch.entity == entity.name for batch in listed)]:
             judged = dict(zip(entities, side_by_side(spark, [partial(judge, entity) for entity in entities])))
@@ -168,7 +168,7 @@ def _batch_events(log: RawLog, entity: Entity, day: date, after_micros: int | No
 
 def _with_outcomes(warehouse: Warehouse, entity: Entity, records: DataFrame) -> DataFrame:
     stored = shared_keys(warehouse.read(entity.fact), records, [entity.key]).withColumn(IS_STORED, F.lit(True))
-    judged, outcome = records.join(stored, entity.key, "left"), F.when(F.isnull(IS_STORED), "inserted")
+    judged, outcome = records.join(stored.hint("merge"), entity.key, "left"), F.when(F.isnull(IS_STORED), "inserted")
     if entity is ORDER:
         position = F.struct(*EVENT_ORDER)
         loaded = narrow_to_batch(warehouse.read(LOADED_ORDER_EVENTS), records, ["order_id"])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ordermart.operators.sizes import measured_size
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-# The joins of a load share that room, as each of them sends a batch's keys through the driver anew.
-JOINS_PER_LOAD = 8
+# A batch's keys get less room, as each join of its load sends them through the driver anew.
+BATCH_KEY_BYTES = 8 * 1024 * 1024
 
 # Keys with at least this share of the rows are salted. Adaptive execution evens out the rest.
 HOT_SHARE = 0.02
@@ -34,7 +34,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def is_small_batch(batch: DataFrame, key: Sequence[str]) -> bool:
     """Like ``fits_broadcast``, for keys that a load joins on several times."""
-    return JOINS_PER_LOAD * measured_size(batch, key) <= BROADCAST_BYTES
+    return measured_size(batch, key) <= min(BATCH_KEY_BYTES, BROADCAST_BYTES)
 
 
 def keys_to_join(batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -66,8 +66,11 @@ def shared_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a deduplicated batch whose key is in no stored row."""
-    return batch.join(shared_keys(stored, batch, key), list(key), "left_anti")
+    """The rows of a deduplicated batch whose key is in no stored row.
+
+    The shared keys can be as many as the batch's, and are partitioned already, so the batch goes to them.
+    """
+    return batch.join(shared_keys(stored, batch, key).hint("merge"), list(key), "left_anti")
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> list:

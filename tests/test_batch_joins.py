@@ -3,11 +3,11 @@
 import pytest
 
 from ordermart.entities import ORDER
-from ordermart.jobs import summary
-from ordermart.operators.joins import shared_keys
+from ordermart.jobs import nightly, summary
+from ordermart.operators.joins import shared_keys, unseen
 from ordermart.operators.merge import IS_STORED, merged_rows
 from ordermart.operators.union import stacked
-from ordermart.schemas import FACT_ORDER_DAILY, FACT_ORDERS
+from ordermart.schemas import FACT_ORDER_DAILY, FACT_ORDERS, LOADED_ORDER_EVENTS
 from ordermart.sources.scratch import written
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -38,6 +38,22 @@ def test_the_stored_keys_of_a_large_batch_are_found_without_a_broadcast(stored,
     assert "BroadcastExchange" not in capsys.readouterr().out
 
 
+def test_the_unseen_rows_of_a_large_batch_are_found_without_a_broadcast(stored, batch, capsys):
+    counts = unseen(batch, stored, ["order_id"]).groupBy().count()
+    assert counts.collect() == [(BATCH - SHARED,)]
+    counts.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
+def test_a_large_release_is_judged_without_a_broadcast(spark, warehouse, stored, batch, capsys):
+    warehouse.table(FACT_ORDERS).append(stored)
+    records = stacked(batch, frame(spark, LOADED_ORDER_EVENTS))
+    counts = nightly._with_outcomes(warehouse, ORDER, records).groupBy("outcome").count()
+    assert dict(counts.collect()) == {"merged": SHARED, "inserted": BATCH - SHARED}
+    counts.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_a_large_batch_is_merged_without_a_broadcast(stored, batch, capsys):
     counts = merged_rows(stored, batch, "order_id").groupBy(IS_STORED).count()
     assert dict(counts.collect()) == {True: SHARED, False: BATCH - SHARED}
