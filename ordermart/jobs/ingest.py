@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.concurrency import side_by_side
 from ordermart.functions.times import or_now, time_literal
-from ordermart.operators.joins import shared_keys
+from ordermart.operators.joins import keys_to_join, shared_keys
 from ordermart.plans import exports, ingest
 from ordermart.sources.files import Location
 from ordermart.sources.journal import Journal
@@ -91,9 +91,10 @@ def _store(
     as inserted if the log holds them from these files under the run's stamp, so a run that is
     repeated with the same time reports the same figures.
     """
-    stamp = time_literal(run_time)
-    with log.ingesting(run_time), staged(shared_keys(log.ids.read(), judged, ["event_id"])) as logged:
-        log.append(first_of_each(judged).join(logged, "event_id", "left_anti").withColumn("ingested_at", stamp))
+    stamp, key = time_literal(run_time), ["event_id"]
+    with log.ingesting(run_time), staged(shared_keys(log.ids.read(), judged, key), measure=key) as logged:
+        new_events = first_of_each(judged).join(keys_to_join(logged, key), key, "left_anti")
+        log.append(new_events.withColumn("ingested_at", stamp))
     inserted = log.ids.read().where(F.col("ingested_at") == stamp).withColumn("file_path", F.col("source_file"))
     log.load_metrics.upsert(metrics_of(judged, inserted).withColumn("run_time", stamp))
 

@@ -1,4 +1,8 @@
-"""Consistency checks on the loaded facts. Every stored row counts, repeats too."""
+"""Consistency checks on the loaded facts. Every stored row counts, repeats too.
+
+Facts meet in a shuffle. Spark sizes a few columns as a fraction of the compressed files, and would
+otherwise broadcast every order id of a fact.
+"""
 
 from datetime import timedelta
 
@@ -18,7 +22,7 @@ def events_by_type(events: DataFrame) -> DataFrame:
 
 def paid_without_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders marked paid that no payment names; even a failed payment clears an order."""
-    named = payments.select("order_id").distinct()
+    named = payments.select("order_id").distinct().hint("merge")
     return orders.where(F.col("status") == "paid").join(named, "order_id", "left_anti")
 
 
@@ -29,7 +33,7 @@ def flagged_refunds(
     updates = orders.selectExpr("order_id", "updated_at AS order_updated_at", "true AS has_order")
     is_late = micros_between("order_updated_at", "refunded_at") > to_micros(grace)
     own_columns = ("refund_id", "order_id", "vendor_id", "refunded_at")
-    return lookup(refunds.select(*own_columns), updates, "order_id").select(
+    return lookup(refunds.select(*own_columns), updates.hint("merge"), "order_id").select(
         *own_columns,
         "order_updated_at",
         F.isnull("has_order").alias("is_orphan"),
